@@ -8,6 +8,8 @@ from topicloom.plans import (
     calls_sql,
     groups,
     groups_sql,
+    learning,
+    learning_sql,
     maintenance,
     maintenance_sql,
     mining,
@@ -97,6 +99,7 @@ STATED_IN_SQL = {
     streams.stream_unknown_topics: streams_sql.UNKNOWN_TOPIC_ALERTS,
     streams.stream_reply_health: streams_sql.REPLY_HEALTH,
     streams.stream_throttle_episodes: streams_sql.THROTTLE_EPISODES,
+    learning.learn_cue_words: learning_sql.CUE_WORDS,
 }
 
 each_plan = pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)

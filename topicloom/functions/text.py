@@ -22,6 +22,14 @@ def word_set(text: Column | str) -> Column:
     return F.sort_array(distinct_words(text))
 
 
+def terms(text: Column | str) -> Column:
+    """The distinct features that models learn from: words, and single characters where the script is Han.
+
+    Chinese is written without spaces, so its runs of letters are whole sentences.
+    """
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}&&[^\u4E00-\u9FFF]]+|[\u4E00-\u9FFF]"), 0))
+
+
 def spaced_pieces(text: Column | str) -> Column:
     """The non-empty pieces between ASCII white space, which is how word limits are counted."""
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)

@@ -19,7 +19,8 @@ def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
     return groups.select(*keep, F.explode(F.array_distinct(lines("topics_list"))).alias("topic"))
 
 
-def _pairs_among(size: str) -> Column:
+def pairs_among(size: str) -> Column:
+    """The number of unordered pairs among ``size`` things."""
     return F.shiftright(F.col(size) * (F.col(size) - 1), 1)
 
 
@@ -34,16 +35,21 @@ class SavedGrouping:
     def __init__(self, groups: DataFrame, counts: Column | None = None):
         """``counts`` is a condition on ``topic`` that says which lines are entries; by default all are."""
         listed = member_topics(groups, "run_id", "lang", "group_id").withColumn("level1", level(1))
-        listed = listed if counts is None else listed.where(counts)
+        self._listed = listed if counts is None else listed.where(counts)
         cohort = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)))
-        self.entries = materialize(listed.groupBy(*LIST_KEY, "topic").agg(cohort.alias("cohort")))
+        self.entries = materialize(self._listed.groupBy(*LIST_KEY, "topic").agg(cohort.alias("cohort")))
+
+    def _cohorts_together(self) -> DataFrame:
+        """The cohorts that share a group, each with itself too, and the ``model_pairs`` that this makes."""
         in_group = materialize(
-            splittable_join(listed, self.entries, [*LIST_KEY, "topic"]).groupBy(*LIST_KEY, "group_id", "cohort").count()
+            splittable_join(self._listed, self.entries, [*LIST_KEY, "topic"])
+            .groupBy(*LIST_KEY, "group_id", "cohort")
+            .count()
         )
         a, b = (in_group.withColumnsRenamed({"cohort": f"cohort_{side}", "count": f"size_{side}"}) for side in "ab")
         is_own = F.col("cohort_a") == F.col("cohort_b")
-        pairs = F.when(is_own, _pairs_among("size_a")).otherwise(F.col("size_a") * F.col("size_b"))
-        self._together = (
+        pairs = F.when(is_own, pairs_among("size_a")).otherwise(F.col("size_a") * F.col("size_b"))
+        return (
             salted_join(a, b, [*LIST_KEY, "group_id"])
             .where(F.col("cohort_a") <= F.col("cohort_b"))
             .select(*LIST_KEY, "cohort_a", "cohort_b", pairs.alias("model_pairs"))
@@ -61,7 +67,8 @@ class SavedGrouping:
             "pairs",
         )
         return (
-            self._together.unionByName(ordered, allowMissingColumns=True)
+            self._cohorts_together()
+            .unionByName(ordered, allowMissingColumns=True)
             .groupBy(*LIST_KEY, "cohort_a", "cohort_b")
             .agg(F.max("model_pairs").alias("model_pairs"), F.sum("pairs").alias("pairs"))
             .groupBy("run_id")
@@ -82,7 +89,7 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
         .groupBy(*LIST_KEY, "level2", "words", "cohort")
         .agg(F.min("topic").alias("topic"), F.count("*").alias("size"))
     )
-    within = alike.where(F.size("words") > 0).select(*LIST_KEY, "cohort", "cohort", _pairs_among("size"))
+    within = alike.where(F.size("words") > 0).select(*LIST_KEY, "cohort", "cohort", pairs_among("size"))
     between = similar_pairs(alike, ["run_id", "lang"], carry=["cohort", "size"]).select(
         *LIST_KEY, "a.cohort", "b.cohort", F.col("a.size") * F.col("b.size")
     )

@@ -1,0 +1,124 @@
+"""Asking a live model, row by row, from Spark tasks.
+
+Tasks only send requests and record what comes back. Spark decodes that log and plans the retries, with the very
+operators that serve an external runner's logs, and sends the next wave. Because every instalment of a wave is
+saved before the next begins, a lost executor or a restart repeats at most one instalment.
+"""
+
+import random
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from functools import partial
+from math import ceil
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicloom.functions.text import digest
+from topicloom.operators.replies import attach_answers
+from topicloom.operators.requests import Prompt
+from topicloom.operators.retries import plan_retries
+from topicloom.settings import FIRST_SEED, RetryDelays
+from topicloom.sources.folders import Folder
+from topicloom.sources.workspace import materialize, new_folder
+
+Send = Callable[[str], tuple[int, str]]
+
+LOG_SCHEMA = "request_id binary, attempt int, http_status int, body string, received_at timestamp_ntz"
+
+_ARROW_LOG_SCHEMA = pa.schema(
+    {
+        "request_id": pa.binary(),
+        "attempt": pa.int32(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "received_at": pa.timestamp("us"),
+    }
+)
+
+
+@dataclass(frozen=True)
+class ModelService:
+    """A caller's model and how hard it may be pressed.
+
+    ``connect`` runs on the executors, once per task and again after a status 401, and is the place to fetch a
+    token. It returns a function that sends one JSON request body and gives back the HTTP status and the raw reply.
+    An ``OSError`` from that function counts as a lost connection; any other error fails the job.
+    """
+
+    connect: Callable[[], Send]
+    max_parallel: int = 8
+    delays: RetryDelays = RetryDelays()
+    requests_per_instalment: int = 50_000
+
+    def ask(self, subjects: DataFrame, prompt: Prompt, log_path: str) -> DataFrame:
+        """Add ``status_code`` and the phase's answer columns to rows that have a ``user_text`` and a ``lang``.
+
+        A request is known by its content. Equal requests are sent once, and those that the log at ``log_path``
+        has already settled, in this run or an earlier one, are not sent again.
+        """
+        spark = subjects.sparkSession
+        phase = prompt.phase.keyed_by("request_id")
+        subjects = materialize(subjects.withColumn("request_id", digest(prompt.body())))
+        requests = subjects.select("request_id", "lang", "user_text").distinct()
+        Folder(spark, log_path).make("")
+
+        def log() -> DataFrame:
+            return spark.read.schema(LOG_SCHEMA).parquet(log_path).withColumn("reply_id", F.col("received_at"))
+
+        for _ in range(phase.max_attempts):
+            unsent = requests.select("request_id").distinct().join(log(), "request_id", "anti")
+            due = materialize(
+                plan_retries(log(), phase, self.delays)
+                .select("request_id", "next_attempt", "next_seed", "delay_seconds")
+                .union(unsent.select("request_id", F.lit(1), F.lit(FIRST_SEED), F.lit(0)))
+            )
+            instalments = ceil(due.count() / self.requests_per_instalment)
+            if not instalments:
+                break
+            wave = due.join(requests, "request_id").select(
+                "request_id", "next_attempt", "delay_seconds", prompt.body(F.col("next_seed")).alias("body")
+            )
+            self._send_wave(wave, instalments, log_path)
+        return attach_answers(subjects, log(), phase).drop("request_id")
+
+    def _send_wave(self, wave: DataFrame, instalments: int, log_path: str) -> None:
+        send_all = partial(_send_all, self.connect, self.delays.jitter, time.time())
+        for instalment in _cut(wave, instalments):
+            in_turn = instalment.repartition(self.max_parallel, "request_id").sortWithinPartitions("delay_seconds")
+            in_turn.mapInArrow(send_all, LOG_SCHEMA).write.mode("append").parquet(log_path)
+
+
+def _cut(wave: DataFrame, instalments: int) -> list[DataFrame]:
+    """The wave in parts of equal size, each of which can be read without computing the others."""
+    if instalments == 1:
+        return [wave]
+    spark, path = wave.sparkSession, new_folder(wave.sparkSession, "wave")
+    parts = wave.withColumn("part", F.pmod(F.xxhash64("request_id"), instalments))
+    parts.repartition("part").write.partitionBy("part").parquet(path)
+    return [spark.read.schema(wave.schema).parquet(f"{path}/part={part}") for part in Folder(spark, path).partitions("part")]
+
+
+def _send_all(
+    connect: Callable[[], Send], jitter: float, planned_at: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send a task's requests one at a time, none before its delay has passed."""
+    send = None
+    for batch in batches:
+        replies = []
+        for request in batch.to_pylist():
+            not_before = planned_at + request["delay_seconds"] * (1 + random.uniform(0, jitter))
+            time.sleep(max(0.0, not_before - time.time()))
+            send = send or connect()
+            try:
+                status, body = send(request["body"])
+            except OSError:
+                status, body = None, None
+            if status == 401:
+                send = None
+            reply = (request["request_id"], request["next_attempt"], status, body, datetime.now(UTC))
+            replies.append(dict(zip(_ARROW_LOG_SCHEMA.names, reply)))
+        yield pa.RecordBatch.from_pylist(replies, _ARROW_LOG_SCHEMA)

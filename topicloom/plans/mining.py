@@ -2,7 +2,7 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.topics import LEVELS
@@ -19,6 +19,12 @@ from topicloom.sources.stages import Stage, StagedJob
 
 STAGES = (phases.GENERATED, phases.VOCABULARY, phases.CONSOLIDATED, phases.FINALIZED)
 MEMBERS = "group_members"
+GROUP_KEY = ["group_id", "run_id", "lang"]
+
+
+def group_totals() -> list[Column]:
+    """Aggregates over a group's vocabulary entries: how many they are, and their mentions."""
+    return [F.count("*").alias("members"), F.sum("mentions").alias("mentions")]
 
 
 def logged_topics_stage(output: Output, settings: MiningSettings) -> Stage:
@@ -53,8 +59,7 @@ def rule_groups_stage(output: Output) -> Stage:
         labelled = with_similar_group(vocabulary)
         group_ids = labelled.groupBy("component").agg(F.min("topic_index").alias("group_id"))
         members = output.save(MEMBERS, splittable_join(labelled, group_ids, ["component"]).drop("component"))
-        groups = name_by_rule(members, ["group_id", "run_id", "lang"], F.count("*").alias("members"), F.sum("mentions").alias("mentions"))
-        saved = output.save(phases.CONSOLIDATED, groups)
+        saved = output.save(phases.CONSOLIDATED, name_by_rule(members, GROUP_KEY, *group_totals()))
         output.report(phases.CONSOLIDATED, rows=saved.count())
         return saved
 
@@ -84,6 +89,12 @@ def taxonomy_job(
     return StagedJob(source, folder, stages)
 
 
+def run_to_final_list(job: StagedJob, resume: bool) -> DataFrame:
+    """Run all stages of a mining job and return its list."""
+    job.run(resume=resume)
+    return job.table(phases.FINALIZED).select("topic", *LEVELS, "description", "members", "mentions", "threshold")
+
+
 def mine_taxonomy_job(
     spark: SparkSession,
     source: str,
@@ -95,6 +106,4 @@ def mine_taxonomy_job(
 
     A second run replaces all outputs, unless it is told to ``resume`` from the stages that are still good.
     """
-    job = taxonomy_job(spark, source, output, settings)
-    job.run(resume=resume)
-    return job.table(phases.FINALIZED).select("topic", *LEVELS, "description", "members", "mentions", "threshold")
+    return run_to_final_list(taxonomy_job(spark, source, output, settings), resume)
