@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def distinct_values(values: Column | str) -> Column:
     """The distinct non-null elements; empty for a null array."""
-    return F.coalesce(F.array_distinct(F.array_compact(values)), F.array())
+    return F.coalesce(F.array_except(values, F.array(F.lit(None))), F.array())
 
 
 def each_and_total(values: Column | str) -> Column:
-    """Generator: a row for each distinct non-null element, plus one null that stands for the row itself.
+    """The distinct non-null elements, plus one null that stands for the row itself.
 
-    Grouping by it counts rows per element and, under null, rows in all, in one pass and one shuffle.
+    Exploded and grouped by, it counts rows per element and, under null, rows in all, in one pass and one shuffle.
     """
-    return F.explode(F.concat(distinct_values(values), F.array(F.lit(None))))
+    return F.array_union(F.coalesce(values, F.array()), F.array(F.lit(None)))

@@ -4,17 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def words(text: Column | str) -> Column:
-    """The lower-cased maximal runs of Unicode letters and digits, in order; null for null text.
+def _lowered_pieces(text: Column | str) -> Column:
+    """Words, and some empty pieces. They are cut out first, because lower-casing can add marks that split a word."""
+    return F.split(F.lower(F.regexp_replace(text, r"[^\p{LD} ]", " ")), " ")
 
-    Runs are found before they are lower-cased, because lower-casing can add marks that would split a word.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), F.lower)
+
+def words(text: Column | str) -> Column:
+    """The lower-cased maximal runs of Unicode letters and digits, in order; null for null text."""
+    return F.array_remove(_lowered_pieces(text), "")
 
 
 def distinct_words(text: Column | str) -> Column:
     """The :func:`words` of a text, each once, in order of first appearance."""
-    return F.array_distinct(words(text))
+    return F.array_except(_lowered_pieces(text), F.array(F.lit("")))
 
 
 def word_set(text: Column | str) -> Column:
@@ -27,7 +29,7 @@ def terms(text: Column | str) -> Column:
 
     Chinese is written without spaces, so its runs of letters are whole sentences.
     """
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}&&[^\u4E00-\u9FFF]]+|[\u4E00-\u9FFF]"), 0))
+    return distinct_words(F.regexp_replace(text, r"[\u4E00-\u9FFF]", " $0 "))
 
 
 def spaced_pieces(text: Column | str) -> Column:

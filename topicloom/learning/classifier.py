@@ -61,8 +61,8 @@ def _choose_cues(examples: DataFrame, label_calls: dict[str, int]) -> dict[str,
     term_calls = F.max("calls").over(Window.partitionBy("term"))
     variance = term_calls * rate * (1 - rate) * (1 - term_calls / all_calls)
     scored = (
-        examples.select(F.explode("terms").alias("term"), "labels")
-        .select("term", each_and_total("labels").alias("label"))
+        examples.select("terms", F.explode(each_and_total("labels")).alias("label"))
+        .select(F.explode("terms").alias("term"), "label")
         .groupBy("term", "label")
         .agg(F.count("*").alias("calls"))
         .withColumn("z_score", (F.col("calls") - term_calls * rate) / F.sqrt(variance + 1))

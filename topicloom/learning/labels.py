@@ -26,10 +26,11 @@ def cue_words(texts: DataFrame, labels: DataFrame, places: int = 20, min_calls:
 
     A word's window holds one row per category, however common the word is.
     """
-    labelled = texts.join(labels.groupBy("contact_id").agg(F.collect_list("label").alias("labels")), "contact_id")
+    per_call = labels.groupBy("contact_id").agg(each_and_total(F.collect_list("label")).alias("labels"))
     counted = (
-        labelled.select(F.explode(distinct_words("transcript_masked")).alias("word"), "labels")
-        .select("word", each_and_total("labels").alias("level1"))
+        texts.join(per_call, "contact_id")
+        .select(F.explode(distinct_words("transcript_masked")).alias("word"), "labels")
+        .select("word", F.explode("labels").alias("level1"))
         .groupBy("level1", "word")
         .agg(F.count("*").alias("category_calls"))
         .where(F.col("category_calls") >= min_calls)

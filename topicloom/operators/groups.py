@@ -95,7 +95,7 @@ def repair(answers: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Put every entry in exactly one group: overlapping groups merge and forgotten entries stand alone."""
     entry = F.col("topic_index").cast("string")
     # Each group is a node too, so n members take n edges.
-    edges = members(each_group(answers), vocabulary).select(
+    edges = members(each_group(answers), vocabulary.select("run_id", "topic_index")).select(
         "run_id", entry.alias("src"), F.concat_ws(":", "group_no", "level1").alias("dst")
     )
     entries = vocabulary.select("run_id", "topic_index", "mentions", entry.alias("entry"))

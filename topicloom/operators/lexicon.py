@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import distinct_words
 from topicloom.operators.dialogue import latest_texts, opening_request
+from topicloom.sources.workspace import materialize
 
 
 def assign_by_cue_words(transcripts: DataFrame, lexicon: DataFrame, min_score: int = 3) -> DataFrame:
@@ -14,13 +15,16 @@ def assign_by_cue_words(transcripts: DataFrame, lexicon: DataFrame, min_score: i
     words, not meaning.
     """
     texts = latest_texts(transcripts)
-    terms = lexicon.select("topic", F.lower("term").alias("word")).distinct()
+    # A call meets hundreds of topics through shared terms, so scores are kept by number rather than by name.
+    topics = materialize(lexicon.select("topic").distinct().withColumn("topic_no", F.monotonically_increasing_id()))
+    terms = lexicon.join(topics, "topic").select("topic_no", F.lower("term").alias("word")).distinct()
     matched = (
         texts.select("contact_id", F.explode(distinct_words("transcript_masked")).alias("word"))
         .join(terms, "word")
-        .groupBy("contact_id", "topic")
+        .groupBy("contact_id", "topic_no")
         .agg(F.count("*").alias("score"))
         .where(F.col("score") >= min_score)
+        .join(topics, "topic_no")
         .groupBy("contact_id")
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "topic")))["topic"].alias("topics"))
     )

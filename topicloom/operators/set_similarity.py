@@ -99,13 +99,13 @@ class JaccardJoin:
         """One row per short set and ``subset`` (of ``shared`` words) on which it can meet another."""
         masks = _subset_masks(self.threshold)
         by_size = F.from_json(F.lit(str(masks)), "array<array<int>>")
-        chosen = F.filter("words", lambda _, at: F.getbit("mask", at) == 1)
+        chosen = (F.when(F.getbit("mask", F.lit(at)) == 1, F.get("words", at)) for at in range(len(masks)))
         return (
             sets.where(F.size("words").between(1, len(masks)))
             .withColumn("mask", F.explode(F.get(by_size, F.size("words") - 1)))
             .select(
                 *self.block,
-                F.array_join(chosen, " ").alias("subset"),
+                F.concat_ws(" ", *chosen).alias("subset"),
                 F.bit_count("mask").alias("shared"),
                 self._packed(sets, side),
             )

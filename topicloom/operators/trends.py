@@ -58,7 +58,7 @@ def weekly_shares(calls: DataFrame, categories: DataFrame) -> DataFrame:
         .select(
             F.date_sub(day, F.weekday(day)).alias("week_start"),
             "contact_id",
-            each_and_total(F.transform("topics", lambda topic: level(1, topic))).alias("level1"),
+            F.explode(each_and_total(F.transform("topics", lambda topic: level(1, topic)))).alias("level1"),
         )
         .groupBy("week_start", "level1")
         .agg(F.count_distinct("contact_id").alias("calls"))
@@ -83,7 +83,7 @@ def shifts(calls: DataFrame, before: Period, after: Period, factor: int = 3, min
     """
     counts = materialize(
         calls.where(before.holds() | after.holds())
-        .select("contact_id", "data_date", each_and_total("topics").alias("topic"))
+        .select("contact_id", "data_date", F.explode(each_and_total("topics")).alias("topic"))
         .groupBy("topic", "contact_id")
         .agg(F.bool_or(before.holds()).alias("is_before"), F.bool_or(after.holds()).alias("is_after"))
         .groupBy("topic")

@@ -13,7 +13,7 @@ def level(depth: int, topic: str = "topic") -> str:
 
 def word_set(text: str) -> str:
     """The distinct lower-cased words of a text."""
-    return rf"list_distinct(list_transform(regexp_extract_all({text}, '[\p{{L}}\p{{N}}]+'), lambda w: lower(w)))"
+    return rf"list_distinct(list_transform(regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+'), lambda w: lower(w)))"
 
 
 LEVELS = f"{level(1)} AS level1, {level(2)} AS level2, {level(3)} AS level3"

@@ -3,8 +3,10 @@
 Nothing lives only on an executor, so losing one never loses a finished step.
 """
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and context.master.partition("[")[0] != "local":
+    named, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if not (in_use and posixpath.dirname(in_use).endswith(posixpath.normpath(urlsplit(named).path))):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="topicloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicloom-"))
     return context.getCheckpointDir()
 
 
