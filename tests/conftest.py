@@ -1,8 +1,9 @@
 import os
-from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables, fixed_tables
+from tests.support import write_source
 from topicloom.session import build_session
 
 
@@ -13,7 +14,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving shows up any result that depends on the session's clock.
+            "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -23,5 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_source() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_source() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("empty"), **fixed_tables())

@@ -2,8 +2,6 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -76,17 +74,14 @@ def reply_body(answer, **envelope) -> str:
     return json.dumps({"choices": [{"finish_reason": "stop", "message": {"content": content}}], **envelope})
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def report(output: str | Path, name: str) -> dict:
+    """The figures that a job reported under ``name``."""
+    return json.loads(Path(output, "reports", f"{name}.json").read_text())
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every Parquet file below ``folder`` with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
 def connect(source: str | Path) -> duckdb.DuckDBPyConnection:

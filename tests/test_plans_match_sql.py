@@ -1,5 +1,7 @@
 """Every plan that SQL can state gives what that SQL gives: on the sample data, on awkward rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -45,6 +47,8 @@ STATED_IN_SQL = {
     requests.retry_plan: requests_sql.RETRY_PLAN,
     requests.failed_topic_lists: requests_sql.FAILED_TOPIC_LISTS,
     replies.decode_topic_replies: replies_sql.DECODED_TOPIC_REPLIES,
+    replies.decode_group_replies: replies_sql.DECODED_GROUP_REPLIES,
+    replies.decode_name_replies: replies_sql.DECODED_NAME_REPLIES,
     replies.resolve_attempts: replies_sql.DECIDING_REPLIES,
     replies.reply_error_breakdown: replies_sql.ERROR_BREAKDOWN,
     replies.request_success_rate: replies_sql.SUCCESS_RATES,
@@ -53,7 +57,7 @@ STATED_IN_SQL = {
     replies.answer_rule_audit: replies_sql.BROKEN_ANSWER_RULES,
     replies.name_rule_audit: replies_sql.BROKEN_NAME_RULES,
     vocabulary.topic_counts: vocabulary_sql.TOPIC_COUNTS,
-    vocabulary.topic_lists_by_level1: vocabulary_sql.TOPIC_LISTS,
+    vocabulary.topic_lists_by_level1: vocabulary_sql.TOPIC_LIST_LINES,
     vocabulary.topic_list_chunks: vocabulary_sql.TOPIC_LIST_CHUNKS,
     vocabulary.vocabulary_rejects: vocabulary_sql.REJECTED_TOPICS,
     vocabulary.topic_spelling_variants: vocabulary_sql.SPELLING_VARIANTS,
@@ -73,11 +77,13 @@ STATED_IN_SQL = {
     groups.name_topic_groups: groups_sql.RULE_NAMES,
     groups.grouping_agreement: groups_sql.RULE_AGREEMENT,
     groups.consensus_groups: groups_sql.CONSENSUS_GROUPS,
+    taxonomy.topics_deduped: taxonomy_sql.DISTINCT_NAMES,
     taxonomy.duplicate_topic_names: taxonomy_sql.DUPLICATE_NAMES,
     taxonomy.count_threshold: taxonomy_sql.THRESHOLDS,
     taxonomy.threshold_curve: taxonomy_sql.THRESHOLD_CURVE,
     taxonomy.export_tag_json: taxonomy_sql.EXPORTED_TAGS,
     taxonomy.tag_calls: taxonomy_sql.TAGGED_CALLS,
+    taxonomy.tag_migration: taxonomy_sql.TAG_SUCCESSORS,
     taxonomy.taxonomy_coverage: taxonomy_sql.COVERAGE,
     taxonomy.map_topics_to_final_list: taxonomy_sql.NEAREST_TAGS,
     phases.generate_topics_job: phases_sql.GENERATED_TOPICS,
@@ -102,10 +108,26 @@ STATED_IN_SQL = {
     learning.learn_cue_words: learning_sql.CUE_WORDS,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
+PLANS_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side. On inputs this small a plan spends its time being planned."""
+
+    def compare(plan, source):
+        assert_matches_sql(plan(spark.newSession(), source), source, STATED_IN_SQL[plan])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(PLANS_AT_ONCE)
+    yield {
+        (case["plan"], case["source"]): pool.submit(compare, case["plan"], request.getfixturevalue(case["source"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_plan
-def test_on_sample_data(spark, data_dir, plan):
-    source = str(data_dir / "sf0.01")
-    assert_matches_sql(plan(spark, source), source, STATED_IN_SQL[plan])
+@pytest.mark.parametrize("plan", STATED_IN_SQL, ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("source", ["sample_source", "awkward_source", "empty_source"])
+def test_plan_matches_sql(comparisons, plan, source):
+    comparisons[plan, source].result()

@@ -1,47 +1,60 @@
-"""Strict JSON on top of Spark's lenient parser.
+"""Strict JSON on top of Spark's lenient parsers.
 
-``from_json`` stops after the first value, so it accepts ``{"a": 1} Hope this helps!``. Here the text is set in
-a list, followed by a seal. Only a text that is exactly one JSON value leaves the seal in second place.
+``parse_json`` and ``from_json`` stop after the first value, so they accept ``{"a": 1} Hope this helps!``. Here the
+text is set in a list, followed by a seal. Only a text that is exactly one JSON value leaves the seal in second place.
 
 Values come back as variants, which keep their JSON type: ``7``, ``7.0`` and ``"7"`` stay different.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
-_SEAL = '{"_seal":true}'
 
 
-def _only_value(text: Column, value_type: str, is_seal: Callable[[Column], Column]) -> Column:
-    """An array that holds the text's one value, or null if the text is anything but one value of that type."""
-    sealed = F.concat(F.lit('{"_sealed":['), text, F.lit(f",{_SEAL}]}}"))
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":true}]}'))
 
-    def unseal(parsed: Column) -> Column:
-        values = parsed["_sealed"]
-        whole = parsed["_broken"].isNull() & (F.size(values) == 2) & is_seal(F.get(values, 1))
-        return F.when(whole, F.slice(values, 1, 1))
 
-    parsed = F.from_json(sealed, f"_sealed array<{value_type}>, _broken string", _STRICT)
-    # As the argument of a lambda, the text is parsed once however often the result is mentioned.
-    return F.transform(F.array(parsed), unseal)[0]
+def _has_seal(document: Column) -> Column:
+    return F.try_variant_get(document, "$.values[1]._seal", "boolean").isNotNull()
+
+
+def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column through a generator, so that no later filter or projection copies it and parses again."""
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value, of any type. Never null."""
-    return _only_value(text, "string", lambda last: last == _SEAL).isNotNull()
+    return _has_seal(F.try_parse_json(_sealed(text)))
+
+
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the text parsed for :func:`value_at`, or null unless it is exactly one strict JSON value."""
+    document = F.col(name)
+    parsed = _with_parsed(rows, name, F.try_parse_json(_sealed(text)))
+    return parsed.withColumn(name, F.when(_has_seal(document), document))
+
+
+def value_at(document: Column | str, path: str) -> Column:
+    """The variant at a path such as ``choices[0].message`` of a parsed document; null if there is none."""
+    return F.try_variant_get(document, f"$.values[0].{path}", "variant")
 
 
-def json_object(text: Column, fields: dict[str, str]) -> Column:
-    """The text as a struct of ``fields`` (name to Spark type), or null unless it is one strict JSON object.
+def with_object(rows: DataFrame, name: str, text: Column, fields: dict[str, str]) -> DataFrame:
+    """Add ``name``: a struct of ``fields`` (name to Spark type), or null unless the text is one strict JSON object.
 
-    Missing keys are null and other keys are ignored. A ``variant`` field takes a value of any type.
+    Missing keys are null, other keys are ignored, and of a repeated key the last counts. A ``variant`` field takes
+    a value of any type.
     """
-    declared = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    value = _only_value(text, f"struct<{declared}, _seal: boolean>", lambda last: last["_seal"])
-    return F.get(value, 0)
+    declared = ", ".join(f"`{field}`: {kind}" for field, kind in fields.items())
+    schema = f"values array<struct<{declared}, _seal: boolean>>, _broken string"
+    is_whole = F.expr(f"{name}._broken IS NULL AND get({name}.values, 1)._seal")
+    parsed = _with_parsed(rows, name, F.from_json(_sealed(text), schema, _STRICT))
+    return parsed.withColumn(name, F.when(is_whole, F.get(f"{name}.values", 0)))
 
 
 def as_integer(value: Column) -> Column:
@@ -65,4 +78,4 @@ def as_text(value: Column) -> Column:
 
 def as_list(value: Column, element: Callable[[Column], Column]) -> Column:
     """A variant as an array with ``element`` applied to each item; null if it is no JSON list."""
-    return F.transform(value.try_cast("array<variant>"), lambda item: element(item))
+    return F.transform(value.try_cast("array<variant>"), element)

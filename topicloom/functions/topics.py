@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 LEVELS = ("level1", "level2", "level3")
 
 
-def pieces(topic: Column | str = "topic") -> Column:
-    """The untrimmed pieces between pipes."""
-    return F.split(topic, r"\|")
-
-
 def level(depth: int, topic: Column | str = "topic") -> Column:
     """The piece at ``depth`` (from 1), trimmed of spaces. A missing piece is null, an empty one is empty."""
-    return F.trim(F.get(pieces(topic), depth - 1))
+    return F.trim(F.substring_index(topic, "|", 1) if depth == 1 else F.get(F.split(topic, r"\|"), depth - 1))
 
 
 def levels(topic: Column | str = "topic") -> dict[str, Column]:
@@ -26,6 +21,11 @@ def has_three_levels(topic: Column | str = "topic") -> Column:
     return F.regexp_like(topic, F.lit(r"\A *+[^|]++\| *+[^|]++\| *+[^|]++\z"))
 
 
+def leading_topic(weight: str) -> Column:
+    """Aggregate: the group's ``topic`` with the greatest ``weight``; of several, the lowest."""
+    return F.min(F.struct(-F.col(weight), "topic"))["topic"]
+
+
 def numbered_line() -> Column:
     """A vocabulary entry as the model sees it: ``[7] A | B | C``."""
     return F.concat(F.lit("["), F.col("topic_index").cast("string"), F.lit("] "), "topic")

@@ -27,7 +27,6 @@ CUES_PER_LABEL = 40
 MIN_Z_SCORE = 2.0
 RIDGE = 5.0
 
-MODEL_SCHEMA = "label string, cues array<string>, weights array<double>, intercept double"
 _RANKED = "struct<labels: array<string>, confidence: double>"
 
 
@@ -40,6 +39,11 @@ class LabelModel(NamedTuple):
     intercept: float
 
 
+def _as_table(models: Sequence[LabelModel]) -> pa.Table:
+    types = (pa.string(), pa.list_(pa.string()), pa.list_(pa.float64()), pa.float64())
+    return pa.Table.from_pylist([model._asdict() for model in models], pa.schema(zip(LabelModel._fields, types)))
+
+
 def is_held_out() -> Column:
     """Whether a call is kept from training, to measure the model on."""
     return F.col("contact_id") % HOLD_OUT_ONE_IN == 0
@@ -68,7 +72,8 @@ def _choose_cues(examples: DataFrame, label_calls: dict[str, int]) -> dict[str,
         .withColumn("z_score", (F.col("calls") - term_calls * rate) / F.sqrt(variance + 1))
         .where(F.col("z_score") > MIN_Z_SCORE)
     )
-    chosen = dict(top_values(scored, ["label"], [F.desc("z_score"), "term"], CUES_PER_LABEL, "term", "cues").collect())
+    strongest = top_values(scored, ["label"], [F.desc("z_score"), "term"], CUES_PER_LABEL, "term", "cues")
+    chosen = dict(strongest.collect())
     return {label: chosen.get(label, []) for label in label_calls}
 
 
@@ -109,8 +114,9 @@ def rank_labels(saved_models: DataFrame, guesses: int, text_terms: Column) -> Co
     @F.arrow_udf(_RANKED)
     def rank(texts: pa.Array) -> pa.Array:
         features = _presence(texts, [model.cues for model in models])
-        scores = np.column_stack([(x * model.weights).sum(axis=1) + model.intercept for x, model in zip(features, models)])
-        best = np.array([model.label for model in models], dtype=object)[np.argsort(-scores, kind="stable")[:, :guesses]]
+        scores = np.column_stack([(x * m.weights).sum(axis=1) + m.intercept for x, m in zip(features, models)])
+        names = np.array([model.label for model in models], dtype=object)
+        best = names[np.argsort(-scores, kind="stable")[:, :guesses]]
         columns = [pa.array(best.tolist(), pa.list_(pa.string())), pa.array(scores.max(axis=1).clip(0, 1))]
         return pa.StructArray.from_arrays(columns, ["labels", "confidence"])
 
@@ -123,16 +129,18 @@ def learn_labels(texts: DataFrame, labels: DataFrame, output: Output, max_labels
     The models are saved as the table ``model``, and predictions come from that table. The report gives the share
     of labelled held-out calls with a right guess, and the same for always guessing the commonest labels.
     """
-    calls = materialize(texts.select("contact_id", is_held_out().alias("held_out"), terms("transcript_masked").alias("terms")))
+    features = {"held_out": is_held_out(), "terms": terms("transcript_masked")}
+    calls = materialize(texts.withColumns(features).select("contact_id", *features))
+    labels = materialize(labels)
     training = calls.where(~F.col("held_out"))
     counted = labels.join(training, "contact_id", "semi").groupBy("label").count()
     label_calls = dict(counted.orderBy(F.desc("count"), "label").take(max_labels))
-    per_call = materialize(
-        labels.where(F.col("label").isin(list(label_calls))).groupBy("contact_id").agg(F.collect_list("label").alias("labels"))
-    )
+    learned = labels.where(F.col("label").isin(list(label_calls)))
+    per_call = learned.groupBy("contact_id").agg(F.collect_list("label").alias("labels"))
+
     models = train(training.join(per_call, "contact_id"), label_calls)
-    saved = output.save("model", output.spark.createDataFrame(models, MODEL_SCHEMA))
-    ranked = materialize(calls.select("contact_id", "held_out", rank_labels(saved, guesses, F.col("terms")).alias("ranked")))
+    saved = output.save("model", output.spark.createDataFrame(_as_table(models)))
+    ranked = materialize(calls.withColumn("ranked", rank_labels(saved, guesses, F.col("terms"))).drop("terms"))
 
     def hit_rate(guessed: Column) -> Column:
         return F.avg(F.arrays_overlap("labels", guessed).cast("int"))

@@ -13,7 +13,8 @@ from topicloom.operators.vocabulary import each_mention
 def category_labels(calls: DataFrame, categories: DataFrame) -> DataFrame:
     """Distinct ``(contact_id, label)``: the allowed first levels among each call's topics."""
     first_levels = each_mention(calls, "contact_id").select("contact_id", level(1).alias("level1"))
-    return first_levels.join(categories, "level1", "semi").select("contact_id", F.col("level1").alias("label")).distinct()
+    allowed = first_levels.join(categories, "level1", "semi")
+    return allowed.select("contact_id", F.col("level1").alias("label")).distinct()
 
 
 def topic_labels(calls: DataFrame) -> DataFrame:

@@ -10,16 +10,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.numbers import total
 from topicloom.functions.text import words
 from topicloom.functions.topics import level
-from topicloom.operators.agreement import LIST_KEY, SavedGrouping, pairs_among
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.operators.ranking import first_row
+from topicloom.operators.saved_groups import LIST_KEY, SavedGrouping
 from topicloom.operators.set_similarity import JaccardJoin, longest_set, shared_words
 from topicloom.sources.workspace import materialize
 
 MIN_OVERLAP = Fraction(1, 2)
 MIN_EVIDENCE = 3
+# A rewording that changes more tokens than this does not show which of them stands for which.
 MAX_SWAPPED = 4
 PATTERN = ["agreeing", "differing", "differing_unknown"]
 
@@ -27,45 +29,60 @@ _LEVEL2 = "|"
 _UNKNOWN = "?"
 
 
-def _tokens(topic: str = "topic") -> Column:
-    """The second level as one token, and the third level's words without a plural s."""
-    second = F.concat(F.lit(_LEVEL2), F.array_join(words(F.coalesce(level(2, topic), F.lit(""))), "_"))
-    third = F.transform(words(F.coalesce(level(3, topic), F.lit(""))), lambda word: F.regexp_replace(word, "(?<=...)s$", ""))
-    return F.array_distinct(F.array_prepend(third, second))
+def _tokens() -> Column:
+    """The second level of ``topic`` as one token, and the third level's words without a plural s."""
+    second, third = (F.coalesce(level(depth), F.lit("")) for depth in (2, 3))
+    singular = F.regexp_replace(third, r"(?i)s(?<=\p{LD}{4})(?!\p{LD})", "")
+    as_one = F.concat(F.lit(_LEVEL2), F.array_join(words(second), "_"))
+    return F.array_distinct(F.array_prepend(words(singular), as_one))
 
 
-def learn_lexicon(grouping: SavedGrouping) -> DataFrame:
-    """``(token, meaning)`` for every token with enough evidence. A filler's meaning is empty.
+def _rewordings(grouping: SavedGrouping) -> DataFrame:
+    """Each entry's ``own`` tokens, and those ``gone`` and ``come`` in its neighbours within its cohort.
 
-    The evidence is each entry next to one other of its cohort, so it grows with the entries, not with their pairs.
+    This evidence grows with the entries, not with their pairs. A cohort is no larger than one saved group.
     """
     neighbours = Window.partitionBy(*LIST_KEY, "cohort").orderBy(F.xxhash64("run_id", "topic"), "topic")
-    matched = materialize(
+    return materialize(
         grouping.entries.withColumn("own", _tokens())
         .withColumn("other", F.lag("own").over(neighbours))
         .where(F.col("other").isNotNull())
         .select(F.stack(F.lit(2), "own", "other", "other", "own").alias("own", "other"))
         .select("own", F.array_except("own", "other").alias("gone"), F.array_except("other", "own").alias("come"))
     )
-    usage = materialize(
-        matched.select(F.explode("own").alias("token"), "gone")
-        .groupBy("token")
-        .agg(F.count("*").alias("seen"), F.count_if(F.array_contains("gone", F.col("token"))).alias("dropped"))
-    )
+
+
+def _synonyms(rewordings: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each ``token`` that mostly gives way to one commoner ``meaning``, and how often it was ``swapped`` for it."""
     swaps = (
-        matched.where(F.greatest(F.size("gone"), F.size("come")) <= MAX_SWAPPED)
+        rewordings.where(F.greatest(F.size("gone"), F.size("come")) <= MAX_SWAPPED)
         .select(F.explode("gone").alias("token"), "come")
         .select("token", F.explode("come").alias("meaning"))
         .where(F.col("token").startswith(_LEVEL2) == F.col("meaning").startswith(_LEVEL2))
         .groupBy("token", "meaning")
         .agg(F.count("*").alias("swapped"))
+        .where(F.col("swapped") >= 2)
     )
-    is_synonym = (F.col("swapped") >= 2) & (F.col("swapped") * 2 > F.col("dropped"))
-    is_rarer = F.struct("seen", "token") < F.struct(F.col("meaning_seen").alias("seen"), F.col("meaning").alias("token"))
     meanings = usage.select(F.col("token").alias("meaning"), F.col("seen").alias("meaning_seen"))
-    rated = splittable_join(splittable_join(swaps, usage, ["token"]), meanings, ["meaning"]).where(is_synonym & is_rarer)
-    synonyms = materialize(first_row(rated, ["token"], [F.desc("swapped"), "meaning"]).select(*swaps.columns))
-    replaced = synonyms.select(F.explode(F.array("token", "meaning")).alias("token"), "swapped").groupBy("token").agg(F.sum("swapped").alias("replaced"))
+    rated = splittable_join(splittable_join(swaps, usage, ["token"]), meanings, ["meaning"])
+    likely = rated.where("swapped * 2 > dropped AND (seen, token) < (meaning_seen, meaning)")
+    return materialize(first_row(likely, ["token"], [F.desc("swapped"), "meaning"]).select(*swaps.columns))
+
+
+def learn_lexicon(grouping: SavedGrouping) -> DataFrame:
+    """``(token, meaning)`` for every token with enough evidence. A filler's meaning is empty."""
+    rewordings = _rewordings(grouping)
+    usage = materialize(
+        rewordings.select(F.explode("own").alias("token"), "gone")
+        .groupBy("token")
+        .agg(F.count("*").alias("seen"), F.count_if(F.array_contains("gone", F.col("token"))).alias("dropped"))
+    )
+    synonyms = _synonyms(rewordings, usage)
+    replaced = (
+        synonyms.select(F.explode(F.array("token", "meaning")).alias("token"), "swapped")
+        .groupBy("token")
+        .agg(F.sum("swapped").alias("replaced"))
+    )
     is_filler = (F.col("dropped") - F.coalesce("replaced", F.lit(0))) * 2 > F.col("seen")
     return (
         usage.join(synonyms, "token", "left")
@@ -84,30 +101,29 @@ def _interpreted(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
         .groupBy("topic")
         .agg(F.sort_array(F.array_remove(F.collect_set(meaning), "")).alias("words"))
     )
-    return splittable_join(entries, meanings, ["topic"])
+    return materialize(splittable_join(entries, meanings, ["topic"]))
+
+
+def _overlap(sets: DataFrame) -> JaccardJoin:
+    """Candidates are the entries of one list that agree in at least half of their meanings."""
+    return JaccardJoin(LIST_KEY, MIN_OVERLAP, longest_set(sets))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """The pairs of one list that agree in at least half of their meanings, with their ``PATTERN``."""
+def _pattern() -> dict[str, Column]:
     differing = F.concat(F.array_except("a.words", "b.words"), F.array_except("b.words", "a.words"))
     unknown = F.filter(differing, lambda token: token.startswith(_UNKNOWN))
-    pattern = dict(zip(PATTERN, (shared_words(), F.size(differing), F.size(unknown))))
-    return JaccardJoin(LIST_KEY, MIN_OVERLAP, longest_set(sets)).pairs(sets, "topic").withColumns(pattern)
+    return dict(zip(PATTERN, (shared_words(), F.size(differing), F.size(unknown))))
 
 
 def learn_match_rates(grouping: SavedGrouping, lexicon: DataFrame) -> DataFrame:
-    """Per pattern, the ``candidates`` that showed it and the ``matches`` among them: those of one cohort."""
-    alike = materialize(
-        _interpreted(grouping.entries, lexicon)
-        .groupBy(*LIST_KEY, "words", "cohort")
-        .agg(F.min("topic").alias("topic"), F.count("*").alias("size"))
-    )
-    between = _candidates(alike).select(
-        *PATTERN, (F.col("a.size") * F.col("b.size")).alias("pairs"), (F.col("a.cohort") == F.col("b.cohort")).alias("is_match")
-    )
-    within = alike.select(F.size("words"), F.lit(0), F.lit(0), pairs_among("size"), F.lit(True))
-    matches = F.sum(F.when(F.col("is_match"), F.col("pairs")).otherwise(0))
-    return between.union(within).groupBy(*PATTERN).agg(F.sum("pairs").alias("candidates"), matches.alias("matches"))
+    """Per pattern, the ``candidates`` that showed it and the ``matches`` among them: those of one cohort.
+
+    Every entry is compared with the shortest wording on each of its subsets, so training is linear in the entries.
+    """
+    sets = _interpreted(grouping.entries, lexicon)
+    compared = _overlap(sets).spanning_pairs(sets).withColumns(_pattern())
+    matches = F.count_if(F.col("a.cohort") == F.col("b.cohort"))
+    return compared.groupBy(*PATTERN).agg(F.count("*").alias("candidates"), matches.alias("matches"))
 
 
 def predict_matches(entries: DataFrame, lexicon: DataFrame, rates: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -116,22 +132,25 @@ def predict_matches(entries: DataFrame, lexicon: DataFrame, rates: DataFrame, mi
     Every pattern starts from one imagined candidate that matches as far as the tokens overlap, which decides
     the patterns that training never saw.
     """
+    sets = _interpreted(entries, lexicon)
+    candidates = _overlap(sets).pairs(sets).withColumns(_pattern())
     overlap = F.col("agreeing") / (F.col("agreeing") + F.col("differing"))
     return (
-        splittable_join(_candidates(materialize(_interpreted(entries, lexicon))), rates, PATTERN, "left")
+        splittable_join(candidates, broadcast_if_few(rates, rates.count()), PATTERN, "left")
         .fillna(0, ["candidates", "matches"])
         .withColumn("score", (F.col("matches") + overlap * overlap) / (F.col("candidates") + 1))
         .where(F.col("score") >= min_score)
+        .select(*LIST_KEY, *(F.col(side).dropFields("words").alias(side) for side in "ab"), "score")
     )
 
 
 def accuracy(predicted: DataFrame, truth: SavedGrouping) -> dict:
     """Precision, recall and F1 of predicted pairs against the model's groups; None where undefined."""
-    proposed = predicted.select(*LIST_KEY, "a.cohort", "b.cohort", F.lit(1)).toDF(*LIST_KEY, "cohort_a", "cohort_b", "pairs")
-    true, found, right = (F.sum(name) for name in ("model_pairs", "proposed_pairs", "shared_pairs"))
-    figures = truth.compare(proposed).agg(
-        F.try_divide(right, found).alias("precision"),
-        F.try_divide(right, true).alias("recall"),
-        F.try_divide(right * 2, found + true).alias("f1"),
-    )
-    return figures.first().asDict()
+    pair = [*LIST_KEY, F.least("a.topic", "b.topic"), F.greatest("a.topic", "b.topic")]
+    in_one_cohort = F.col("a.cohort") == F.col("b.cohort")
+    across = materialize(truth.pairs_across_cohorts().select(*pair))
+    true = truth.pairs_within_cohorts().agg(total("pairs")).first()[0] + across.count()
+    found, right = predicted.agg(F.count("*"), F.count_if(in_one_cohort)).first()
+    right += predicted.where(~in_one_cohort).select(*pair).intersect(across).count()
+    ratios = {"precision": (right, found), "recall": (right, true), "f1": (2 * right, found + true)}
+    return {name: part / whole if whole else None for name, (part, whole) in ratios.items()}

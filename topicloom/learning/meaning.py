@@ -9,37 +9,60 @@ languages and ties the subject's wordings in one to those in the other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import distinct_values
 from topicloom.functions.text import terms
-from topicloom.functions.topics import level
+from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import splittable_join
-from topicloom.operators.ranking import top_values
-from topicloom.operators.vocabulary import each_mention, kept_topics
+from topicloom.operators.joins import broadcast_if_few, splittable_join, with_group_totals
+from topicloom.operators.ranking import first_row, top_values
+from topicloom.operators.vocabulary import kept_topics
 from topicloom.sources.workspace import materialize
 
 CUES = 2
 MIN_CALLS = 2
 MIN_CUE_SHARE = 0.6
+MAX_OVERALL_SHARE = 0.4
 MIN_SURPRISE = 4.0
 
 
+def _term_shares(calls: DataFrame, key: list[str], name: str) -> DataFrame:
+    """Per ``key`` and term that recurs in it: the ``calls`` with the term, and their share as ``name``."""
+    with_term = (
+        calls.select(*key, F.explode("terms").alias("term"))
+        .groupBy(*key, "term")
+        .agg(F.count("*").alias("calls"))
+        .where(F.col("calls") >= MIN_CALLS)
+    )
+    in_all = calls.groupBy(*key).agg(F.count("*").alias("all_calls"))
+    return splittable_join(with_term, in_all, key).withColumn(name, F.col("calls") / F.col("all_calls"))
+
+
 def topic_cues(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
-    """Per language and topic with enough evidence, its ``CUES`` most telling terms as a sorted array."""
-    spoken = materialize(
-        calls.select("contact_id", "lang").distinct().join(texts, "contact_id").select("contact_id", "lang", terms("transcript_masked").alias("terms"))
+    """Per language and topic with enough evidence, its ``CUES`` most telling terms as a sorted array.
+
+    A call's latest text goes with its latest list of topics, so a line that is dialled over and over is one call.
+    """
+    answers = calls.select("contact_id", "saved_at", "lang", distinct_values("topics").alias("topics"))
+    latest = first_row(answers.where(F.size("topics") > 0), ["contact_id"], [F.desc("saved_at"), "topics", "lang"])
+    spoken = texts.join(latest, "contact_id").select("lang", "topics", terms("transcript_masked").alias("terms"))
+    spoken = materialize(spoken)
+    overall = materialize(_term_shares(spoken, ["lang"], "overall").select("lang", "term", "overall"))
+    is_everyday = F.col("overall") > MAX_OVERALL_SHARE
+
+    # Everyday terms are half of all that is said. A language has at most 1/MAX_OVERALL_SHARE average calls' worth.
+    everyday = materialize(overall.where(is_everyday).groupBy("lang").agg(F.collect_list("term").alias("everyday")))
+    labelled = splittable_join(spoken, broadcast_if_few(everyday, overall.where(is_everyday).count()), ["lang"], "left")
+    labelled = labelled.withColumn("terms", F.coalesce(F.array_except("terms", "everyday"), "terms"))
+    labelled = labelled.select("lang", "terms", F.explode("topics").alias("topic"))
+    labelled = splittable_join(labelled, broadcast_if_few(topics, topics.count()), ["topic"], "semi")
+
+    inside = _term_shares(labelled, ["lang", "topic"], "inside").where(F.col("inside") >= MIN_CUE_SHARE)
+    telling = (
+        splittable_join(inside, overall, ["lang", "term"])
+        .withColumn("surprise", F.col("calls") * F.ln(F.col("inside") / F.col("overall")))
+        .where(F.col("surprise") >= MIN_SURPRISE)
     )
-    labels = splittable_join(each_mention(calls, "contact_id"), topics, ["topic"], "semi").distinct()
-    labelled = splittable_join(labels, spoken, ["contact_id"])
-
-    def shares(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-        with_term = rows.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(F.count("*").alias("calls"))
-        in_all = rows.groupBy(*key).agg(F.count("*").alias("all_calls"))
-        return splittable_join(with_term.where(F.col("calls") >= MIN_CALLS), in_all, key).withColumn(name, F.col("calls") / F.col("all_calls"))
-
-    inside = shares(labelled, ["lang", "topic"], "inside").where(F.col("inside") >= MIN_CUE_SHARE)
-    overall = shares(spoken, ["lang"], "overall").select("lang", "term", "overall")
-    scored = splittable_join(inside, overall, ["lang", "term"]).withColumn("surprise", F.col("calls") * F.ln(F.col("inside") / F.col("overall")))
-    cues = top_values(scored.where(F.col("surprise") >= MIN_SURPRISE), ["lang", "topic"], [F.desc("surprise"), "term"], CUES, "term", "cues")
+    cues = top_values(telling, ["lang", "topic"], [F.desc("surprise"), "term"], CUES, "term", "cues")
     return cues.where(F.size("cues") == CUES).withColumn("cues", F.sort_array("cues"))
 
 
@@ -52,10 +75,10 @@ def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame)
     edges = topic_cues(texts, calls, topics).select(
         level(1).alias("level1"), F.col("topic").alias("src"), F.to_json(F.struct("lang", "cues")).alias("dst")
     )
-    labelled = with_component(topics, "topic", edges, ["level1"])
-    groups = labelled.groupBy("level1", "component").agg(
-        F.min(F.struct(-F.col("mentions"), "topic"))["topic"].alias("group_topic"),
-        F.count("*").alias("group_size"),
-        F.sum("mentions").alias("group_mentions"),
-    )
-    return splittable_join(labelled, groups, ["level1", "component"]).drop("level1", "component")
+    return with_group_totals(
+        with_component(topics, "topic", edges, ["level1"]),
+        ["level1", "component"],
+        group_topic=leading_topic("mentions"),
+        group_size=F.count("*"),
+        group_mentions=F.sum("mentions"),
+    ).drop("level1", "component")

@@ -28,7 +28,8 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 def _count_terms(texts: DataFrame) -> CountVectorizerModel:
     """The terms to learn from. Those in over a tenth of the texts are the phrases that every call is made of."""
-    return CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_TERMS, minDF=0, maxDF=BOILERPLATE_SHARE).fit(texts)
+    counter = CountVectorizer(vocabSize=MAX_TERMS, minDF=0, maxDF=BOILERPLATE_SHARE)
+    return counter.setInputCol("terms").setOutputCol("counts").fit(texts)
 
 
 def leading_words(assigned: DataFrame, group: str) -> DataFrame:
@@ -83,9 +84,10 @@ def with_cluster(calls: DataFrame, clustered: DataFrame) -> DataFrame:
 
 def purity(assigned: DataFrame, labels: DataFrame) -> dict:
     """The share of labelled calls that carry their cluster's commonest label, and the same for one big cluster."""
-    labelled = labels.join(assigned, "contact_id")
+    labelled = materialize(labels.join(assigned, "contact_id"))
     calls = labelled.select("contact_id").distinct().count()
-    best = labelled.groupingSets([["cluster_id", "label"], ["label"]], "cluster_id", "label").count().groupBy("cluster_id").agg(F.max("count").alias("best"))
+    counted = labelled.groupingSets([["cluster_id", "label"], ["label"]], "cluster_id", "label").count()
+    best = counted.groupBy("cluster_id").agg(F.max("count").alias("best"))
     is_cluster = F.col("cluster_id").isNotNull()
     shares = best.agg(
         F.try_divide(F.sum(F.when(is_cluster, F.col("best"))), F.lit(calls)).alias("purity"),
@@ -104,9 +106,18 @@ def assign_themes(calls: DataFrame, themes: int, updates: int = 20, seed: int =
     counter = _count_terms(texts)
     if not counter.vocabulary:
         return texts.withColumn("theme_id", F.lit(None).cast("int"))
-    counts = counter.transform(texts)
+    counts = materialize(counter.transform(texts))
     batch_share = min(1.0, max(1 / updates, TEXTS_PER_UPDATE / texts.count()))
-    lda = LDA(k=themes, featuresCol="counts", maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, optimizeDocConcentration=False, seed=seed)
+    lda = LDA(
+        k=themes,
+        featuresCol="counts",
+        maxIter=updates,
+        subsamplingRate=batch_share,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
+    )
     shares = vector_to_array(F.col("topicDistribution"))
     strongest = F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1)
-    return materialize(lda.fit(counts).transform(counts).select(*texts.columns, strongest.cast("int").alias("theme_id")))
+    weighed = lda.fit(counts).transform(counts)
+    return materialize(weighed.select(*texts.columns, strongest.cast("int").alias("theme_id")))

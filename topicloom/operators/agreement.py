@@ -3,102 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import lines
-from topicloom.functions.topics import level
+from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
 from topicloom.operators.cooccurrence import meetings
-from topicloom.operators.joins import salted_join, splittable_join
-from topicloom.operators.similar_topics import similar_pairs, wording
+from topicloom.operators.joins import splittable_join, with_group_totals
+from topicloom.operators.saved_groups import SavedGrouping, member_topics
+from topicloom.operators.similar_topics import overlap_rule, wording
 from topicloom.sources.workspace import materialize
 
-LIST_KEY = ["run_id", "lang", "level1"]
+_FIGURES = ("model_pairs", "rule_pairs", "shared_pairs")
+_WHOLE_LIST = ""
 
 
-def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
-    """One row per distinct line of each group's ``topics_list``, as ``topic``, with the group's columns ``keep``."""
-    return groups.select(*keep, F.explode(F.array_distinct(lines("topics_list"))).alias("topic"))
-
-
-def pairs_among(size: str) -> Column:
-    """The number of unordered pairs among ``size`` things."""
-    return F.shiftright(F.col(size) * (F.col(size) - 1), 1)
-
-
-class SavedGrouping:
-    """Which entries of a run, language and first level the model put together, without listing the pairs.
+def rule_agreement(groups: DataFrame) -> DataFrame:
+    """Per run, the pairwise precision and recall of the word-overlap rule against the model's groups.
 
-    An entry may sit in several groups. Entries that sit in exactly the same groups form a ``cohort``, named by a
-    128-bit hash of those groups, and two entries are together exactly if their cohorts share a group. A group of
-    a million topics is one cohort, however often the model repeated it.
+    Pairs are counted, not listed: the rule's pairs once over each whole list, and once inside each cohort, where
+    they are the model's too.
     """
+    saved = SavedGrouping(groups, level(3).isNotNull(), **wording())
+    rule = overlap_rule(saved.entries, ["run_id", "lang", "scope"])
+    scoped = saved.entries.withColumn("scope", F.explode(F.array("cohort", F.lit(_WHOLE_LIST))))
 
-    def __init__(self, groups: DataFrame, counts: Column | None = None):
-        """``counts`` is a condition on ``topic`` that says which lines are entries; by default all are."""
-        listed = member_topics(groups, "run_id", "lang", "group_id").withColumn("level1", level(1))
-        self._listed = listed if counts is None else listed.where(counts)
-        cohort = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)))
-        self.entries = materialize(self._listed.groupBy(*LIST_KEY, "topic").agg(cohort.alias("cohort")))
-
-    def _cohorts_together(self) -> DataFrame:
-        """The cohorts that share a group, each with itself too, and the ``model_pairs`` that this makes."""
-        in_group = materialize(
-            splittable_join(self._listed, self.entries, [*LIST_KEY, "topic"])
-            .groupBy(*LIST_KEY, "group_id", "cohort")
-            .count()
-        )
-        a, b = (in_group.withColumnsRenamed({"cohort": f"cohort_{side}", "count": f"size_{side}"}) for side in "ab")
-        is_own = F.col("cohort_a") == F.col("cohort_b")
-        pairs = F.when(is_own, pairs_among("size_a")).otherwise(F.col("size_a") * F.col("size_b"))
-        return (
-            salted_join(a, b, [*LIST_KEY, "group_id"])
-            .where(F.col("cohort_a") <= F.col("cohort_b"))
-            .select(*LIST_KEY, "cohort_a", "cohort_b", pairs.alias("model_pairs"))
-        )
-
-    def compare(self, proposed: DataFrame) -> DataFrame:
-        """Per run: ``model_pairs``, ``proposed_pairs`` and the ``shared_pairs`` that are both.
+    def tally(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.select("run_id", *(figures.get(name, F.lit(0)).cast("bigint").alias(name) for name in _FIGURES))
 
-        A row of ``proposed`` stands for ``pairs`` pairs between an entry of ``cohort_a`` and one of ``cohort_b``.
-        """
-        ordered = proposed.select(
-            *LIST_KEY,
-            F.least("cohort_a", "cohort_b").alias("cohort_a"),
-            F.greatest("cohort_a", "cohort_b").alias("cohort_b"),
-            "pairs",
-        )
-        return (
-            self._cohorts_together()
-            .unionByName(ordered, allowMissingColumns=True)
-            .groupBy(*LIST_KEY, "cohort_a", "cohort_b")
-            .agg(F.max("model_pairs").alias("model_pairs"), F.sum("pairs").alias("pairs"))
-            .groupBy("run_id")
-            .agg(
-                F.sum("model_pairs").alias("model_pairs"),
-                F.sum("pairs").alias("proposed_pairs"),
-                F.sum(F.when(F.col("model_pairs").isNotNull(), F.col("pairs"))).alias("shared_pairs"),
-            )
-            .fillna(0)
-        )
-
-
-def rule_agreement(groups: DataFrame) -> DataFrame:
-    """Per run, the pairwise precision and recall of the word-overlap rule against the model's groups."""
-    saved = SavedGrouping(groups, level(3).isNotNull())
-    alike = materialize(
-        saved.entries.withColumns(wording())
-        .groupBy(*LIST_KEY, "level2", "words", "cohort")
-        .agg(F.min("topic").alias("topic"), F.count("*").alias("size"))
-    )
-    within = alike.where(F.size("words") > 0).select(*LIST_KEY, "cohort", "cohort", pairs_among("size"))
-    between = similar_pairs(alike, ["run_id", "lang"], carry=["cohort", "size"]).select(
-        *LIST_KEY, "a.cohort", "b.cohort", F.col("a.size") * F.col("b.size")
-    )
-    counted = saved.compare(between.toDF(*LIST_KEY, "cohort_a", "cohort_b", "pairs").union(within))
+    pairs, is_whole = F.col("pairs"), F.col("scope") == _WHOLE_LIST
     return (
-        groups.select("run_id")
-        .distinct()
-        .join(counted.withColumnRenamed("proposed_pairs", "rule_pairs"), "run_id", "left")
-        .fillna(0)
+        tally(rule.count_pairs(scoped), rule_pairs=F.when(is_whole, pairs), shared_pairs=F.when(~is_whole, pairs))
+        .union(tally(saved.pairs_within_cohorts(), model_pairs=pairs))
+        .union(tally(saved.pairs_across_cohorts(), model_pairs=F.lit(1), shared_pairs=rule.is_match()))
+        .union(tally(groups))
+        .groupBy("run_id")
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
         .withColumn("pair_precision", F.try_divide("shared_pairs", "rule_pairs"))
         .withColumn("pair_recall", F.try_divide("shared_pairs", "model_pairs"))
     )
@@ -106,18 +43,20 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
 
 def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
     """Group the topics that ``min_runs`` runs, and most of the runs that list both, have put together."""
-    listed = materialize(member_topics(groups, "run_id", "group_id"))
+    listed = member_topics(groups, "run_id", "group_id")
     # The runs of a topic as a bitmap, cut into pages of 64 so that no row grows with the number of runs.
-    run_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("run_id", 64).cast("int"))
-    pages = materialize(listed.groupBy("topic", F.shiftright("run_id", 6).alias("page")).agg(F.bit_or(run_bit).alias("bits")))
+    page, bit = F.shiftright("run_id", 6).alias("page"), F.expr("shiftleft(1L, int(pmod(run_id, 64)))")
+    pages = materialize(listed.groupBy("topic", page).agg(F.bit_or(bit).alias("bits")))
     topics = pages.groupBy("topic").agg(F.sum(F.bit_count("bits")).alias("runs"))
 
     recurring = topics.where(F.col("runs") >= min_runs).withColumnRenamed("runs", "support")
     together = (
         meetings(materialize(splittable_join(listed, recurring, ["topic"])), ["run_id", "group_id"], min_runs)
         .select("topic_a", "topic_b", F.explode(F.array_append("also_in.run_id", F.col("run_id"))).alias("run_id"))
+        .groupBy("topic_a", "topic_b", page)
+        .agg(F.bit_or(bit).alias("bits"))
         .groupBy("topic_a", "topic_b")
-        .agg(F.count_distinct("run_id").alias("together"))
+        .agg(F.sum(F.bit_count("bits")).alias("together"))
         .where(F.col("together") >= min_runs)
     )
     with_a = splittable_join(together, pages.toDF("topic_a", "page", "bits_a"), ["topic_a"])
@@ -128,7 +67,5 @@ def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
         .where(F.col("together") * 2 > F.col("listing_both"))
     )
     labelled = with_component(topics, "topic", edges)
-    named = labelled.groupBy("component").agg(
-        F.min(F.struct(-F.col("runs"), "topic"))["topic"].alias("group_topic"), F.count("*").alias("group_size")
-    )
-    return splittable_join(labelled, named, ["component"]).drop("component")
+    named = with_group_totals(labelled, ["component"], group_topic=leading_topic("runs"), group_size=F.count("*"))
+    return named.drop("component")

@@ -6,14 +6,13 @@ nodes, so even one long chain takes a logarithmic number of passes.
 """
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.sources.workspace import materialize
 
 EDGES_PER_TASK = 500_000
@@ -28,25 +27,9 @@ def connected_components(
     ``(*within, node, component)`` for every node with an edge to another. ``component`` is one of the component's
     nodes; which one is left open.
     """
-    if not within:
-        return connected_components(edges.withColumn("_graph", F.lit("")), ["_graph"], edges_per_task).drop("_graph")
-
-    edges = materialize(_simple(edges, within))
-    merges = []
-    for step in count():
-        largest = edges.groupBy(*within).count().agg(F.max("count")).first()[0]
-        if (largest or 0) <= edges_per_task:
-            break
-        merges.append(materialize(_merge_neighbours(edges, within, step)))
-        edges = materialize(_contract(edges, merges[-1], within))
-
-    labels = _solve_in_tasks(edges, within)
-    for merged in reversed(merges):
-        later = labels.withColumnsRenamed({"node": "merged_into"})
-        labels = splittable_join(merged, later, [*within, "merged_into"], "left").select(
-            *within, "node", F.coalesce("component", "merged_into").alias("component")
-        )
-    return labels
+    if within:
+        return _label(edges, within, edges_per_task)
+    return _label(edges.withColumn("_graph", F.lit("")), ["_graph"], edges_per_task).drop("_graph")
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +39,23 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame, within: Sequen
     return materialize(labelled.withColumn("component", F.coalesce("component", node)))
 
 
+def _label(edges: DataFrame, within: Sequence[str], edges_per_task: int, step: int = 0) -> DataFrame:
+    """Solve the graphs that fit a task; contract the others once, label what is left of them, and expand again."""
+    edges = materialize(_simple(edges, within))
+    oversized = edges.groupBy(*within).count().where(F.col("count") > edges_per_task)
+    if oversized.isEmpty():
+        return _solve_in_tasks(edges, within)
+
+    oversized = materialize(oversized)
+    oversized = broadcast_if_few(oversized, oversized.count())
+    small, large = (splittable_join(edges, oversized, within, how) for how in ("anti", "semi"))
+    merged = materialize(_merge_neighbours(large, within, step))
+    later = _label(_contract(large, merged, within), within, edges_per_task, step + 1)
+    expanded = splittable_join(merged, later.withColumnRenamed("node", "merged_into"), [*within, "merged_into"], "left")
+    labels = expanded.select(*within, "node", F.coalesce("component", "merged_into"))
+    return materialize(_solve_in_tasks(small, within).union(labels))
+
+
 def _simple(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each edge once, without loops."""
     ordered = edges.select(*within, F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -65,7 +65,7 @@ def _simple(edges: DataFrame, within: Sequence[str]) -> DataFrame:
 def _merge_neighbours(edges: DataFrame, within: Sequence[str], step: int) -> DataFrame:
     """Send each node to whichever of itself and its neighbours has the lowest hash in this pass."""
 
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
     lower_end = F.least(ranked("src"), ranked("dst")).alias("lower_end")
@@ -77,7 +77,7 @@ def _contract(edges: DataFrame, merged: DataFrame, within: Sequence[str]) -> Dat
     for end in ("src", "dst"):
         moved = splittable_join(edges, merged.withColumnRenamed("node", end), [*within, end])
         edges = moved.drop(end).withColumnRenamed("merged_into", end)
-    return _simple(edges, within)
+    return edges
 
 
 def _solve_in_tasks(edges: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import distinct_values
 from topicloom.operators.joins import salted_join, splittable_join
+from topicloom.operators.vocabulary import each_mention
 from topicloom.sources.workspace import materialize
 
 
@@ -22,13 +22,12 @@ def meetings(members: DataFrame, basket: Sequence[str], min_baskets: int) -> Dat
     """
     sizes = members.groupBy(*basket).count()
     largest = F.broadcast(sizes.orderBy(F.desc("count"), *basket).limit(min_baskets - 1).select(*basket))
-    set_aside = (
-        members.join(largest, list(basket), "semi").groupBy("topic").agg(F.collect_list(F.struct(*basket)).alias("aside"))
-    )
-    rest = materialize(splittable_join(members.join(largest, list(basket), "anti"), set_aside, ["topic"], "left"))
+    set_aside, rest = (members.join(largest, list(basket), how) for how in ("semi", "anti"))
+    per_topic = set_aside.groupBy("topic").agg(F.collect_list(F.struct(*basket)).alias("aside"))
+    rest = materialize(splittable_join(rest, per_topic, ["topic"], "left"))
 
     def side(name: str) -> DataFrame:
-        return rest.select(*basket, *(F.col(column).alias(f"{column}_{name}") for column in ("topic", "support", "aside")))
+        return rest.withColumnsRenamed({column: f"{column}_{name}" for column in ("topic", "support", "aside")})
 
     return (
         salted_join(side("a"), side("b"), basket)
@@ -40,7 +39,7 @@ def meetings(members: DataFrame, basket: Sequence[str], min_baskets: int) -> Dat
 
 def raised_together(calls: DataFrame, min_calls: int = 3) -> DataFrame:
     """The pairs of topics that at least ``min_calls`` calls share, with their lift over chance."""
-    mentioned = materialize(calls.select("contact_id", F.explode(distinct_values("topics")).alias("topic")).distinct())
+    mentioned = materialize(each_mention(calls, "contact_id").where(F.isnotnull("topic")).distinct())
     all_calls = mentioned.agg(F.count_distinct("contact_id")).scalar()
     frequent = mentioned.groupBy("topic").agg(F.count("*").alias("support")).where(F.col("support") >= min_calls)
     both, in_a, in_b = (F.col(name).cast("double") for name in ("calls_both", "calls_a", "calls_b"))

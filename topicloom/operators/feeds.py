@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import calendar_date
 from topicloom.functions.labels import first_label
+from topicloom.functions.numbers import total
 from topicloom.functions.text import digest
 from topicloom.operators.dialogue import has_turns
 from topicloom.settings import Period
@@ -34,35 +35,32 @@ def validate_feeds(headers: DataFrame, transcripts: DataFrame) -> DataFrame:
         "call_transcripts": {**date_rules, "null_text": F.col("transcript_masked").isNull(), "no_turns": ~has_turns()},
     }
     narrow_transcript = ["contact_id", "data_date", "loaded_at", digest("transcript_masked")]
-    per_call = _tally_per_call(headers, headers.columns, rules["call_headers"], "call_headers").join(
-        _tally_per_call(transcripts, narrow_transcript, rules["call_transcripts"], "call_transcripts"),
-        "contact_id",
-        "full",
+    tallies = _tally_per_row("call_headers", headers, headers.columns, rules).unionByName(
+        _tally_per_row("call_transcripts", transcripts, narrow_transcript, rules), allowMissingColumns=True
     )
-
-    def total(rows: Column) -> Column:
-        return F.coalesce(F.sum(rows), F.lit(0))
+    per_call = tallies.groupBy("contact_id").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
     def report(feed: str, other_feed: str) -> list[Column]:
-        tally = F.col(feed)
+        rows = F.col(f"{feed}_rows")
         bad_rows = {
-            **{rule: tally[rule] for rule in rules[feed]},
-            "repeated_row": tally["rows"] - tally["distinct_rows"],
-            "repeated_id": tally["rows"] - 1,
-            "unmatched_id": F.when(F.col(other_feed).isNull(), tally["rows"]),
+            **{rule: F.col(f"{feed}_{rule}") for rule in (*rules[feed], "repeated_row")},
+            "repeated_id": rows - 1,
+            "unmatched_id": F.when(F.isnull(f"{other_feed}_rows"), rows),
         }
-        return [F.struct(F.lit(feed), F.lit(rule), total(bad), total(tally["rows"])) for rule, bad in bad_rows.items()]
+        return [F.struct(F.lit(feed), F.lit(rule), total(bad), total(rows)) for rule, bad in bad_rows.items()]
 
     lines = F.array(*report("call_headers", "call_transcripts"), *report("call_transcripts", "call_headers"))
-    return per_call.agg(lines.alias("lines")).select(F.inline("lines")).toDF("feed", "rule_name", "bad_rows", "total_rows")
+    summed = per_call.agg(lines.alias("lines"))
+    return summed.select(F.inline("lines").alias("feed", "rule_name", "bad_rows", "total_rows"))
 
 
-def _tally_per_call(feed: DataFrame, row: list[Column | str], rules: dict[str, Column], name: str) -> DataFrame:
-    """Per call, a struct ``name`` that counts its rows, its distinct rows and those that break each rule."""
-    counts = {"rows": F.count("*")} | {rule: F.count_if(broken) for rule, broken in rules.items()}
-    per_row = feed.groupBy(*row).agg(*(count.alias(column) for column, count in counts.items()))
-    tally = F.struct(F.count("*").alias("distinct_rows"), *(F.sum(column).alias(column) for column in counts))
-    return per_row.groupBy("contact_id").agg(tally.alias(name))
+def _tally_per_row(name: str, feed: DataFrame, row: list[Column | str], rules: dict[str, dict]) -> DataFrame:
+    """Per distinct ``row`` of feed ``name``: its call, its copies, and how many of them break each rule."""
+    counts = {"rows": F.count("*"), "repeated_row": F.count("*") - 1}
+    counts |= {rule: F.count_if(broken) for rule, broken in rules[name].items()}
+    tallies = {f"{name}_{figure}": count for figure, count in counts.items()}
+    per_row = feed.groupBy(*row).agg(*(count.alias(column) for column, count in tallies.items()))
+    return per_row.select("contact_id", *tallies)
 
 
 def reconcile_feeds(headers: DataFrame, transcripts: DataFrame, period: Period) -> DataFrame:
@@ -95,7 +93,7 @@ def reconcile_feeds(headers: DataFrame, transcripts: DataFrame, period: Period)
 
 def transcript_verdict() -> Column:
     """``ok`` for a transcript row that can be mined, else the first reason why it cannot."""
-    faults = {"bad_date": calendar_date().isNull(), "no_text": F.col("transcript_masked").isNull(), "no_turns": ~has_turns()}
+    faults = {"bad_date": calendar_date().isNull(), "no_text": F.isnull("transcript_masked"), "no_turns": ~has_turns()}
     return first_label(faults, "ok")
 
 

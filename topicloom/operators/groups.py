@@ -3,6 +3,8 @@
 ``answers`` has one row per answered list: ``run_id``, ``level1`` and the ``index_groups`` as the model wrote them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,24 +12,24 @@ from topicloom.functions.labels import first_label
 from topicloom.functions.text import digest, joined_lines
 from topicloom.functions.topics import level
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import splittable_join, with_group_totals
 from topicloom.operators.naming import name_by_rule
 from topicloom.settings import GROUP
 
 _NAMED_KEY = ["run_id", "lang", "list_id"]
 
 
-def each_group(answers: DataFrame) -> DataFrame:
+def each_group(answers: DataFrame, key: Sequence[str] = GROUP.key) -> DataFrame:
     """One row per group of every answer, with its position ``group_no`` from 1."""
-    groups = answers.select(*GROUP.key, F.posexplode("index_groups").alias("group_no", "index_group"))
+    groups = answers.select(*key, F.posexplode("index_groups").alias("group_no", "index_group"))
     return groups.withColumn("group_no", F.col("group_no") + 1)
 
 
-def members(groups: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per element of ``index_group`` that is an index of the run, with its position and its entry."""
+def members(groups: DataFrame, vocabulary: DataFrame, scope: Sequence[str] = ("run_id",)) -> DataFrame:
+    """One row per element of ``index_group`` that is an index in its ``scope``, with its position and its entry."""
     context = groups.drop("index_group").columns
     cited = groups.select(*context, F.posexplode("index_group").alias("member_no", "topic_index"))
-    return splittable_join(cited.withColumn("member_no", F.col("member_no") + 1), vocabulary, ["run_id", "topic_index"])
+    return splittable_join(cited.withColumn("member_no", F.col("member_no") + 1), vocabulary, [*scope, "topic_index"])
 
 
 def _identified(groups: DataFrame) -> DataFrame:
@@ -91,15 +93,19 @@ def audit(answers: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def repair(answers: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Put every entry in exactly one group: overlapping groups merge and forgotten entries stand alone."""
+def repair(answers: DataFrame, vocabulary: DataFrame, scope: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Put every entry in exactly one group: overlapping groups merge and forgotten entries stand alone.
+
+    Adds the lowest index, the size and the mentions of its group to each entry. No group reaches beyond ``scope``.
+    """
     entry = F.col("topic_index").cast("string")
+    cited = members(each_group(answers, sorted({*scope, "level1"})), vocabulary.select(*scope, "topic_index"), scope)
     # Each group is a node too, so n members take n edges.
-    edges = members(each_group(answers), vocabulary.select("run_id", "topic_index")).select(
-        "run_id", entry.alias("src"), F.concat_ws(":", "group_no", "level1").alias("dst")
-    )
-    entries = vocabulary.select("run_id", "topic_index", "mentions", entry.alias("entry"))
-    labelled = with_component(entries, "entry", edges, ["run_id"])
-    totals = {"group_index": F.min("topic_index"), "group_size": F.count("*"), "group_mentions": F.sum("mentions")}
-    groups = labelled.groupBy("run_id", "component").agg(*(total.alias(name) for name, total in totals.items()))
-    return splittable_join(labelled, groups, ["run_id", "component"]).select("run_id", "topic_index", *totals)
+    edges = cited.select(*scope, entry.alias("src"), F.concat_ws(":", "group_no", "level1").alias("dst"))
+    return with_group_totals(
+        with_component(vocabulary.withColumn("entry", entry), "entry", edges, scope),
+        [*scope, "component"],
+        group_index=F.min("topic_index"),
+        group_size=F.count("*"),
+        group_mentions=F.sum("mentions"),
+    ).drop("entry", "component")

@@ -1,17 +1,19 @@
 """When each topic was on the final list: one row per unbroken stretch of runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.final_list import listed_names
+from topicloom.operators.final_list import latest_run_id, listed_names
 from topicloom.operators.joins import splittable_join
 from topicloom.operators.numbering import number_rows
 from topicloom.settings import ListRule
 
-HISTORY_SCHEMA = "topic string, first_run_id bigint, last_run_id bigint, runs bigint, last_mentions bigint, is_current boolean"
+HISTORY_SCHEMA = (
+    "topic string, first_run_id bigint, last_run_id bigint, runs bigint, last_mentions bigint, is_current boolean"
+)
 
 
-def _single_run_stretches(listed: DataFrame, *keep) -> DataFrame:
+def _single_run_stretches(listed: DataFrame, *keep: Column) -> DataFrame:
     return listed.select(
         "topic",
         F.col("run_id").alias("first_run_id"),
@@ -22,30 +24,35 @@ def _single_run_stretches(listed: DataFrame, *keep) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, key: list[str], groups: DataFrame) -> DataFrame:
-    """Unite the stretches that share ``key``. Those that end in the latest run of ``groups`` are current."""
+def _join_stretches(stretches: DataFrame, key: list[str], latest_run: int | None) -> DataFrame:
+    """Unite the stretches that share ``key``. Those that end in ``latest_run`` are current."""
     united = stretches.groupBy(*key).agg(
         F.min("first_run_id").alias("first_run_id"),
         F.max("last_run_id").alias("last_run_id"),
         F.sum("runs").alias("runs"),
         F.max_by("last_mentions", "last_run_id").alias("last_mentions"),
     )
-    return united.withColumn("is_current", F.col("last_run_id") == groups.agg(F.max("run_id")).scalar())
+    return united.withColumn("is_current", F.col("last_run_id") == F.lit(latest_run))
 
 
 def build_history(groups: DataFrame, rule: ListRule) -> DataFrame:
     """The history of all runs in ``groups``, which follow each other by ascending ``run_id``."""
     runs = number_rows(groups.select("run_id").distinct(), "run_no", ["run_id"])
-    appearances = number_rows(splittable_join(listed_names(groups, rule), runs, ["run_id"]), "nth", ["run_no"], ["topic"])
+    listed = splittable_join(listed_names(groups, rule), runs, ["run_id"])
+    appearances = number_rows(listed, "nth", ["run_no"], ["topic"])
     # A topic has missed the same number of runs at every point of one stretch.
-    missed = (F.col("run_no") - F.col("nth")).alias("missed")
-    return _join_stretches(_single_run_stretches(appearances, missed), ["topic", "missed"], groups).drop("missed")
+    stretches = _single_run_stretches(appearances, (F.col("run_no") - F.col("nth")).alias("missed"))
+    return _join_stretches(stretches, ["topic", "missed"], latest_run_id(groups)).drop("missed")
 
 
 def add_run(history: DataFrame, groups: DataFrame, rule: ListRule) -> DataFrame:
-    """Merge the next run into a history: its list extends or opens stretches, and the other current ones close."""
-    if groups.isEmpty():
+    """Merge the next run into a history: its list extends or opens stretches, and the other current ones close.
+
+    A run that the history already reaches changes nothing.
+    """
+    run_id = latest_run_id(groups)
+    if run_id is None or not history.where(F.col("last_run_id") >= run_id).isEmpty():
         return history
     still_open = history.where("is_current").drop("is_current")
-    merged = _join_stretches(still_open.union(_single_run_stretches(listed_names(groups, rule))), ["topic"], groups)
+    merged = _join_stretches(still_open.union(_single_run_stretches(listed_names(groups, rule))), ["topic"], run_id)
     return history.where(~F.col("is_current")).unionByName(merged)

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.session import shuffle_partitions
 
 ROWS_PER_SLICE = 1_000
 MAX_SALTED_KEYS = 10_000
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known bound ``at_most`` is small; otherwise they are shuffled."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,49 +28,57 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``: the keys in the result are the left side's.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
-    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
+    same_hash = f"xxhash64({', '.join(twins)}) = xxhash64({', '.join(twins.values())})"
+    same_keys = (f"{key} <=> {twin}" for key, twin in twins.items())
+    condition = F.expr(" AND ".join([same_hash, *same_keys]))
+    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group. Unlike a window, this never gathers a group in one task.
+
+    ``rows`` is read twice.
+    """
+    per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return splittable_join(rows, per_group, keys)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """Inner join for keys that match many rows on both sides.
+    """Inner join of distinct rows, for keys that match many of them on both sides.
 
     Such a key is small in bytes and large in output, so adaptive execution does not see it. Both of its sides are
-    cut into slices of about ``rows_per_slice`` rows, and every pair of slices meets in a task of its own. The
+    cut into slices of about ``rows_per_slice`` rows, and the pairs of slices are spread over all tasks. The
     busiest ``MAX_SALTED_KEYS`` keys are treated this way, which bounds the broadcast; any other key is too small a
     share of the work to matter and is joined whole. No match is lost either way.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-
-    def slices(on_side):
-        return F.greatest(F.ceil(F.count_if(on_side) / rows_per_slice), F.lit(1))
-
+    is_left = F.col("is_left")
     cells = F.col("_left_slices") * F.col("_right_slices")
-    busy = (
-        sides.groupBy("_key_hash")
-        .agg(slices(F.col("is_left")).alias("_left_slices"), slices(~F.col("is_left")).alias("_right_slices"))
+    busy = F.broadcast(
+        left.select(key_hash, F.lit(True).alias("is_left"))
+        .union(right.select(key_hash, F.lit(False)))
+        .groupBy("_key_hash")
+        .agg(
+            F.ceil(F.count_if(is_left) / rows_per_slice).alias("_left_slices"),
+            F.ceil(F.count_if(~is_left) / rows_per_slice).alias("_right_slices"),
+        )
         .where(cells > 1)
         .orderBy(cells.desc(), "_key_hash")
         .limit(MAX_SALTED_KEYS)
     )
-    salted_keys = [*keys, "_left", "_right"]
+    cell = ["_key_hash", "_left", "_right"]
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_slice = F.coalesce(F.pmod(F.xxhash64(*rows.columns), f"{own}_slices") + 1, F.lit(1))
+        other_slices = F.sequence(F.lit(1), F.coalesce(f"{other}_slices", F.lit(1)))
         return (
             rows.select("*", key_hash)
-            .join(F.broadcast(busy), "_key_hash", "left")
-            .fillna(1, ["_left_slices", "_right_slices"])
-            .select(
-                *rows.columns,
-                (F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices")) + 1).alias(own),
-                F.explode(F.sequence(F.lit(1), F.col(f"{other}_slices"))).alias(other),
-            )
-            .repartition(shuffle_partitions(rows.sparkSession), *salted_keys)
+            .join(busy, "_key_hash", "left")
+            .select(*rows.columns, "_key_hash", own_slice.alias(own), F.explode(other_slices).alias(other))
+            .repartition(shuffle_partitions(rows.sparkSession), *cell, *keys)
         )
 
-    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left").hint("merge"), salted_keys)
-    return joined.drop("_left", "_right")
+    sliced_left, sliced_right = salted(left, "_left", "_right"), salted(right, "_right", "_left")
+    return sliced_left.join(sliced_right.hint("merge"), [*cell, *keys]).drop(*cell)

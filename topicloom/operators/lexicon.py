@@ -13,20 +13,36 @@ def assign_by_cue_words(transcripts: DataFrame, lexicon: DataFrame, min_score: i
 
     The summary is the customer's opening request. The result has the shape of a model's answer, but it matches
     words, not meaning.
+
+    A call meets hundreds of topics through shared terms. Those hits stay in one sorted array of topic numbers, and
+    only the numbers that are repeated often enough become rows.
     """
-    texts = latest_texts(transcripts)
-    # A call meets hundreds of topics through shared terms, so scores are kept by number rather than by name.
     topics = materialize(lexicon.select("topic").distinct().withColumn("topic_no", F.monotonically_increasing_id()))
-    terms = lexicon.join(topics, "topic").select("topic_no", F.lower("term").alias("word")).distinct()
-    matched = (
-        texts.select("contact_id", F.explode(distinct_words("transcript_masked")).alias("word"))
-        .join(terms, "word")
-        .groupBy("contact_id", "topic_no")
-        .agg(F.count("*").alias("score"))
-        .where(F.col("score") >= min_score)
-        .join(topics, "topic_no")
+    terms = lexicon.join(topics, "topic").groupBy(F.lower("term").alias("word"))
+    terms = terms.agg(F.collect_set("topic_no").alias("cued"))
+
+    # A null word stands for the call itself: it carries the summary, and keeps a call that matches nothing.
+    is_call = F.isnull("word")
+    each_word = F.explode(F.array_append(distinct_words("transcript_masked"), None)).alias("word")
+    hits = (
+        latest_texts(transcripts)
+        .select("contact_id", "transcript_masked", each_word)
+        .select("contact_id", "word", F.when(is_call, opening_request()).alias("short_summary"))
+        .join(terms, "word", "left")
+        .where(is_call | F.isnotnull("cued"))
         .groupBy("contact_id")
-        .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "topic")))["topic"].alias("topics"))
+        .agg(
+            F.max("short_summary").alias("short_summary"),
+            F.sort_array(F.flatten(F.collect_list("cued"))).alias("hits"),
+        )
+    )
+    repeated = F.filter("hits", lambda topic_no, at: topic_no == F.get("hits", at + (min_score - 1)))
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("count"), "topic")))["topic"]
+    return (
+        hits.select("contact_id", "short_summary", F.explode_outer(repeated).alias("topic_no"))
+        .groupBy("contact_id", "short_summary", "topic_no")
+        .count()
+        .join(topics, "topic_no", "left")
+        .groupBy("contact_id", "short_summary")
+        .agg(F.array_compact(best_first).alias("topics"))
     )
-    summaries = texts.select("contact_id", opening_request().alias("short_summary"))
-    return summaries.join(matched, "contact_id", "left").withColumn("topics", F.coalesce("topics", F.array()))

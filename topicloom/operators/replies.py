@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.labels import first_label
-from topicloom.functions.strict_json import as_integer, as_list, as_string, as_text, is_json, json_object
+from topicloom.functions.strict_json import (
+    as_integer,
+    as_list,
+    as_string,
+    as_text,
+    is_json,
+    value_at,
+    with_document,
+    with_object,
+)
 from topicloom.operators.joins import splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.settings import GROUP, NAME, TOPIC, Phase
@@ -49,42 +58,31 @@ ANSWER_SCHEMAS = {
 }
 
 
-def holds_answer() -> Column:
-    """Whether a decoded reply holds an answer, whatever its HTTP status."""
-    return F.col("answer").isNotNull()
-
-
-def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot be pushed below it and parse again."""
-    return rows.select("*", F.explode(F.array(parsed)).alias(name))
-
-
 def decode(log: DataFrame, phase: Phase) -> DataFrame:
-    """Add the phase's answer columns to every reply, and an ``outcome`` that says why they may be null.
+    """Add the phase's answer columns to every reply, whether it is ``answered``, and an ``outcome`` that says why not.
 
-    The outcome is ``ok``, ``no_reply`` (no body), ``not_json`` (the body or its message), ``bad_shape`` (JSON,
-    but no answer, under status 200) or ``http_error`` (likewise under any other status).
+    The outcome is ``ok`` (whatever the HTTP status), ``no_reply`` (no body), ``not_json`` (the body or its message),
+    ``bad_shape`` (JSON, but no answer, under status 200) or ``http_error`` (likewise under any other status).
+    The parsed body is kept as ``envelope``.
     """
     fields = ANSWER_SCHEMAS[phase]
+    declared = {key: "variant" for field in fields.values() for key in field.keys}
     body = reduce(lambda text, fence: F.replace(text, F.lit(fence)), FENCES, F.col("body"))
-    message = F.try_variant_get(F.col("envelope")["choices"], "$[0].message.content", "variant")
     content, answer = F.col("content"), F.col("answer")
-    declared = {key: "variant" for field in fields.values() for key in field.keys}
 
-    parsed = _with_parsed(log, "envelope", json_object(body, {"choices": "variant"}))
-    parsed = _with_parsed(parsed.withColumn("content", as_string(message)), "answer", json_object(content, declared))
-    is_broken = F.when(F.col("envelope").isNull(), ~is_json(body)).otherwise(content.isNotNull() & ~is_json(content))
-    outcome = first_label(
-        {
-            "no_reply": F.col("body").isNull(),
-            "ok": holds_answer(),
-            "not_json": is_broken,
-            "bad_shape": F.col("http_status") == 200,
-        },
-        "http_error",
-    )
+    parsed = with_document(log, "envelope", body)
+    parsed = parsed.withColumn("content", as_string(value_at("envelope", "choices[0].message.content")))
+    parsed = with_object(parsed, "answer", content, declared)
+    answered = answer.isNotNull()
+    outcomes = {
+        "no_reply": F.isnull("body"),
+        "ok": answered,
+        "not_json": F.isnull("envelope") | (content.isNotNull() & ~is_json(content)),
+        "bad_shape": F.col("http_status") == 200,
+    }
     values = {name: F.coalesce(*(field.read(answer[key]) for key in field.keys)) for name, field in fields.items()}
-    return parsed.withColumns({"outcome": outcome, **values}).drop("envelope", "content")
+    decoded = parsed.withColumns({"answered": answered, "outcome": first_label(outcomes, "http_error"), **values})
+    return decoded.drop("content", "answer")
 
 
 def decode_allowed(log: DataFrame, phase: Phase) -> DataFrame:
@@ -92,6 +90,11 @@ def decode_allowed(log: DataFrame, phase: Phase) -> DataFrame:
     return decode(log.where(phase.allows_attempt()), phase)
 
 
+def distinct_replies(log: DataFrame, phase: Phase) -> DataFrame:
+    """Each reply once, decoded, without its raw body."""
+    return decode(log, phase).select("reply_id", *phase.key, "attempt", "outcome", *ANSWER_SCHEMAS[phase]).distinct()
+
+
 def across_phases(logs: dict[Phase, DataFrame], per_phase: Callable[[DataFrame, Phase], DataFrame]) -> DataFrame:
     """Apply ``per_phase`` to every log and stack the results under a leading ``phase`` column."""
     results = (per_phase(log, phase).select(F.lit(phase.name).alias("phase"), "*") for phase, log in logs.items())
@@ -100,7 +103,7 @@ def across_phases(logs: dict[Phase, DataFrame], per_phase: Callable[[DataFrame,
 
 def winners(log: DataFrame, phase: Phase) -> DataFrame:
     """Per answered request, its earliest reply with an answer: lowest attempt, then lowest ``reply_id``."""
-    earliest = first_row(decode_allowed(log, phase).where(holds_answer()), phase.key, ["attempt", "reply_id"])
+    earliest = first_row(decode_allowed(log, phase).where("answered"), phase.key, ["attempt", "reply_id"])
     return earliest.select(*phase.key, "reply_id", "http_status", "received_at", *ANSWER_SCHEMAS[phase])
 
 
@@ -110,8 +113,8 @@ def attach_answers(requests: DataFrame, log: DataFrame, phase: Phase) -> DataFra
     The status is the winner's HTTP status, ``failed`` where no reply holds an answer, or ``missing`` where the
     log has no reply at all.
     """
-    best = first_row(decode_allowed(log, phase), phase.key, [holds_answer().desc(), "attempt", "reply_id"])
-    status = F.when(holds_answer(), F.col("http_status").cast("string")).otherwise("failed")
+    best = first_row(decode_allowed(log, phase), phase.key, [F.desc("answered"), "attempt", "reply_id"])
+    status = F.when(F.col("answered"), F.col("http_status").cast("string")).otherwise("failed")
     verdicts = best.select(*phase.key, F.struct(status.alias("status_code"), *ANSWER_SCHEMAS[phase]).alias("verdict"))
     verdict = F.col("verdict")
     return splittable_join(requests, verdicts, phase.key, "left").select(
@@ -123,11 +126,12 @@ def attach_answers(requests: DataFrame, log: DataFrame, phase: Phase) -> DataFra
 
 def deciding_replies(log: DataFrame, phase: Phase) -> DataFrame:
     """Per request, the reply that decides it (the winner, else the last failure) and how many replies it took."""
+    identity = ("reply_id", "attempt", "http_status")
     reply = F.struct("attempt", "reply_id", "http_status")
     answered = F.col("answered")
     return (
         decode_allowed(log, phase)
-        .select(*phase.key, "reply_id", "attempt", "http_status", holds_answer().alias("answered"))
+        .select(*phase.key, *identity, "answered")
         .distinct()
         .groupBy(*phase.key)
         .agg(
@@ -136,7 +140,7 @@ def deciding_replies(log: DataFrame, phase: Phase) -> DataFrame:
             F.count("*").alias("replies"),
             F.count_if(~answered).alias("failed_replies"),
         )
-        .select(*phase.key, "answered", "reply.reply_id", "reply.attempt", "reply.http_status", "replies", "failed_replies")
+        .select(*phase.key, "answered", *(f"reply.{name}" for name in identity), "replies", "failed_replies")
     )
 
 

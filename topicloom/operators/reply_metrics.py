@@ -1,11 +1,11 @@
 """How well the model service does: failures, success rates, cost and repeatability."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import distinct_values
-from topicloom.functions.strict_json import as_integer, as_string, json_object
-from topicloom.operators.replies import decode, decode_allowed, holds_answer
+from topicloom.functions.strict_json import as_integer, as_string, value_at, with_document
+from topicloom.operators.replies import FENCES, decode, decode_allowed
 from topicloom.settings import TOPIC, Phase
 from topicloom.sources.workspace import materialize
 
@@ -18,7 +18,7 @@ def error_breakdown(log: DataFrame, phase: Phase) -> DataFrame:
 
 def success_rate(log: DataFrame, phase: Phase) -> DataFrame:
     """One row: the requests sent, those answered under status 200, and those answered so at once."""
-    succeeded_at = F.min(F.when(holds_answer() & (F.col("http_status") == 200), F.col("attempt")))
+    succeeded_at = F.min(F.when(F.col("answered") & (F.col("http_status") == 200), F.col("attempt")))
     return (
         decode_allowed(log, phase)
         .groupBy(*phase.key)
@@ -34,26 +34,22 @@ def success_rate(log: DataFrame, phase: Phase) -> DataFrame:
 
 def daily_tokens(log: DataFrame, phase: Phase) -> DataFrame:
     """Tokens billed per day, those wasted on replies without an answer, and the replies cut off at the limit."""
-    billed = json_object(F.col("body"), {"choices": "variant", "usage": "variant"})
+    # Only a body that is JSON as it stands is billed, so those that lost a fence in decoding are parsed again.
+    has_fence = F.col("body").contains(FENCES[-1])
+    parsed = with_document(decode(log, phase), "unstripped", F.when(has_fence, F.col("body")))
+    billed = F.when(has_fence, F.col("unstripped")).otherwise(F.col("envelope"))
 
-    def tokens(kind: str):
-        counted = as_integer(F.try_variant_get(F.col("billed")["usage"], f"$.{kind}", "variant"))
-        return F.coalesce(counted, F.lit(0)).alias(kind)
+    def tokens(kind: str) -> Column:
+        return F.coalesce(as_integer(value_at(billed, f"usage.{kind}")), F.lit(0)).alias(kind)
 
-    finish_reason = as_string(F.try_variant_get(F.col("billed")["choices"], "$[0].finish_reason", "variant"))
-    replies = (
-        decode(log, phase)
-        .withColumn("billed", billed)
-        .select(
-            "reply_id",
-            F.col("received_at").cast("date").alias("reply_date"),
-            tokens("prompt_tokens"),
-            tokens("completion_tokens"),
-            holds_answer().alias("answered"),
-            (finish_reason == "length").alias("is_cut"),
-        )
-        .distinct()
-    )
+    replies = parsed.select(
+        "reply_id",
+        F.col("received_at").cast("date").alias("reply_date"),
+        tokens("prompt_tokens"),
+        tokens("completion_tokens"),
+        "answered",
+        (as_string(value_at(billed, "choices[0].finish_reason")) == "length").alias("is_cut"),
+    ).distinct()
     wasted = F.when(F.col("answered"), 0).otherwise(F.col("prompt_tokens") + F.col("completion_tokens"))
     return replies.groupBy("reply_date").agg(
         F.count("*").alias("replies"),
@@ -68,7 +64,7 @@ def topic_stability(log: DataFrame) -> DataFrame:
     """For calls answered more than once, how far the answers' sets of topics agree."""
     topic_sets = materialize(
         decode(log, TOPIC)
-        .where(holds_answer())
+        .where("answered")
         .select("reply_id", "contact_id", F.sort_array(distinct_values("topics")).alias("topic_set"))
         .distinct()
         .groupBy("contact_id", "topic_set")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.operators.dialogue import latest_texts
-from topicloom.operators.selection import eligible_headers, eligible_transcripts
+from topicloom.operators.selection import candidate_calls, eligible_transcripts
 from topicloom.settings import FIRST_SEED, GROUP, LANGUAGE_MARKER, TEMPERATURE, Phase, Selection
 
 
@@ -54,6 +54,6 @@ def build_requests(subjects: DataFrame, prompt: Prompt, *keep: str) -> DataFrame
 
 def call_subjects(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
     """Each selected call once, with its language and its latest whole transcript as ``user_text``."""
-    languages = eligible_headers(headers, selection).select("contact_id", "lang").distinct()
     texts = latest_texts(eligible_transcripts(transcripts, selection))
-    return texts.withColumnRenamed("transcript_masked", "user_text").join(languages, "contact_id")
+    calls = texts.join(candidate_calls(headers, transcripts, selection), "contact_id")
+    return calls.withColumnRenamed("transcript_masked", "user_text")

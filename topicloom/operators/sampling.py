@@ -3,12 +3,13 @@
 import random
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.numbers import total, whole_quotient
 from topicloom.functions.text import digest
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.operators.numbering import number_rows, running_offset
 from topicloom.session import shuffle_partitions
 from topicloom.sources.workspace import materialize
@@ -17,47 +18,44 @@ from topicloom.sources.workspace import materialize
 def sample_pairs(headers: DataFrame, transcripts: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` of the header and transcript pairs of equal ``contact_id``, or all if there are no more.
 
-    The pairs are never formed. Each distinct text gets a stretch of the number line as long as its number of
-    pairs, the seed picks ``size`` points on that line, and only the texts that are hit are fetched.
+    The pairs are never formed and the texts are not shuffled. Each kind of pair gets a stretch of the number line
+    as long as its number of copies, the seed picks ``size`` points on that line, and only the texts that are hit
+    are fetched.
     """
-    header_runs = headers.groupBy(*headers.columns).agg(F.count("*").alias("copies"))
-    fingerprinted = transcripts.withColumn("text_id", digest("transcript_masked"))
-    texts = materialize(
-        fingerprinted.groupBy("contact_id", "text_id")
-        .agg(F.count("*").alias("copies"))
-        .join(headers.groupBy("contact_id").agg(F.count("*").alias("headers")), "contact_id")
-        .select("contact_id", "text_id", "headers", (F.col("copies") * F.col("headers")).alias("pairs"))
+    text_id = digest("transcript_masked").alias("text_id")
+    kind = [*headers.columns, "text_id"]
+    copies = splittable_join(
+        transcripts.groupBy("contact_id", text_id).agg(F.count("*").alias("texts")),
+        headers.groupBy(*headers.columns).agg(F.count("*").alias("headers")),
+        ["contact_id"],
     )
-    hits = _hit_by_points(texts, "pairs", ["contact_id", "text_id"], size, seed)
-    hits = materialize(hits.select("contact_id", "text_id", (F.col("depth") % F.col("headers")).alias("header_no")))
-
-    # A call has at most one run of equal headers per day and language.
-    in_order = Window.partitionBy("contact_id").orderBy(*headers.columns)
-    numbered_runs = header_runs.join(hits, "contact_id", "semi").withColumn("end", F.sum("copies").over(in_order))
-    is_hit = F.col("header_no").between(F.col("end") - F.col("copies"), F.col("end") - 1)
-    drawn = hits.join(numbered_runs, "contact_id").where(is_hit)
-    fetched = splittable_join(fingerprinted, hits, ["contact_id", "text_id"], "semi").distinct()
-    return drawn.join(fetched, ["contact_id", "text_id"]).select(*headers.columns, "transcript_masked")
+    kinds = materialize(copies.select(*kind, (F.col("texts") * F.col("headers")).alias("pairs")))
+    drawn = materialize(_hit_by_points(kinds, "pairs", kind, size, seed))
+    wanted = broadcast_if_few(drawn, size)
+    candidates = transcripts.join(wanted, "contact_id", "semi").select("*", text_id)
+    fetched = candidates.join(wanted, ["contact_id", "text_id"], "semi").distinct()
+    return fetched.join(wanted, ["contact_id", "text_id"]).drop("text_id")
 
 
 def _hit_by_points(rows: DataFrame, weight: str, key: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Lay the rows end to end by ``weight`` and return one row per point drawn, with its ``depth`` into that row."""
-    total = rows.agg(F.sum(weight)).first()[0] or 0
-    points = pd.DataFrame({"point": random.Random(seed).sample(range(total), min(size, total))}, dtype="int64")
-    stride = total // size + 1
+    """Lay the rows end to end by ``weight``, draw ``size`` distinct points, and return the ``key`` under each."""
+    length = rows.agg(total(weight)).first()[0]
+    drawn = pa.array(random.Random(seed).sample(range(length), min(size, length)), pa.int64())
+    start, point = F.col("start"), F.col("point")
+    end = start + F.col(weight) - 1
 
-    def stretch(position: Column) -> Column:
-        return F.call_function("div", position, F.lit(stride))
+    def section(position: Column) -> Column:
+        """Rows and points meet on sections of the line that hold about one point each."""
+        return whole_quotient(position, length // size + 1)
 
-    lined_up = running_offset(
-        rows.withColumn("_lot", F.xxhash64(*key)), "start", F.col(weight), _lot_block(rows), ["_lot", *key]
-    )
-    start, point = F.col("start"), F.col("point")
+    points = rows.sparkSession.createDataFrame(pa.table({"point": drawn})).withColumn("section", section(point))
+    in_lots = rows.withColumn("_lot", F.xxhash64(*key))
     return (
-        lined_up.withColumn("stretch", F.explode(F.sequence(stretch(start), stretch(start + F.col(weight) - 1))))
-        .join(rows.sparkSession.createDataFrame(points, "point bigint").withColumn("stretch", stretch(point)), "stretch")
-        .select(*rows.columns, (point - start).alias("depth"))
-        .where(F.col("depth").between(0, F.col(weight) - 1))
+        running_offset(in_lots, "start", F.col(weight), _lot_block(rows), ["_lot", *key])
+        .withColumn("section", F.explode(F.sequence(section(start), section(end))))
+        .join(broadcast_if_few(points, size), "section")
+        .where(point.between(start, end))
+        .select(*key)
     )
 
 
@@ -68,9 +66,8 @@ def _lot_block(rows: DataFrame) -> Column:
 
 def sample_strata(headers: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """From each stratum draw one in ``one_in`` of its distinct calls, rounded up; number the draws by id."""
-    calls = materialize(
-        headers.select(*strata, "contact_id").distinct().withColumn("_lot", F.xxhash64(F.lit(seed), *strata, "contact_id"))
-    )
+    lot = F.xxhash64(F.lit(seed), *strata, "contact_id")
+    calls = materialize(headers.select(*strata, "contact_id").distinct().withColumn("_lot", lot))
     sizes = calls.groupBy(*strata).agg(F.count("*").alias("stratum_calls"))
     shuffled = running_offset(calls, "ahead", F.lit(1), _lot_block(calls), ["_lot", "contact_id"], strata)
     drawn = splittable_join(shuffled, sizes, strata).where(F.col("ahead") * one_in < F.col("stratum_calls"))

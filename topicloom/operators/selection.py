@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.dates import calendar_date, weekday_name
 from topicloom.functions.labels import first_label
+from topicloom.functions.numbers import total
 from topicloom.operators.joins import splittable_join
 from topicloom.operators.sampling import sample_pairs
 from topicloom.settings import SAMPLE_SIZE, Period, Selection
@@ -41,24 +42,28 @@ def select_calls(headers: DataFrame, transcripts: DataFrame, selection: Selectio
     return sample_pairs(headers, transcripts, selection.sample_size, selection.seed).select(*SELECTED_COLUMNS)
 
 
-def selected_call_ids(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
-    """Each selected ``contact_id`` once."""
-    with_header = eligible_headers(headers, selection).select("contact_id").distinct()
-    return eligible_transcripts(transcripts, selection).select("contact_id").distinct().join(with_header, "contact_id")
+def candidate_calls(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
+    """Each call that is selected provided it has an eligible transcript, once, with its language."""
+    is_sampled = selection.sample_size is not None
+    rows = select_calls(headers, transcripts, selection) if is_sampled else eligible_headers(headers, selection)
+    return rows.select("contact_id", "lang").distinct()
 
 
-def calls_per_day(calls: DataFrame, copies: str | None = None) -> DataFrame:
-    """Rows per ``data_date``, with the weekday. Column ``copies`` says how many rows each one stands for."""
-    counted = calls.groupBy("data_date").agg((F.sum(copies) if copies else F.count("*")).alias("calls"))
-    return counted.select("data_date", weekday_name().alias("weekday"), "calls")
+def selected_call_ids(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
+    """Each selected ``contact_id`` once."""
+    with_text = eligible_transcripts(transcripts, selection).select("contact_id").distinct()
+    return with_text.join(candidate_calls(headers, transcripts, selection), "contact_id").drop("lang")
 
 
 def daily_counts(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
     """Selected pairs per header date, with the weekday."""
-    header_rows = eligible_headers(headers, selection).groupBy("contact_id", "data_date").agg(F.count("*").alias("h"))
-    transcript_rows = eligible_transcripts(transcripts, selection).groupBy("contact_id").agg(F.count("*").alias("t"))
-    paired = header_rows.join(transcript_rows, "contact_id").withColumn("pairs", F.col("h") * F.col("t"))
-    return calls_per_day(paired, "pairs")
+    dated = eligible_headers(headers, selection).groupBy("contact_id", "data_date").agg(F.count("*").alias("headers"))
+    texts = eligible_transcripts(transcripts, selection).groupBy("contact_id").agg(F.count("*").alias("texts"))
+    return (
+        dated.join(texts, "contact_id")
+        .groupBy("data_date")
+        .agg(weekday_name().alias("weekday"), F.sum(F.col("headers") * F.col("texts")).alias("calls"))
+    )
 
 
 def volume_alerts(daily: DataFrame, period: Period, tolerance: float = 2.0) -> DataFrame:
@@ -77,9 +82,10 @@ def volume_alerts(daily: DataFrame, period: Period, tolerance: float = 2.0) -> D
         .agg(F.sum("calls").alias("calls"))
     )
     calls, usual = F.col("calls"), F.col("usual_calls")
-    alert = first_label({"missing": calls == 0, "low": calls < usual / tolerance, "high": calls > usual * tolerance}, "ok")
+    alerts = {"missing": calls == 0, "low": calls < usual / tolerance, "high": calls > usual * tolerance}
     same_weekday = Window.partitionBy(F.dayofweek("call_date"))
-    return days.withColumn("usual_calls", F.percentile(calls, 0.5).over(same_weekday)).withColumn("alert", alert)
+    rated = days.withColumn("usual_calls", F.percentile(calls, 0.5).over(same_weekday))
+    return rated.withColumn("alert", first_label(alerts, "ok"))
 
 
 def funnel(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
@@ -108,7 +114,7 @@ def funnel(headers: DataFrame, transcripts: DataFrame, selection: Selection) ->
     }
     percent = F.try_divide(F.col("sampled_rows").cast("decimal(20,0)") * 100, "selected_rows")
     return (
-        per_call.agg(*(F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in steps.items()))
+        per_call.agg(*(total(rows).alias(name) for name, rows in steps.items()))
         .withColumn("sampled_rows", F.least("selected_rows", F.lit(selection.sample_size or SAMPLE_SIZE)))
         .withColumn("sampled_percent", F.round(percent, 2).cast("double"))
     )

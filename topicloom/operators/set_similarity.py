@@ -1,7 +1,7 @@
 """Exact Jaccard joins on sets of words, without comparing the sets of a block with each other.
 
-Every input has a column ``words``, a sorted array without repeats, and only rows that agree in the ``block``
-columns can match.
+Every input has a column ``topic``, which identifies a row within its block, and a column ``words``, a sorted array
+without repeats. Only rows that agree in the ``block`` columns can match.
 
 Short sets, the usual case, meet on their subsets. Two sets are similar exactly if they share a subset that is
 large enough for their sizes, so every match of the join is a similar pair, however common its words are. Long
@@ -12,40 +12,39 @@ and are verified.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache
-from itertools import combinations, count, takewhile
-from math import ceil
+from itertools import combinations_with_replacement, takewhile
+from math import ceil, comb
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.numbers import pairs_among, whole_quotient
 from topicloom.functions.text import digest
 from topicloom.operators.joins import salted_join, splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.sources.workspace import materialize
 
+# A set is short if it has no more words, and no more subsets to meet on, than this.
+MAX_SHORT_WORDS = 12
 MAX_SUBSETS = 128
 
 
-@cache
-def _subset_masks(threshold: Fraction) -> list[list[int]]:
-    """For each short size from 1, the bit masks of all subsets that a similar set could have in common with it."""
-
-    def masks(size: int) -> list[int]:
-        subsets = (chosen for k in range(ceil(threshold * size), size + 1) for chosen in combinations(range(size), k))
-        return [sum(1 << at for at in chosen) for chosen in subsets]
-
-    return list(takewhile(lambda found: len(found) <= MAX_SUBSETS and max(found) < 2**31, map(masks, count(1))))
-
-
 def shared_words() -> Column:
     """How many words the two sides ``a`` and ``b`` of a match have in common."""
     return F.size(F.array_intersect("a.words", "b.words"))
 
 
-def longest_set(*inputs: DataFrame) -> int:
-    """The size of the largest set in any of the inputs."""
-    return max(sets.agg(F.max(F.size("words"))).first()[0] or 0 for sets in inputs)
+def longest_set(sets: DataFrame) -> int:
+    """The size of the largest set."""
+    return sets.agg(F.max(F.size("words"))).first()[0] or 0
+
+
+class Kinship(NamedTuple):
+    """Rows that agree in ``column``, which is never null, are kin and match from a lower ``threshold``."""
+
+    column: str
+    threshold: Fraction
 
 
 @dataclass(frozen=True)
@@ -53,94 +52,154 @@ class JaccardJoin:
     """Matches at a Jaccard similarity of ``threshold`` or more. Empty sets match nothing.
 
     ``longest`` is an upper bound on the size of the sets (see :func:`longest_set`); it spares inputs without long
-    sets the second join. Results hold the block columns and the two rows as the structs ``a`` and ``b``. Inputs
+    sets the second join. Matches hold the block columns and the two rows as the structs ``a`` and ``b``. Inputs
     are read more than once and should be materialized.
     """
 
     block: Sequence[str]
     threshold: Fraction
     longest: int
-
-    def pairs(self, sets: DataFrame, key: str) -> DataFrame:
-        """All similar pairs, each once, the lower ``key`` as ``a``."""
-        largest_partner = self._size_allowance(F.col("shared")) - F.size("a.words")
-        seekers = (
-            self._subsets(sets, "a")
-            .withColumn("partner_size", F.explode(F.sequence("shared", largest_partner)))
+    kinship: Kinship | None = None
+
+    def is_match(self) -> Column:
+        """Whether the rows ``a`` and ``b`` of one block are similar."""
+        are_kin = self._kin_value("a.") == self._kin_value("b.")
+        return (F.size("a.words") + F.size("b.words")).between(1, self._size_allowance(shared_words(), are_kin))
+
+    def pairs(self, sets: DataFrame) -> DataFrame:
+        """All similar pairs, each once, the lower ``topic`` as ``a``."""
+        size, subsets = F.size("words"), self._subsets(sets)
+        smaller = subsets.where(size <= F.col("largest_partner")).select(
+            *self._meeting_point,
+            F.explode(F.sequence(size, "largest_partner")).alias("partner_size"),
+            self._packed(sets, "a"),
         )
-        partners = self._subsets(sets, "b").withColumn("partner_size", F.size("b.words")).drop("shared")
-        in_order = F.col(f"a.{key}") < F.col(f"b.{key}")
-        # A pair meets on every large enough subset that it shares, and on its whole intersection exactly once.
-        short = salted_join(seekers, partners, [*self.block, "subset", "partner_size"]).where(
-            in_order & (shared_words() == F.col("shared"))
+        larger = subsets.select(*self._meeting_point, size.alias("partner_size"), self._packed(sets, "b"))
+        # A pair meets on every large enough subset that it shares, but in this way exactly once.
+        met = (
+            salted_join(smaller, larger, [*self._meeting_point, "partner_size"])
+            .where("size(a.words) < partner_size OR a.topic < b.topic")
+            .where(F.col("as_kin") == (self._kin_value("a.") == self._kin_value("b.")).eqNullSafe(True))
+            .where(shared_words() == F.col("shared"))
+            .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
         )
-        return self._plus_long_pairs(short, sets, sets, in_order)
+        return self._plus_long_matches(met, sets)
 
-    def spanning_pairs(self, sets: DataFrame, key: str) -> DataFrame:
+    def spanning_pairs(self, sets: DataFrame) -> DataFrame:
         """Some of the similar pairs: enough to connect all that :meth:`pairs` connects, but only a few per set."""
-        return self._plus_long_pairs(self._nearest(sets, sets, key), sets, sets, F.col(f"a.{key}") < F.col(f"b.{key}"))
+        return self._plus_long_matches(self._nearest(sets, sets).where("a.topic != b.topic"), sets)
 
-    def nearest_candidates(self, sets: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-        """A few similar targets ``b`` per set ``a``, among them the most similar one with the lowest ``key``."""
-        return self._plus_long_pairs(self._nearest(sets, targets, key), sets, targets, F.lit(True))
+    def nearest_candidates(self, sets: DataFrame, targets: DataFrame) -> DataFrame:
+        """A few similar targets ``b`` per set ``a``, among them the most similar one with the lowest ``topic``."""
+        return self._plus_long_matches(self._nearest(sets, targets), sets, targets)
 
-    def _size_allowance(self, shared: Column) -> Column:
-        """The greatest sum of two sizes at which ``shared`` common words still reach the threshold."""
-        top, bottom = self.threshold.as_integer_ratio()
-        return F.call_function("div", shared * (top + bottom), F.lit(top)).cast("int")
+    def count_pairs(self, sets: DataFrame) -> DataFrame:
+        """Rows of the block columns and ``pairs``, which add up to the number of each block's similar pairs.
 
-    def _reaches(self, shared: Column) -> Column:
-        return F.size("a.words") + F.size("b.words") <= self._size_allowance(shared)
+        Short sets are never paired. It is enough to count, by size, the sets that hold each subset: the weights of
+        :func:`_sieve_weight` make the subsets that two sets share add up to one if they are similar, else to zero.
+        """
+        extras = range(self._short - ceil(self._lowest_threshold * self._short) + 1)
+        extra_words = F.size("words") - F.col("shared")
+        holders = self._subsets(sets).groupBy(*self._meeting_point)
+        holders = holders.agg(*(F.count_if(extra_words == extra).alias(f"with_{extra}") for extra in extras))
+
+        def weighted_pairs(one: int, other: int) -> Column:
+            def weight(threshold: Fraction) -> Column:
+                by_shared = (_sieve_weight(k, 2 * k + one + other, threshold) for k in range(1, self._short + 1))
+                return F.expr(f"get(array({', '.join(map(str, by_shared))}), shared - 1)")
+
+            # Kin meet a second time, where only what the lower threshold adds may count.
+            general = weight(self.threshold)
+            net = F.when(F.col("as_kin"), weight(self._lowest_threshold) - general).otherwise(general)
+            return net * (pairs_among(f"with_{one}") if one == other else F.col(f"with_{one}") * F.col(f"with_{other}"))
+
+        terms = (weighted_pairs(*sizes) for sizes in combinations_with_replacement(extras, 2))
+        counted = holders.select(*self.block, sum(terms).alias("pairs"))
+        if self.longest <= self._short:
+            return counted
+        return counted.union(self._long_matches(sets).select(*self.block, F.lit(1)))
+
+    @property
+    def _lowest_threshold(self) -> Fraction:
+        return self.kinship.threshold if self.kinship else self.threshold
+
+    @property
+    def _short(self) -> int:
+        """The greatest size at which sets meet on their subsets."""
+
+        def has_few_subsets(size: int) -> bool:
+            return sum(comb(size, k) for k in range(ceil(self._lowest_threshold * size), size + 1)) <= MAX_SUBSETS
+
+        return max(takewhile(has_few_subsets, range(1, min(self.longest, MAX_SHORT_WORDS) + 1)), default=1)
+
+    @property
+    def _meeting_point(self) -> list[str]:
+        return [*self.block, "subset", "shared", "as_kin", "family"]
+
+    def _kin_value(self, prefix: str = "") -> Column:
+        return F.col(prefix + self.kinship.column) if self.kinship else F.lit(None).cast("string")
+
+    def _size_allowance(self, shared: Column, are_kin: Column) -> Column:
+        """The greatest sum of two sizes at which ``shared`` common words still make a match."""
+        for_kin, for_others = (
+            whole_quotient(shared * sum(threshold.as_integer_ratio()), threshold.numerator)
+            for threshold in (self._lowest_threshold, self.threshold)
+        )
+        return F.when(are_kin, for_kin).otherwise(for_others).cast("int")
 
     def _packed(self, sets: DataFrame, side: str) -> Column:
-        return F.struct(*(column for column in sets.columns if column not in self.block)).alias(side)
+        return F.struct("topic", *(name for name in sets.columns if name not in ("topic", *self.block))).alias(side)
 
-    def _subsets(self, sets: DataFrame, side: str) -> DataFrame:
-        """One row per short set and ``subset`` (of ``shared`` words) on which it can meet another."""
-        masks = _subset_masks(self.threshold)
-        by_size = F.from_json(F.lit(str(masks)), "array<array<int>>")
-        chosen = (F.when(F.getbit("mask", F.lit(at)) == 1, F.get("words", at)) for at in range(len(masks)))
+    def _subsets(self, sets: DataFrame) -> DataFrame:
+        """Each short set once for every ``subset``, of ``shared`` words, on which it can meet kin or others."""
+        size, as_kin = F.size("words"), F.col("as_kin")
+        chosen = (F.expr(f"if(getbit(mask, {at}) = 1, get(words, {at}), NULL)") for at in range(self._short))
         return (
-            sets.where(F.size("words").between(1, len(masks)))
-            .withColumn("mask", F.explode(F.get(by_size, F.size("words") - 1)))
-            .select(
-                *self.block,
-                F.concat_ws(" ", *chosen).alias("subset"),
-                F.bit_count("mask").alias("shared"),
-                self._packed(sets, side),
-            )
+            sets.where(size.between(1, self._short))
+            .withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size(words)) - 1)")))
+            .withColumn("as_kin", F.explode(F.lit([False, True] if self.kinship else [False])))
+            .withColumn("shared", F.bit_count("mask"))
+            .withColumn("largest_partner", self._size_allowance(F.col("shared"), as_kin) - size)
+            .where("largest_partner >= shared")
+            .withColumn("subset", F.concat_ws(" ", *chosen))
+            .withColumn("family", F.when(as_kin, self._kin_value()).otherwise(""))
         )
 
-    def _nearest(self, sets: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    def _nearest(self, sets: DataFrame, targets: DataFrame) -> DataFrame:
         """Match each subset of a set with the smallest target that has it.
 
         If a set reaches the threshold with any target on that subset, it does so with the smallest, so one
         partner per subset stands in for all the others.
         """
-        on = [*self.block, "subset"]
-        smallest = first_row(self._subsets(targets, "b").drop("shared"), on, [F.size("b.words"), f"b.{key}"])
-        return splittable_join(self._subsets(sets, "a"), smallest, on).where(self._reaches(F.col("shared")))
+        offered = self._subsets(targets).select(*self._meeting_point, self._packed(targets, "b"))
+        smallest = first_row(offered, self._meeting_point, [F.size("b.words"), "b.topic"])
+        seeking = self._subsets(sets).select(*self._meeting_point, "largest_partner", self._packed(sets, "a"))
+        return splittable_join(seeking, smallest, self._meeting_point).where("size(b.words) <= largest_partner")
 
-    def _plus_long_pairs(self, short: DataFrame, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    def _plus_long_matches(self, short: DataFrame, sets: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         short = short.select(*self.block, "a", "b")
-        if self.longest <= len(_subset_masks(self.threshold)):
-            return short
+        return short if self.longest <= self._short else short.union(self._long_matches(sets, targets))
+
+    def _long_matches(self, sets: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+        """The matches with ``targets``, or else among the sets, of which at least one side is long."""
+        if targets is None:
+            return self._long_matches(sets, sets).where("a.topic < b.topic")
         set_id = digest(F.array_join("words", " "))
-        distinct_sets = left.select(*self.block, "words").union(right.select(*self.block, "words")).distinct()
+        distinct_sets = sets.select(*self.block, "words").union(targets.select(*self.block, "words")).distinct()
         found = self._long_candidates(distinct_sets.withColumn("set_id", set_id))
-        for side, rows in (("a", left), ("b", right)):
+        for side, rows in (("a", sets), ("b", targets)):
             packed = rows.select(*self.block, set_id.alias(f"{side}_id"), self._packed(rows, side))
             found = splittable_join(found, packed, [*self.block, f"{side}_id"])
-        return short.union(found.where(wanted & self._reaches(shared_words())).select(short.columns))
+        return found.where(self.is_match()).select(*self.block, "a", "b")
 
     def _long_candidates(self, sets: DataFrame) -> DataFrame:
         """Ids ``a_id`` and ``b_id``, in both orders, of sets that share a rare word and of which one is long."""
-        top, bottom = self.threshold.as_integer_ratio()
-        shortest_long = len(_subset_masks(self.threshold)) + 1
+        top, bottom = self._lowest_threshold.as_integer_ratio()
         size, on_word = F.col("size"), [*self.block, "word"]
         members = (
             sets.withColumn("size", F.size("words"))
-            .where(size >= ceil(self.threshold * shortest_long))
+            .where(size >= ceil(self._lowest_threshold * (self._short + 1)))
             .select(*self.block, "set_id", "size", F.explode("words").alias("word"))
         )
         rarest_first = Window.partitionBy(*self.block, "set_id").orderBy("count", "word")
@@ -151,8 +210,14 @@ class JaccardJoin:
             .select(*on_word, "set_id", "size")
         )
         others = prefixes.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
-        met = salted_join(prefixes.where(size >= shortest_long), others, on_word).where(
+        met = salted_join(prefixes.where(size > self._short), others, on_word).where(
             (F.col("other_size") <= size) & (F.col("other_size") * bottom >= size * top)
         )
         both_orders = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("a_id", "b_id")
         return met.select(*self.block, both_orders).distinct()
+
+
+def _sieve_weight(shared: int, total_size: int, threshold: Fraction) -> int:
+    """The inclusion-exclusion weight of a common subset of ``shared`` words, for two sets of ``total_size``."""
+    needed = ceil(total_size * threshold / (1 + threshold))
+    return (-1) ** (shared - needed) * comb(shared - 1, needed - 1) if shared >= needed else 0

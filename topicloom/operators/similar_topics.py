@@ -4,7 +4,7 @@ Two topics of one first level score 1/4 if their second levels are equal, plus 3
 the words of their third levels. They are near-identical at 3/5 or more. The rule sees wording, not meaning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import word_set
 from topicloom.functions.topics import level
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import with_group_totals
 from topicloom.operators.ranking import first_row
-from topicloom.operators.set_similarity import JaccardJoin, longest_set, shared_words
+from topicloom.operators.set_similarity import JaccardJoin, Kinship, longest_set, shared_words
 from topicloom.sources.workspace import materialize
 
 LEVEL2_WEIGHT = Fraction(1, 4)
@@ -27,40 +27,37 @@ def wording() -> dict[str, Column]:
     return {"level1": level(1), "level2": level(2), "words": word_set(level(3))}
 
 
-def _wordings(topics: DataFrame, *keep: str) -> DataFrame:
-    return materialize(topics.select("topic", *keep).withColumns(wording()))
+def overlap_rule(wordings: DataFrame, within: Sequence[str] = ()) -> JaccardJoin:
+    """The rule as a join over ``wordings``, in which an equal second level lowers the overlap that is needed."""
+    words_weight = 1 - LEVEL2_WEIGHT
+    same_level2 = Kinship("level2", (MIN_SCORE - LEVEL2_WEIGHT) / words_weight)
+    return JaccardJoin([*within, "level1"], MIN_SCORE / words_weight, longest_set(wordings), same_level2)
+
+
+def _wordings(topics: DataFrame) -> DataFrame:
+    return materialize(topics.select("topic").where(level(3).isNotNull()).withColumns(wording()))
 
 
 def _all_words() -> Column:
     return F.size("a.words") + F.size("b.words") - shared_words()
 
 
-def _scored(match: Callable[[JaccardJoin], DataFrame], within: Sequence[str], longest: int) -> DataFrame:
-    """Run ``match`` for topics with equal and with different second levels, and add the ``similarity``.
-
-    Each case is a plain Jaccard join with a threshold of its own. The score is one division of two integers, so
-    equal scores are equal doubles.
-    """
+def _score() -> Column:
+    """The ``similarity`` of a match. It is one division of two integers, so equal scores are equal doubles."""
     bonus, whole = LEVEL2_WEIGHT.as_integer_ratio()
+    all_words, earned = _all_words(), F.when(F.col("a.level2") == F.col("b.level2"), bonus).otherwise(0)
+    return ((all_words * earned + shared_words() * (whole - bonus)) / (all_words * whole)).alias("similarity")
 
-    def score(level2_bonus: int) -> Column:
-        return ((_all_words() * level2_bonus + shared_words() * (whole - bonus)) / (_all_words() * whole)).alias("similarity")
-
-    block = [*within, "level1"]
-    same = match(JaccardJoin([*block, "level2"], (MIN_SCORE - LEVEL2_WEIGHT) / (1 - LEVEL2_WEIGHT), longest))
-    other = match(JaccardJoin(block, MIN_SCORE / (1 - LEVEL2_WEIGHT), longest)).where("a.level2 != b.level2")
-    return same.select(*block, "a", "b", score(bonus)).union(
-        other.select(*block, F.col("a").dropFields("level2"), F.col("b").dropFields("level2"), score(0))
-    )
 
+def pair_columns() -> list[Column]:
+    """The two topics of a match, as ``topic_a`` and ``topic_b``."""
+    return [F.col(f"{side}.topic").alias(f"topic_{side}") for side in "ab"]
 
-def similar_pairs(topics: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Every near-identical pair of distinct topics, per ``within``, with its ``similarity``.
 
-    The structs ``a`` and ``b`` hold the lower and the higher ``topic``, each with its columns ``carry``.
-    """
-    sets = _wordings(topics, *within, *carry)
-    return _scored(lambda join: join.pairs(sets, "topic"), within, longest_set(sets))
+def similar_pairs(topics: DataFrame) -> DataFrame:
+    """Every near-identical pair among distinct topics, the lower one first, with its level and ``similarity``."""
+    wordings = _wordings(topics)
+    return overlap_rule(wordings).pairs(wordings).select(*pair_columns(), "level1", _score())
 
 
 def with_similar_group(topics: DataFrame) -> DataFrame:
@@ -68,40 +65,35 @@ def with_similar_group(topics: DataFrame) -> DataFrame:
 
     The pairs themselves are never listed, so a million variants of one wording cost a million edges.
     """
-    sets = materialize(topics.withColumns(wording()))
-    narrow = sets.select("topic", *wording())
-    links = _scored(lambda join: join.spanning_pairs(narrow, "topic"), (), longest_set(narrow))
-    edges = links.select("level1", F.col("a.topic").alias("src"), F.col("b.topic").alias("dst"))
-    return with_component(sets.drop("words"), "topic", edges, ["level1"]).select(*topics.columns, "component")
+    worded = materialize(topics.withColumns(wording()))
+    wordings = worded.select("topic", *wording())
+    links = overlap_rule(wordings).spanning_pairs(wordings)
+    edges = links.select("level1", *pair_columns()).toDF("level1", "src", "dst")
+    return with_component(worded.drop("words"), "topic", edges, ["level1"]).select(*topics.columns, "component")
 
 
 def similar_groups(topics: DataFrame) -> DataFrame:
     """Each counted topic with the lowest topic, the size and the total mentions of its group."""
-    labelled = with_similar_group(topics.select("topic", "mentions"))
-    groups = labelled.groupBy("component").agg(
-        F.min("topic").alias("group_topic"), F.count("*").alias("group_size"), F.sum("mentions").alias("group_mentions")
-    )
-    return splittable_join(labelled, groups, ["component"]).drop("component")
+    return with_group_totals(
+        with_similar_group(topics.select("topic", "mentions")),
+        ["component"],
+        group_topic=F.min("topic"),
+        group_size=F.count("*"),
+        group_mentions=F.sum("mentions"),
+    ).drop("component")
 
 
 def nearest_tags(topics: DataFrame, tags: DataFrame) -> DataFrame:
     """For each distinct topic that reaches level 3, the best near-identical ``tag`` among ``tags``, if any."""
-    is_deep = level(3).isNotNull()
-    sets, targets = _wordings(topics.where(is_deep)), _wordings(tags.where(is_deep))
-    candidates = _scored(lambda join: join.nearest_candidates(sets, targets, "topic"), (), longest_set(sets, targets))
-    scored = candidates.select(F.col("a.topic").alias("topic"), F.col("b.topic").alias("tag"), "similarity")
-    return sets.select("topic").join(first_row(scored, ["topic"], [F.desc("similarity"), "tag"]), "topic", "left")
+    wordings, targets = _wordings(topics), _wordings(tags)
+    candidates = overlap_rule(wordings.union(targets)).nearest_candidates(wordings, targets)
+    scored = candidates.select(*pair_columns(), _score()).toDF("topic", "tag", "similarity")
+    or_nothing = scored.unionByName(wordings.select("topic"), allowMissingColumns=True)
+    return first_row(or_nothing, ["topic"], [F.desc("similarity"), "tag"])
 
 
 def similar_texts(topics: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """All pairs of distinct topics whose whole texts share most of their words, whatever their levels."""
     sets = materialize(topics.select("topic", word_set("topic").alias("words")))
-    return (
-        JaccardJoin((), threshold, longest_set(sets))
-        .pairs(sets, "topic")
-        .select(
-            F.col("a.topic").alias("topic_a"),
-            F.col("b.topic").alias("topic_b"),
-            (shared_words() / _all_words()).alias("similarity"),
-        )
-    )
+    pairs = JaccardJoin((), threshold, longest_set(sets)).pairs(sets)
+    return pairs.select(*pair_columns(), (shared_words() / _all_words()).alias("similarity"))

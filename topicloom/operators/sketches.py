@@ -17,12 +17,14 @@ def vocabulary_size(calls: DataFrame, categories: DataFrame, log2_buckets: int =
     The default HyperLogLog size has a standard error below 1%.
     """
     counted = {"distinct_topics": "topic", "distinct_calls": "contact_id"}
+    sketches = (F.hll_sketch_agg(value, log2_buckets).alias(name) for name, value in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (
         well_formed(each_mention(calls, "contact_id"), categories)
         .groupBy("level1")
-        .agg(F.count("*").alias("mentions"), *(F.hll_sketch_agg(value, log2_buckets).alias(name) for name, value in counted.items()))
+        .agg(F.count("*").alias("mentions"), *sketches)
         .rollup("level1")
-        .agg(F.sum("mentions").alias("mentions"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(F.sum("mentions").alias("mentions"), *estimates)
     )
 
 

@@ -3,40 +3,72 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.agreement import member_topics
+from topicloom.functions.labels import first_label
+from topicloom.functions.numbers import total
 from topicloom.operators.final_list import NAME_KEY, listed_names
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
+from topicloom.operators.ranking import first_row
+from topicloom.operators.saved_groups import member_topics
 from topicloom.operators.vocabulary import count_mentions, each_mention
 from topicloom.settings import ListRule
 from topicloom.sources.workspace import materialize
 
 
-def tag_calls(calls: DataFrame, groups: DataFrame, rule: ListRule) -> DataFrame:
-    """One row per call and listed name of the run ``groups`` that covers some of its topics.
+def covered_topics(groups: DataFrame, rule: ListRule) -> DataFrame:
+    """Each listed name of the run ``groups``, as ``tag``, with each raw ``topic`` that it stands for."""
+    listed = splittable_join(groups, listed_names(groups, rule), NAME_KEY, "semi")
+    return materialize(member_topics(listed, F.col("topic").alias("tag")).distinct())
+
+
+def tag_calls(calls: DataFrame, covered: DataFrame) -> DataFrame:
+    """One row per call and tag of :func:`covered_topics` that covers some of its topics.
 
     A call that nothing covers gets one row with a null tag.
     """
-    listed = splittable_join(groups, listed_names(groups, rule), NAME_KEY, "semi")
-    covered = member_topics(listed, F.col("topic").alias("tag")).distinct()
+    raised = each_mention(calls, "contact_id").distinct()
     tagged = (
-        splittable_join(each_mention(calls, "contact_id"), covered, ["topic"])
+        splittable_join(raised, broadcast_if_few(covered, covered.count()), ["topic"])
         .groupBy("contact_id", "tag")
-        .agg(F.count_distinct("topic").alias("raw_topics"))
+        .agg(F.count("*").alias("raw_topics"))
+    )
+    every_call = calls.select("contact_id").distinct()
+    return every_call.join(tagged, "contact_id", "left").fillna({"raw_topics": 0})
+
+
+def tag_successors(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """What becomes of each tag from one run's :func:`covered_topics` to the next one's.
+
+    A tag is ``kept`` if it is listed again. Otherwise it is ``replaced`` by the tag that now covers most of its
+    wordings (of several, the lowest), or ``retired`` if none covers any.
+    """
+    shared = (
+        splittable_join(earlier, later.withColumnRenamed("tag", "new_tag"), ["topic"])
+        .groupBy("tag", "new_tag")
+        .agg(F.count("*").alias("shared_wordings"))
+    )
+    namesakes = later.select("tag", "tag", F.lit(0)).distinct()
+    is_kept = F.col("tag") == F.col("new_tag")
+    successors = first_row(shared.union(namesakes), ["tag"], [is_kept.desc(), F.desc("shared_wordings"), "new_tag"])
+    return (
+        earlier.groupBy("tag")
+        .agg(F.count("*").alias("wordings"))
+        .join(successors, "tag", "left")
+        .fillna({"shared_wordings": 0})
+        .withColumn("change", first_label({"kept": is_kept, "retired": F.isnull("new_tag")}, "replaced"))
     )
-    return calls.select("contact_id").distinct().join(tagged, "contact_id", "left").fillna({"raw_topics": 0})
 
 
 def coverage(calls: DataFrame, groups: DataFrame, rule: ListRule) -> DataFrame:
     """Per run, the calls' mentions that its list covers, that its threshold cut off, and that it never saw."""
     mentions = materialize(count_mentions(calls))
-    all_mentions = F.lit(mentions.agg(F.sum("mentions")).first()[0] or 0)
+    all_mentions = F.lit(mentions.agg(total("mentions")).first()[0])
     listed = listed_names(groups, rule).select(*NAME_KEY, F.lit(True).alias("is_listed"))
     known = (
         member_topics(splittable_join(groups, listed, NAME_KEY, "left"), "run_id", "is_listed")
         .groupBy("run_id", "topic")
         .agg((F.count("is_listed") > 0).alias("is_covered"))
     )
-    covered, cut = (F.coalesce(F.sum(F.when(F.col("is_covered") == flag, F.col("mentions"))), F.lit(0)) for flag in (True, False))
+    covered, cut = (total(F.when(F.col("is_covered") == flag, F.col("mentions"))) for flag in (True, False))
     return (
         splittable_join(known, mentions, ["topic"], "left")
         .groupBy("run_id")

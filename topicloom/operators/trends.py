@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from topicloom.functions.arrays import each_and_total
 from topicloom.functions.dates import calendar_date
 from topicloom.functions.labels import first_label
+from topicloom.functions.numbers import total
 from topicloom.functions.topics import LEVELS, level
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.operators.ranking import top_rows, top_values
 from topicloom.operators.vocabulary import count_mentions, each_mention, well_formed
 from topicloom.settings import MIN_MENTIONS, Period
@@ -41,12 +42,15 @@ def leading_topics(calls: DataFrame, categories: DataFrame, places: int = 10, ex
     entry = ["lang", "topic"]
     mentioned = each_mention(calls, "lang", "contact_id", "saved_at")
     counted = mentioned.groupBy(*entry).agg(F.count_distinct("contact_id").alias("calls"))
-    leaders = materialize(top_rows(well_formed(counted, categories), ["lang", "level1"], [F.desc("calls"), "topic"], places))
+    ranked = top_rows(well_formed(counted, categories), ["lang", "level1"], [F.desc("calls"), "topic"], places)
+    leaders = materialize(ranked.select("lang", "level1", "place", "topic", "calls"))
     last_raised = (
-        splittable_join(mentioned, leaders, entry, "semi").groupBy(*entry, "contact_id").agg(F.max("saved_at").alias("saved_at"))
+        splittable_join(mentioned, broadcast_if_few(leaders, leaders.count()), entry, "semi")
+        .groupBy(*entry, "contact_id")
+        .agg(F.max("saved_at").alias("saved_at"))
     )
     recent = top_values(last_raised, entry, [F.desc("saved_at"), "contact_id"], examples, "contact_id", "example_calls")
-    return splittable_join(leaders, recent, entry).select("lang", "level1", "place", "topic", "calls", "example_calls")
+    return splittable_join(leaders, recent, entry)
 
 
 def weekly_shares(calls: DataFrame, categories: DataFrame) -> DataFrame:
@@ -64,7 +68,8 @@ def weekly_shares(calls: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.count_distinct("contact_id").alias("calls"))
     )
     # The calendar bounds this list, and likewise the window below.
-    weeks = counts.where(F.col("level1").isNull()).agg(F.collect_list(F.struct("week_start", F.col("calls").alias("all_calls"))))
+    week = F.struct("week_start", F.col("calls").alias("all_calls"))
+    weeks = counts.where(F.isnull("level1")).agg(F.collect_list(week))
     grid = categories.withColumn("weeks", weeks.scalar()).select(F.inline("weeks"), "level1")
     week_before = Window.partitionBy("level1").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
@@ -89,10 +94,10 @@ def shifts(calls: DataFrame, before: Period, after: Period, factor: int = 3, min
         .groupBy("topic")
         .agg(F.count_if("is_before").alias("calls_before"), F.count_if("is_after").alias("calls_after"))
     )
-    all_before, all_after = counts.where(F.col("topic").isNull()).agg(F.sum("calls_before"), F.sum("calls_after")).first()
+    all_before, all_after = counts.where(F.isnull("topic")).agg(total("calls_before"), total("calls_after")).first()
 
-    def scaled(own_calls: str, other_total: int | None) -> Column:
-        return (F.col(own_calls) + 1).cast("decimal(19,0)") * ((other_total or 0) + 1)
+    def scaled(own_calls: str, other_total: int) -> Column:
+        return (F.col(own_calls) + 1).cast("decimal(19,0)") * (other_total + 1)
 
     later, earlier = scaled("calls_after", all_before), scaled("calls_before", all_after)
     return (
@@ -120,6 +125,7 @@ def daily_growth(calls: DataFrame, categories: DataFrame, min_mentions: int = MI
             F.count_if(earlier == 0).alias("new_topics"),
             F.count_if((earlier < min_mentions) & (so_far >= min_mentions)).alias("newly_kept"),
         )
-        .withColumns({"total_topics": F.sum("new_topics").over(to_date), "kept_topics": F.sum("newly_kept").over(to_date)})
+        .withColumn("total_topics", F.sum("new_topics").over(to_date))
+        .withColumn("kept_topics", F.sum("newly_kept").over(to_date))
         .drop("newly_kept")
     )

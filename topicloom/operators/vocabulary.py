@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.labels import first_label
+from topicloom.functions.numbers import whole_quotient
 from topicloom.functions.text import joined_lines
-from topicloom.functions.topics import LEVELS, level, levels, numbered_line
-from topicloom.operators.joins import splittable_join
+from topicloom.functions.topics import LEVELS, leading_topic, level, levels, numbered_line
+from topicloom.operators.joins import with_group_totals
 from topicloom.operators.numbering import number_rows, running_offset
 from topicloom.settings import MIN_MENTIONS
 
@@ -52,7 +53,9 @@ def build_vocabulary(calls: DataFrame, categories: DataFrame, min_mentions: int
     return number_rows(entries, "topic_index", ENTRY_ORDER).select("topic_index", "lang", *LEVELS, "topic", "mentions")
 
 
-def extend_tally(tally: DataFrame, calls: DataFrame, categories: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
+def extend_tally(
+    tally: DataFrame, calls: DataFrame, categories: DataFrame, min_mentions: int = MIN_MENTIONS
+) -> DataFrame:
     """Add further calls to a running tally of topics, without changing an index that was handed out.
 
     The tally also holds the topics that are still too rare for an index, so earlier calls are never needed again.
@@ -67,13 +70,20 @@ def extend_tally(tally: DataFrame, calls: DataFrame, categories: DataFrame, min_
         .withColumn("is_new", F.col("topic_index").isNull() & (F.col("mentions") >= min_mentions))
     )
     newcomers = number_rows(merged.where("is_new").drop("topic_index"), "topic_index", ENTRY_ORDER)
-    return merged.where(~F.col("is_new")).unionByName(newcomers.withColumn("topic_index", F.col("topic_index") + last_index))
+    newcomers = newcomers.withColumn("topic_index", F.col("topic_index") + last_index)
+    return merged.where(~F.col("is_new")).unionByName(newcomers)
+
+
+def topic_list_lines(vocabulary: DataFrame) -> DataFrame:
+    """The numbered list of every first level, one row per ``line``, so that a list can be of any length."""
+    listed = vocabulary.select("level1", "topic_index", numbered_line().alias("line"))
+    return number_rows(listed, "line_no", ["topic_index"], ["level1"]).select("level1", "line_no", "line")
 
 
 def topic_lists(vocabulary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One numbered list per first level (and per ``within``), in index order. Languages share a list.
 
-    A list is a single value and so is built by a single task. :func:`topic_list_chunks` bounds its size.
+    A list is a single value and so is built by a single task. Within :func:`with_chunk_no` its size is bounded.
     """
     return vocabulary.groupBy(*within, level(1).alias("level1")).agg(
         F.min("topic_index").alias("first_index"),
@@ -82,12 +92,11 @@ def topic_lists(vocabulary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def topic_list_chunks(vocabulary: DataFrame, chunk_size: int) -> DataFrame:
-    """The numbered lists in pieces: a line goes to the piece of ``chunk_size`` characters in which it starts."""
-    block = F.floor(F.col("topic_index") / _ENTRIES_PER_BLOCK)
+def with_chunk_no(vocabulary: DataFrame, chunk_size: int) -> DataFrame:
+    """Add ``chunk_no``: the piece of ``chunk_size`` characters of its numbered list in which an entry's line starts."""
+    block = whole_quotient(F.col("topic_index"), _ENTRIES_PER_BLOCK)
     placed = running_offset(vocabulary, "offset", F.length(numbered_line()) + 1, block, ["topic_index"], ["level1"])
-    chunked = placed.withColumn("chunk_no", F.call_function("div", F.col("offset"), F.lit(chunk_size)))
-    return topic_lists(chunked, ["chunk_no"]).select("level1", "chunk_no", "first_index", "entries", "topics_list")
+    return placed.withColumn("chunk_no", whole_quotient(F.col("offset"), chunk_size)).drop("offset")
 
 
 def rejects(calls: DataFrame, categories: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
@@ -109,13 +118,11 @@ def spelling_variants(calls: DataFrame) -> DataFrame:
     """Topics that differ from another only in case or spacing, each with the commonest of those spellings."""
     single_spaced = F.regexp_replace(F.lower("topic"), r"[ \t\r\n\xA0]+", " ")
     spellings = count_mentions(calls).withColumn("form", F.trim(F.regexp_replace(single_spaced, r" ?\| ?", "|")))
-    shared_forms = (
-        spellings.groupBy("form")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.min(F.struct(-F.col("mentions"), "topic"))["topic"].alias("preferred_topic"),
-            F.sum("mentions").alias("total_mentions"),
-        )
-        .where(F.col("spellings") > 1)
+    compared = with_group_totals(
+        spellings,
+        ["form"],
+        spellings=F.count("*"),
+        preferred_topic=leading_topic("mentions"),
+        total_mentions=F.sum("mentions"),
     )
-    return splittable_join(spellings, shared_forms, ["form"]).select("topic", "mentions", "preferred_topic", "total_mentions")
+    return compared.where(F.col("spellings") > 1).drop("form", "spellings")

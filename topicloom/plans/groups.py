@@ -30,7 +30,8 @@ def group_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def repair_groups(spark: SparkSession, source: str) -> DataFrame:
     """The model's groups made exhaustive and exclusive, so that no mention is lost or counted twice."""
-    return groups.repair(*_answers_and_vocabulary(spark, source))
+    answers, vocabulary = _answers_and_vocabulary(spark, source)
+    return groups.repair(answers, vocabulary.select("run_id", "topic_index", "mentions")).drop("mentions")
 
 
 def name_topic_groups(spark: SparkSession, source: str) -> DataFrame:

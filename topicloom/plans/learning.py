@@ -7,10 +7,11 @@ from topicloom.learning import matcher, themes
 from topicloom.learning.classifier import learn_labels
 from topicloom.learning.labels import category_labels, cue_words, topic_labels
 from topicloom.learning.meaning import group_by_meaning
-from topicloom.operators.agreement import SavedGrouping
 from topicloom.operators.dialogue import customer_speech, latest_texts
 from topicloom.operators.final_list import latest_run_id
 from topicloom.operators.requests import call_subjects
+from topicloom.operators.saved_groups import SavedGrouping
+from topicloom.operators.similar_topics import pair_columns
 from topicloom.settings import Selection
 from topicloom.sources.output import Output
 from topicloom.sources.tables import read_feeds, read_table, read_tables
@@ -29,7 +30,8 @@ def learn_call_category(spark: SparkSession, source: str, output: str | None = N
     """Learn a call's main category from earlier labels and give one, with a confidence, to every call with a text."""
     calls, categories = _calls_and_categories(spark, source)
     folder = Output(spark, output, "call-category")
-    ranked = learn_labels(_texts(spark, source), category_labels(calls, categories), folder, categories.count(), guesses=1)
+    labels = category_labels(calls, categories)
+    ranked = learn_labels(_texts(spark, source), labels, folder, max_labels=categories.count(), guesses=1)
     return ranked.select("contact_id", "held_out", F.get("ranked.labels", 0).alias("category"), "ranked.confidence")
 
 
@@ -60,7 +62,7 @@ def learn_topic_matcher(spark: SparkSession, source: str, output: str | None = N
     rates = folder.save("match_rates", matcher.learn_match_rates(earlier, lexicon))
     pairs = materialize(matcher.predict_matches(current.entries, lexicon, rates))
     folder.report("model", **matcher.accuracy(pairs, current))
-    return pairs.select("lang", F.col("a.topic").alias("topic_a"), F.col("b.topic").alias("topic_b"), "score")
+    return pairs.select("lang", *pair_columns(), "score")
 
 
 def cluster_call_summaries(
@@ -80,7 +82,9 @@ def cluster_call_summaries(
     return assigned
 
 
-def discover_call_themes(spark: SparkSession, source: str, selection: Selection = Selection(), count: int = 20) -> DataFrame:
+def discover_call_themes(
+    spark: SparkSession, source: str, selection: Selection = Selection(), count: int = 20
+) -> DataFrame:
     """Themes in what the customers of the selected calls say, as a first taxonomy that needs no language model.
 
     One row per theme, with its leading words and the calls in which it weighs most.

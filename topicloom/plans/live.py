@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import joined_lines
 from topicloom.operators.groups import repair
-from topicloom.operators.inference import ModelService
 from topicloom.operators.naming import name_by_rule
 from topicloom.operators.requests import Prompt
 from topicloom.operators.selection import select_calls
-from topicloom.operators.vocabulary import topic_list_chunks
+from topicloom.operators.vocabulary import topic_lists, with_chunk_no
 from topicloom.plans import mining, phases
 from topicloom.settings import GROUP, NAME, TOPIC, MiningSettings, Phase
+from topicloom.sources.live_model import ModelService
 from topicloom.sources.output import Output
 from topicloom.sources.stages import Stage, StagedJob
+from topicloom.sources.tables import FEEDS
+from topicloom.sources.workspace import materialize
 
 LIST_CHARACTERS = 60_000
 
@@ -32,7 +34,8 @@ def live_taxonomy_job(
     folder = Output(spark, output, "mine-live")
 
     def ask(subjects: DataFrame, text: str, templates: DataFrame, phase: Phase) -> DataFrame:
-        answered = model.ask(subjects.withColumnRenamed(text, "user_text"), Prompt.of(templates, phase), folder.path(phase.log))
+        prompt, log_path = Prompt.of(templates, phase), folder.path(phase.log)
+        answered = model.ask(subjects.withColumnRenamed(text, "user_text"), prompt, log_path)
         return answered.withColumnRenamed("user_text", text)
 
     def generate(headers: DataFrame, transcripts: DataFrame, templates: DataFrame) -> DataFrame:
@@ -40,13 +43,12 @@ def live_taxonomy_job(
         return phases.save_generated(folder, ask(calls, "transcript_masked", templates, TOPIC))
 
     def group(vocabulary: DataFrame, templates: DataFrame) -> DataFrame:
-        lists = topic_list_chunks(vocabulary, list_characters).withColumns(
-            {"run_id": F.lit(settings.run_id).cast("bigint"), "lang": F.lit(settings.selection.language)}
-        )
+        entries = materialize(with_chunk_no(vocabulary, list_characters))
+        lists = topic_lists(entries, ["run_id", "lang", "chunk_no"])
         answers = phases.save_answered(folder, phases.GROUPED, ask(lists, "topics_list", templates, GROUP))
-        per_chunk = answers.withColumn("level1", F.concat_ws("#", "level1", "chunk_no"))
-        repaired = repair(per_chunk, vocabulary).select("topic_index", F.col("group_index").alias("group_id"))
-        return folder.save(mining.MEMBERS, vocabulary.join(repaired, "topic_index"))
+        # A group stays within the piece that the model saw, so its own list fits the model's context too.
+        repaired = repair(answers, entries, scope=["level1", "chunk_no"])
+        return folder.save(mining.MEMBERS, repaired.select(*vocabulary.columns, F.col("group_index").alias("group_id")))
 
     def consolidate(vocabulary: DataFrame, templates: DataFrame) -> DataFrame:
         groups = name_by_rule(
@@ -63,7 +65,7 @@ def live_taxonomy_job(
 
     live = {"answered_by": "live model"}
     stages = [
-        Stage(phases.GENERATED, ("call_headers", "call_transcripts", "prompt_templates"), live | asdict(settings.selection), generate),
+        Stage(phases.GENERATED, (*FEEDS, "prompt_templates"), live | asdict(settings.selection), generate),
         mining.vocabulary_stage(folder, settings),
         Stage(phases.CONSOLIDATED, ("prompt_templates",), live | {"list_characters": list_characters}, consolidate),
         mining.final_list_stage(folder, settings),

@@ -124,7 +124,9 @@ def merge_run(table: StoredTable, groups: DataFrame, rule: ListRule = ListRule()
     table.replace(history.add_run(table.read(), groups, rule))
 
 
-def taxonomy_history(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
+def taxonomy_history(
+    spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()
+) -> DataFrame:
     """When each topic entered and left the final list: the stored history of earlier runs, merged with the latest."""
     groups = read_table(spark, source, "consolidated_topics")
     is_latest = F.col("run_id") == F.lit(latest_run_id(groups))

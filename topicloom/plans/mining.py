@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.topics import LEVELS
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import with_group_totals
 from topicloom.operators.naming import name_by_rule
 from topicloom.operators.replies import attach_answers
 from topicloom.operators.selection import select_calls
@@ -16,6 +16,7 @@ from topicloom.plans import phases
 from topicloom.settings import TOPIC, MiningSettings
 from topicloom.sources.output import Output
 from topicloom.sources.stages import Stage, StagedJob
+from topicloom.sources.tables import FEEDS
 
 STAGES = (phases.GENERATED, phases.VOCABULARY, phases.CONSOLIDATED, phases.FINALIZED)
 MEMBERS = "group_members"
@@ -34,7 +35,7 @@ def logged_topics_stage(output: Output, settings: MiningSettings) -> Stage:
         calls = select_calls(headers, transcripts, settings.selection)
         return phases.save_generated(output, attach_answers(calls, log, TOPIC))
 
-    return Stage(phases.GENERATED, ("call_headers", "call_transcripts", TOPIC.log), asdict(settings.selection), run)
+    return Stage(phases.GENERATED, (*FEEDS, TOPIC.log), asdict(settings.selection), run)
 
 
 def vocabulary_stage(output: Output, settings: MiningSettings) -> Stage:
@@ -56,9 +57,8 @@ def rule_groups_stage(output: Output) -> Stage:
     """
 
     def run(vocabulary: DataFrame) -> DataFrame:
-        labelled = with_similar_group(vocabulary)
-        group_ids = labelled.groupBy("component").agg(F.min("topic_index").alias("group_id"))
-        members = output.save(MEMBERS, splittable_join(labelled, group_ids, ["component"]).drop("component"))
+        grouped = with_group_totals(with_similar_group(vocabulary), ["component"], group_id=F.min("topic_index"))
+        members = output.save(MEMBERS, grouped.drop("component"))
         saved = output.save(phases.CONSOLIDATED, name_by_rule(members, GROUP_KEY, *group_totals()))
         output.report(phases.CONSOLIDATED, rows=saved.count())
         return saved

@@ -16,7 +16,7 @@ from topicloom.operators.vocabulary import build_vocabulary, topic_lists
 from topicloom.settings import GROUP, MIN_MENTIONS, NAME, TOPIC, ListRule, Selection
 from topicloom.sources.exports import write_sheets, write_tag_arrays, write_topic_lists
 from topicloom.sources.output import Output
-from topicloom.sources.tables import read_table, read_tables
+from topicloom.sources.tables import FEEDS, read_table, read_tables
 
 GENERATED = "topics_generated"
 VOCABULARY = "vocabulary"
@@ -86,7 +86,7 @@ def generate_topics_job(
     spark: SparkSession, source: str, output: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:
     """Phase 1: attach the model's summary and topics to the selected calls. Unanswered calls stay as error rows."""
-    headers, transcripts, log = read_tables(spark, source, "call_headers", "call_transcripts", TOPIC.log)
+    headers, transcripts, log = read_tables(spark, source, *FEEDS, TOPIC.log)
     answered = attach_answers(select_calls(headers, transcripts, selection), log, TOPIC)
     return save_generated(Output(spark, output, "generate"), answered)
 
@@ -116,7 +116,9 @@ def consolidate_topics_job(spark: SparkSession, source: str, output: str | None
     return save_answered(Output(spark, output, "consolidate"), CONSOLIDATED, named)
 
 
-def finalize_topics_job(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
+def finalize_topics_job(
+    spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()
+) -> DataFrame:
     """Phase 4: shorten each run's named groups to its final list, then save and export it."""
     return save_final_lists(Output(spark, output, "finalize"), read_table(spark, source, "consolidated_topics"), rule)
 

@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import audits, reply_metrics
-from topicloom.operators.replies import across_phases, deciding_replies, decode
-from topicloom.settings import TOPIC
+from topicloom.operators.replies import across_phases, deciding_replies, distinct_replies
+from topicloom.settings import GROUP, NAME, TOPIC
 from topicloom.sources.tables import read_logs, read_table, read_tables
 
 
 def decode_topic_replies(spark: SparkSession, source: str) -> DataFrame:
     """Every distinct topic reply as a typed summary and topic list, or with the reason why it is unusable."""
-    decoded = decode(read_table(spark, source, TOPIC.log), TOPIC)
-    return decoded.select("reply_id", "contact_id", "attempt", "outcome", "short_summary", "topics").distinct()
+    return distinct_replies(read_table(spark, source, TOPIC.log), TOPIC)
+
+
+def decode_group_replies(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct grouping reply as typed groups of indexes, or with the reason why it is unusable."""
+    return distinct_replies(read_table(spark, source, GROUP.log), GROUP)
+
+
+def decode_name_replies(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct naming reply as a typed name and description, or with the reason why it is unusable."""
+    return distinct_replies(read_table(spark, source, NAME.log), NAME)
 
 
 def resolve_attempts(spark: SparkSession, source: str) -> DataFrame:

@@ -1,9 +1,25 @@
 """The queries on the model's replies and saved answers in DuckDB SQL."""
 
-from topicloom.plans.shared_sql import ALL_REPLIES, ELEMENTS, LEVELS, TOPIC_REPLIES, decoded, json_integer, level
+from topicloom.plans.shared_sql import (
+    ALL_REPLIES,
+    ELEMENTS,
+    GROUP_REPLIES,
+    LEVELS,
+    NAME_REPLIES,
+    TOPIC_REPLIES,
+    decoded,
+    json_integer,
+    level,
+)
 
 DECODED_TOPIC_REPLIES = f"SELECT reply_id, contact_id, attempt, outcome, short_summary, topics FROM {TOPIC_REPLIES}"
 
+DECODED_GROUP_REPLIES = f"SELECT reply_id, run_id, level1, attempt, outcome, index_groups FROM {GROUP_REPLIES}"
+
+DECODED_NAME_REPLIES = f"""
+SELECT reply_id, run_id, lang, index_group, attempt, outcome, topic, description FROM {NAME_REPLIES}
+"""
+
 DECIDING_REPLIES = f"""
 SELECT contact_id, outcome = 'ok' AS answered, reply_id, attempt, http_status,
        count(*) OVER per_call AS replies, count(*) FILTER (outcome <> 'ok') OVER per_call AS failed_replies

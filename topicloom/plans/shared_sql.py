@@ -68,7 +68,8 @@ def decoded(phase: str) -> str:
 
 def json_text(value: str) -> str:
     """A JSON string or integer as text."""
-    return f"CASE WHEN json_type({value}) IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN json_extract_string({value}, '$') END"
+    return f"""CASE WHEN json_type({value}) IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+        THEN json_extract_string({value}, '$') END"""
 
 
 def json_integer(value: str) -> str:

@@ -1,4 +1,8 @@
-"""The streaming jobs, each caught up on the stored history in three deliveries with a stop after every one."""
+"""The streaming jobs, run until they have caught up.
+
+A new ``output`` takes in the stored history in three deliveries, with a stop after every one. Run on the same
+``output`` again, a job goes on from its checkpoint with the files that have landed in ``inbox/<table>`` since.
+"""
 
 from functools import partial
 
@@ -6,44 +10,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators.final_list import current_run
 from topicloom.operators.tagging import known_topics
-from topicloom.settings import PHASES, TOPIC
+from topicloom.settings import PHASES, QUARTER, TOPIC, Period, Selection
 from topicloom.sources.output import Output
-from topicloom.sources.tables import read_table
+from topicloom.sources.tables import FEEDS, read_table
 from topicloom.sources.workspace import materialize
 from topicloom.streaming import jobs
-from topicloom.streaming.replay import replay
+from topicloom.streaming.replay import catch_up
 
 
-def stream_daily_call_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_daily_call_counts(
+    spark: SparkSession, source: str, output: str | None = None, period: Period = QUARTER
+) -> DataFrame:
     """Calls per day and language, kept current as headers arrive, late and repeated ones included."""
-    return replay(source, ["call_headers"], Output(spark, output, "daily-counts"), jobs.daily_call_counts)
+    job = partial(jobs.daily_call_counts, period=period)
+    return catch_up(source, ["call_headers"], Output(spark, output, "daily-counts"), job)
 
 
-def stream_select_calls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_select_calls(
+    spark: SparkSession, source: str, output: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """The model's queue: each call is appended as soon as its header and transcript have both arrived."""
-    return replay(source, ["call_headers", "call_transcripts"], Output(spark, output, "queue"), jobs.select_calls)
+    job = partial(jobs.select_calls, selection=selection)
+    return catch_up(source, list(FEEDS), Output(spark, output, "queue"), job)
 
 
 def stream_call_answers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each call's accepted answer, kept current as the model's replies arrive."""
-    return replay(source, [TOPIC.log], Output(spark, output, "call-answers"), jobs.call_answers)
+    return catch_up(source, [TOPIC.log], Output(spark, output, "call-answers"), jobs.call_answers)
 
 
 def stream_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The counted vocabulary, kept current as answers are saved."""
     job = partial(jobs.vocabulary, categories=read_table(spark, source, "topic_categories"))
-    return replay(source, ["call_topics"], Output(spark, output, "live-vocabulary"), job)
+    return catch_up(source, ["call_topics"], Output(spark, output, "live-vocabulary"), job)
 
 
 def stream_unknown_topics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One alert for each topic that the current taxonomy has never seen, raised by its third call."""
     known = materialize(known_topics(current_run(read_table(spark, source, "consolidated_topics"))))
-    return replay(source, ["call_topics"], Output(spark, output, "alerts"), partial(jobs.unknown_topics, known=known))
+    return catch_up(source, ["call_topics"], Output(spark, output, "alerts"), partial(jobs.unknown_topics, known=known))
 
 
 def stream_reply_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The model service's answer and throttling rates over a sliding hour."""
-    return replay(source, [TOPIC.log], Output(spark, output, "reply-health"), jobs.reply_health)
+    return catch_up(source, [TOPIC.log], Output(spark, output, "reply-health"), jobs.reply_health)
 
 
 def stream_throttle_episodes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -52,4 +62,4 @@ def stream_throttle_episodes(spark: SparkSession, source: str, output: str | Non
     def job(*logs: DataFrame, folder: str) -> jobs.StreamJob:
         return jobs.throttle_episodes(dict(zip(PHASES, logs)), folder)
 
-    return replay(source, [phase.log for phase in PHASES], Output(spark, output, "throttling"), job)
+    return catch_up(source, [phase.log for phase in PHASES], Output(spark, output, "throttling"), job)

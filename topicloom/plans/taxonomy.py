@@ -1,6 +1,7 @@
 """The final lists: how they are cut, how they are handed on, and how well they fit the calls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom.operators import final_list, tagging
 from topicloom.operators.similar_topics import nearest_tags
@@ -15,6 +16,12 @@ def _groups(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "consolidated_topics")
 
 
+def topics_deduped(spark: SparkSession, source: str) -> DataFrame:
+    """Each run's named groups with one row per name: the full list, before any threshold shortens it."""
+    names = final_list.distinct_names(_groups(spark, source))
+    return names.select("run_id", "lang", "topic", "description", "mentions")
+
+
 def duplicate_topic_names(spark: SparkSession, source: str) -> DataFrame:
     """Groups of one run that got the same name, and the mentions lost by keeping only one of them."""
     return final_list.duplicate_names(_groups(spark, source))
@@ -30,7 +37,9 @@ def threshold_curve(spark: SparkSession, source: str, rule: ListRule = ListRule(
     return final_list.threshold_curve(_groups(spark, source), rule)
 
 
-def export_tag_json(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
+def export_tag_json(
+    spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()
+) -> DataFrame:
     """Write each run's list to ``tags`` as a JSON array for a tagging system, and return what the files hold."""
     groups = _groups(spark, source)
     path = Output(spark, output, "export-tags").path("tags")
@@ -41,11 +50,19 @@ def export_tag_json(spark: SparkSession, source: str, output: str | None = None,
 
 def tag_calls(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
     """Tag every call with the topics of the current list, and save the result as ``tagged_calls``."""
-    current = final_list.current_run(_groups(spark, source))
-    tagged = tagging.tag_calls(read_table(spark, source, "call_topics"), current, rule)
+    covered = tagging.covered_topics(final_list.current_run(_groups(spark, source)), rule)
+    tagged = tagging.tag_calls(read_table(spark, source, "call_topics"), covered)
     return Output(spark, output, "tag-calls").save("tagged_calls", tagged)
 
 
+def tag_migration(spark: SparkSession, source: str, rule: ListRule = ListRule()) -> DataFrame:
+    """What each tag of the previous list becomes on the current one, so that tagged calls can be carried over."""
+    groups = _groups(spark, source)
+    is_current = F.col("run_id") == F.lit(final_list.latest_run_id(groups))
+    previous, current = final_list.current_run(groups.where(~is_current)), groups.where(is_current)
+    return tagging.tag_successors(tagging.covered_topics(previous, rule), tagging.covered_topics(current, rule))
+
+
 def taxonomy_coverage(spark: SparkSession, source: str, rule: ListRule = ListRule()) -> DataFrame:
     """Per run, how much of what callers raise its list covers, and how much its threshold cut off."""
     return tagging.coverage(read_table(spark, source, "call_topics"), _groups(spark, source), rule)

@@ -10,6 +10,11 @@ from topicloom.plans.shared_sql import (
     word_set,
 )
 
+DISTINCT_NAMES = """
+SELECT run_id, lang, topic, description, mentions FROM consolidated_topics
+QUALIFY row_number() OVER (PARTITION BY run_id, topic ORDER BY mentions DESC, lang, description NULLS LAST) = 1
+"""
+
 DUPLICATE_NAMES = """
 SELECT run_id, topic, count(*) AS group_count, count(DISTINCT lang) AS languages,
        first(group_id ORDER BY mentions DESC, lang, description NULLS LAST, group_id) AS kept_group_id,
@@ -37,7 +42,23 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY topic NULLS FIRST
 FROM {FINAL_LISTS}
 """
 
-_COVERED_LINES = f"(SELECT DISTINCT run_id, topic AS tag, line FROM {MEMBER_LINES} SEMI JOIN {FINAL_LISTS} USING (run_id, topic))"
+_COVERED_LINES = f"""(
+    SELECT DISTINCT run_id, topic AS tag, line FROM {MEMBER_LINES} SEMI JOIN {FINAL_LISTS} USING (run_id, topic)
+)"""
+
+TAG_SUCCESSORS = f"""
+WITH covered AS MATERIALIZED {_COVERED_LINES}, later AS (FROM covered WHERE {IS_CURRENT_RUN}),
+earlier AS (FROM covered WHERE run_id = (SELECT max(run_id) FROM consolidated_topics WHERE NOT {IS_CURRENT_RUN})),
+shared AS (SELECT e.tag, l.tag AS new_tag, count(*) AS n FROM earlier e JOIN later l USING (line) GROUP BY ALL),
+heirs AS (SELECT tag, first(new_tag ORDER BY n DESC, new_tag) AS heir FROM shared GROUP BY tag),
+moves AS (
+    SELECT tag, wordings, CASE WHEN tag IN (SELECT tag FROM later) THEN tag ELSE heir END AS new_tag
+    FROM (SELECT tag, count(*) AS wordings FROM earlier GROUP BY tag) LEFT JOIN heirs USING (tag)
+)
+SELECT tag, wordings, new_tag, coalesce(n, 0) AS shared_wordings,
+       CASE WHEN new_tag = tag THEN 'kept' WHEN new_tag IS NULL THEN 'retired' ELSE 'replaced' END AS change
+FROM moves LEFT JOIN shared USING (tag, new_tag)
+"""
 
 TAGGED_CALLS = f"""
 SELECT contact_id, tag, count(DISTINCT line) AS raw_topics

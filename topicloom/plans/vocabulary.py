@@ -1,7 +1,6 @@
 """The topics that the model gave to calls: counts, lists, trends and near-duplicates."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicloom.functions.topics import levels
 from topicloom.operators import cooccurrence, similar_topics, sketches, trends, vocabulary
@@ -23,13 +22,15 @@ def topic_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def topic_lists_by_level1(spark: SparkSession, source: str) -> DataFrame:
-    """The vocabulary as one numbered list per first level, the form in which the model is asked to group it."""
-    return vocabulary.topic_lists(vocabulary.build_vocabulary(*_calls_and_categories(spark, source)))
+    """Each first level's numbered list, line by line: the form in which the model is asked to group it."""
+    return vocabulary.topic_list_lines(vocabulary.build_vocabulary(*_calls_and_categories(spark, source)))
 
 
 def topic_list_chunks(spark: SparkSession, source: str, chunk_size: int = 2000) -> DataFrame:
     """The numbered lists cut, between lines, into pieces that fit the model's context."""
-    return vocabulary.topic_list_chunks(vocabulary.build_vocabulary(*_calls_and_categories(spark, source)), chunk_size)
+    entries = vocabulary.build_vocabulary(*_calls_and_categories(spark, source))
+    chunks = vocabulary.topic_lists(vocabulary.with_chunk_no(entries, chunk_size), ["chunk_no"])
+    return chunks.select("level1", "chunk_no", "first_index", "entries", "topics_list")
 
 
 def vocabulary_rejects(spark: SparkSession, source: str) -> DataFrame:
@@ -79,8 +80,7 @@ def topic_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
 
 def similar_topic_pairs(spark: SparkSession, source: str) -> DataFrame:
     """All pairs of near-identical vocabulary topics by the word-overlap rule, languages pooled."""
-    pairs = similar_topics.similar_pairs(vocabulary.kept_topics(*_calls_and_categories(spark, source)))
-    return pairs.select(F.col("a.topic").alias("topic_a"), F.col("b.topic").alias("topic_b"), "level1", "similarity")
+    return similar_topics.similar_pairs(vocabulary.kept_topics(*_calls_and_categories(spark, source)))
 
 
 def group_similar_topics(spark: SparkSession, source: str) -> DataFrame:

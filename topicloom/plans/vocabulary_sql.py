@@ -18,13 +18,15 @@ TOPIC_COUNTS = f"""
 SELECT lang, topic, count(*) AS mentions, level1, level2, level3 FROM {ELEMENTS} WHERE topic IS NOT NULL GROUP BY ALL
 """
 
-_LIST = f"""min(topic_index) AS first_index, count(*) AS entries,
-    string_agg({NUMBERED_LINE}, chr(10) ORDER BY topic_index) AS topics_list"""
-
-TOPIC_LISTS = f"SELECT level1, {_LIST} FROM {VOCABULARY} GROUP BY level1"
+TOPIC_LIST_LINES = f"""
+SELECT level1, row_number() OVER (PARTITION BY level1 ORDER BY topic_index) AS line_no, {NUMBERED_LINE} AS line
+FROM {VOCABULARY}
+"""
 
 TOPIC_LIST_CHUNKS = f"""
-SELECT level1, (start // 2000)::BIGINT AS chunk_no, {_LIST} FROM (
+SELECT level1, (start // 2000)::BIGINT AS chunk_no, min(topic_index) AS first_index, count(*) AS entries,
+       string_agg({NUMBERED_LINE}, chr(10) ORDER BY topic_index) AS topics_list
+FROM (
     SELECT *, sum(size) OVER (PARTITION BY level1 ORDER BY topic_index) - size AS start
     FROM (SELECT *, length({NUMBERED_LINE}) + 1 AS size FROM {VOCABULARY})
 ) GROUP BY ALL

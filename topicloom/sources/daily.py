@@ -8,8 +8,8 @@ from topicloom.sources.folders import Folder
 
 def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
     """Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
-    writer = rows.hint("rebalance", "data_date").write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy("data_date").parquet(path)
+    writer = rows.hint("rebalance", "data_date").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", overwrite_mode).partitionBy("data_date").parquet(path)
 
 
 def write_days(rows: DataFrame, path: str) -> None:

@@ -5,10 +5,11 @@ A final list is one ordered file, so one task streams it out of a sort that can
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.topics import numbered_line
+from topicloom.session import shuffle_partitions
 
 REQUEST_FILES = 8
 
@@ -23,13 +24,19 @@ CSV_DIALECT = {
 }
 
 
-def _file_per_run(rows: DataFrame):
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", 0).partitionBy("run_id")
+def _by_run(rows: DataFrame) -> DataFrame:
+    """Spread the runs over all tasks. Their cost is in files, not in the bytes that adaptive execution goes by."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "run_id")
+
+
+def _file_per_run(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    return writer.partitionBy("run_id")
 
 
 def write_sheets(final: DataFrame, path: str) -> None:
     """Replace ``path`` with one CSV file per run: a header row, then the list in topic order."""
-    _file_per_run(final.repartition("run_id").sortWithinPartitions("run_id", "topic")).options(**CSV_DIALECT).csv(path)
+    _file_per_run(_by_run(final).sortWithinPartitions("run_id", "topic")).options(**CSV_DIALECT).csv(path)
 
 
 def write_tag_arrays(final: DataFrame, runs: DataFrame, path: str) -> None:
@@ -46,6 +53,7 @@ def write_tag_arrays(final: DataFrame, runs: DataFrame, path: str) -> None:
     text = (
         final.select("run_id", "topic", F.lit(objects).alias("part"), tag.alias("line"))
         .unionByName(brackets, allowMissingColumns=True)
+        .transform(_by_run)
         .withColumn("line", F.concat("line", comma))
         .sortWithinPartitions("run_id", *file_order)
     )
@@ -63,7 +71,8 @@ def read_tag_arrays(spark: SparkSession, path: str) -> DataFrame:
     in_file = Window.partitionBy("run_id").orderBy("file_block_start", "line_no")
     return (
         placed.where(F.col("value").startswith("{"))
-        .withColumns({"record_no": F.row_number().over(in_file), "record": F.from_json("value", "tag string, description string")})
+        .withColumn("record_no", F.row_number().over(in_file))
+        .withColumn("record", F.from_json("value", "tag string, description string"))
         .select("run_id", "record_no", "record.*")
     )
 

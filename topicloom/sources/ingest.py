@@ -8,8 +8,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from topicloom.functions.strict_json import json_object
+from topicloom.functions.strict_json import with_object
 from topicloom.operators.feeds import transcript_verdict
 from topicloom.operators.joins import splittable_join
 from topicloom.settings import Phase
@@ -26,7 +27,7 @@ def _shelve(rows: DataFrame, is_accepted: Column, path: str, mode: str) -> None:
     shelved.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("shelf").parquet(path)
 
 
-def _read_shelf(spark: SparkSession, path: str, shelf: str, schema) -> DataFrame:
+def _read_shelf(spark: SparkSession, path: str, shelf: str, schema: StructType) -> DataFrame:
     Folder(spark, path).make(f"shelf={shelf}")
     return spark.read.schema(schema).parquet(f"{path}/shelf={shelf}")
 
@@ -47,7 +48,8 @@ def load_transcripts(spark: SparkSession, files: str, path: str, line_end: str =
     is_malformed = F.col("raw_record").isNotNull() | F.col("contact_id").isNull() | F.col("loaded_at").isNull()
     rows = rows.withColumn("verdict", F.when(is_malformed, "malformed").otherwise(transcript_verdict()))
     _shelve(rows, F.col("verdict") == "ok", path, "overwrite")
-    return _read_shelf(spark, path, ACCEPTED, rows.drop("raw_record").schema), _read_shelf(spark, path, QUARANTINE, rows.schema)
+    accepted, quarantine = (_read_shelf(spark, path, shelf, rows.schema) for shelf in (ACCEPTED, QUARANTINE))
+    return accepted.drop("raw_record"), quarantine
 
 
 def load_replies(spark: SparkSession, files: str, path: str, phase: Phase) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +59,7 @@ def load_replies(spark: SparkSession, files: str, path: str, phase: Phase) -> tu
     line is torn unless it is one complete JSON object that fits the log's columns and identifies its reply.
     """
     lines = spark.read.text(files, lineSep="\n", recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
-    parsed = lines.select("value", F.explode(F.array(json_object(F.col("value"), COLUMNS[phase.log]))).alias("reply"))
+    parsed = with_object(lines, "reply", F.col("value"), COLUMNS[phase.log])
     required = [F.col("reply")[name].isNotNull() for name in ("reply_id", *phase.key, "attempt", "received_at")]
     is_whole = F.least(*required)
     delivered = parsed.select(
@@ -66,7 +68,8 @@ def load_replies(spark: SparkSession, files: str, path: str, phase: Phase) -> tu
     ).distinct()
 
     def shelves() -> tuple[DataFrame, DataFrame]:
-        return _read_shelf(spark, path, ACCEPTED, schema_of(phase.log)), _read_shelf(spark, path, QUARANTINE, "raw_line string")
+        accepted, quarantine = (_read_shelf(spark, path, shelf, delivered.schema) for shelf in (ACCEPTED, QUARANTINE))
+        return accepted.drop("raw_line"), quarantine.select("raw_line")
 
     replies, torn = shelves()
     identity = ["reply_id", "raw_line"]

@@ -29,6 +29,7 @@ Send = Callable[[str], tuple[int, str]]
 
 LOG_SCHEMA = "request_id binary, attempt int, http_status int, body string, received_at timestamp_ntz"
 
+_FIRST_ATTEMPT = {"next_attempt": 1, "next_seed": FIRST_SEED, "delay_seconds": 0}
 _ARROW_LOG_SCHEMA = pa.schema(
     {
         "request_id": pa.binary(),
@@ -51,7 +52,7 @@ class ModelService:
 
     connect: Callable[[], Send]
     max_parallel: int = 8
-    delays: RetryDelays = RetryDelays()
+    delays: RetryDelays = RetryDelays(longest=900)
     requests_per_instalment: int = 50_000
 
     def ask(self, subjects: DataFrame, prompt: Prompt, log_path: str) -> DataFrame:
@@ -69,20 +70,21 @@ class ModelService:
         def log() -> DataFrame:
             return spark.read.schema(LOG_SCHEMA).parquet(log_path).withColumn("reply_id", F.col("received_at"))
 
+        def retries(sent: DataFrame) -> DataFrame:
+            planned = plan_retries(log().join(sent, "request_id", "semi"), phase, self.delays)
+            return sent.select(requests.columns).join(planned.select("request_id", *_FIRST_ATTEMPT), "request_id")
+
+        due = requests.withColumns({name: F.lit(value) for name, value in _FIRST_ATTEMPT.items()})
+        if not log().isEmpty():
+            due = due.join(log(), "request_id", "anti").unionByName(retries(requests))
         for _ in range(phase.max_attempts):
-            unsent = requests.select("request_id").distinct().join(log(), "request_id", "anti")
-            due = materialize(
-                plan_retries(log(), phase, self.delays)
-                .select("request_id", "next_attempt", "next_seed", "delay_seconds")
-                .union(unsent.select("request_id", F.lit(1), F.lit(FIRST_SEED), F.lit(0)))
-            )
+            due = materialize(due)
             instalments = ceil(due.count() / self.requests_per_instalment)
             if not instalments:
                 break
-            wave = due.join(requests, "request_id").select(
-                "request_id", "next_attempt", "delay_seconds", prompt.body(F.col("next_seed")).alias("body")
-            )
+            wave = due.withColumn("body", prompt.body(F.col("next_seed"))).drop("lang", "user_text")
             self._send_wave(wave, instalments, log_path)
+            due = retries(due)
         return attach_answers(subjects, log(), phase).drop("request_id")
 
     def _send_wave(self, wave: DataFrame, instalments: int, log_path: str) -> None:
@@ -99,7 +101,8 @@ def _cut(wave: DataFrame, instalments: int) -> list[DataFrame]:
     spark, path = wave.sparkSession, new_folder(wave.sparkSession, "wave")
     parts = wave.withColumn("part", F.pmod(F.xxhash64("request_id"), instalments))
     parts.repartition("part").write.partitionBy("part").parquet(path)
-    return [spark.read.schema(wave.schema).parquet(f"{path}/part={part}") for part in Folder(spark, path).partitions("part")]
+    reader = spark.read.schema(wave.schema)
+    return [reader.parquet(f"{path}/part={part}") for part in Folder(spark, path).partitions("part")]
 
 
 def _send_all(

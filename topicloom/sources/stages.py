@@ -82,7 +82,8 @@ class StagedJob:
         self._records.write_text(f"{name}.json", json.dumps(record, indent=2))
 
     def _record(self, name: str) -> dict | None:
-        if not (self._records.has(f"{name}.json") and Folder(self.output.spark, self.output.path(name)).has("_SUCCESS")):
+        table = Folder(self.output.spark, self.output.path(name))
+        if not (self._records.has(f"{name}.json") and table.has("_SUCCESS")):
             return None
         try:
             record = json.loads(self._records.read_text(f"{name}.json"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.settings import PHASES, Phase
 
 CATALOG_PREFIX = "catalog:"
+FEEDS = ("call_headers", "call_transcripts")
 
 _REPLY = {"attempt": "int", "http_status": "int", "body": "string", "received_at": "timestamp_ntz"}
 
@@ -105,7 +106,7 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
 
 def read_feeds(spark: SparkSession, source: str) -> list[DataFrame]:
     """The two call feeds: headers, then transcripts."""
-    return read_tables(spark, source, "call_headers", "call_transcripts")
+    return read_tables(spark, source, *FEEDS)
 
 
 def read_logs(spark: SparkSession, source: str) -> dict[Phase, DataFrame]:

@@ -8,14 +8,15 @@ from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicloom.functions.arrays import distinct_values
 from topicloom.functions.dates import utc_instant, weekday_name
+from topicloom.functions.labels import first_label
 from topicloom.operators.ranking import first_row, top_rows
-from topicloom.operators.replies import across_phases, decode, decode_allowed, holds_answer
+from topicloom.operators.replies import across_phases, decode, decode_allowed
 from topicloom.operators.selection import SELECTED_COLUMNS, eligible_headers, eligible_transcripts
 from topicloom.operators.vocabulary import each_mention, well_formed
 from topicloom.settings import MIN_MENTIONS, QUARTER, TOPIC, Period, Phase, Selection
@@ -79,7 +80,7 @@ def select_calls(
         times = (F.col("loaded_at").alias(f"{side}_loaded"), utc_instant("loaded_at").alias(f"{side}_time"))
         return feed.select("contact_id", *columns, *times).withWatermark(f"{side}_time", max_lateness)
 
-    def near(time: str, span: timedelta):
+    def near(time: str, span: timedelta) -> Column:
         header_time = F.col(f"header_{time}")
         return F.col(f"transcript_{time}").between(header_time - F.lit(span), header_time + F.lit(span))
 
@@ -87,10 +88,8 @@ def select_calls(
     right = timed(eligible_transcripts(transcripts, selection), "transcript", "transcript_masked")
     # The wall clock decides. The looser bound on event time, whose days follow the session's zone, frees the state.
     in_time = near("loaded", max_wait) & near("time", max_wait + timedelta(hours=2))
-    pairs = (
-        left.join(right.withColumnRenamed("contact_id", "call"), (F.col("contact_id") == F.col("call")) & in_time)
-        .select(*SELECTED_COLUMNS, F.greatest("header_loaded", "transcript_loaded").alias("ready_at"))
-    )
+    pairs = left.join(right.withColumnRenamed("contact_id", "call"), (F.col("contact_id") == F.col("call")) & in_time)
+    pairs = pairs.select(*SELECTED_COLUMNS, F.greatest("header_loaded", "transcript_loaded").alias("ready_at"))
     path = f"{folder}/table"
     writer = _writer(pairs, folder, "append").format("parquet").option("path", path)
     return StreamJob(writer, lambda: pairs.sparkSession.read.schema(pairs.schema).parquet(path))
@@ -101,11 +100,11 @@ def call_answers(log: DataFrame, folder: str) -> StreamJob:
 
     The better of two replies is the same whichever comes first, so the table itself is all the state there is.
     """
-    state = F.when(holds_answer(), "answered").when(F.col("attempt") == TOPIC.max_attempts, "exhausted").otherwise("waiting")
+    state = first_label({"answered": F.col("answered"), "exhausted": F.col("attempt") == TOPIC.max_attempts}, "waiting")
     replies = decode_allowed(log, TOPIC).select(
         "contact_id",
         state.alias("state"),
-        F.when(holds_answer(), F.col("reply_id")).alias("reply_id"),
+        F.when(F.col("answered"), F.col("reply_id")).alias("reply_id"),
         "short_summary",
         "topics",
         "attempt",
@@ -125,7 +124,11 @@ def vocabulary(calls: DataFrame, categories: DataFrame, folder: str, min_mention
     counts = (
         well_formed(each_mention(calls, "lang", "saved_at"), categories)
         .groupBy("lang", "topic", "level1")
-        .agg(F.count("*").alias("mentions"), F.min("saved_at").alias("first_seen"), F.max("saved_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("mentions"),
+            F.min("saved_at").alias("first_seen"),
+            F.max("saved_at").alias("last_seen"),
+        )
     )
     return _keep_current(counts.where(F.col("mentions") >= min_mentions), folder, "lang", "topic")
 
@@ -165,13 +168,13 @@ def reply_health(log: DataFrame, folder: str, max_lateness: str | None = None) -
     By default no reply is too late; ``max_lateness`` (such as ``"30 days"``) trades that for bounded state.
     """
     status = F.col("http_status")
-    replies = decode(log, TOPIC).select("reply_id", "received_at", status, holds_answer().alias("is_answer"))
+    replies = decode(log, TOPIC).select("reply_id", "received_at", status, "answered")
     figures = (
         _each_reply_once(replies, ["reply_id"], max_lateness)
         .groupBy(F.window("received_at", "1 hour", "15 minutes")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("replies"),
-            F.count_if("is_answer").alias("answered"),
+            F.count_if("answered").alias("answered"),
             F.count_if(status == 429).alias("throttled"),
             F.count_if(status == 401).alias("unauthorized"),
         )
@@ -181,7 +184,10 @@ def reply_health(log: DataFrame, folder: str, max_lateness: str | None = None) -
 
 
 def throttle_episodes(
-    logs: dict[Phase, DataFrame], folder: str, max_gap: timedelta = timedelta(minutes=5), max_lateness: str | None = None
+    logs: dict[Phase, DataFrame],
+    folder: str,
+    max_gap: timedelta = timedelta(minutes=5),
+    max_lateness: str | None = None,
 ) -> StreamJob:
     """Per phase, the bursts of status 429: replies that follow each other within ``max_gap``.
 

@@ -1,12 +1,11 @@
-"""Catching a streaming job up on stored history.
+"""Running a streaming job until it has caught up: first on stored history, then on whatever lands in its inboxes.
 
 The history is cut at common points in time into deliveries, which land in the job's inboxes one after another. The
 job is started for each delivery and stops once it has caught up, as it would under a scheduler, so its state grows
 and is evicted just as it will be in service.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 
@@ -14,14 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_instant
-from topicloom.session import shuffle_partitions
+from topicloom.session import session_settings, shuffle_partitions
 from topicloom.sources.folders import Folder
 from topicloom.sources.output import Output
 from topicloom.sources.tables import COLUMNS, read_table, schema_of
 from topicloom.streaming.jobs import StreamJob
 
 ARRIVAL_TIMES = ("loaded_at", "saved_at", "received_at")
-ROWS_PER_STATE_PARTITION = 50_000
+
+# A state partition is worth its files from the first size on, and leaves the heap for RocksDB beyond the second.
+MIN_ROWS_PER_PARTITION = 50_000
+MAX_ROWS_ON_HEAP = 1_000_000
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,34 +38,30 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def replay(
+def catch_up(
     source: str, tables: list[str], output: Output, make_job: Callable[..., StreamJob], deliveries: int = 3
 ) -> DataFrame:
-    """Feed ``tables`` through a job in order of arrival and return the job's output table.
+    """Bring a job up to date and return its output table. ``make_job`` gets one stream per table and its ``folder``.
 
-    ``make_job`` gets one stream per table and its ``folder``. The job can go on afterwards from ``inbox/<table>``. The
-    output must be new: replaying into a job that has seen the history would deliver it twice.
+    A new ``output`` is fed the ``tables`` of ``source`` in order of arrival. A later call on the same output never
+    reads them again: it finishes an interrupted history and takes in the files added to ``inbox/<table>`` since.
     """
     spark = output.spark
     folder = Folder(spark, output.folder)
-    if folder.has("inbox"):
-        raise FileExistsError(f"{output.folder} already holds a replay")
-    history = {table: read_table(spark, source, table) for table in tables}
-    times = reduce(DataFrame.union, (rows.select(_arrival(table).alias("time")) for table, rows in history.items()))
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    row_count, ends = times.agg(F.count("*"), F.percentile_approx("time", shares)).first()
-
-    for table, rows in history.items():
-        delivery = sum(((_arrival(table) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(output.path(f"waiting/{table}"))
+    # No job emits rows on a watermark alone, so eviction can wait for the next batch that has data.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if not folder.has("inbox"):
+        settings |= _state_layout(spark, _cut_history(source, tables, output, deliveries))
+    for table in tables:
         folder.make(f"inbox/{table}")
 
     job = make_job(*(read_inbox(spark, output.path(f"inbox/{table}"), table) for table in tables), folder=output.folder)
-    for step in range(deliveries):
+    waiting = {table: Folder(spark, output.path(f"waiting/{table}")).partitions("delivery") for table in tables}
+    for delivery in sorted(set().union(*waiting.values()), key=int) or [None]:
         for table in tables:
-            if folder.has(waiting := f"waiting/{table}/delivery={step}"):
-                folder.move(waiting, f"inbox/{table}/history-{step}")
-        with _state_partitions(spark, row_count):
+            if delivery in waiting[table]:
+                folder.move(f"waiting/{table}/delivery={delivery}", f"inbox/{table}/history-{delivery}")
+        with session_settings(spark, settings):
             query = job.writer.trigger(availableNow=True).start()
         query.awaitTermination()
     return job.read()
@@ -66,15 +71,24 @@ def _arrival(table: str) -> Column:
     return F.unix_micros(utc_instant(next(time for time in ARRIVAL_TIMES if time in COLUMNS[table])))
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Let a query started here keep no more state partitions than its input can fill.
+def _cut_history(source: str, tables: list[str], output: Output, deliveries: int) -> int:
+    """Write the tables to ``waiting/`` as deliveries of about equal size, and return their number of rows."""
+    history = {table: read_table(output.spark, source, table) for table in tables}
+    times = reduce(DataFrame.union, (rows.select(_arrival(table).alias("time")) for table, rows in history.items()))
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    row_count, ends = times.agg(F.count("*"), F.percentile_approx("time", shares)).first()
+    for table, rows in history.items():
+        delivery = sum(((_arrival(table) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+        cut = rows.withColumn("delivery", delivery).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        cut.partitionBy("delivery").parquet(output.path(f"waiting/{table}"))
+    return row_count
+
+
+def _state_layout(spark: SparkSession, rows: int) -> dict[str, str]:
+    """How many state partitions a job with this much history gets, and where they live. Its checkpoint keeps both.
 
     Every partition commits files in every batch, and adaptive execution cannot merge them as it does in batch jobs.
     """
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", max(1, min(usual, ceil(rows / ROWS_PER_STATE_PARTITION))))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = max(1, min(shuffle_partitions(spark), ceil(rows / MIN_ROWS_PER_PARTITION)))
+    store = _ROCKSDB if rows / partitions > MAX_ROWS_ON_HEAP else {}
+    return {"spark.sql.shuffle.partitions": str(partitions), **store}
