@@ -2,7 +2,10 @@
 
 import json
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -103,6 +106,23 @@ def bag(rows: DataFrame | list) -> Counter:
     return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def partition_of(edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of the nodes that have an edge to another."""
+    groups = {}
+    for one, other in edges:
+        if one != other and other not in groups.get(one, ()):
+            united = frozenset({one, other, *groups.get(one, ()), *groups.get(other, ())})
+            groups |= dict.fromkeys(united, united)
+    return set(groups.values())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"

@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     requests.topic_requests: requests_sql.TOPIC_REQUESTS,
     requests.group_requests: requests_sql.GROUP_REQUESTS,
     requests.name_requests: requests_sql.NAME_REQUESTS,
+    requests.unnamed_group_requests: requests_sql.UNNAMED_GROUP_REQUESTS,
     requests.pending_calls: requests_sql.PENDING_CALLS,
     requests.retry_plan: requests_sql.RETRY_PLAN,
     requests.failed_topic_lists: requests_sql.FAILED_TOPIC_LISTS,

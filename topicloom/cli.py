@@ -95,13 +95,13 @@ def list_plans(args: Namespace) -> None:
 
 
 def load(args: Namespace) -> None:
-    """Load delivered files into a table, and quarantine what is unusable."""
-    spark = build_session()
+    """Load delivered files into an input table, and quarantine what is unusable."""
+    spark, path = build_session(), f"{args.output}/{args.table}.parquet"
     if args.table == "call_transcripts":
-        accepted, quarantine = ingest.load_transcripts(spark, args.source, args.output)
+        accepted, quarantine = ingest.load_transcripts(spark, args.source, path)
     else:
         phase = next(phase for phase in PHASES if phase.log == args.table)
-        accepted, quarantine = ingest.load_replies(spark, args.source, args.output, phase)
+        accepted, quarantine = ingest.load_replies(spark, args.source, path, phase)
     logger.info("%s: %d rows accepted, %d in quarantine", args.table, accepted.count(), quarantine.count())
 
 
@@ -137,7 +137,7 @@ def _parser() -> ArgumentParser:
     loader = command("load", load)
     loader.add_argument("table", choices=["call_transcripts", *(phase.log for phase in PHASES)])
     loader.add_argument("--source", required=True, help="folder of CSV transcripts or JSON-lines replies")
-    loader.add_argument("--output", required=True, help="folder of the accepted rows and the quarantine")
+    loader.add_argument("--output", required=True, help="folder of the input tables")
 
     command("list", list_plans)
     return parser

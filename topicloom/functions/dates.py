@@ -25,4 +25,5 @@ def wall_clock(moment: datetime) -> Column:
 
 def utc_instant(time: str) -> Column:
     """A UTC wall-clock column as the zoned ``timestamp`` that watermarks need, in any session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_clock(datetime(1970, 1, 1)), time))
+    since_epoch = F.col(time) - wall_clock(datetime(1970, 1, 1))
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

@@ -12,49 +12,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
+_SEAL = '{"_seal":true}'
 
 
 def _sealed(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":true}]}'))
+    return F.concat(F.lit('{"values":['), text, F.lit(f",{_SEAL}]}}"))
 
 
-def _has_seal(document: Column) -> Column:
-    return F.try_variant_get(document, "$.values[1]._seal", "boolean").isNotNull()
+def _sealed_type(fields: str) -> str:
+    return f"struct<values array<struct<{fields}, _seal boolean>>, _broken string>"
 
 
-def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column through a generator, so that no later filter or projection copies it and parses again."""
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+def _with_unsealed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the sealed object. No later filter can be pushed through the generator, so it is parsed only once."""
+    unsealed = F.expr(f"if({name}._broken IS NULL AND get({name}.values, 1)._seal, get({name}.values, 0), NULL)")
+    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(name))).withColumn(name, unsealed)
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value, of any type. Never null."""
-    return _has_seal(F.try_parse_json(_sealed(text)))
+    parsed = F.from_json(_sealed(text), "values array<string>, _broken string", _STRICT)
+    return parsed["_broken"].isNull() & F.get(parsed["values"], 1).eqNullSafe(_SEAL)
 
 
-def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``name``: the text parsed for :func:`value_at`, or null unless it is exactly one strict JSON value."""
-    document = F.col(name)
-    parsed = _with_parsed(rows, name, F.try_parse_json(_sealed(text)))
-    return parsed.withColumn(name, F.when(_has_seal(document), document))
-
-
-def value_at(document: Column | str, path: str) -> Column:
-    """The variant at a path such as ``choices[0].message`` of a parsed document; null if there is none."""
-    return F.try_variant_get(document, f"$.values[0].{path}", "variant")
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``name``: a struct of ``fields``, or null unless the text is exactly one strict JSON object.
 
+    ``fields`` is DDL whose leaves are variants. What is missing or of another shape is null; other keys are ignored.
+    """
+    sealed, kind = _sealed(text), _sealed_type(fields)
+    # The faster parser refuses an object that repeats a key. The other takes the last value.
+    parsed = F.coalesce(F.try_parse_json(sealed).try_cast(kind), F.from_json(sealed, kind, _STRICT))
+    return _with_unsealed(rows, name, parsed)
 
-def with_object(rows: DataFrame, name: str, text: Column, fields: dict[str, str]) -> DataFrame:
-    """Add ``name``: a struct of ``fields`` (name to Spark type), or null unless the text is one strict JSON object.
 
-    Missing keys are null, other keys are ignored, and of a repeated key the last counts. A ``variant`` field takes
-    a value of any type.
-    """
-    declared = ", ".join(f"`{field}`: {kind}" for field, kind in fields.items())
-    schema = f"values array<struct<{declared}, _seal: boolean>>, _broken string"
-    is_whole = F.expr(f"{name}._broken IS NULL AND get({name}.values, 1)._seal")
-    parsed = _with_parsed(rows, name, F.from_json(_sealed(text), schema, _STRICT))
-    return parsed.withColumn(name, F.when(is_whole, F.get(f"{name}.values", 0)))
+def with_record(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``name``: a struct of the DDL ``fields``, or null unless the text is one JSON object that fits them."""
+    return _with_unsealed(rows, name, F.from_json(_sealed(text), _sealed_type(fields), _STRICT))
 
 
 def as_integer(value: Column) -> Column:

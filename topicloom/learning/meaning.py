@@ -1,7 +1,7 @@
 """Topics grouped by what is said in their calls, not by how they are worded.
 
-A topic's meaning in a language is its cues: the few terms that most of its calls contain and other calls seldom
-do. Wordings of one subject are given to the same kind of call and so get the same cues, though they share no word.
+A topic's cues in a language are the few terms that many of its calls contain and other calls seldom do. Wordings of
+one subject are given to the same kind of call and so get the same cues, though they share no word.
 The model also labels some calls in another language than they are held in. Such a wording has cues in both
 languages and ties the subject's wordings in one to those in the other.
 """
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import distinct_values
 from topicloom.functions.text import terms
-from topicloom.functions.topics import leading_topic, level
+from topicloom.functions.topics import leading_topic
 from topicloom.operators.components import with_component
 from topicloom.operators.joins import broadcast_if_few, splittable_join, with_group_totals
 from topicloom.operators.ranking import first_row, top_values
 from topicloom.operators.vocabulary import kept_topics
 from topicloom.sources.workspace import materialize
 
-CUES = 2
+CUES = 6
 MIN_CALLS = 2
-MIN_CUE_SHARE = 0.6
+MIN_CUE_SHARE = 0.4
 MAX_OVERALL_SHARE = 0.4
-MIN_SURPRISE = 4.0
+MIN_SURPRISE = 3.0
 
 
 def _term_shares(calls: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _term_shares(calls: DataFrame, key: list[str], name: str) -> DataFrame:
 
 
 def topic_cues(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
-    """Per language and topic with enough evidence, its ``CUES`` most telling terms as a sorted array.
+    """Per language and topic with enough evidence, up to ``CUES`` telling terms as ``cues``, strongest first.
 
     A call's latest text goes with its latest list of topics, so a line that is dialled over and over is one call.
     """
@@ -62,19 +62,35 @@ def topic_cues(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFra
         .withColumn("surprise", F.col("calls") * F.ln(F.col("inside") / F.col("overall")))
         .where(F.col("surprise") >= MIN_SURPRISE)
     )
-    cues = top_values(telling, ["lang", "topic"], [F.desc("surprise"), "term"], CUES, "term", "cues")
-    return cues.where(F.size("cues") == CUES).withColumn("cues", F.sort_array("cues"))
+    return top_values(telling, ["lang", "topic"], [F.desc("surprise"), "term"], CUES, "term", "cues")
+
+
+def _subjects(cued: DataFrame) -> DataFrame:
+    """Per language and topic, the best established ``subject`` of its first level that its cues contain.
+
+    A subject is the two strongest cues of some topic, and is established by the mentions of such topics. A rare
+    wording, whose strongest cues are partly chance, thus joins the subject of a common one.
+    """
+    scope = ["level1", "lang", "subject"]
+    own = cued.withColumn("subject", F.sort_array(F.slice("cues", 1, 2)))
+    established = own.groupBy(*scope).agg(F.sum("mentions").alias("standing"))
+    contained = (
+        cued.withColumn("one", F.explode("cues"))
+        .withColumn("other", F.explode("cues"))
+        .where("one < other")
+        .select("level1", "lang", "topic", F.array("one", "other").alias("subject"))
+    )
+    return first_row(splittable_join(contained, established, scope), ["lang", "topic"], [F.desc("standing"), "subject"])
 
 
 def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame) -> DataFrame:
     """Every vocabulary topic with its group's most mentioned topic, size and mentions.
 
-    Topics of one first level are linked if they have the same cues in some language. One without cues stands alone.
+    Topics of one first level are linked if they share a subject in some language. One without cues stands alone.
     """
     topics = materialize(kept_topics(calls, categories).select("level1", "topic", "mentions"))
-    edges = topic_cues(texts, calls, topics).select(
-        level(1).alias("level1"), F.col("topic").alias("src"), F.to_json(F.struct("lang", "cues")).alias("dst")
-    )
+    subjects = _subjects(materialize(topic_cues(texts, calls, topics).join(topics, "topic")))
+    edges = subjects.select("level1", F.col("topic").alias("src"), F.to_json(F.struct("lang", "subject")).alias("dst"))
     return with_group_totals(
         with_component(topics, "topic", edges, ["level1"]),
         ["level1", "component"],

@@ -1,123 +1,85 @@
-"""Structure found in texts without any labels: clusters of summaries, and themes of transcripts."""
+"""Themes found in the transcripts alone, without any labels.
 
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer
+Most of a call is small talk. What it is about shows in the words that one side says and the other takes up, so
+only such subject terms are learned from.
+"""
+
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import terms
-from topicloom.operators.joins import splittable_join
-from topicloom.operators.ranking import first_row, top_values
+from topicloom.learning.clusters import LEADING_WORDS, MAX_TERMS
+from topicloom.operators.dialogue import AGENT, CUSTOMER, speech
 from topicloom.session import shuffle_partitions
 from topicloom.settings import SAMPLE_SEED
 from topicloom.sources.workspace import materialize
 
-MAX_TERMS = 4096
-BOILERPLATE_SHARE = 0.1
-LEADING_WORDS = 8
-TEXTS_PER_UPDATE = 2000
-
-
-def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """Each ``text`` once with its ``terms`` and ``calls``, laid out by content so that seeded training repeats."""
-    counted = rows.groupBy("text").agg(F.count("*").alias("calls"))
-    laid_out = counted.repartition(shuffle_partitions(rows.sparkSession), "text").sortWithinPartitions("text")
-    return materialize(laid_out.withColumn("terms", terms("text")))
-
+MIN_ECHO = 0.4
+MIN_TERM_CALLS = 3
+MIN_TERM_SHARE = 0.002
+MAX_TERM_SHARE = 0.5
+CALLS_PER_UPDATE = 2000
 
-def _count_terms(texts: DataFrame) -> CountVectorizerModel:
-    """The terms to learn from. Those in over a tenth of the texts are the phrases that every call is made of."""
-    counter = CountVectorizer(vocabSize=MAX_TERMS, minDF=0, maxDF=BOILERPLATE_SHARE)
-    return counter.setInputCol("terms").setOutputCol("counts").fit(texts)
+THEME_SCHEMA = "theme_id int, calls bigint, leading_words array<string>"
 
 
-def leading_words(assigned: DataFrame, group: str) -> DataFrame:
-    """Per ``group`` of texts, the terms that are both frequent in it and rare outside it.
+def _both_sides(texts: DataFrame) -> DataFrame:
+    """The terms of each call's ``customer`` and ``agent``, laid out by call so that seeded training repeats.
 
-    A term's window holds one row per group, and the groups are few.
+    Where only the customer was recorded, the agent is taken to have said the same.
     """
-    in_group = F.col("in_group")
-    telling = (
-        assigned.select(group, "calls", F.explode("terms").alias("term"))
-        .groupBy(group, "term")
-        .agg(F.sum("calls").alias("in_group"))
-        .withColumn("weight", in_group * F.pow(in_group / F.sum(in_group).over(Window.partitionBy("term")), 2))
-    )
-    return top_values(telling, [group], [F.desc("weight"), "term"], LEADING_WORDS, "term", "leading_words")
-
-
-def describe(assigned: DataFrame, group: str) -> DataFrame:
-    """Per ``group`` of texts, its ``calls`` and ``leading_words``."""
-    sizes = assigned.groupBy(group).agg(F.sum("calls").alias("calls"))
-    described = sizes.join(leading_words(assigned, group), group, "left")
-    return described.withColumn("leading_words", F.coalesce("leading_words", F.array()))
-
-
-def latest_summaries(calls: DataFrame, language: str) -> DataFrame:
-    """Per call of the language, its non-empty summary that was saved last, as ``text``."""
-    summarized = calls.where((F.col("lang") == language) & (F.col("short_summary") != ""))
-    latest = first_row(summarized, ["contact_id"], [F.desc("saved_at"), F.desc("short_summary")])
-    return latest.select("contact_id", F.col("short_summary").alias("text"))
-
-
-def cluster_texts(calls: DataFrame, clusters: int, seed: int = SAMPLE_SEED) -> DataFrame:
-    """The calls' distinct texts with a ``cluster_id``: k-means on unit-length TF-IDF vectors."""
-    texts = _distinct_texts(calls)
-    counter = _count_terms(texts)
-    if not counter.vocabulary:
-        return texts.withColumn("cluster_id", F.lit(0))
-    counts = counter.transform(texts)
-    weighted = IDF(inputCol="counts", outputCol="weighted").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    model = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="calls", predictionCol="cluster_id").fit(vectors)
-    return materialize(model.transform(vectors).select(*texts.columns, "cluster_id"))
-
-
-def with_cluster(calls: DataFrame, clustered: DataFrame) -> DataFrame:
-    """Each call with the ``cluster_id`` of its text and that cluster's size."""
-    sizes = clustered.groupBy("cluster_id").agg(F.sum("calls").alias("cluster_size"))
-    assigned = splittable_join(calls, clustered.select("text", "cluster_id"), ["text"])
-    # One row per cluster.
-    return assigned.join(F.broadcast(sizes), "cluster_id").select("contact_id", "cluster_id", "cluster_size")
-
-
-def purity(assigned: DataFrame, labels: DataFrame) -> dict:
-    """The share of labelled calls that carry their cluster's commonest label, and the same for one big cluster."""
-    labelled = materialize(labels.join(assigned, "contact_id"))
-    calls = labelled.select("contact_id").distinct().count()
-    counted = labelled.groupingSets([["cluster_id", "label"], ["label"]], "cluster_id", "label").count()
-    best = counted.groupBy("cluster_id").agg(F.max("count").alias("best"))
-    is_cluster = F.col("cluster_id").isNotNull()
-    shares = best.agg(
-        F.try_divide(F.sum(F.when(is_cluster, F.col("best"))), F.lit(calls)).alias("purity"),
-        F.try_divide(F.sum(F.when(~is_cluster, F.col("best"))), F.lit(calls)).alias("single_cluster_purity"),
+    laid_out = texts.repartition(shuffle_partitions(texts.sparkSession), "contact_id")
+    heard = laid_out.sortWithinPartitions("contact_id").withColumn("customer", terms(speech(CUSTOMER)))
+    agent = F.when(F.col("transcript_masked").contains(AGENT), terms(speech(AGENT))).otherwise(F.col("customer"))
+    return materialize(heard.select("customer", agent.alias("agent")))
+
+
+def subject_terms(sides: DataFrame, calls: int) -> list[str]:
+    """The commonest terms whose use by the customer and by the agent correlates at ``MIN_ECHO`` or more."""
+    uses = {"customer": F.col("customer"), "agent": F.col("agent"), "both": F.array_intersect("customer", "agent")}
+    by_side = F.create_map(*(part for side, used in uses.items() for part in (F.lit(side), used)))
+    shares = (
+        sides.select(F.explode(by_side).alias("side", "terms"))
+        .select("side", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*((F.count_if(F.col("side") == side) / max(calls, 1)).alias(side) for side in uses))
     )
-    return {"labelled_calls": calls, **shares.first().asDict()}
+    customer, agent, both = map(F.col, uses)
+    echo = F.try_divide(both - customer * agent, F.sqrt(customer * (1 - customer) * agent * (1 - agent)))
+    is_middling = both.between(MIN_TERM_SHARE, MAX_TERM_SHARE) & (F.round(both * calls) >= MIN_TERM_CALLS)
+    subjects = shares.where(is_middling & (echo >= MIN_ECHO))
+    return [row.term for row in subjects.orderBy(both.desc(), "term").take(MAX_TERMS)]
 
 
-def assign_themes(calls: DataFrame, themes: int, updates: int = 20, seed: int = SAMPLE_SEED) -> DataFrame:
-    """The calls' distinct texts with the ``theme_id`` that weighs most in each: online latent Dirichlet allocation.
+def discover_themes(texts: DataFrame, themes: int, updates: int = 20, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Each theme's leading words and the calls in which it weighs most: online latent Dirichlet allocation.
 
-    Each update learns from a random batch, and together the batches add up to at least one pass over the texts.
-    A text made only of everyday phrases has no theme and gets null.
+    Each update learns from a random batch, and together the batches add up to at least one pass over the calls.
+    A call that is all small talk counts for no theme.
     """
-    texts = _distinct_texts(calls).drop("text")
-    counter = _count_terms(texts)
-    if not counter.vocabulary:
-        return texts.withColumn("theme_id", F.lit(None).cast("int"))
-    counts = materialize(counter.transform(texts))
-    batch_share = min(1.0, max(1 / updates, TEXTS_PER_UPDATE / texts.count()))
-    lda = LDA(
+    sides = _both_sides(texts)
+    calls = sides.count()
+    vocabulary = subject_terms(sides, calls)
+    if not vocabulary:
+        return texts.sparkSession.createDataFrame([], THEME_SCHEMA)
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "customer", "features")
+    vectors = materialize(counter.transform(sides).select("features"))
+    model = LDA(
         k=themes,
-        featuresCol="counts",
         maxIter=updates,
-        subsamplingRate=batch_share,
+        subsamplingRate=min(1.0, max(1 / updates, CALLS_PER_UPDATE / calls)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         seed=seed,
-    )
-    shares = vector_to_array(F.col("topicDistribution"))
-    strongest = F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1)
-    weighed = lda.fit(counts).transform(counts)
-    return materialize(weighed.select(*texts.columns, strongest.cast("int").alias("theme_id")))
+    ).fit(vectors)
+
+    strongest = F.expr("if(array_max(shares) > 0, int(array_position(shares, array_max(shares))) - 1, NULL)")
+    weighed = model.transform(vectors).select(vector_to_array(F.col("topicDistribution")).alias("shares"))
+    sizes = weighed.groupBy(strongest.alias("theme_id")).agg(F.count("*").alias("calls"))
+    spelt = F.transform("termIndices", lambda at: F.split(F.lit(" ".join(vocabulary)), " ")[at])
+    described = model.describeTopics(LEADING_WORDS).select("topic", spelt).toDF("theme_id", "leading_words")
+    return materialize(sizes).join(described, "theme_id")

@@ -7,7 +7,7 @@ from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
 from topicloom.operators.cooccurrence import meetings
 from topicloom.operators.joins import splittable_join, with_group_totals
-from topicloom.operators.saved_groups import SavedGrouping, member_topics
+from topicloom.operators.saved_groups import SavedGrouping, group_hashes, member_topics
 from topicloom.operators.similar_topics import overlap_rule, wording
 from topicloom.sources.workspace import materialize
 
@@ -41,31 +41,47 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
     )
 
 
-def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
-    """Group the topics that ``min_runs`` runs, and most of the runs that list both, have put together."""
-    listed = member_topics(groups, "run_id", "group_id")
-    # The runs of a topic as a bitmap, cut into pages of 64 so that no row grows with the number of runs.
-    page, bit = F.shiftright("run_id", 6).alias("page"), F.expr("shiftleft(1L, int(pmod(run_id, 64)))")
-    pages = materialize(listed.groupBy("topic", page).agg(F.bit_or(bit).alias("bits")))
-    topics = pages.groupBy("topic").agg(F.sum(F.bit_count("bits")).alias("runs"))
+def _run_bitmaps(rows: DataFrame, key: list[str], *aggregates: Column) -> DataFrame:
+    """The runs of each ``key`` as ``bits``, cut into pages of 64 so that no row grows with the number of runs."""
+    bit = F.expr("shiftleft(1L, int(pmod(run_id, 64)))")
+    return rows.groupBy(*key, F.shiftright("run_id", 6).alias("page")).agg(F.bit_or(bit).alias("bits"), *aggregates)
+
 
-    recurring = topics.where(F.col("runs") >= min_runs).withColumnRenamed("runs", "support")
+def _agreed_pairs(members: DataFrame, pages: DataFrame, min_runs: int) -> DataFrame:
+    """Edges between the topics that are together in ``min_runs`` runs, and in most runs that list both."""
+    each_run = F.explode(F.array_append("also_in.run_id", F.col("run_id"))).alias("run_id")
+    met = meetings(members, ["run_id", "group_id"], min_runs).select("topic_a", "topic_b", each_run)
     together = (
-        meetings(materialize(splittable_join(listed, recurring, ["topic"])), ["run_id", "group_id"], min_runs)
-        .select("topic_a", "topic_b", F.explode(F.array_append("also_in.run_id", F.col("run_id"))).alias("run_id"))
-        .groupBy("topic_a", "topic_b", page)
-        .agg(F.bit_or(bit).alias("bits"))
+        _run_bitmaps(met, ["topic_a", "topic_b"])
         .groupBy("topic_a", "topic_b")
         .agg(F.sum(F.bit_count("bits")).alias("together"))
         .where(F.col("together") >= min_runs)
     )
     with_a = splittable_join(together, pages.toDF("topic_a", "page", "bits_a"), ["topic_a"])
-    edges = (
+    return (
         splittable_join(with_a, pages.toDF("topic_b", "page", "bits_b"), ["topic_b", "page"])
         .groupBy(F.col("topic_a").alias("src"), F.col("topic_b").alias("dst"), "together")
         .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("listing_both"))
         .where(F.col("together") * 2 > F.col("listing_both"))
+        .select("src", "dst")
+    )
+
+
+def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
+    """Group the topics that ``min_runs`` runs, and most of the runs that list both, have put together.
+
+    Recurring topics that sit in exactly the same groups are linked as they are, and one of them stands for all in
+    the comparison with others. A huge group that every run repeats thus costs its size, not its pairs.
+    """
+    listed = member_topics(groups, "run_id", "group_id")
+    hashes = group_hashes()
+    pages = materialize(_run_bitmaps(listed, ["topic"], *(value.alias(name) for name, value in hashes.items())))
+    topics = pages.groupBy("topic").agg(
+        F.sum(F.bit_count("bits")).alias("runs"), *(F.bit_xor(name).alias(name) for name in hashes)
     )
-    labelled = with_component(topics, "topic", edges)
+    recurring = materialize(with_group_totals(topics.where(F.col("runs") >= min_runs), [*hashes], twin=F.min("topic")))
+    compared = recurring.where("topic = twin").select("topic", F.col("runs").alias("support"))
+    agreed = _agreed_pairs(materialize(splittable_join(listed, compared, ["topic"])), pages.drop(*hashes), min_runs)
+    labelled = with_component(topics.drop(*hashes), "topic", agreed.union(recurring.select("topic", "twin")))
     named = with_group_totals(labelled, ["component"], group_topic=leading_topic("runs"), group_size=F.count("*"))
     return named.drop("component")

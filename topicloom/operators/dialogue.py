@@ -12,7 +12,7 @@ AGENT = "AGENT:"
 
 MAX_SUMMARY_WORDS = 300
 
-_CUSTOMER_TURN = rf"(?s){CUSTOMER}(.*?)(?={CUSTOMER}|{AGENT}|\z)"
+_UTTERANCE = rf"(?s)(.*?)(?={CUSTOMER}|{AGENT}|\z)"
 
 
 def has_turns(text: str = "transcript_masked") -> Column:
@@ -20,14 +20,14 @@ def has_turns(text: str = "transcript_masked") -> Column:
     return F.col(text).contains(CUSTOMER) | F.col(text).contains(AGENT)
 
 
-def customer_speech(text: str = "transcript_masked") -> Column:
-    """Everything the customer says, turn after turn."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(_CUSTOMER_TURN), 1), " ")
+def speech(speaker: str, text: str = "transcript_masked") -> Column:
+    """Everything said under the marker ``speaker``, turn after turn."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(speaker + _UTTERANCE), 1), " ")
 
 
 def opening_request(text: str = "transcript_masked") -> Column:
     """The customer's first turn within a summary's word limit; null if the customer never speaks."""
-    spoken = spaced_pieces(F.regexp_extract(text, _CUSTOMER_TURN, 1))
+    spoken = spaced_pieces(F.regexp_extract(text, CUSTOMER + _UTTERANCE, 1))
     return F.when(F.col(text).contains(CUSTOMER), F.array_join(F.slice(spoken, 1, MAX_SUMMARY_WORDS), " "))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.text import distinct_words
 from topicloom.operators.dialogue import latest_texts, opening_request
+from topicloom.operators.joins import broadcast_if_few
 from topicloom.sources.workspace import materialize
 
 
@@ -18,8 +19,9 @@ def assign_by_cue_words(transcripts: DataFrame, lexicon: DataFrame, min_score: i
     only the numbers that are repeated often enough become rows.
     """
     topics = materialize(lexicon.select("topic").distinct().withColumn("topic_no", F.monotonically_increasing_id()))
-    terms = lexicon.join(topics, "topic").groupBy(F.lower("term").alias("word"))
-    terms = terms.agg(F.collect_set("topic_no").alias("cued"))
+    by_word = lexicon.join(topics, "topic").groupBy(F.lower("term").alias("word"))
+    lexicon_rows = lexicon.count()
+    terms = broadcast_if_few(by_word.agg(F.collect_set("topic_no").alias("cued")), lexicon_rows)
 
     # A null word stands for the call itself: it carries the summary, and keeps a call that matches nothing.
     is_call = F.isnull("word")
@@ -42,7 +44,7 @@ def assign_by_cue_words(transcripts: DataFrame, lexicon: DataFrame, min_score: i
         hits.select("contact_id", "short_summary", F.explode_outer(repeated).alias("topic_no"))
         .groupBy("contact_id", "short_summary", "topic_no")
         .count()
-        .join(topics, "topic_no", "left")
+        .join(broadcast_if_few(topics, lexicon_rows), "topic_no", "left")
         .groupBy("contact_id", "short_summary")
         .agg(F.array_compact(best_first).alias("topics"))
     )

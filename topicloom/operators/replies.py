@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.labels import first_label
-from topicloom.functions.strict_json import (
-    as_integer,
-    as_list,
-    as_string,
-    as_text,
-    is_json,
-    value_at,
-    with_document,
-    with_object,
-)
+from topicloom.functions.strict_json import as_integer, as_list, as_string, as_text, is_json, with_object
 from topicloom.operators.joins import splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.settings import GROUP, NAME, TOPIC, Phase
@@ -29,6 +20,8 @@ from topicloom.settings import GROUP, NAME, TOPIC, Phase
 # The Markdown fences that models put around JSON, in the order of their removal.
 FENCES = ("```json", "```")
 
+ENVELOPE = "choices array<struct<message struct<content variant>>>"
+
 
 class AnswerField(NamedTuple):
     """How one column is read from an answer: from the first of ``keys`` that holds a value of the right type."""
@@ -58,26 +51,35 @@ ANSWER_SCHEMAS = {
 }
 
 
-def decode(log: DataFrame, phase: Phase) -> DataFrame:
+def has_fence() -> Column:
+    """Whether the reply's body holds a Markdown fence anywhere."""
+    return F.col("body").contains(FENCES[-1])
+
+
+def _without_fences() -> Column:
+    body = F.col("body")
+    return F.when(has_fence(), reduce(F.replace, map(F.lit, FENCES), body)).otherwise(body)
+
+
+def decode(log: DataFrame, phase: Phase, envelope: str = ENVELOPE) -> DataFrame:
     """Add the phase's answer columns to every reply, whether it is ``answered``, and an ``outcome`` that says why not.
 
     The outcome is ``ok`` (whatever the HTTP status), ``no_reply`` (no body), ``not_json`` (the body or its message),
     ``bad_shape`` (JSON, but no answer, under status 200) or ``http_error`` (likewise under any other status).
-    The parsed body is kept as ``envelope``.
+    The fields ``envelope`` of the body are kept in a struct of that name.
     """
     fields = ANSWER_SCHEMAS[phase]
-    declared = {key: "variant" for field in fields.values() for key in field.keys}
-    body = reduce(lambda text, fence: F.replace(text, F.lit(fence)), FENCES, F.col("body"))
-    content, answer = F.col("content"), F.col("answer")
+    declared = ", ".join(f"{key} variant" for field in fields.values() for key in field.keys)
+    body, content, answer = _without_fences(), F.col("content"), F.col("answer")
 
-    parsed = with_document(log, "envelope", body)
-    parsed = parsed.withColumn("content", as_string(value_at("envelope", "choices[0].message.content")))
+    parsed = with_object(log, "envelope", body, envelope)
+    parsed = parsed.withColumn("content", as_string(F.get("envelope.choices", 0)["message"]["content"]))
     parsed = with_object(parsed, "answer", content, declared)
-    answered = answer.isNotNull()
+    answered, unparsed = answer.isNotNull(), F.when(F.isnull("envelope"), body).otherwise(content)
     outcomes = {
         "no_reply": F.isnull("body"),
         "ok": answered,
-        "not_json": F.isnull("envelope") | (content.isNotNull() & ~is_json(content)),
+        "not_json": unparsed.isNotNull() & ~is_json(unparsed),
         "bad_shape": F.col("http_status") == 200,
     }
     values = {name: F.coalesce(*(field.read(answer[key]) for key in field.keys)) for name, field in fields.items()}

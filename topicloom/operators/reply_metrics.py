@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.arrays import distinct_values
-from topicloom.functions.strict_json import as_integer, as_string, value_at, with_document
-from topicloom.operators.replies import FENCES, decode, decode_allowed
+from topicloom.functions.strict_json import as_integer, as_string, with_object
+from topicloom.operators.replies import decode, decode_allowed, has_fence
 from topicloom.settings import TOPIC, Phase
 from topicloom.sources.workspace import materialize
 
+_BILL = (
+    "choices array<struct<message struct<content variant>, finish_reason variant>>, "
+    "usage struct<prompt_tokens variant, completion_tokens variant>"
+)
+
 
 def error_breakdown(log: DataFrame, phase: Phase) -> DataFrame:
     """Distinct replies per attempt, HTTP status and outcome."""
@@ -35,12 +40,11 @@ def success_rate(log: DataFrame, phase: Phase) -> DataFrame:
 def daily_tokens(log: DataFrame, phase: Phase) -> DataFrame:
     """Tokens billed per day, those wasted on replies without an answer, and the replies cut off at the limit."""
     # Only a body that is JSON as it stands is billed, so those that lost a fence in decoding are parsed again.
-    has_fence = F.col("body").contains(FENCES[-1])
-    parsed = with_document(decode(log, phase), "unstripped", F.when(has_fence, F.col("body")))
-    billed = F.when(has_fence, F.col("unstripped")).otherwise(F.col("envelope"))
+    parsed = with_object(decode(log, phase, _BILL), "unstripped", F.when(has_fence(), F.col("body")), _BILL)
+    billed = F.when(has_fence(), F.col("unstripped")).otherwise(F.col("envelope"))
 
     def tokens(kind: str) -> Column:
-        return F.coalesce(as_integer(value_at(billed, f"usage.{kind}")), F.lit(0)).alias(kind)
+        return F.coalesce(as_integer(billed["usage"][kind]), F.lit(0)).alias(kind)
 
     replies = parsed.select(
         "reply_id",
@@ -48,7 +52,7 @@ def daily_tokens(log: DataFrame, phase: Phase) -> DataFrame:
         tokens("prompt_tokens"),
         tokens("completion_tokens"),
         "answered",
-        (as_string(value_at(billed, "choices[0].finish_reason")) == "length").alias("is_cut"),
+        (as_string(F.get(billed["choices"], 0)["finish_reason"]) == "length").alias("is_cut"),
     ).distinct()
     wasted = F.when(F.col("answered"), 0).otherwise(F.col("prompt_tokens") + F.col("completion_tokens"))
     return replies.groupBy("reply_date").agg(

@@ -17,6 +17,11 @@ def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
     return groups.select(*keep, F.explode(F.array_distinct(lines("topics_list"))).alias("topic"))
 
 
+def group_hashes() -> dict[str, Column]:
+    """Aggregates, by name: the two halves of a 128-bit hash of a set of distinct ``group_id``."""
+    return {f"groups_hash_{half}": F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)}
+
+
 class SavedGrouping:
     """Which entries of a run, language and first level the model put together, without listing the pairs.
 
@@ -31,7 +36,7 @@ class SavedGrouping:
         listed = member_topics(groups, "run_id", "lang", F.col("group_id").cast("string"))
         self._listed = listed if counts is None else listed.where(counts)
         straddles = F.count("*") > 1
-        all_groups = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)))
+        all_groups = F.concat_ws(":", *group_hashes().values())
         only_group = F.min(F.col("group_id").cast("bigint")).cast("string")
         self.entries = materialize(
             self._listed.groupBy("run_id", "lang", "topic")

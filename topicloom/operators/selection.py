@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import calendar_date, weekday_name
 from topicloom.functions.labels import first_label
 from topicloom.functions.numbers import total
-from topicloom.operators.joins import splittable_join
+from topicloom.operators.joins import broadcast_if_few, splittable_join
+from topicloom.operators.replies import attach_answers
 from topicloom.operators.sampling import sample_pairs
-from topicloom.settings import SAMPLE_SIZE, Period, Selection
+from topicloom.settings import SAMPLE_SIZE, TOPIC, Period, Selection
+from topicloom.sources.workspace import materialize
 
 SELECTED_SCHEMA = "data_date int, contact_id bigint, lang string, transcript_masked string"
 SELECTED_COLUMNS = ("data_date", "contact_id", "lang", "transcript_masked")
@@ -42,6 +44,15 @@ def select_calls(headers: DataFrame, transcripts: DataFrame, selection: Selectio
     return sample_pairs(headers, transcripts, selection.sample_size, selection.seed).select(*SELECTED_COLUMNS)
 
 
+def answered_calls(headers: DataFrame, transcripts: DataFrame, log: DataFrame, selection: Selection) -> DataFrame:
+    """The selected calls with their answers from a topic log. For a sample, only its own replies are decoded."""
+    calls = select_calls(headers, transcripts, selection)
+    if selection.sample_size is not None:
+        calls = materialize(calls)
+        log = log.join(broadcast_if_few(calls.select("contact_id"), selection.sample_size), "contact_id", "semi")
+    return attach_answers(calls, log, TOPIC)
+
+
 def candidate_calls(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:
     """Each call that is selected provided it has an eligible transcript, once, with its language."""
     is_sampled = selection.sample_size is not None

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.learning import matcher, themes
+from topicloom.learning import clusters, matcher
 from topicloom.learning.classifier import learn_labels
 from topicloom.learning.labels import category_labels, cue_words, topic_labels
 from topicloom.learning.meaning import group_by_meaning
-from topicloom.operators.dialogue import customer_speech, latest_texts
+from topicloom.learning.themes import discover_themes
+from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import latest_run_id
 from topicloom.operators.requests import call_subjects
 from topicloom.operators.saved_groups import SavedGrouping
@@ -66,19 +67,19 @@ def learn_topic_matcher(spark: SparkSession, source: str, output: str | None = N
 
 
 def cluster_call_summaries(
-    spark: SparkSession, source: str, output: str | None = None, language: str = "English", clusters: int = 50
+    spark: SparkSession, source: str, output: str | None = None, language: str = "English", count: int = 50
 ) -> DataFrame:
     """Cluster the calls by their summaries alone, as a check on the taxonomy.
 
     Each cluster's size and leading words are saved as ``clusters``; the report says how pure they are in categories.
     """
     calls, categories = _calls_and_categories(spark, source)
-    summaries = themes.latest_summaries(calls, language)
-    clustered = themes.cluster_texts(summaries, clusters)
+    summaries = clusters.latest_summaries(calls, language)
+    clustered = clusters.cluster_texts(summaries, count)
     folder = Output(spark, output, "summary-clusters")
-    folder.save("clusters", themes.describe(clustered, "cluster_id"))
-    assigned = folder.save("call_clusters", themes.with_cluster(summaries, clustered))
-    folder.report("clusters", **themes.purity(assigned, category_labels(calls, categories)))
+    folder.save("clusters", clusters.describe(clustered))
+    assigned = folder.save("call_clusters", clusters.with_cluster(summaries, clustered))
+    folder.report("clusters", **clusters.purity(assigned, category_labels(calls, categories)))
     return assigned
 
 
@@ -89,8 +90,8 @@ def discover_call_themes(
 
     One row per theme, with its leading words and the calls in which it weighs most.
     """
-    speech = call_subjects(*read_feeds(spark, source), selection).select(customer_speech("user_text").alias("text"))
-    return themes.describe(themes.assign_themes(speech, count).dropna(subset="theme_id"), "theme_id")
+    calls = call_subjects(*read_feeds(spark, source), selection)
+    return discover_themes(calls.withColumnRenamed("user_text", "transcript_masked"), count)
 
 
 def group_topics_by_meaning(spark: SparkSession, source: str) -> DataFrame:

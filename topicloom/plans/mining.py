@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.topics import LEVELS
 from topicloom.operators.joins import with_group_totals
 from topicloom.operators.naming import name_by_rule
-from topicloom.operators.replies import attach_answers
-from topicloom.operators.selection import select_calls
+from topicloom.operators.selection import answered_calls
 from topicloom.operators.similar_topics import with_similar_group
 from topicloom.operators.vocabulary import build_vocabulary
 from topicloom.plans import phases
@@ -32,8 +31,7 @@ def logged_topics_stage(output: Output, settings: MiningSettings) -> Stage:
     """The selected calls with the answers found in the topic log."""
 
     def run(headers: DataFrame, transcripts: DataFrame, log: DataFrame) -> DataFrame:
-        calls = select_calls(headers, transcripts, settings.selection)
-        return phases.save_generated(output, attach_answers(calls, log, TOPIC))
+        return phases.save_generated(output, answered_calls(headers, transcripts, log, settings.selection))
 
     return Stage(phases.GENERATED, (*FEEDS, TOPIC.log), asdict(settings.selection), run)
 

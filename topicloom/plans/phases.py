@@ -11,7 +11,7 @@ from topicloom.operators.final_list import final_list, thresholds
 from topicloom.operators.groups import roll_up
 from topicloom.operators.replies import attach_answers, winners
 from topicloom.operators.retries import unanswered
-from topicloom.operators.selection import select_calls
+from topicloom.operators.selection import answered_calls
 from topicloom.operators.vocabulary import build_vocabulary, topic_lists
 from topicloom.settings import GROUP, MIN_MENTIONS, NAME, TOPIC, ListRule, Selection
 from topicloom.sources.exports import write_sheets, write_tag_arrays, write_topic_lists
@@ -86,8 +86,7 @@ def generate_topics_job(
     spark: SparkSession, source: str, output: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:
     """Phase 1: attach the model's summary and topics to the selected calls. Unanswered calls stay as error rows."""
-    headers, transcripts, log = read_tables(spark, source, *FEEDS, TOPIC.log)
-    answered = attach_answers(select_calls(headers, transcripts, selection), log, TOPIC)
+    answered = answered_calls(*read_tables(spark, source, *FEEDS, TOPIC.log), selection)
     return save_generated(Output(spark, output, "generate"), answered)
 
 

@@ -1,5 +1,6 @@
 """The request and retry queries in DuckDB SQL."""
 
+from topicloom.plans.phases_sql import NAMED_GROUPS
 from topicloom.plans.shared_sql import ALL_REPLIES, RUN_LISTS, SELECTED, decoded
 
 _IN_LANGUAGE = "replace(system_text, '//LANGUAGE//', lang)"
@@ -21,10 +22,12 @@ _LATEST_SELECTED = f"""(
 )"""
 _LISTS = f"(SELECT *, topics_list AS user_text FROM {RUN_LISTS})"
 _GROUPS = "(SELECT *, topics_list AS user_text FROM consolidated_topics)"
+_UNSENT = f"(SELECT *, topics_list AS user_text FROM ({NAMED_GROUPS}) WHERE status_code = 'missing')"
 
 TOPIC_REQUESTS = _requests(_LATEST_SELECTED, "contact_id", "topic", _IN_LANGUAGE, 1000)
 GROUP_REQUESTS = _requests(_LISTS, "run_id, level1, entries", "group", "system_text", 16384)
 NAME_REQUESTS = _requests(_GROUPS, "group_id", "name", _IN_LANGUAGE, 16384)
+UNNAMED_GROUP_REQUESTS = _requests(_UNSENT, "run_id, lang, index_group", "name", _IN_LANGUAGE, 16384)
 
 PENDING_CALLS = f"""
 SELECT contact_id, coalesce(max(attempt), 0) AS last_attempt,

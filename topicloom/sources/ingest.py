@@ -1,7 +1,7 @@
 """Loading the files that other systems deliver: transcript exports (CSV) and the model runner's logs (JSON lines).
 
 Each load parses its files once and commits accepted and quarantined rows together, as the partitions
-``shelf=accepted`` and ``shelf=quarantine`` of one Parquet folder. Either can be read as a table of its own.
+``shelf=accepted`` and ``shelf=quarantine`` of one Parquet folder. As an input table it is its accepted rows.
 """
 
 import uuid
@@ -10,26 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicloom.functions.strict_json import with_object
+from topicloom.functions.strict_json import with_record
 from topicloom.operators.feeds import transcript_verdict
 from topicloom.operators.joins import splittable_join
 from topicloom.settings import Phase
 from topicloom.sources.exports import CSV_DIALECT
 from topicloom.sources.folders import Folder
-from topicloom.sources.tables import COLUMNS, schema_of
-
-ACCEPTED = "accepted"
-QUARANTINE = "quarantine"
+from topicloom.sources.tables import ACCEPTED, COLUMNS, QUARANTINE, SHELF, schema_of
 
 
 def _shelve(rows: DataFrame, is_accepted: Column, path: str, mode: str) -> None:
-    shelved = rows.withColumn("shelf", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE))
-    shelved.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("shelf").parquet(path)
+    shelved = rows.withColumn(SHELF, F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE))
+    shelved.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(SHELF).parquet(path)
 
 
 def _read_shelf(spark: SparkSession, path: str, shelf: str, schema: StructType) -> DataFrame:
-    Folder(spark, path).make(f"shelf={shelf}")
-    return spark.read.schema(schema).parquet(f"{path}/shelf={shelf}")
+    Folder(spark, path).make(f"{SHELF}={shelf}")
+    return spark.read.schema(schema).parquet(f"{path}/{SHELF}={shelf}")
 
 
 def load_transcripts(spark: SparkSession, files: str, path: str, line_end: str = "\n") -> tuple[DataFrame, DataFrame]:
@@ -59,7 +56,7 @@ def load_replies(spark: SparkSession, files: str, path: str, phase: Phase) -> tu
     line is torn unless it is one complete JSON object that fits the log's columns and identifies its reply.
     """
     lines = spark.read.text(files, lineSep="\n", recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
-    parsed = with_object(lines, "reply", F.col("value"), COLUMNS[phase.log])
+    parsed = with_record(lines, "reply", F.col("value"), schema_of(phase.log))
     required = [F.col("reply")[name].isNotNull() for name in ("reply_id", *phase.key, "attempt", "received_at")]
     is_whole = F.least(*required)
     delivered = parsed.select(

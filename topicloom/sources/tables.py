@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.settings import PHASES, Phase
+from topicloom.settings import NAME, PHASES, TOPIC, Phase
 
 CATALOG_PREFIX = "catalog:"
 FEEDS = ("call_headers", "call_transcripts")
 
+# A table loaded from delivered files keeps its unusable rows in a partition of their own.
+SHELF = "shelf"
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
+
+_COSTLY_TO_PARSE = (TOPIC.log, NAME.log)
+
 _REPLY = {"attempt": "int", "http_status": "int", "body": "string", "received_at": "timestamp_ntz"}
 
 COLUMNS = {
@@ -75,7 +82,7 @@ def schema_of(name: str) -> str:
 
 
 def conform(table: DataFrame, name: str) -> DataFrame:
-    """Keep the declared columns of input table ``name``, or raise :class:`SchemaError` naming every fault."""
+    """The declared columns and accepted rows of input ``name``. Raises :class:`SchemaError` naming every fault."""
     found = {column.lower(): kind for column, kind in table.dtypes}
     faults = [
         f"{column} is {found.get(column, 'missing')}, expected {kind}"
@@ -84,7 +91,8 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     ]
     if faults:
         raise SchemaError(f"{name}: " + "; ".join(faults))
-    return table.select(*COLUMNS[name])
+    usable = table.where(table[SHELF] == ACCEPTED) if SHELF in found else table
+    return usable.select(*COLUMNS[name])
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -96,7 +104,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         database = source.removeprefix(CATALOG_PREFIX)
         return conform(spark.read.table(f"{database}.{name}" if database else name), name)
-    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    table = conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    return _on_every_core(table) if name in _COSTLY_TO_PARSE else table
+
+
+def _on_every_core(table: DataFrame) -> DataFrame:
+    """Deal out a table whose few splits would leave most cores idle. Any larger one is read as it lies."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
