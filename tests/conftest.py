@@ -7,7 +7,10 @@ from tests.support import write_source
 from topicloom.session import build_session
 
 # Thousands of tiny queries repay neither the optimising compiler nor a concurrent collector.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

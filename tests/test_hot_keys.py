@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, physical_plan, table
 from topicloom.operators.agreement import consensus, rule_agreement
 from topicloom.operators.cooccurrence import raised_together
-from topicloom.operators.joins import salted_join, splittable_join, with_group_totals
+from topicloom.operators.joins import join_with_copies, salted_join, splittable_join, with_group_totals
 from topicloom.operators.numbering import number_rows, running_offset
 from topicloom.session import session_settings
 
@@ -41,6 +41,13 @@ def test_adaptive_execution_splits_the_hot_group_of_group_totals(spark):
         assert "skew=true" in physical_plan(sized)
 
 
+def test_copies_of_one_row_are_multiplied_in_many_tasks(spark):
+    wide, narrow = spark.range(50).selectExpr("id AS key", "string(id) AS text"), skewed(spark, 3001).drop("id")
+    joined = join_with_copies(wide, narrow, ["key"], rows_per_slice=50).select("*", F.spark_partition_id()).collect()
+    assert bag([row[:-1] for row in joined]) == bag(wide.join(narrow, "key"))
+    assert max(bag(joined).values()) <= 150
+
+
 def test_salted_join_spreads_a_hot_key_and_loses_no_match(spark):
     left, right = skewed(spark, 600), skewed(spark, 300).withColumnRenamed("id", "other")
     joined = salted_join(left, right, ["key"], rows_per_slice=10).withColumn("task", F.spark_partition_id()).collect()

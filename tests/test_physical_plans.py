@@ -28,9 +28,9 @@ def test_long_texts_are_not_read_unless_needed(spark, small_source, plan, unread
     assert unread not in physical_plan(plan(spark, small_source))
 
 
-def test_a_reply_is_parsed_once_and_reduced_before_the_shuffle(spark, small_source):
+def test_body_and_message_are_each_parsed_in_one_place_and_reduced_before_the_shuffle(spark, small_source):
     plan = physical_plan(winners(read_table(spark, small_source, TOPIC.log), TOPIC))
-    assert plan.count("from_json(") == plan.count("parseJson(") == 1
+    assert plan.count("from_json(") == plan.count("parseJson(") == 2
     assert "row_number(), 1, Partial" in plan
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pytest
@@ -84,9 +85,11 @@ def test_the_nearest_target_is_among_the_candidates(join, sets):
             assert (wording.topic, nearest.topic) in found
 
 
-def test_variants_of_one_wording_are_counted_and_connected_without_their_pairs(spark):
+@pytest.mark.parametrize("length", [2, 14])
+def test_variants_of_one_wording_are_counted_and_connected_without_their_pairs(spark, length):
     variants = 100_000
-    sets = spark.range(variants).selectExpr("string(id) AS topic", "array('form', 'lost', concat('x', id)) AS words")
-    join = JaccardJoin((), Fraction(1, 2), longest=3)
+    words = F.array_append(F.lit(list(ascii_lowercase[:length])), F.concat(F.lit("x"), "topic"))
+    sets = spark.range(variants).selectExpr("string(id) AS topic").withColumn("words", words)
+    join = JaccardJoin((), Fraction(1, 2), longest=length + 1)
     assert join.count_pairs(sets).agg(F.sum("pairs")).first()[0] == variants * (variants - 1) // 2
     assert join.spanning_pairs(sets).count() == variants - 1

@@ -119,8 +119,9 @@ def learn_match_rates(grouping: SavedGrouping, lexicon: DataFrame) -> DataFrame:
     """Per pattern, the ``candidates`` that showed it and the ``matches`` among them: those of one cohort.
 
     Every entry is compared with the shortest wording on each of its subsets, so training is linear in the entries.
+    An entry that the model put in several groups is no evidence either way.
     """
-    sets = _interpreted(grouping.entries, lexicon)
+    sets = _interpreted(grouping.entries.where("NOT straddles"), lexicon)
     compared = _overlap(sets).spanning_pairs(sets).withColumns(_pattern())
     matches = F.count_if(F.col("a.cohort") == F.col("b.cohort"))
     return compared.groupBy(*PATTERN).agg(F.count("*").alias("candidates"), matches.alias("matches"))

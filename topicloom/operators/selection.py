@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import calendar_date, weekday_name
 from topicloom.functions.labels import first_label
 from topicloom.functions.numbers import total
-from topicloom.operators.joins import broadcast_if_few, splittable_join
+from topicloom.operators.joins import broadcast_if_few, join_with_copies
 from topicloom.operators.replies import attach_answers
 from topicloom.operators.sampling import sample_pairs
 from topicloom.settings import SAMPLE_SIZE, TOPIC, Period, Selection
@@ -40,7 +40,7 @@ def select_calls(headers: DataFrame, transcripts: DataFrame, selection: Selectio
     headers = eligible_headers(headers, selection).select("contact_id", "data_date", "lang")
     transcripts = eligible_transcripts(transcripts, selection).select("contact_id", "transcript_masked")
     if selection.sample_size is None:
-        return splittable_join(transcripts, headers, ["contact_id"]).select(*SELECTED_COLUMNS)
+        return join_with_copies(transcripts, headers, ["contact_id"]).select(*SELECTED_COLUMNS)
     return sample_pairs(headers, transcripts, selection.sample_size, selection.seed).select(*SELECTED_COLUMNS)
 
 

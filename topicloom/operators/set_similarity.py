@@ -5,8 +5,7 @@ without repeats. Only rows that agree in the ``block`` columns can match.
 
 Short sets, the usual case, meet on their subsets. Two sets are similar exactly if they share a subset that is
 large enough for their sizes, so every match of the join is a similar pair, however common its words are. Long
-sets have too many subsets; they meet on their rarest words (prefix filtering, Chaudhuri, Ganti and Kaushik, 2006)
-and are verified.
+sets have too many subsets; they meet on their rarest words (see :mod:`.prefix_filter`) and are verified.
 """
 
 from collections.abc import Sequence
@@ -16,18 +15,18 @@ from itertools import combinations_with_replacement, takewhile
 from math import ceil, comb
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.numbers import pairs_among, whole_quotient
-from topicloom.functions.text import digest
 from topicloom.operators.joins import salted_join, splittable_join
+from topicloom.operators.prefix_filter import candidate_shapes, with_shape
 from topicloom.operators.ranking import first_row
 from topicloom.sources.workspace import materialize
 
 # A set is short if it has no more words, and no more subsets to meet on, than this.
 MAX_SHORT_WORDS = 12
-MAX_SUBSETS = 128
+MAX_SUBSETS = 256
 
 
 def shared_words() -> Column:
@@ -81,17 +80,34 @@ class JaccardJoin:
             .where("size(a.words) < partner_size OR a.topic < b.topic")
             .where(F.col("as_kin") == (self._kin_value("a.") == self._kin_value("b.")).eqNullSafe(True))
             .where(shared_words() == F.col("shared"))
-            .withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+            .select(*self.block, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         )
-        return self._plus_long_matches(met, sets)
+        if self.longest <= self._short:
+            return met
+        shaped, matches = self._long_matches(sets)
+        partners = shaped.select(*self.block, F.col("shape").alias("partner"), F.col("row").alias("b"))
+        long = salted_join(materialize(self._each_row(shaped, matches, "shape")), partners, [*self.block, "partner"])
+        return met.union(long.where("a.topic < b.topic").select(met.columns))
 
     def spanning_pairs(self, sets: DataFrame) -> DataFrame:
         """Some of the similar pairs: enough to connect all that :meth:`pairs` connects, but only a few per set."""
-        return self._plus_long_matches(self._nearest(sets, sets).where("a.topic != b.topic"), sets)
+        return self.nearest_candidates(sets).where("a.topic != b.topic")
 
-    def nearest_candidates(self, sets: DataFrame, targets: DataFrame) -> DataFrame:
-        """A few similar targets ``b`` per set ``a``, among them the most similar one with the lowest ``topic``."""
-        return self._plus_long_matches(self._nearest(sets, targets), sets, targets)
+    def nearest_candidates(self, sets: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+        """A few similar targets ``b`` per set ``a``, among them the most similar one with the lowest ``topic``.
+
+        If a set reaches the threshold with any target on one of its subsets, it does so with the smallest target
+        that has the subset, so that one stands in for all others. Without ``targets`` the sets are their own.
+        """
+        others = sets if targets is None else targets
+        offered = self._subsets(others).select(*self._meeting_point, self._packed(others, "b"))
+        smallest = first_row(offered, self._meeting_point, [F.size("b.words"), "b.topic"])
+        seeking = self._subsets(sets).select(*self._meeting_point, "largest_partner", self._packed(sets, "a"))
+        met = splittable_join(seeking, smallest, self._meeting_point).where("size(b.words) <= largest_partner")
+        met = met.select(*self.block, "a", "b")
+        if self.longest <= self._short:
+            return met
+        return met.union(self._each_row(*self._long_matches(sets, targets), "first"))
 
     def count_pairs(self, sets: DataFrame) -> DataFrame:
         """Rows of the block columns and ``pairs``, which add up to the number of each block's similar pairs.
@@ -118,7 +134,9 @@ class JaccardJoin:
         counted = holders.select(*self.block, sum(terms).alias("pairs"))
         if self.longest <= self._short:
             return counted
-        return counted.union(self._long_matches(sets).select(*self.block, F.lit(1)))
+        _, matches = self._long_matches(sets)
+        pairs = F.when(F.expr("a.shape = b.shape"), pairs_among("a.rows")).otherwise(F.expr("a.rows * b.rows"))
+        return counted.union(matches.where("a.shape <= b.shape").select(*self.block, pairs))
 
     @property
     def _lowest_threshold(self) -> Fraction:
@@ -166,55 +184,29 @@ class JaccardJoin:
             .withColumn("family", F.when(as_kin, self._kin_value()).otherwise(""))
         )
 
-    def _nearest(self, sets: DataFrame, targets: DataFrame) -> DataFrame:
-        """Match each subset of a set with the smallest target that has it.
-
-        If a set reaches the threshold with any target on that subset, it does so with the smallest, so one
-        partner per subset stands in for all the others.
-        """
-        offered = self._subsets(targets).select(*self._meeting_point, self._packed(targets, "b"))
-        smallest = first_row(offered, self._meeting_point, [F.size("b.words"), "b.topic"])
-        seeking = self._subsets(sets).select(*self._meeting_point, "largest_partner", self._packed(sets, "a"))
-        return splittable_join(seeking, smallest, self._meeting_point).where("size(b.words) <= largest_partner")
-
-    def _plus_long_matches(self, short: DataFrame, sets: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-        short = short.select(*self.block, "a", "b")
-        return short if self.longest <= self._short else short.union(self._long_matches(sets, targets))
-
-    def _long_matches(self, sets: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-        """The matches with ``targets``, or else among the sets, of which at least one side is long."""
-        if targets is None:
-            return self._long_matches(sets, sets).where("a.topic < b.topic")
-        set_id = digest(F.array_join("words", " "))
-        distinct_sets = sets.select(*self.block, "words").union(targets.select(*self.block, "words")).distinct()
-        found = self._long_candidates(distinct_sets.withColumn("set_id", set_id))
-        for side, rows in (("a", sets), ("b", targets)):
-            packed = rows.select(*self.block, set_id.alias(f"{side}_id"), self._packed(rows, side))
-            found = splittable_join(found, packed, [*self.block, f"{side}_id"])
-        return found.where(self.is_match()).select(*self.block, "a", "b")
-
-    def _long_candidates(self, sets: DataFrame) -> DataFrame:
-        """Ids ``a_id`` and ``b_id``, in both orders, of sets that share a rare word and of which one is long."""
-        top, bottom = self._lowest_threshold.as_integer_ratio()
-        size, on_word = F.col("size"), [*self.block, "word"]
-        members = (
-            sets.withColumn("size", F.size("words"))
-            .where(size >= ceil(self._lowest_threshold * (self._short + 1)))
-            .select(*self.block, "set_id", "size", F.explode("words").alias("word"))
-        )
-        rarest_first = Window.partitionBy(*self.block, "set_id").orderBy("count", "word")
-        prefixes = materialize(
-            splittable_join(members, members.groupBy(*on_word).count(), on_word)
-            .withColumn("words_left", size - F.row_number().over(rarest_first) + 1)
-            .where(F.col("words_left") * bottom >= size * top)
-            .select(*on_word, "set_id", "size")
-        )
-        others = prefixes.withColumnsRenamed({"set_id": "other_id", "size": "other_size"})
-        met = salted_join(prefixes.where(size > self._short), others, on_word).where(
-            (F.col("other_size") <= size) & (F.col("other_size") * bottom >= size * top)
-        )
-        both_orders = F.stack(F.lit(2), "set_id", "other_id", "other_id", "set_id").alias("a_id", "b_id")
-        return met.select(*self.block, both_orders).distinct()
+    def _long_matches(self, sets: DataFrame, targets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The sets with their shapes, and the similar pairs of shapes of which at least one is long."""
+        long_from = self._short + 1
+
+        def within_reach(rows: DataFrame, is_target: bool) -> DataFrame:
+            added = self._kin_value().alias("kin"), F.lit(is_target).alias("is_target"), self._packed(rows, "row")
+            large_enough = rows.where(F.size("words") >= ceil(self._lowest_threshold * long_from))
+            return large_enough.select(*self.block, "topic", "words", *added)
+
+        rows = within_reach(sets, False)
+        if targets is not None:
+            rows = rows.union(within_reach(targets, True))
+        shaped = with_shape(rows, self.block, ["is_target", "topic"])
+        left, right = shaped.where("NOT is_target"), shaped if targets is None else shaped.where("is_target")
+        shared = F.size(F.array_intersect("a.common", "b.common"))
+        is_similar = F.expr("a.size + b.size") <= self._size_allowance(shared, F.expr("a.kin = b.kin"))
+        return left, candidate_shapes(left, right, self.block, self._lowest_threshold, long_from).where(is_similar)
+
+    def _each_row(self, shaped: DataFrame, matches: DataFrame, field: str) -> DataFrame:
+        """Every row ``a`` of the left shape of a match, with one ``field`` of the right shape as its ``partner``."""
+        by_shape = matches.select(*self.block, "a.shape", F.col("b")[field].alias("partner"))
+        paired = splittable_join(shaped, by_shape, [*self.block, "shape"])
+        return paired.select(*self.block, F.col("row").alias("a"), "partner")
 
 
 def _sieve_weight(shared: int, total_size: int, threshold: Fraction) -> int:
