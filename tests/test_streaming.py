@@ -25,6 +25,12 @@ def test_a_batch_that_stopped_before_its_commit_is_redone_without_doubling(spark
     assert commits[-1].exists()
 
 
+def test_one_huge_load_still_leaves_three_deliveries(spark, tmp_path):
+    headers = [{"loaded_at": NOON + timedelta(hours=min(n, 5))} for n in range(60)]
+    counts = streams.stream_daily_call_counts(spark, write_source(tmp_path / "in", call_headers=headers), str(tmp_path))
+    assert counts.first().calls == 60 and len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+
+
 def test_a_late_reply_unites_two_episodes(spark, tmp_path):
     def throttled(*minutes: int) -> list[dict]:
         return [{"reply_id": n, "http_status": 429, "received_at": NOON + timedelta(minutes=n)} for n in minutes]

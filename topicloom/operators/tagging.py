@@ -9,7 +9,7 @@ from topicloom.operators.final_list import NAME_KEY, listed_names
 from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.operators.saved_groups import member_topics
-from topicloom.operators.vocabulary import count_mentions, each_mention
+from topicloom.operators.vocabulary import count_mentions
 from topicloom.settings import ListRule
 from topicloom.sources.workspace import materialize
 
@@ -25,14 +25,12 @@ def tag_calls(calls: DataFrame, covered: DataFrame) -> DataFrame:
 
     A call that nothing covers gets one row with a null tag.
     """
-    raised = each_mention(calls, "contact_id").distinct()
-    tagged = (
-        splittable_join(raised, broadcast_if_few(covered, covered.count()), ["topic"])
-        .groupBy("contact_id", "tag")
-        .agg(F.count("*").alias("raw_topics"))
-    )
-    every_call = calls.select("contact_id").distinct()
-    return every_call.join(tagged, "contact_id", "left").fillna({"raw_topics": 0})
+    raised = calls.select("contact_id", F.explode_outer("topics").alias("topic")).distinct()
+    matched = splittable_join(raised, broadcast_if_few(covered, covered.count()), ["topic"], "left")
+    raw_topics = F.count("tag").alias("raw_topics")
+    tagged = matched.where(F.isnotnull("tag")).groupBy("contact_id", "tag").agg(raw_topics)
+    untagged = matched.groupBy("contact_id").agg(raw_topics).where(F.col("raw_topics") == 0)
+    return tagged.unionByName(untagged, allowMissingColumns=True)
 
 
 def tag_successors(earlier: DataFrame, later: DataFrame) -> DataFrame:

@@ -77,6 +77,9 @@ def _cut_history(source: str, tables: list[str], output: Output, deliveries: int
     times = reduce(DataFrame.union, (rows.select(_arrival(table).alias("time")) for table, rows in history.items()))
     shares = [step / deliveries for step in range(1, deliveries + 1)]
     row_count, ends = times.agg(F.count("*"), F.percentile_approx("time", shares)).first()
+    if ends and len(set(ends)) < deliveries:
+        # One moment holds more than a delivery's share, and rows that arrived together are not parted.
+        ends = times.distinct().agg(F.percentile_approx("time", shares)).first()[0]
     for table, rows in history.items():
         delivery = sum(((_arrival(table) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         cut = rows.withColumn("delivery", delivery).write.mode("overwrite").option("partitionOverwriteMode", "static")
