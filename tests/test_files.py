@@ -53,16 +53,17 @@ def test_requests_are_json_lines_in_the_chosen_number_of_files(spark, awkward_so
         assert {"request": {"contact_id": row.contact_id}, "body": body} in lines
 
 
-def test_transcripts_survive_a_csv_export_and_bad_rows_are_quarantined(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_transcripts_survive_a_csv_export_and_bad_rows_are_quarantined(spark, tmp_path, line_end):
     texts = [*TEXTS, '"', "ends in \\", "AGENT: a\rb", "null", "AGENT: " + "long " * 50_000]
     export = tmp_path / "export.csv"
     with export.open("w", encoding="utf-8", newline="") as file:
-        writer = csv.writer(file, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+        writer = csv.writer(file, quoting=csv.QUOTE_NOTNULL, lineterminator=line_end)
         writer.writerow(COLUMNS["call_transcripts"])
         writer.writerows((1, text, 20251001, LOADED.isoformat()) for text in texts)
         writer.writerows([(2, "AGENT: hi", 20251131, LOADED.isoformat()), ("no id", "AGENT: hi", 20251001, "never")])
 
-    accepted, quarantine = load_transcripts(spark, str(export), str(tmp_path / "table"))
+    accepted, quarantine = load_transcripts(spark, str(export), str(tmp_path / "table"), line_end)
     loaded = accepted.unionByName(quarantine.drop("raw_record")).where("contact_id = 1")
     assert bag(loaded.select("transcript_masked", "loaded_at")) == bag([(text, LOADED) for text in texts])
     assert bag(accepted.select("verdict")) == {("ok",): 7}

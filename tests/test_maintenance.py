@@ -1,7 +1,9 @@
 """Stored tables under repeated, reordered and interrupted updates."""
 
 from datetime import datetime
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, file_states, write_source
@@ -11,7 +13,7 @@ from topicloom.plans import maintenance
 from topicloom.session import session_settings
 from topicloom.sources.stored import StoredTable, latest_by
 from topicloom.sources.tables import read_feeds, read_table
-from topicloom.sources.workspace import materialize
+from topicloom.sources.workspace import materialize, shared_folder
 
 
 def values(spark, first: int, last: int, value):
@@ -76,6 +78,12 @@ def test_a_backfill_touches_only_its_days_and_empties_those_that_lost_their_call
         assert untouched and file_states(october) == untouched
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

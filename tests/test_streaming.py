@@ -7,6 +7,8 @@ import pytest
 from tests.support import NOON, bag, write_source, write_table
 from topicloom.plans import streams
 from topicloom.session import session_settings
+from topicloom.settings import TOPIC
+from topicloom.sources.output import Output
 from topicloom.sources.tables import FEEDS
 from topicloom.streaming import jobs, replay
 
@@ -58,6 +60,17 @@ def test_rows_that_can_find_no_partner_leave_the_state(spark, tmp_path):
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) >= 2
 
 
+@pytest.mark.parametrize("make_job", [jobs.reply_health, jobs.throttle_episodes])
+def test_bounded_lateness_changes_nothing_for_replies_that_come_in_order(spark, awkward_source, make_job):
+    def result(max_lateness: str | None):
+        def job(log, folder):
+            return make_job(log if make_job is jobs.reply_health else {TOPIC: log}, folder, max_lateness=max_lateness)
+
+        return bag(replay.catch_up(awkward_source, [TOPIC.log], Output(spark, None, "test"), job, deliveries=2))
+
+    assert result("1 hour") == result(None)
+
+
 def test_a_large_history_keeps_its_state_in_rocksdb(spark, awkward_source, tmp_path, monkeypatch):
     on_heap = bag(streams.stream_daily_call_counts(spark, awkward_source))
     monkeypatch.setattr(replay, "MAX_ROWS_ON_HEAP", 1)

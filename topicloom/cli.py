@@ -98,7 +98,7 @@ def load(args: Namespace) -> None:
     """Load delivered files into an input table, and quarantine what is unusable."""
     spark, path = build_session(), f"{args.output}/{args.table}.parquet"
     if args.table == "call_transcripts":
-        accepted, quarantine = ingest.load_transcripts(spark, args.source, path)
+        accepted, quarantine = ingest.load_transcripts(spark, args.source, path, "\r\n" if args.crlf else "\n")
     else:
         phase = next(phase for phase in PHASES if phase.log == args.table)
         accepted, quarantine = ingest.load_replies(spark, args.source, path, phase)
@@ -138,6 +138,7 @@ def _parser() -> ArgumentParser:
     loader.add_argument("table", choices=["call_transcripts", *(phase.log for phase in PHASES)])
     loader.add_argument("--source", required=True, help="folder of CSV transcripts or JSON-lines replies")
     loader.add_argument("--output", required=True, help="folder of the input tables")
+    loader.add_argument("--crlf", action="store_true", help="CSV records end in CRLF rather than LF")
 
     command("list", list_plans)
     return parser

@@ -85,7 +85,7 @@ def backfill_period(
     """
     call_feeds = read_feeds(spark, source)
     path = Output(spark, output, "backfill").path("selected_calls")
-    if not Folder(spark, path).has("_SUCCESS"):
+    if not Folder(spark, path).is_complete():
         on_time = (feed.where(F.col("loaded_at") < wall_clock(first_load_ends)) for feed in call_feeds)
         write_days(select_calls(*on_time, selection), path)
     replace_days(select_calls(*call_feeds, selection), path, days)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 
 from topicloom.settings import Period
-from topicloom.sources.folders import Folder
+from topicloom.sources.folders import MARK_SUCCESS, Folder
 
 
 def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
     """Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
-    writer = rows.hint("rebalance", "data_date").write.mode("overwrite")
+    writer = rows.hint("rebalance", "data_date").write.mode("overwrite").options(**MARK_SUCCESS)
     writer.option("partitionOverwriteMode", overwrite_mode).partitionBy("data_date").parquet(path)
 
 

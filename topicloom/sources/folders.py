@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Writer option for tables whose completeness is read off Spark's marker, which a cluster may have switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
@@ -18,6 +21,10 @@ class Folder:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._files.exists(self._entry(name))
 
+    def is_complete(self, name: str = "") -> bool:
+        """Whether the write of a subfolder, or without a name of the folder, ran to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self.has():

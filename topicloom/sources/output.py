@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.sources.folders import Folder
+from topicloom.sources.folders import MARK_SUCCESS, Folder
 from topicloom.sources.workspace import new_folder
 
 logger = logging.getLogger("topicloom")
@@ -24,7 +24,7 @@ class Output:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the Parquet table ``name``, schema included, and return it as saved."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, /, **figures) -> None:

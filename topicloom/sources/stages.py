@@ -83,7 +83,7 @@ class StagedJob:
 
     def _record(self, name: str) -> dict | None:
         table = Folder(self.output.spark, self.output.path(name))
-        if not (self._records.has(f"{name}.json") and table.has("_SUCCESS")):
+        if not (self._records.has(f"{name}.json") and table.is_complete()):
             return None
         try:
             record = json.loads(self._records.read_text(f"{name}.json"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.operators.ranking import first_row
-from topicloom.sources.folders import Folder
+from topicloom.sources.folders import MARK_SUCCESS, Folder
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -84,8 +84,7 @@ class StoredTable:
         if batch is None:
             batch = max((write.batch + 1 for write in self._finished()), default=0)
         stamped = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        writer = stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(_Write(batch, is_full)))
+        stamped.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._path(_Write(batch, is_full)))
 
     def _path(self, write: _Write) -> str:
         return f"{self._folder.path}/{write.name}"
@@ -93,7 +92,7 @@ class StoredTable:
     def _finished(self) -> list[_Write]:
         named = filter(None, (re.fullmatch(r"(\d+)-(full|changes)", name) for name in self._folder.names()))
         writes = (_Write(int(match[1]), match[2] == "full") for match in named)
-        return sorted(write for write in writes if self._folder.has(f"{write.name}/_SUCCESS"))
+        return sorted(write for write in writes if self._folder.is_complete(write.name))
 
     @staticmethod
     def _live(writes: Sequence[_Write]) -> Sequence[_Write]:
