@@ -78,6 +78,13 @@ def test_a_huge_group_that_every_run_repeats_is_not_paired_with_itself(spark):
     assert bag(rule_agreement(groups).drop("run_id")) == {(pairs, pairs, pairs, 1.0, 1.0): 3}
 
 
+def test_a_catch_all_group_over_many_small_ones_is_not_paired_with_itself(spark):
+    size = 40_000
+    twins = [f"Claim | Form | w{n}\nClaim | Form | W{n}" for n in range(size // 2)]
+    groups = table(spark, "consolidated_topics", [{"topics_list": members} for members in [*twins, "\n".join(twins)]])
+    assert rule_agreement(groups).first()[1:4] == (size * (size - 1) // 2, size // 2, size // 2)
+
+
 def test_a_call_that_holds_every_topic_is_not_paired_with_itself(spark):
     topics = 40_000
     twice = spark.range(topics).selectExpr("id AS contact_id", "array(string(id & -2), string(id | 1)) AS topics")

@@ -7,7 +7,7 @@ from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
 from topicloom.operators.cooccurrence import meetings
 from topicloom.operators.joins import splittable_join, with_group_totals
-from topicloom.operators.saved_groups import SavedGrouping, group_hashes, member_topics
+from topicloom.operators.saved_groups import SavedGrouping, member_topics
 from topicloom.operators.similar_topics import overlap_rule, wording
 from topicloom.sources.workspace import materialize
 
@@ -23,7 +23,7 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
     """
     saved = SavedGrouping(groups, level(3).isNotNull(), **wording())
     rule = overlap_rule(saved.entries, ["run_id", "lang", "scope"])
-    scoped = saved.entries.withColumn("scope", F.explode(F.array("cohort", F.lit(_WHOLE_LIST))))
+    scoped = saved.entries.withColumn("scope", F.explode(F.array(F.col("cohort").cast("string"), F.lit(_WHOLE_LIST))))
 
     def tally(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.select("run_id", *(figures.get(name, F.lit(0)).cast("bigint").alias(name) for name in _FIGURES))
@@ -74,7 +74,8 @@ def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
     the comparison with others. A huge group that every run repeats thus costs its size, not its pairs.
     """
     listed = member_topics(groups, "run_id", "group_id")
-    hashes = group_hashes()
+    # The two halves of a 128-bit hash of the set of a topic's groups.
+    hashes = {f"groups_hash_{half}": F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)}
     pages = materialize(_run_bitmaps(listed, ["topic"], *(value.alias(name) for name, value in hashes.items())))
     topics = pages.groupBy("topic").agg(
         F.sum(F.bit_count("bits")).alias("runs"), *(F.bit_xor(name).alias(name) for name in hashes)

@@ -10,6 +10,7 @@ from topicloom.operators.joins import salted_join, splittable_join
 from topicloom.sources.workspace import materialize
 
 LIST_KEY = ["run_id", "lang", "level1"]
+_GROUP_KEY = [*LIST_KEY, "group_id"]
 
 
 def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
@@ -17,30 +18,23 @@ def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
     return groups.select(*keep, F.explode(F.array_distinct(lines("topics_list"))).alias("topic"))
 
 
-def group_hashes() -> dict[str, Column]:
-    """Aggregates, by name: the two halves of a 128-bit hash of a set of distinct ``group_id``."""
-    return {f"groups_hash_{half}": F.bit_xor(F.xxhash64(F.lit(half), "group_id")) for half in range(2)}
-
-
 class SavedGrouping:
     """Which entries of a run, language and first level the model put together, without listing the pairs.
 
-    An entry may sit in several groups. Entries that sit in exactly the same groups form a ``cohort``, named by
-    the id of its one group or by a 128-bit hash of its several. All entries of a cohort are together, so a group
-    of a million topics is one number, however often the model repeated it. Only where groups overlap are entries of
-    different cohorts together.
+    An entry may straddle several groups. It is at home in the largest, its ``cohort``, and a guest in the others.
+    All entries of a cohort are together, so a group of a million topics is one number, however often the model
+    repeated it and whatever smaller groups it contains. Only guests bring entries of different cohorts together.
     """
 
     def __init__(self, groups: DataFrame, counts: Column | None = None, **derived: Column):
         """``counts`` says which lines are entries; by default all are. ``derived`` are further columns for them."""
-        listed = member_topics(groups, "run_id", "lang", F.col("group_id").cast("string"))
+        sized = groups.withColumn("length", F.octet_length("topics_list"))
+        listed = member_topics(sized, "run_id", "lang", "group_id", "length")
         self._listed = listed if counts is None else listed.where(counts)
-        straddles = F.count("*") > 1
-        all_groups = F.concat_ws(":", *group_hashes().values())
-        only_group = F.min(F.col("group_id").cast("bigint")).cast("string")
+        largest = F.max(F.struct("length", "group_id"))["group_id"]
         self.entries = materialize(
             self._listed.groupBy("run_id", "lang", "topic")
-            .agg(straddles.alias("straddles"), F.when(straddles, all_groups).otherwise(only_group).alias("cohort"))
+            .agg((F.count("*") > 1).alias("straddles"), largest.alias("cohort"))
             .withColumns({"level1": level(1), **derived})
         )
 
@@ -49,23 +43,21 @@ class SavedGrouping:
         return self.entries.groupBy(*LIST_KEY, "cohort").count().withColumn("pairs", pairs_among("count"))
 
     def pairs_across_cohorts(self) -> DataFrame:
-        """The entries ``a`` and ``b`` of different cohorts that share a group, each pair once in either order."""
-        pairs = self._overlapping_cohorts()
+        """The entries of different cohorts that share a group: each pair once, the lower ``topic`` as ``a``."""
+        straddling = splittable_join(self._listed, self.entries.where("straddles"), ["run_id", "lang", "topic"])
+        guests = materialize(straddling.where("group_id != cohort").drop("length"))
+        members = guests.unionByName(self.entries.withColumn("group_id", F.col("cohort")))
+        entry = F.struct("topic", *self.entries.drop(*LIST_KEY, "topic").columns)
+        pairs = _cohorts_that_meet(guests)
         for side in "ab":
-            entry = F.struct(*self.entries.drop(*LIST_KEY, "cohort").columns).alias(side)
-            members = self.entries.select(*LIST_KEY, F.col("cohort").alias(f"cohort_{side}"), entry)
-            pairs = splittable_join(pairs, members, [*LIST_KEY, f"cohort_{side}"])
-        return pairs
+            packed = members.select(*_GROUP_KEY, F.col("cohort").alias(f"cohort_{side}"), entry.alias(side))
+            pairs = splittable_join(pairs, packed, [*_GROUP_KEY, f"cohort_{side}"])
+        return pairs.select(*LIST_KEY, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def _overlapping_cohorts(self) -> DataFrame:
-        """Each straddling cohort with the rest of each of its groups, and with the others that straddle them."""
-        straddling = splittable_join(self._listed, self.entries.where("straddles"), ["run_id", "lang", "topic"])
-        in_group = materialize(straddling.select(*LIST_KEY, "group_id", "cohort").distinct())
-        one, other = (in_group.withColumnRenamed("cohort", f"cohort_{side}") for side in "ab")
-        return (
-            salted_join(one, other, [*LIST_KEY, "group_id"])
-            .where("cohort_a < cohort_b")
-            .select(*LIST_KEY, "cohort_a", "cohort_b")
-            .distinct()
-            .union(in_group)
-        )
+
+def _cohorts_that_meet(guests: DataFrame) -> DataFrame:
+    """Per group, each cohort of its guests with the group's own cohort and with those of the other guests."""
+    visiting = guests.select(*_GROUP_KEY, "cohort").distinct()
+    one, other = (visiting.withColumnRenamed("cohort", f"cohort_{side}") for side in "ab")
+    with_hosts = one.withColumn("cohort_b", F.col("group_id"))
+    return salted_join(one, other, _GROUP_KEY).where("cohort_a < cohort_b").unionByName(with_hosts)
