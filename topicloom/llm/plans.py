@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.llm.bpe import decode_ids, encode_texts
+from topicloom.llm.decontamination import find_contamination
+from topicloom.llm.html_text import extract_main_text
+from topicloom.llm.language_id import fit_language_model, identify_languages
 from topicloom.llm.near_duplicates import near_duplicate_classes
 from topicloom.llm.quality import BASE_RULES, assess_quality
 from topicloom.llm.recompression import remove_repeated_words
@@ -33,6 +36,17 @@ def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def language_id(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the third of the documents marked ``held_out``.
+
+    A document without an id is not held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text", "lang", held_out)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality signals, whether it is too short or repetitive, and whether it passes all rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
@@ -40,6 +54,12 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     return assess_quality(_texts(spark, source)).select("doc_id", *signals, base_failed, "kept", "failed_rules")
 
 
+def html_extraction(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    pages = read_corpus_table(spark, source, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
     """What is left of each document without the strings of 200 bytes that occur twice in the corpus."""
     cleaned = remove_repeated_bytes(_texts(spark, source))
@@ -79,3 +99,8 @@ def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     return token_digests(_texts(spark, source)).drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or with other numbers, names and units."""
+    return find_contamination(_texts(spark, source), read_corpus_table(spark, source, "benchmark"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.arrays import GOLDEN, fingerprints, offsets_of
 from topicloom.llm.bundles import Bundle, Bundles
-from topicloom.llm.frames import checkpoint
+from topicloom.llm.frames import by_position, checkpoint, position_of
 from topicloom.llm.parcels import bucket_count, pack, parcel_schema, piled, unpack
 from topicloom.llm.repeats import (
     MATCH,
@@ -232,3 +232,15 @@ def remove_repeated_bytes(
     may hold anything; an empty table gives an empty result. A text of any length is processed whole by one task.
     """
     return SuffixIndex(width, text).add(docs, batches, last=True).without_repeats(whole_characters)
+
+
+def cut_repeated_passages(docs: DataFrame, width: int = WINDOW_BYTES, text: str = "text") -> DataFrame:
+    """``docs`` with the same columns, and with the characters that :func:`remove_repeated_bytes` finds cut out.
+
+    A document of which the cuts leave only white space is dropped. One without cuts stays, and null becomes empty.
+    """
+    placed = by_position(docs)
+    content = placed.columns[position_of(docs, text)]
+    cut = remove_repeated_bytes(placed, width, content, whole_characters=True)
+    left = cut.where((F.col("n_removed") == 0) | F.col(content).rlike(r"\S"))
+    return left.select(*placed.columns).toDF(*docs.columns)
