@@ -43,6 +43,16 @@ ODD_CONTENTS = [
     '{"Short_Summary": "other case"}',
     '````json\n{"short_summary": "four ticks"}```',
     '{"short_summary": "a ```json fence``` inside", "index_consolidated": [[1e2, 100]]}',
+    '{"short_summary":"x"},{"_seal":true}]} trailing prose',
+    '{"short_summary":"x"},{"_seal":42}]} trailing prose',
+    '{"short_summary":"a","topics_generated":["A",{"k":1,"k":2}]}',
+    '{"id": 1, "id": 2, "choices": [{"message": {"content": "{}"}}, 5]}',
+    f'{{"short_summary": 12345678901234567890.0, "topics_generated": [{10**39 + 7}, {-(10**19)}]}}',
+    f'{{"topics_generated": [{10**18}.0, {2**63}]}}',
+    f'{{"short_summary": "\\" {10**30} {10**20}.0", "topics_generated": [0.{10**30}, {10**30}e1, {10**19 - 10}]}}',
+    f"{{{10**30}: 1}}",
+    f'{{"other": 0{10**30}}}',
+    f'{{"other": {10**30}.}}',
 ]
 
 

@@ -1,7 +1,8 @@
 """Strict JSON on top of Spark's lenient parsers.
 
 ``parse_json`` and ``from_json`` stop after the first value, so they accept ``{"a": 1} Hope this helps!``. Here the
-text is set in a list, followed by a seal. Only a text that is exactly one JSON value leaves the seal in second place.
+text is set in a list, followed by a seal that holds the text's own hash. Only a text that is exactly one JSON value
+leaves that seal in second place.
 
 Values come back as variants, which keep their JSON type: ``7``, ``7.0`` and ``"7"`` stay different.
 """
@@ -12,43 +13,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
-_SEAL = '{"_seal":true}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def _sealed(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit(f",{_SEAL}]}}"))
+def _sealed(text: Column, seal: Column) -> Column:
+    return F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
 
 
-def _sealed_type(fields: str) -> str:
-    return f"struct<values array<struct<{fields}, _seal boolean>>, _broken string>"
-
-
-def _with_unsealed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+def _with_unsealed(
+    rows: DataFrame, name: str, text: Column, fields: str, parse: Callable[[Column, str], Column]
+) -> DataFrame:
     """Add the sealed object. No later filter can be pushed through the generator, so it is parsed only once."""
-    unsealed = F.expr(f"if({name}._broken IS NULL AND get({name}.values, 1)._seal, get({name}.values, 0), NULL)")
-    return rows.withColumn(name, parsed).withColumn(name, F.explode(F.array(name))).withColumn(name, unsealed)
+    kind = f"struct<values array<struct<{fields}, _seal bigint>>, _broken string>"
+    seal, parsed = F.xxhash64(name), F.col(f"{name}.parsed")
+    both = F.struct(parse(_sealed(F.col(name), seal), kind).alias("parsed"), seal.alias("seal"))
+    is_whole = parsed["_broken"].isNull() & (F.get(parsed["values"], 1)["_seal"] == F.col(f"{name}.seal"))
+    for step in (text, both, F.explode(F.array(name)), F.when(is_whole, F.get(parsed["values"], 0))):
+        rows = rows.withColumn(name, step)
+    return rows
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value, of any type. Never null."""
-    parsed = F.from_json(_sealed(text), "values array<string>, _broken string", _STRICT)
-    return parsed["_broken"].isNull() & F.get(parsed["values"], 1).eqNullSafe(_SEAL)
+    seal = F.xxhash64(text)
+    parsed = F.from_json(_sealed(text, seal), "values array<string>, _broken string", _STRICT)
+    return parsed["_broken"].isNull() & F.get(parsed["values"], 1).eqNullSafe(F.format_string('{"_seal":%d}', seal))
 
 
 def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add ``name``: a struct of ``fields``, or null unless the text is exactly one strict JSON object.
 
     ``fields`` is DDL whose leaves are variants. What is missing or of another shape is null; other keys are ignored.
+    Of a repeated key the last value counts. Spark offers that only as a setting, which is turned on for the session.
     """
-    sealed, kind = _sealed(text), _sealed_type(fields)
-    # The faster parser refuses an object that repeats a key. The other takes the last value.
-    parsed = F.coalesce(F.try_parse_json(sealed).try_cast(kind), F.from_json(sealed, kind, _STRICT))
-    return _with_unsealed(rows, name, parsed)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return _with_unsealed(rows, name, text, fields, lambda sealed, kind: F.try_parse_json(sealed).try_cast(kind))
 
 
 def with_record(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add ``name``: a struct of the DDL ``fields``, or null unless the text is one JSON object that fits them."""
-    return _with_unsealed(rows, name, F.from_json(_sealed(text), _sealed_type(fields), _STRICT))
+    return _with_unsealed(rows, name, text, fields, lambda sealed, kind: F.from_json(sealed, kind, _STRICT))
+
+
+def respell_long_numbers(text: Column) -> Column:
+    """Prepare JSON for :func:`as_text`, as a variant cannot tell a very long integer from a whole decimal.
+
+    Integers of 20 digits or more are quoted, and decimals as long as a ``bigint`` are shortened.
+    """
+
+    def outside_strings(json: Column, number: str, respelt: str) -> Column:
+        whole = rf"(?<![\w.+-])-?{number}"
+        return F.regexp_replace(json, rf'(?s)\G((?:{_STRING}|(?!{whole})[^"])*+)({whole})', f"$1{respelt}")
+
+    quoted = outside_strings(text, r"[1-9]\d{19,}+(?![.eE]|\s*:)", '"$2"')
+    return F.when(text.rlike(r"\d{19}"), outside_strings(quoted, r"[1-9]\d{18,}+(?=\.)", " 1")).otherwise(text)
 
 
 def as_integer(value: Column) -> Column:
@@ -64,9 +82,9 @@ def as_string(value: Column) -> Column:
 def as_text(value: Column) -> Column:
     """A variant as text if it is a JSON string or integer, else null.
 
-    Integers too long for ``bigint`` are held as decimals of 19 digits or more.
+    Integers just too large for ``bigint`` are held as decimals; longer ones need :func:`respell_long_numbers`.
     """
-    is_text = F.schema_of_variant(value).rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$")
+    is_text = F.schema_of_variant(value).isin("STRING", "BIGINT", "DECIMAL(19,0)")
     return F.when(is_text, value.try_cast("string"))
 
 
