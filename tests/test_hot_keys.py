@@ -1,6 +1,7 @@
 """Joins, numbering and co-occurrence where one key holds much of the data."""
 
 from itertools import accumulate
+from math import comb
 
 import pytest
 from pyspark.sql import Window
@@ -91,3 +92,19 @@ def test_a_call_that_holds_every_topic_is_not_paired_with_itself(spark):
     test_line = spark.range(topics).selectExpr("-1 AS contact_id", "array(string(id)) AS topics")
     counts = raised_together(twice.union(test_line)).groupBy("calls_both", "calls_a", "calls_b").count()
     assert bag(counts) == bag([(3, 3, 3, topics // 2)])
+
+
+def test_several_calls_with_very_long_lists_are_not_paired_with_themselves(spark):
+    topics = 90_000
+    twice = spark.range(topics).selectExpr("id AS contact_id", "array(string(id & -2), string(id | 1)) AS topics")
+    test_lines = spark.range(topics).selectExpr("-1 - id div 30000 AS contact_id", "array(string(id)) AS topics")
+    counts = raised_together(twice.union(test_lines)).groupBy("calls_both", "calls_a", "calls_b").count()
+    assert bag(counts) == bag([(3, 3, 3, topics // 2)])
+
+
+def test_large_groups_that_overlap_by_half_are_counted_without_pairing_them(spark):
+    size, half = 30_000, 15_000
+    lists = ["\n".join(f"Claim | Form | lost form {n}" for n in range(first, first + size)) for first in (0, half)]
+    groups = table(spark, "consolidated_topics", [{"topics_list": members} for members in lists])
+    together = 2 * comb(size, 2) - comb(half, 2)
+    assert rule_agreement(groups).first()[1:4] == (together, comb(size + half, 2), together)

@@ -7,7 +7,7 @@ from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
 from topicloom.operators.cooccurrence import meetings
 from topicloom.operators.joins import splittable_join, with_group_totals
-from topicloom.operators.saved_groups import SavedGrouping, member_topics
+from topicloom.operators.saved_groups import LIST_KEY, SavedGrouping, member_topics
 from topicloom.operators.similar_topics import overlap_rule, wording
 from topicloom.sources.workspace import materialize
 
@@ -19,20 +19,30 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
     """Per run, the pairwise precision and recall of the word-overlap rule against the model's groups.
 
     Pairs are counted, not listed: the rule's pairs once over each whole list, and once inside each cohort, where
-    they are the model's too.
+    they are the model's too. Those between two kinds that meet are the pairs of both together, less those of each.
     """
     saved = SavedGrouping(groups, level(3).isNotNull(), **wording())
-    rule = overlap_rule(saved.entries, ["run_id", "lang", "scope"])
-    scoped = saved.entries.withColumn("scope", F.explode(F.array(F.col("cohort").cast("string"), F.lit(_WHOLE_LIST))))
+    entries, across = saved.entries, saved.kinds_that_meet()
+    rule = overlap_rule(entries, ["run_id", "lang", "scope", "sign"])
+
+    def scopes(rows: DataFrame, added: Column, other: Column, other_sign: int) -> DataFrame:
+        both = F.stack(F.lit(2), added, F.lit(1), other, F.lit(other_sign)).alias("scope", "sign")
+        return rows.select(*LIST_KEY, "topic", "level2", "words", both)
 
     def tally(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.select("run_id", *(figures.get(name, F.lit(0)).cast("bigint").alias(name) for name in _FIGURES))
 
+    meeting = F.concat_ws(" ", "kind_a", "kind_b").alias("meeting")
+    sides = across.select(*LIST_KEY, meeting, F.explode(F.array("kind_a", "kind_b")).alias("kind"))
+    visitors = splittable_join(sides, entries, [*LIST_KEY, "kind"])
+    at_home = scopes(entries, F.col("cohort").cast("string"), F.lit(_WHOLE_LIST), 1)
+    visiting = scopes(visitors, F.col("meeting"), F.concat_ws(" ", "meeting", "kind"), -1)
+    counted = rule.count_pairs(at_home.union(visiting))
     pairs, is_whole = F.col("pairs"), F.col("scope") == _WHOLE_LIST
     return (
-        tally(rule.count_pairs(scoped), rule_pairs=F.when(is_whole, pairs), shared_pairs=F.when(~is_whole, pairs))
+        tally(counted, rule_pairs=F.when(is_whole, pairs), shared_pairs=F.when(~is_whole, pairs * F.col("sign")))
         .union(tally(saved.pairs_within_cohorts(), model_pairs=pairs))
-        .union(tally(saved.pairs_across_cohorts(), model_pairs=F.lit(1), shared_pairs=rule.is_match()))
+        .union(tally(across, model_pairs=pairs))
         .union(tally(groups))
         .groupBy("run_id")
         .agg(*(F.sum(name).alias(name) for name in _FIGURES))
@@ -49,8 +59,7 @@ def _run_bitmaps(rows: DataFrame, key: list[str], *aggregates: Column) -> DataFr
 
 def _agreed_pairs(members: DataFrame, pages: DataFrame, min_runs: int) -> DataFrame:
     """Edges between the topics that are together in ``min_runs`` runs, and in most runs that list both."""
-    each_run = F.explode(F.array_append("also_in.run_id", F.col("run_id"))).alias("run_id")
-    met = meetings(members, ["run_id", "group_id"], min_runs).select("topic_a", "topic_b", each_run)
+    met = meetings(members, ["run_id", "group_id"], min_runs)
     together = (
         _run_bitmaps(met, ["topic_a", "topic_b"])
         .groupBy("topic_a", "topic_b")
@@ -82,7 +91,8 @@ def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
     )
     recurring = materialize(with_group_totals(topics.where(F.col("runs") >= min_runs), [*hashes], twin=F.min("topic")))
     compared = recurring.where("topic = twin").select("topic", F.col("runs").alias("support"))
-    agreed = _agreed_pairs(materialize(splittable_join(listed, compared, ["topic"])), pages.drop(*hashes), min_runs)
+    members = materialize(splittable_join(listed, compared, ["topic"]).distinct())
+    agreed = _agreed_pairs(members, pages.drop(*hashes), min_runs)
     labelled = with_component(topics.drop(*hashes), "topic", agreed.union(recurring.select("topic", "twin")))
     named = with_group_totals(labelled, ["component"], group_topic=leading_topic("runs"), group_size=F.count("*"))
     return named.drop("component")

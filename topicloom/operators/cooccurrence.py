@@ -5,36 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.operators.joins import salted_join, splittable_join
+from topicloom.operators.joins import salted_join, splittable_join, with_group_totals
+from topicloom.operators.ranking import top_values
 from topicloom.operators.vocabulary import each_mention
 from topicloom.sources.workspace import materialize
 
 
 def meetings(members: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
-    """Where two topics meet, for every pair that can be in ``min_baskets`` baskets together.
+    """Every basket that two topics share, for each pair that can be in ``min_baskets`` baskets together.
 
     ``members`` is materialized and holds each ``topic`` of a basket once, with its ``support``. The result has a
-    row per pair and basket: ``topic_a``, ``topic_b``, ``support_a``, ``support_b`` and ``also_in``.
+    row per pair and basket: ``topic_a``, ``topic_b``, ``support_a``, ``support_b`` and the ``basket`` columns.
 
-    The ``min_baskets - 1`` largest baskets give no rows. A pair that counts must meet in another basket too, so it
-    is enough that ``also_in`` lists those of them that hold both topics. A test line whose "call" has collected
-    every topic there is thus costs its length, not the square of it. Other large baskets are split over tasks.
+    Each topic sets aside its own ``min_baskets - 1`` largest baskets. The smallest basket of a pair that counts is
+    then set aside by neither, so pairs are formed only in the rest, and looked up in those that were set aside.
+    Long lists that overlap by fewer than ``min_baskets`` thus cost their length, not the square of it.
     """
-    sizes = members.groupBy(*basket).count()
-    largest = F.broadcast(sizes.orderBy(F.desc("count"), *basket).limit(min_baskets - 1).select(*basket))
-    set_aside, rest = (members.join(largest, list(basket), how) for how in ("semi", "anti"))
-    per_topic = set_aside.groupBy("topic").agg(F.collect_list(F.struct(*basket)).alias("aside"))
-    rest = materialize(splittable_join(rest, per_topic, ["topic"], "left"))
+    sized = with_group_totals(members, basket, size=F.count("*"))
+    placed = materialize(sized.select("topic", "support", F.struct("size", *basket).alias("basket")))
+    largest = top_values(placed, ["topic"], [F.desc("basket")], min_baskets - 1, "basket", "aside")
+    rest = splittable_join(placed, largest, ["topic"], "left").withColumn("aside", F.coalesce("aside", F.array()))
+    rest = materialize(rest.where(~F.array_contains("aside", F.col("basket"))))
 
     def side(name: str) -> DataFrame:
         return rest.withColumnsRenamed({column: f"{column}_{name}" for column in ("topic", "support", "aside")})
 
-    return (
-        salted_join(side("a"), side("b"), basket)
-        .where(F.col("topic_a") < F.col("topic_b"))
-        .withColumn("also_in", F.coalesce(F.array_intersect("aside_a", "aside_b"), F.array()))
-        .drop("aside_a", "aside_b")
-    )
+    pair = ["topic_a", "topic_b", "support_a", "support_b"]
+    met = salted_join(side("a"), side("b"), ["basket"]).where(F.col("topic_a") < F.col("topic_b"))
+    in_doubt = F.when(F.array_contains("aside_a", F.col("basket")), F.col("topic_b")).otherwise(F.col("topic_a"))
+    asked = met.drop("basket").distinct().withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
+    found = splittable_join(asked.select(*pair, "basket", in_doubt.alias("topic")), placed, ["topic", "basket"], "semi")
+    return met.select(*pair, "basket").union(found.drop("topic")).select(*pair, *(f"basket.{name}" for name in basket))
 
 
 def raised_together(calls: DataFrame, min_calls: int = 3) -> DataFrame:
@@ -47,7 +48,7 @@ def raised_together(calls: DataFrame, min_calls: int = 3) -> DataFrame:
         meetings(materialize(splittable_join(mentioned, frequent, ["topic"])), ["contact_id"], min_calls)
         .groupBy("topic_a", "topic_b")
         .agg(
-            (F.count("*") + F.max(F.size("also_in"))).alias("calls_both"),
+            F.count("*").alias("calls_both"),
             F.max("support_a").alias("calls_a"),
             F.max("support_b").alias("calls_b"),
         )

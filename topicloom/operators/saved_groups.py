@@ -24,6 +24,7 @@ class SavedGrouping:
     An entry may straddle several groups. It is at home in the largest, its ``cohort``, and a guest in the others.
     All entries of a cohort are together, so a group of a million topics is one number, however often the model
     repeated it and whatever smaller groups it contains. Only guests bring entries of different cohorts together.
+    Entries with the same groups are of one ``kind``, and two kinds that meet are one number too.
     """
 
     def __init__(self, groups: DataFrame, counts: Column | None = None, **derived: Column):
@@ -31,10 +32,14 @@ class SavedGrouping:
         sized = groups.withColumn("length", F.octet_length("topics_list"))
         listed = member_topics(sized, "run_id", "lang", "group_id", "length")
         self._listed = listed if counts is None else listed.where(counts)
-        largest = F.max(F.struct("length", "group_id"))["group_id"]
         self.entries = materialize(
             self._listed.groupBy("run_id", "lang", "topic")
-            .agg((F.count("*") > 1).alias("straddles"), largest.alias("cohort"))
+            .agg(
+                (F.count("*") > 1).alias("straddles"),
+                F.max(F.struct("length", "group_id"))["group_id"].alias("cohort"),
+                F.max("length").alias("cohort_bytes"),
+                F.sum(F.xxhash64("group_id").cast("decimal(20,0)")).alias("kind"),
+            )
             .withColumns({"level1": level(1), **derived})
         )
 
@@ -42,17 +47,20 @@ class SavedGrouping:
         """Per cohort, the number of ``pairs`` among its entries."""
         return self.entries.groupBy(*LIST_KEY, "cohort").count().withColumn("pairs", pairs_among("count"))
 
-    def pairs_across_cohorts(self) -> DataFrame:
-        """The entries of different cohorts that share a group: each pair once, the lower ``topic`` as ``a``."""
-        straddling = splittable_join(self._listed, self.entries.where("straddles"), ["run_id", "lang", "topic"])
+    def kinds_that_meet(self) -> DataFrame:
+        """Each ``kind_a`` and greater ``kind_b`` of different cohorts that share a group, with their ``pairs``."""
+        kinds = self.entries.groupBy(*LIST_KEY, "cohort", "kind", "straddles")
+        kinds = kinds.agg(F.min("topic").alias("topic"), F.count("*").alias("size"))
+        straddling = splittable_join(self._listed, kinds.where("straddles"), ["run_id", "lang", "topic"])
         guests = materialize(straddling.where("group_id != cohort").drop("length"))
-        members = guests.unionByName(self.entries.withColumn("group_id", F.col("cohort")))
-        entry = F.struct("topic", *self.entries.drop(*LIST_KEY, "topic").columns)
-        pairs = _cohorts_that_meet(guests)
+        members = guests.unionByName(kinds.withColumn("group_id", F.col("cohort")))
+        met = _cohorts_that_meet(guests)
         for side in "ab":
-            packed = members.select(*_GROUP_KEY, F.col("cohort").alias(f"cohort_{side}"), entry.alias(side))
-            pairs = splittable_join(pairs, packed, [*_GROUP_KEY, f"cohort_{side}"])
-        return pairs.select(*LIST_KEY, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+            kind = F.struct("kind", "size").alias(side)
+            packed = members.select(*_GROUP_KEY, F.col("cohort").alias(f"cohort_{side}"), kind)
+            met = splittable_join(met, packed, [*_GROUP_KEY, f"cohort_{side}"])
+        ordered = F.least("a.kind", "b.kind").alias("kind_a"), F.greatest("a.kind", "b.kind").alias("kind_b")
+        return materialize(met.select(*LIST_KEY, *ordered, F.expr("a.size * b.size").alias("pairs")).distinct())
 
 
 def _cohorts_that_meet(guests: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from topicloom.operators.vocabulary import each_mention, well_formed
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_SKETCH_MERGERS = 512
+
 
 def vocabulary_size(calls: DataFrame, categories: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Mentions and estimated distinct topics and calls per first level, and under a null level for all.
@@ -32,13 +34,19 @@ def heavy_topics(calls: DataFrame, share: float = 0.002) -> DataFrame:
     """Every topic with at least ``share`` of all mentions, and none with under half of that.
 
     A frequent-items sketch of m counters errs by at most 3.5/m of all mentions. It is sized for an error below a
-    quarter of ``share``, and the line is drawn at three quarters.
+    quarter of ``share``, and the line is drawn at three quarters. The tasks' sketches are merged in two levels.
     """
-    sketch = F.call_function("approx_top_k", F.col("topic"), F.lit(ceil(2 / share)), F.lit(ceil(16 / share)))
+    counters = F.lit(ceil(16 / share))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(2 / share)))
     return (
         each_mention(calls)
         .dropna()
-        .agg(F.count("*").alias("mentions"), sketch.alias("leaders"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("seen"), F.call_function("approx_top_k_accumulate", "topic", counters).alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("seen").alias("mentions"), leaders.alias("leaders"))
         .select("mentions", F.inline("leaders").alias("topic", "estimated_mentions"))
         .where(F.col("estimated_mentions") >= F.col("mentions") * (0.75 * share))
         .drop("mentions")
