@@ -3,9 +3,10 @@
 The calls that these tests build are made up.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.awkward import fixed_tables
 from tests.support import bag, report, write_source
 from topicloom.learning.classifier import is_held_out, learn_labels
-from topicloom.learning.labels import category_labels
+from topicloom.learning.labels import category_labels, topic_labels
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import current_run
 from topicloom.plans import learning
@@ -21,6 +22,23 @@ from topicloom.sources.output import Output
 from topicloom.sources.tables import read_table, read_tables
 
 
+def labels_by_call(labels) -> dict[int, set[str]]:
+    by_call = defaultdict(set)
+    for contact_id, label in labels.collect():
+        by_call[contact_id].add(label)
+    return by_call
+
+
+def purities(spark, source: str, assigned) -> tuple[float, float]:
+    """The share of labelled calls with their cluster's commonest category, and the same for a single cluster."""
+    labels = labels_by_call(category_labels(*read_tables(spark, source, "call_topics", "topic_categories")))
+    labelled, clusters = [row for row in assigned.collect() if row[0] in labels], defaultdict(Counter)
+    for contact_id, cluster, *_ in labelled:
+        clusters[cluster].update(labels[contact_id])
+    best = sum(max(counts.values()) for counts in clusters.values()), max(sum(clusters.values(), Counter()).values())
+    return best[0] / len(labelled), best[1] / len(labelled)
+
+
 def test_categories_beat_the_commonest_label_on_held_out_calls(spark, sample_source, tmp_path):
     predicted = learning.learn_call_category(spark, sample_source, str(tmp_path)).collect()
     labels = set(bag(category_labels(*read_tables(spark, sample_source, "call_topics", "topic_categories"))))
@@ -35,8 +53,16 @@ def test_categories_beat_the_commonest_label_on_held_out_calls(spark, sample_sou
 
 def test_suggestions_beat_the_commonest_topics_on_held_out_calls(spark, sample_source, tmp_path):
     predicted = learning.learn_topic_suggestions(spark, sample_source, str(tmp_path)).collect()
+    labels = labels_by_call(topic_labels(read_table(spark, sample_source, "call_topics")))
+    trained = Counter(label for row in predicted if not row.held_out for label in labels[row.contact_id])
+    classes = sorted(trained, key=lambda label: (-trained[label], label))[:50]
+    judged = [row for row in predicted if row.held_out and labels[row.contact_id].intersection(classes)]
+    hits = sum(bool(labels[row.contact_id].intersection(row.suggested_topics)) for row in judged)
+    baseline = sum(bool(labels[row.contact_id].intersection(classes[:3])) for row in judged)
+
     figures = report(tmp_path, "model")
-    assert figures["labels"] == 50 and figures["hit_rate"] >= figures["baseline_hit_rate"] + 0.1
+    assert figures["labels"] == 50 and hits >= baseline + 0.1 * len(judged)
+    assert [round(figures[name] * len(judged)) for name in ("hit_rate", "baseline_hit_rate")] == [hits, baseline]
     assert {len(set(row.suggested_topics)) for row in predicted} == {3}
 
 
@@ -60,10 +86,41 @@ def test_the_matcher_finds_the_pairs_of_a_run_that_it_never_saw(spark, sample_so
     assert f1 >= 0.6 and report(tmp_path, "model")["f1"] == pytest.approx(f1)
 
 
+def test_the_last_grouping_affects_no_prediction(spark, small_source, tmp_path):
+    groups = read_table(spark, small_source, "consolidated_topics")
+    last = current_run(groups)
+    dissolved = last.withColumn("topics_list", F.explode(F.split("topics_list", "\n")))
+    dissolved = dissolved.withColumn("group_id", F.xxhash64("lang", "topics_list"))
+    groups.exceptAll(last).union(dissolved).write.parquet(str(tmp_path / "consolidated_topics.parquet"))
+    predicted = bag(learning.learn_topic_matcher(spark, small_source))
+    assert predicted and bag(learning.learn_topic_matcher(spark, str(tmp_path))) == predicted
+
+
+@pytest.mark.parametrize("suffix", ["", " Case {}."])
+def test_a_few_common_intents_are_told_apart(spark, tmp_path, suffix):
+    intents = ["lost claim form", "loan rate", "new address", "missed premium", "fund switch", "tax statement"]
+    calls = [
+        {"short_summary": f"The customer asks about a {intent}.{suffix.format(n)}", "topics": [f"{intent} | b | c"]}
+        for n, intent in enumerate(intents * 200)
+    ]
+    source = write_source(tmp_path, call_topics=calls, topic_categories=[{"level1": intent} for intent in intents])
+    assert purities(spark, source, learning.cluster_call_summaries(spark, source))[0] >= 0.9
+
+
+def test_themes_of_the_sample_calls_follow_their_categories(spark, sample_source, tmp_path):
+    themes = learning.discover_call_themes(spark, sample_source, str(tmp_path)).collect()
+    assigned = spark.read.parquet(str(tmp_path / "call_themes"))
+    purity, single = purities(spark, sample_source, assigned)
+    assert purity >= single + 0.1 and len({theme.lang for theme in themes}) > 1
+    texts = latest_texts(read_table(spark, sample_source, "call_transcripts"))
+    assert sum(theme.calls for theme in themes) == assigned.count() == texts.count()
+
+
 def test_summary_clusters_are_purer_than_one_cluster(spark, sample_source, tmp_path):
     assigned = learning.cluster_call_summaries(spark, sample_source, str(tmp_path))
     figures = report(tmp_path, "clusters")
-    assert figures["purity"] >= figures["single_cluster_purity"] + 0.1
+    purity, single = purities(spark, sample_source, assigned)
+    assert purity >= single + 0.1 and (figures["purity"], figures["single_cluster_purity"]) == (purity, single)
     sizes = bag(assigned.select("cluster_id", "cluster_size"))
     assert all(0 <= cluster < 50 and size == rows for (cluster, size), rows in sizes.items())
     assert spark.read.parquet(str(tmp_path / "clusters")).where(F.size("leading_words") > 0).count() == len(sizes)
@@ -108,6 +165,32 @@ def test_wordings_without_a_common_word_are_grouped_by_their_calls(spark, tmp_pa
     assert sorted(map(sorted, groups.values())) == [[f"one{n}", f"other{n}"] for n in range(6)]
 
 
+def test_a_wording_used_in_two_languages_unites_the_wordings_of_both(spark, tmp_path):
+    english, spanish = planted_calls(subjects=4, calls_each=30), planted_calls(subjects=4, calls_each=30)
+    for n, row in enumerate(spanish):
+        wording = ["uno", "uno", "otro", "otro", "one"][n % 5]
+        text = f"CUSTOMER: hola cosa{n // 30} asunto{n // 30}"
+        row.update(lang="Spanish", transcript_masked=text, topics=[f"Claim | Form | {wording}{n // 30}"])
+    rows = english + spanish
+    source = write_source(tmp_path, call_topics=rows, call_transcripts=rows, **fixed_tables())
+    grouped = learning.group_topics_by_meaning(spark, source).collect()
+    assert len(grouped) == 16 and all(row.group_size == 4 and row.group_topic[-1] == row.topic[-1] for row in grouped)
+
+
+def test_meaning_groups_agree_with_saved_groups_on_first_levels_that_tuning_never_saw(spark, sample_source):
+    grouped = learning.group_topics_by_meaning(spark, sample_source).collect()
+    group_of = {row.topic: row.group_topic for row in grouped if crc32(row.topic.split("|")[0].strip(" ").encode()) % 2}
+    saved = defaultdict(dict)
+    for group in read_table(spark, sample_source, "consolidated_topics").collect():
+        members = group_of.keys() & group.topics_list.split("\n")
+        saved[group.run_id, group.lang] |= dict.fromkeys(members, group.group_id)
+    pairs = Counter(
+        (group_of[a] == group_of[b], run[a] == run[b]) for run in saved.values() for a, b in combinations(run, 2)
+    )
+    right, invented, missed = pairs[True, True], pairs[True, False], pairs[False, True]
+    assert right / (right + invented) >= 0.6 and right / (right + missed) >= 0.3
+
+
 @pytest.mark.parametrize(
     "plan",
     [

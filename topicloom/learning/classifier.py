@@ -1,133 +1,79 @@
 """Labels for calls from their text alone, so that further calls need no model request.
 
-A call has several topics, so every label gets a linear model of its own: a ridge regression on the few terms that
-go with it most. Training takes two passes however many labels there are, one that counts terms per label and one
-that sums each label's normal equations. Only those, a few dozen unknowns each, leave the cluster to be solved.
+The model is linear in all terms of a text, and is a table with a row per term. A term's evidence for a label is how
+far it lifts the label from its usual share towards certainty. A text's score adds up a high power of that evidence,
+so one telling word outweighs any amount of small talk. Training is one aggregation, and prediction is one join.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import each_and_total
 from topicloom.functions.text import terms
-from topicloom.operators.ranking import top_values
+from topicloom.operators.joins import broadcast_if_few, splittable_join
 from topicloom.sources.output import Output
 from topicloom.sources.workspace import materialize
 
 HOLD_OUT_ONE_IN = 5
-CUES_PER_LABEL = 40
-MIN_Z_SCORE = 2.0
-RIDGE = 5.0
+# Every term starts from this many imagined calls with the usual labels, which tempers the evidence of rare terms.
+PRIOR_CALLS = 5
+POWER = 4
 
-_RANKED = "struct<labels: array<string>, confidence: double>"
+_LABEL_SCHEMA = pa.schema({"place": pa.int32(), "label": pa.string(), "share": pa.float64()})
 
 
-class LabelModel(NamedTuple):
-    """One label's score: the intercept plus the weights of those cues that a text contains."""
+def is_held_out() -> Column:
+    """Whether a call is kept from training, to measure the model on."""
+    return F.col("contact_id") % HOLD_OUT_ONE_IN == 0
 
-    label: str
-    cues: list[str]
-    weights: list[float]
-    intercept: float
 
+def train(examples: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Per term of the rows ``(terms, labels)``, its ``weights`` for the labels that have these usual ``shares``."""
+    targets = {f"has_{at}": F.array_contains("labels", label).cast("int") for at, label in enumerate(shares)}
+    counted = (
+        examples.withColumns(targets)
+        .select(F.explode("terms").alias("term"), *targets)
+        .groupBy("term")
+        .agg(F.count("*").alias("calls"), F.array(*map(F.sum, targets)).cast("array<bigint>").alias("labelled"))
+    )
 
-def _as_table(models: Sequence[LabelModel]) -> pa.Table:
-    types = (pa.string(), pa.list_(pa.string()), pa.list_(pa.float64()), pa.float64())
-    return pa.Table.from_pylist([model._asdict() for model in models], pa.schema(zip(LabelModel._fields, types)))
+    def weight(labelled: Column, usual: Column) -> Column:
+        lift = F.try_divide(labelled - F.col("calls") * usual, (F.col("calls") + PRIOR_CALLS) * (1 - usual))
+        return F.pow(F.greatest(lift, F.lit(0.0)), POWER)
 
+    usual_shares = F.lit(list(shares.values())).cast("array<double>")
+    return counted.select("term", F.zip_with("labelled", usual_shares, weight).alias("weights"))
 
-def is_held_out() -> Column:
-    """Whether a call is kept from training, to measure the model on."""
-    return F.col("contact_id") % HOLD_OUT_ONE_IN == 0
 
+def rank_labels(calls: DataFrame, labels: DataFrame, weights: DataFrame, guesses: int) -> DataFrame:
+    """Replace the ``terms`` of distinct calls by ``ranked``: the best ``labels``, and the ``confidence`` in the first.
 
-def _presence(texts: pa.Array, cues: Sequence[Sequence[str]]) -> Iterator[np.ndarray]:
-    """For each list of cues, the 0/1 matrix of which text (a list of terms) contains which of them."""
-    column = {cue: at for at, cue in enumerate(sorted(set().union(*cues)))}
-    found = pc.index_in(pc.list_flatten(texts), pa.array(list(column), pa.string())).fill_null(len(column))
-    present = np.zeros((len(texts), len(column) + 1), dtype=bool)
-    present[pc.list_parent_indices(texts).to_numpy(), found.to_numpy()] = True
-    return (present[:, [column[cue] for cue in own]].astype(float) for own in cues)
+    ``labels`` and ``weights`` are the saved tables ``model_labels`` and ``model``.
+    """
+    known = sorted(labels.collect())
+    if not known:
+        nothing = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("confidence"))
+        return calls.drop("terms").withColumn("ranked", nothing)
 
+    def standing(place: int, label: str, share: float) -> Column:
+        score = F.coalesce(F.sum(F.col("weights")[place]), F.lit(0.0)) + share**POWER
+        return F.struct((-F.round(score, 12)).alias("deficit"), F.lit(place), F.lit(label).alias("label"))
 
-def _choose_cues(examples: DataFrame, label_calls: dict[str, int]) -> dict[str, list[str]]:
-    """Per label, the terms whose calls have it most clearly more often than all calls do."""
-    all_calls = examples.count()
-    rate = F.map_from_arrays(F.lit(list(label_calls)), F.lit(list(label_calls.values())))[F.col("label")] / all_calls
-    term_calls = F.max("calls").over(Window.partitionBy("term"))
-    variance = term_calls * rate * (1 - rate) * (1 - term_calls / all_calls)
-    scored = (
-        examples.select("terms", F.explode(each_and_total("labels")).alias("label"))
-        .select(F.explode("terms").alias("term"), "label")
-        .groupBy("term", "label")
-        .agg(F.count("*").alias("calls"))
-        .withColumn("z_score", (F.col("calls") - term_calls * rate) / F.sqrt(variance + 1))
-        .where(F.col("z_score") > MIN_Z_SCORE)
-    )
-    strongest = top_values(scored, ["label"], [F.desc("z_score"), "term"], CUES_PER_LABEL, "term", "cues")
-    chosen = dict(strongest.collect())
-    return {label: chosen.get(label, []) for label in label_calls}
-
-
-def train(examples: DataFrame, label_calls: dict[str, int]) -> list[LabelModel]:
-    """Fit one model per label on rows of ``terms`` and ``labels``. ``label_calls`` counts each label's rows."""
-    if not label_calls:
-        return []
-    cues = _choose_cues(examples, label_calls)
-
-    def sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros((len(own) + 2, len(own) + 2)) for own in cues.values()]
-        for batch in batches:
-            features = _presence(batch["terms"], list(cues.values()))
-            targets = _presence(batch["labels"], [[label] for label in cues])
-            for total, x, y in zip(totals, features, targets):
-                design = np.hstack([x, np.ones_like(y), y])
-                total += design.T @ design
-        yield pa.record_batch({"label": list(cues), "moments": [total.ravel() for total in totals]})
-
-    def solve(label: str, moments: np.ndarray) -> LabelModel:
-        size = len(cues[label])
-        equations = moments.reshape(size + 2, size + 2)[:-1]
-        penalty = np.diag([RIDGE] * size + [0.0])
-        *weights, intercept = np.linalg.solve(equations[:, :-1] + penalty, equations[:, -1]).tolist()
-        return LabelModel(label, cues[label], weights, intercept)
-
-    per_task = examples.select("terms", "labels").mapInArrow(sum_moments, "label string, moments array<double>")
-    summed = per_task.groupBy("label").agg(Summarizer.sum(array_to_vector(F.col("moments"))))
-    return [solve(label, moments.toArray()) for label, moments in summed.collect()]
-
-
-def rank_labels(saved_models: DataFrame, guesses: int, text_terms: Column) -> Column:
-    """A struct of the ``guesses`` best ``labels`` for a text, best first, and the ``confidence`` in the first."""
-    models = sorted(LabelModel(*row) for row in saved_models.collect())
-    if not models:
-        return F.struct(F.array(), F.lit(0.0)).cast(_RANKED)
-
-    @F.arrow_udf(_RANKED)
-    def rank(texts: pa.Array) -> pa.Array:
-        features = _presence(texts, [model.cues for model in models])
-        scores = np.column_stack([(x * m.weights).sum(axis=1) + m.intercept for x, m in zip(features, models)])
-        names = np.array([model.label for model in models], dtype=object)
-        best = names[np.argsort(-scores, kind="stable")[:, :guesses]]
-        columns = [pa.array(best.tolist(), pa.list_(pa.string())), pa.array(scores.max(axis=1).clip(0, 1))]
-        return pa.StructArray.from_arrays(columns, ["labels", "confidence"])
-
-    return rank(text_terms)
+    key = calls.drop("terms").columns
+    said = calls.select(*key, F.explode_outer("terms").alias("term"))
+    # A row of weights is about as wide as one narrow row for every eight labels.
+    weights = broadcast_if_few(weights, weights.count() * (len(known) // 8 + 1))
+    best = F.slice(F.sort_array(F.array(*(standing(*label) for label in known))), 1, guesses).alias("best")
+    confidence = F.least(F.pow(-F.col("best")[0]["deficit"], 1 / POWER), F.lit(1.0)).alias("confidence")
+    ranked = F.struct(F.col("best.label").alias("labels"), confidence).alias("ranked")
+    return splittable_join(said, weights, ["term"], "left").groupBy(*key).agg(best).select(*key, ranked)
 
 
 def learn_labels(texts: DataFrame, labels: DataFrame, output: Output, max_labels: int, guesses: int) -> DataFrame:
     """Learn the commonest labels from the calls that are not held out, and rank them for every call.
 
-    The models are saved as the table ``model``, and predictions come from that table. The report gives the share
-    of labelled held-out calls with a right guess, and the same for always guessing the commonest labels.
+    The model is saved as the tables ``model_labels`` and ``model``, and predictions come from these. The report gives
+    the share of labelled held-out calls with a right guess, and the same for always guessing the commonest labels.
     """
     features = {"held_out": is_held_out(), "terms": terms("transcript_masked")}
     calls = materialize(texts.withColumns(features).select("contact_id", *features))
@@ -138,9 +84,13 @@ def learn_labels(texts: DataFrame, labels: DataFrame, output: Output, max_labels
     learned = labels.where(F.col("label").isin(list(label_calls)))
     per_call = learned.groupBy("contact_id").agg(F.collect_list("label").alias("labels"))
 
-    models = train(training.join(per_call, "contact_id"), label_calls)
-    saved = output.save("model", output.spark.createDataFrame(_as_table(models)))
-    ranked = materialize(calls.withColumn("ranked", rank_labels(saved, guesses, F.col("terms"))).drop("terms"))
+    examples = training.join(per_call, "contact_id")
+    all_calls = examples.count()
+    shares = {label: count / all_calls for label, count in label_calls.items()}
+    columns = [list(range(len(shares))), list(shares), list(shares.values())]
+    listed = output.spark.createDataFrame(pa.table(columns, schema=_LABEL_SCHEMA)).coalesce(1)
+    model = output.save("model_labels", listed), output.save("model", train(examples, shares))
+    ranked = materialize(rank_labels(calls, *model, guesses))
 
     def hit_rate(guessed: Column) -> Column:
         return F.avg(F.arrays_overlap("labels", guessed).cast("int"))
@@ -154,5 +104,5 @@ def learn_labels(texts: DataFrame, labels: DataFrame, output: Output, max_labels
             hit_rate(F.lit(list(label_calls)[:guesses])).alias("baseline_hit_rate"),
         )
     )
-    output.report("model", labels=len(models), **figures.first().asDict())
+    output.report("model", labels=len(shares), **figures.first().asDict())
     return ranked

@@ -1,7 +1,7 @@
 """Calls clustered by their summaries alone, and how well those clusters agree with the calls' labels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +12,7 @@ from topicloom.session import shuffle_partitions
 from topicloom.settings import SAMPLE_SEED
 from topicloom.sources.workspace import materialize
 
-MAX_TERMS = 4096
-BOILERPLATE_SHARE = 0.1
+FEATURES = 1 << 14
 LEADING_WORDS = 8
 
 
@@ -24,16 +23,28 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
     return materialize(laid_out.withColumn("terms", terms("text")))
 
 
-def _count_terms(texts: DataFrame) -> CountVectorizerModel:
-    """The terms to learn from. Those in over a tenth of the texts are the phrases that every call is made of."""
-    counter = CountVectorizer(vocabSize=MAX_TERMS, minDF=0, maxDF=BOILERPLATE_SHARE)
-    return counter.setInputCol("terms").setOutputCol("counts").fit(texts)
+def hashed_terms(rows: DataFrame) -> DataFrame:
+    """Add ``present``: all of a row's ``terms`` as a 0/1 vector of fixed length."""
+    return HashingTF(inputCol="terms", outputCol="present", numFeatures=FEATURES, binary=True).transform(rows)
 
 
-def describe(clustered: DataFrame) -> DataFrame:
+def k_means(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Replace the vectors ``present`` and ``weighted`` by the ``cluster_id`` of the latter's direction.
+
+    Every row takes part in every step, with its ``calls`` as its weight.
+    """
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(rows)
+    # The block solver fails where there are fewer distinct rows than clusters.
+    trainer = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="calls", predictionCol="cluster_id", solver="row")
+    model = trainer.fit(vectors)
+    return materialize(model.transform(vectors).drop("present", "weighted", "features"))
+
+
+def describe(clustered: DataFrame, importance: DataFrame | None = None) -> DataFrame:
     """Per cluster, its ``calls`` and ``leading_words``: the terms that are frequent in it and rare outside it.
 
-    The broadcast, and a term's window, hold one row per cluster.
+    A table of each ``term`` with its ``importance`` scales their claims. The broadcast, and a term's window, hold
+    one row per cluster.
     """
     sizes = materialize(clustered.groupBy("cluster_id").agg(F.sum("calls").alias("calls")))
     inside = F.col("inside")
@@ -45,6 +56,9 @@ def describe(clustered: DataFrame) -> DataFrame:
         .join(F.broadcast(sizes), "cluster_id")
         .withColumn("weight", inside * F.ln(inside / F.col("calls") / usual_share))
     )
+    if importance is not None:
+        weighed = splittable_join(telling, importance.where(F.col("importance") > 0), ["term"])
+        telling = weighed.withColumn("weight", F.col("weight") * F.col("importance"))
     leading = top_values(telling, ["cluster_id"], [F.desc("weight"), "term"], LEADING_WORDS, "term", "leading_words")
     return sizes.join(leading, "cluster_id", "left").withColumn("leading_words", F.coalesce("leading_words", F.array()))
 
@@ -57,16 +71,12 @@ def latest_summaries(calls: DataFrame, language: str) -> DataFrame:
 
 
 def cluster_texts(calls: DataFrame, clusters: int, seed: int = SAMPLE_SEED) -> DataFrame:
-    """The calls' distinct texts with a ``cluster_id``: k-means on unit-length TF-IDF vectors."""
+    """The calls' distinct texts with a ``cluster_id``: k-means on unit-length TF-IDF vectors of all their terms."""
     texts = _distinct_texts(calls)
-    counter = _count_terms(texts)
-    if not counter.vocabulary:
+    if texts.isEmpty():
         return texts.withColumn("cluster_id", F.lit(0))
-    counts = counter.transform(texts)
-    weighted = IDF(inputCol="counts", outputCol="weighted").fit(counts).transform(counts)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    model = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="calls", predictionCol="cluster_id").fit(vectors)
-    return materialize(model.transform(vectors).select(*texts.columns, "cluster_id"))
+    hashed = hashed_terms(texts)
+    return k_means(IDF(inputCol="present", outputCol="weighted").fit(hashed).transform(hashed), clusters, seed)
 
 
 def with_cluster(calls: DataFrame, clustered: DataFrame) -> DataFrame:

@@ -20,11 +20,15 @@ from topicloom.operators.set_similarity import JaccardJoin, longest_set, shared_
 from topicloom.sources.workspace import materialize
 
 MIN_OVERLAP = Fraction(1, 2)
+MIN_SCORE = 0.5
 MIN_EVIDENCE = 3
-# A rewording that changes more tokens than this does not show which of them stands for which.
-MAX_SWAPPED = 4
+# A token that a rewording drops may stand for any that it adds within this many places.
+SWAP_REACH = 3
+# An entry that the model put in several groups is weaker evidence than one in a single group.
+STRADDLER_WEIGHT = 0.5
 PATTERN = ["agreeing", "differing", "differing_unknown"]
 
+_SLICE_BYTES = 1_000_000
 _LEVEL2 = "|"
 _UNKNOWN = "?"
 
@@ -40,9 +44,10 @@ def _tokens() -> Column:
 def _rewordings(grouping: SavedGrouping) -> DataFrame:
     """Each entry's ``own`` tokens, and those ``gone`` and ``come`` in its neighbours within its cohort.
 
-    This evidence grows with the entries, not with their pairs. A cohort is no larger than one saved group.
+    This evidence grows with the entries, not with their pairs. A large cohort is cut into slices by hash.
     """
-    neighbours = Window.partitionBy(*LIST_KEY, "cohort").orderBy(F.xxhash64("run_id", "topic"), "topic")
+    in_slice = F.pmod(F.xxhash64("topic"), F.floor(F.col("cohort_bytes") / _SLICE_BYTES) + 1)
+    neighbours = Window.partitionBy(*LIST_KEY, "cohort", in_slice).orderBy(F.xxhash64("run_id", "topic"), "topic")
     return materialize(
         grouping.entries.withColumn("own", _tokens())
         .withColumn("other", F.lag("own").over(neighbours))
@@ -54,13 +59,19 @@ def _rewordings(grouping: SavedGrouping) -> DataFrame:
 
 def _synonyms(rewordings: DataFrame, usage: DataFrame) -> DataFrame:
     """Each ``token`` that mostly gives way to one commoner ``meaning``, and how often it was ``swapped`` for it."""
+    # The more tokens change at once, the less each pairing of them counts.
+    weight = F.least(F.lit(1), (SWAP_REACH + 1) / F.greatest(F.size("gone"), F.size("come"), F.lit(1)))
+
+    def with_nearby(token: Column, at: Column) -> Column:
+        nearby = F.slice("come", F.greatest(at - SWAP_REACH, F.lit(0)) + 1, 2 * SWAP_REACH + 1)
+        return F.struct(token.alias("token"), nearby.alias("nearby"))
+
     swaps = (
-        rewordings.where(F.greatest(F.size("gone"), F.size("come")) <= MAX_SWAPPED)
-        .select(F.explode("gone").alias("token"), "come")
-        .select("token", F.explode("come").alias("meaning"))
+        rewordings.select(weight.cast("decimal(7,6)").alias("weight"), F.inline(F.transform("gone", with_nearby)))
+        .select("weight", "token", F.explode("nearby").alias("meaning"))
         .where(F.col("token").startswith(_LEVEL2) == F.col("meaning").startswith(_LEVEL2))
         .groupBy("token", "meaning")
-        .agg(F.count("*").alias("swapped"))
+        .agg(F.sum("weight").alias("swapped"))
         .where(F.col("swapped") >= 2)
     )
     meanings = usage.select(F.col("token").alias("meaning"), F.col("seen").alias("meaning_seen"))
@@ -119,16 +130,16 @@ def learn_match_rates(grouping: SavedGrouping, lexicon: DataFrame) -> DataFrame:
     """Per pattern, the ``candidates`` that showed it and the ``matches`` among them: those of one cohort.
 
     Every entry is compared with the shortest wording on each of its subsets, so training is linear in the entries.
-    An entry that the model put in several groups is no evidence either way.
     """
-    sets = _interpreted(grouping.entries.where("NOT straddles"), lexicon)
+    sets = _interpreted(grouping.entries, lexicon)
     compared = _overlap(sets).spanning_pairs(sets).withColumns(_pattern())
-    matches = F.count_if(F.col("a.cohort") == F.col("b.cohort"))
-    return compared.groupBy(*PATTERN).agg(F.count("*").alias("candidates"), matches.alias("matches"))
+    weight = F.when(F.col("a.straddles") | F.col("b.straddles"), STRADDLER_WEIGHT).otherwise(1.0)
+    matches = total(F.when(F.col("a.cohort") == F.col("b.cohort"), weight))
+    return compared.groupBy(*PATTERN).agg(F.sum(weight).alias("candidates"), matches.alias("matches"))
 
 
-def predict_matches(entries: DataFrame, lexicon: DataFrame, rates: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The pairs ``a`` and ``b`` of entries that likely mean the same, going by their two texts, with a ``score``.
+def score_candidates(entries: DataFrame, lexicon: DataFrame, rates: DataFrame) -> DataFrame:
+    """The candidate pairs ``a`` and ``b`` of entries, with a ``score``: how likely their two texts mean the same.
 
     Every pattern starts from one imagined candidate that matches as far as the tokens overlap, which decides
     the patterns that training never saw.
@@ -140,18 +151,30 @@ def predict_matches(entries: DataFrame, lexicon: DataFrame, rates: DataFrame, mi
         splittable_join(candidates, broadcast_if_few(rates, rates.count()), PATTERN, "left")
         .fillna(0, ["candidates", "matches"])
         .withColumn("score", (F.col("matches") + overlap * overlap) / (F.col("candidates") + 1))
-        .where(F.col("score") >= min_score)
         .select(*LIST_KEY, *(F.col(side).dropFields("words").alias(side) for side in "ab"), "score")
     )
 
 
-def accuracy(predicted: DataFrame, truth: SavedGrouping) -> dict:
-    """Precision, recall and F1 of predicted pairs against the model's groups; None where undefined."""
-    pair = [*LIST_KEY, F.least("a.topic", "b.topic"), F.greatest("a.topic", "b.topic")]
-    in_one_cohort = F.col("a.cohort") == F.col("b.cohort")
-    across = materialize(truth.pairs_across_cohorts().select(*pair))
-    true = truth.pairs_within_cohorts().agg(total("pairs")).first()[0] + across.count()
-    found, right = predicted.agg(F.count("*"), F.count_if(in_one_cohort)).first()
-    right += predicted.where(~in_one_cohort).select(*pair).intersect(across).count()
-    ratios = {"precision": (right, found), "recall": (right, true), "f1": (2 * right, found + true)}
+def is_likely() -> Column:
+    """Whether a scored candidate is predicted to be a match."""
+    return F.col("score") >= MIN_SCORE
+
+
+def accuracy(candidates: DataFrame, truth: SavedGrouping) -> dict:
+    """Precision, recall and F1 of the likely candidates against the model's groups; None where undefined.
+
+    ``candidate_recall`` is the share of true pairs that overlap enough to be scored at all, which bounds the recall.
+    """
+    across = truth.kinds_that_meet()
+    true = truth.pairs_within_cohorts().select("pairs").union(across.select("pairs")).agg(total("pairs")).first()[0]
+    kinds = {"kind_a": F.least("a.kind", "b.kind"), "kind_b": F.greatest("a.kind", "b.kind")}
+    judged = splittable_join(candidates.withColumns(kinds), across, [*LIST_KEY, *kinds], "left")
+    is_true = (F.col("a.cohort") == F.col("b.cohort")) | F.col("pairs").isNotNull()
+    found, right, seen = judged.agg(*map(F.count_if, (is_likely(), is_likely() & is_true, is_true))).first()
+    ratios = {
+        "precision": (right, found),
+        "recall": (right, true),
+        "f1": (2 * right, found + true),
+        "candidate_recall": (seen, true),
+    }
     return {name: part / whole if whole else None for name, (part, whole) in ratios.items()}

@@ -1,96 +1,83 @@
 """Topics grouped by what is said in their calls, not by how they are worded.
 
-A topic's cues in a language are the few terms that many of its calls contain and other calls seldom do. Wordings of
-one subject are given to the same kind of call and so get the same cues, though they share no word.
-The model also labels some calls in another language than they are held in. Such a wording has cues in both
-languages and ties the subject's wordings in one to those in the other.
+A topic's profile in a language weighs every term by how much more of its calls than of all calls contain it.
+Wordings of one subject are given to the same kind of call, so the calls of a rare wording bear out the profile of a
+common one, though the two share no word.
+
+The languages' terms have nothing in common. They are tied by the topics that the model gives to calls in more than
+one language, as when it answers a Spanish call in English. A subject without such a wording stays apart by language.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.arrays import distinct_values
 from topicloom.functions.text import terms
-from topicloom.functions.topics import leading_topic
+from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import broadcast_if_few, splittable_join, with_group_totals
-from topicloom.operators.ranking import first_row, top_values
-from topicloom.operators.vocabulary import kept_topics
+from topicloom.operators.joins import splittable_join, with_group_totals
+from topicloom.operators.ranking import first_row, top_rows
+from topicloom.operators.vocabulary import each_mention, kept_topics
 from topicloom.sources.workspace import materialize
 
-CUES = 6
-MIN_CALLS = 2
-MIN_CUE_SHARE = 0.4
-MAX_OVERALL_SHARE = 0.4
-MIN_SURPRISE = 3.0
+MIN_FIT = 0.8
+# A term speaks for the best established topics that it marks. That keeps the search linear in the vocabulary.
+ANCHORS_PER_TERM = 20
+# The doubt in a fit that rests on one call. It shrinks by the same factor with every further call.
+DOUBT = 0.25
 
 
-def _term_shares(calls: DataFrame, key: list[str], name: str) -> DataFrame:
-    """Per ``key`` and term that recurs in it: the ``calls`` with the term, and their share as ``name``."""
-    with_term = (
-        calls.select(*key, F.explode("terms").alias("term"))
-        .groupBy(*key, "term")
-        .agg(F.count("*").alias("calls"))
-        .where(F.col("calls") >= MIN_CALLS)
-    )
+def _term_counts(calls: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key`` and term, the ``calls`` with the term and ``all_calls`` of the key."""
+    with_term = calls.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
     in_all = calls.groupBy(*key).agg(F.count("*").alias("all_calls"))
-    return splittable_join(with_term, in_all, key).withColumn(name, F.col("calls") / F.col("all_calls"))
-
-
-def topic_cues(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
-    """Per language and topic with enough evidence, up to ``CUES`` telling terms as ``cues``, strongest first.
-
-    A call's latest text goes with its latest list of topics, so a line that is dialled over and over is one call.
-    """
-    answers = calls.select("contact_id", "saved_at", "lang", distinct_values("topics").alias("topics"))
-    latest = first_row(answers.where(F.size("topics") > 0), ["contact_id"], [F.desc("saved_at"), "topics", "lang"])
-    spoken = texts.join(latest, "contact_id").select("lang", "topics", terms("transcript_masked").alias("terms"))
-    spoken = materialize(spoken)
-    overall = materialize(_term_shares(spoken, ["lang"], "overall").select("lang", "term", "overall"))
-    is_everyday = F.col("overall") > MAX_OVERALL_SHARE
-
-    # Everyday terms are half of all that is said. A language has at most 1/MAX_OVERALL_SHARE average calls' worth.
-    everyday = materialize(overall.where(is_everyday).groupBy("lang").agg(F.collect_list("term").alias("everyday")))
-    labelled = splittable_join(spoken, broadcast_if_few(everyday, overall.where(is_everyday).count()), ["lang"], "left")
-    labelled = labelled.withColumn("terms", F.coalesce(F.array_except("terms", "everyday"), "terms"))
-    labelled = labelled.select("lang", "terms", F.explode("topics").alias("topic"))
-    labelled = splittable_join(labelled, broadcast_if_few(topics, topics.count()), ["topic"], "semi")
-
-    inside = _term_shares(labelled, ["lang", "topic"], "inside").where(F.col("inside") >= MIN_CUE_SHARE)
-    telling = (
-        splittable_join(inside, overall, ["lang", "term"])
-        .withColumn("surprise", F.col("calls") * F.ln(F.col("inside") / F.col("overall")))
-        .where(F.col("surprise") >= MIN_SURPRISE)
-    )
-    return top_values(telling, ["lang", "topic"], [F.desc("surprise"), "term"], CUES, "term", "cues")
+    return splittable_join(with_term.withColumnRenamed("count", "calls"), in_all, key)
 
 
-def _subjects(cued: DataFrame) -> DataFrame:
-    """Per language and topic, the best established ``subject`` of its first level that its cues contain.
+def topic_profiles(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
+    """Per language and topic, every term that is commoner in its calls than usual, with that ``excess``.
 
-    A subject is the two strongest cues of some topic, and is established by the mentions of such topics. A rare
-    wording, whose strongest cues are partly chance, thus joins the subject of a common one.
+    The term's ``weight`` in the profile leaves out one of its calls, so that what a single call says weighs nothing.
     """
-    scope = ["level1", "lang", "subject"]
-    own = cued.withColumn("subject", F.sort_array(F.slice("cues", 1, 2)))
-    established = own.groupBy(*scope).agg(F.sum("mentions").alias("standing"))
-    contained = (
-        cued.withColumn("one", F.explode("cues"))
-        .withColumn("other", F.explode("cues"))
-        .where("one < other")
-        .select("level1", "lang", "topic", F.array("one", "other").alias("subject"))
+    mentioned = each_mention(calls, "contact_id", "lang").distinct()
+    labels = materialize(splittable_join(mentioned, topics, ["topic"], "semi"))
+    spoken = materialize(texts.select("contact_id", terms("transcript_masked").alias("terms")))
+    share = F.col("calls") / F.col("all_calls")
+    usual = _term_counts(spoken.join(labels.select("contact_id", "lang").distinct(), "contact_id"), ["lang"])
+    inside = _term_counts(splittable_join(labels, spoken, ["contact_id"]), ["lang", "topic"])
+    raised = splittable_join(inside, usual.select("lang", "term", share.alias("usual")), ["lang", "term"])
+    assured = F.greatest(share - 1 / F.col("all_calls") - F.col("usual"), F.lit(0.0))
+    figures = {"excess": share - F.col("usual"), "weight": F.pow(assured, 3) * F.ln(share / F.col("usual"))}
+    profiles = raised.where(share > F.col("usual")).withColumns({"level1": level(1), **figures})
+    return materialize(profiles.drop("calls", "usual"))
+
+
+def _best_fits(profiles: DataFrame) -> DataFrame:
+    """Per language and topic, the commoner ``anchor`` of its first level whose profile its calls bear out best."""
+    key = ["lang", "level1", "term"]
+    weighed = with_group_totals(profiles.where(F.col("weight") > 0), ["lang", "topic"], whole=F.sum("weight"))
+    part = F.col("weight") / F.col("whole")
+    anchors = top_rows(weighed, key, [F.round(part * F.col("all_calls"), 9).desc(), "topic"], ANCHORS_PER_TERM)
+    anchors = anchors.select(*key, "topic", "all_calls", "excess", part)
+    met = splittable_join(profiles, anchors.toDF(*key, "anchor", "anchor_calls", "anchor_excess", "part"), key)
+
+    borne_out = F.sum(F.col("part") * F.least(F.col("excess") / F.col("anchor_excess"), F.lit(1.0)))
+    trust = (1 - F.pow(F.lit(DOUBT), "all_calls")) * (1 - DOUBT / F.col("anchor_calls"))
+    fits = (
+        met.where("(all_calls, topic) < (anchor_calls, anchor)")
+        .groupBy("lang", "level1", "topic", "all_calls", "anchor", "anchor_calls")
+        .agg(F.round(borne_out * trust, 9).alias("fit"))
+        .where(F.col("fit") >= MIN_FIT)
     )
-    return first_row(splittable_join(contained, established, scope), ["lang", "topic"], [F.desc("standing"), "subject"])
+    return first_row(fits, ["lang", "topic"], [F.desc("fit"), "anchor"])
 
 
 def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame) -> DataFrame:
     """Every vocabulary topic with its group's most mentioned topic, size and mentions.
 
-    Topics of one first level are linked if they share a subject in some language. One without cues stands alone.
+    In each of its languages a topic is linked to the one that it fits best. One that fits none stands alone.
     """
     topics = materialize(kept_topics(calls, categories).select("level1", "topic", "mentions"))
-    subjects = _subjects(materialize(topic_cues(texts, calls, topics).join(topics, "topic")))
-    edges = subjects.select("level1", F.col("topic").alias("src"), F.to_json(F.struct("lang", "subject")).alias("dst"))
+    edges = _best_fits(topic_profiles(texts, calls, topics)).selectExpr("level1", "topic AS src", "anchor AS dst")
     return with_group_totals(
         with_component(topics, "topic", edges, ["level1"]),
         ["level1", "component"],

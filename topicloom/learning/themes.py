@@ -1,44 +1,40 @@
 """Themes found in the transcripts alone, without any labels.
 
 Most of a call is small talk. What it is about shows in the words that one side says and the other takes up, so
-only such subject terms are learned from.
+each term is weighed by how strongly its use by the two sides correlates, and the calls are clustered on that.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import terms
-from topicloom.learning.clusters import LEADING_WORDS, MAX_TERMS
+from topicloom.learning.clusters import FEATURES, describe, hashed_terms, k_means
 from topicloom.operators.dialogue import AGENT, CUSTOMER, speech
 from topicloom.session import shuffle_partitions
 from topicloom.settings import SAMPLE_SEED
 from topicloom.sources.workspace import materialize
 
-MIN_ECHO = 0.4
-MIN_TERM_CALLS = 3
-MIN_TERM_SHARE = 0.002
-MAX_TERM_SHARE = 0.5
-CALLS_PER_UPDATE = 2000
-
-THEME_SCHEMA = "theme_id int, calls bigint, leading_words array<string>"
+# A term that was taken up in this many calls has half the importance that its correlation alone would give it.
+HALF_TRUST_CALLS = 5
 
 
 def _both_sides(texts: DataFrame) -> DataFrame:
     """The terms of each call's ``customer`` and ``agent``, laid out by call so that seeded training repeats.
 
-    Where only the customer was recorded, the agent is taken to have said the same.
+    Where the two cannot be told apart, each is taken to have said the whole text.
     """
+    text = F.col("transcript_masked")
+    is_dialogue = text.contains(CUSTOMER) & text.contains(AGENT)
+    sides = {"customer": CUSTOMER, "agent": AGENT}
+    heard = (terms(F.when(is_dialogue, speech(marker)).otherwise(text)).alias(side) for side, marker in sides.items())
     laid_out = texts.repartition(shuffle_partitions(texts.sparkSession), "contact_id")
-    heard = laid_out.sortWithinPartitions("contact_id").withColumn("customer", terms(speech(CUSTOMER)))
-    agent = F.when(F.col("transcript_masked").contains(AGENT), terms(speech(AGENT))).otherwise(F.col("customer"))
-    return materialize(heard.select("customer", agent.alias("agent")))
+    return materialize(laid_out.sortWithinPartitions("contact_id").select("contact_id", *heard))
 
 
-def subject_terms(sides: DataFrame, calls: int) -> list[str]:
-    """The commonest terms whose use by the customer and by the agent correlates at ``MIN_ECHO`` or more."""
+def term_importance(sides: DataFrame, calls: int) -> DataFrame:
+    """Every ``term`` with its ``importance`` from 0 to 1, and the share of calls in which it is ``said``."""
     uses = {"customer": F.col("customer"), "agent": F.col("agent"), "both": F.array_intersect("customer", "agent")}
     by_side = F.create_map(*(part for side, used in uses.items() for part in (F.lit(side), used)))
     shares = (
@@ -49,37 +45,30 @@ def subject_terms(sides: DataFrame, calls: int) -> list[str]:
     )
     customer, agent, both = map(F.col, uses)
     echo = F.try_divide(both - customer * agent, F.sqrt(customer * (1 - customer) * agent * (1 - agent)))
-    is_middling = both.between(MIN_TERM_SHARE, MAX_TERM_SHARE) & (F.round(both * calls) >= MIN_TERM_CALLS)
-    subjects = shares.where(is_middling & (echo >= MIN_ECHO))
-    return [row.term for row in subjects.orderBy(both.desc(), "term").take(MAX_TERMS)]
+    importance = F.pow(F.greatest(echo, F.lit(0.0)), 2) * both / (both + HALF_TRUST_CALLS / max(calls, 1))
+    return materialize(shares.select("term", importance.alias("importance"), (customer + agent - both).alias("said")))
 
 
-def discover_themes(texts: DataFrame, themes: int, updates: int = 20, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each theme's leading words and the calls in which it weighs most: online latent Dirichlet allocation.
+def _feature_weights(importance: DataFrame) -> np.ndarray:
+    """Importance times IDF for each hashed feature: the mean of its terms, by how often each is said."""
+    hashed = hashed_terms(importance.withColumn("terms", F.array("term")))
+    mean = F.round(F.sum(F.col("importance") * -F.ln("said") * F.col("said")) / F.sum("said"), 9)
+    weights = np.zeros(FEATURES)
+    for feature, weight in hashed.groupBy(F.unwrap_udt("present")["indices"][0]).agg(mean).collect():
+        weights[feature] = weight
+    return weights
 
-    Each update learns from a random batch, and together the batches add up to at least one pass over the calls.
-    A call that is all small talk counts for no theme.
-    """
+
+def discover_themes(texts: DataFrame, themes: int, seed: int = SAMPLE_SEED) -> tuple[DataFrame, DataFrame]:
+    """Each theme as ``(theme_id, calls, leading_words)``, and every call's ``theme_id``."""
     sides = _both_sides(texts)
     calls = sides.count()
-    vocabulary = subject_terms(sides, calls)
-    if not vocabulary:
-        return texts.sparkSession.createDataFrame([], THEME_SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "customer", "features")
-    vectors = materialize(counter.transform(sides).select("features"))
-    model = LDA(
-        k=themes,
-        maxIter=updates,
-        subsamplingRate=min(1.0, max(1 / updates, CALLS_PER_UPDATE / calls)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(vectors)
-
-    strongest = F.expr("if(array_max(shares) > 0, int(array_position(shares, array_max(shares))) - 1, NULL)")
-    weighed = model.transform(vectors).select(vector_to_array(F.col("topicDistribution")).alias("shares"))
-    sizes = weighed.groupBy(strongest.alias("theme_id")).agg(F.count("*").alias("calls"))
-    spelt = F.transform("termIndices", lambda at: F.split(F.lit(" ".join(vocabulary)), " ")[at])
-    described = model.describeTopics(LEADING_WORDS).select("topic", spelt).toDF("theme_id", "leading_words")
-    return materialize(sizes).join(described, "theme_id")
+    importance = term_importance(sides, calls)
+    spoken = sides.select("contact_id", F.array_union("customer", "agent").alias("terms"), F.lit(1).alias("calls"))
+    if calls:
+        weigh = ElementwiseProduct(scalingVec=_feature_weights(importance), inputCol="present", outputCol="weighted")
+        themed = k_means(weigh.transform(hashed_terms(spoken)), themes, seed)
+    else:
+        themed = spoken.withColumn("cluster_id", F.lit(0))
+    described = describe(themed, importance).withColumnRenamed("cluster_id", "theme_id")
+    return described, themed.select("contact_id", F.col("cluster_id").alias("theme_id"))

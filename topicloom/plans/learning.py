@@ -10,10 +10,9 @@ from topicloom.learning.meaning import group_by_meaning
 from topicloom.learning.themes import discover_themes
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import latest_run_id
-from topicloom.operators.requests import call_subjects
+from topicloom.operators.ranking import first_row
 from topicloom.operators.saved_groups import SavedGrouping
 from topicloom.operators.similar_topics import pair_columns
-from topicloom.settings import Selection
 from topicloom.sources.output import Output
 from topicloom.sources.tables import read_feeds, read_table, read_tables
 from topicloom.sources.workspace import materialize
@@ -61,9 +60,9 @@ def learn_topic_matcher(spark: SparkSession, source: str, output: str | None = N
     folder = Output(spark, output, "topic-matcher")
     lexicon = folder.save("lexicon", matcher.learn_lexicon(earlier))
     rates = folder.save("match_rates", matcher.learn_match_rates(earlier, lexicon))
-    pairs = materialize(matcher.predict_matches(current.entries, lexicon, rates))
+    pairs = materialize(matcher.score_candidates(current.entries, lexicon, rates))
     folder.report("model", **matcher.accuracy(pairs, current))
-    return pairs.select("lang", *pair_columns(), "score")
+    return pairs.where(matcher.is_likely()).select("lang", *pair_columns(), "score")
 
 
 def cluster_call_summaries(
@@ -83,15 +82,18 @@ def cluster_call_summaries(
     return assigned
 
 
-def discover_call_themes(
-    spark: SparkSession, source: str, selection: Selection = Selection(), count: int = 20
-) -> DataFrame:
-    """Themes in what the customers of the selected calls say, as a first taxonomy that needs no language model.
+def discover_call_themes(spark: SparkSession, source: str, output: str | None = None, count: int = 50) -> DataFrame:
+    """Themes in what is said in all calls, as a first taxonomy that needs no language model.
 
-    One row per theme, with its leading words and the calls in which it weighs most.
+    One row per theme, with its number of calls, its leading words and the language of most of its calls. Every call
+    with a text has one theme, which is saved as ``call_themes``.
     """
-    calls = call_subjects(*read_feeds(spark, source), selection)
-    return discover_themes(calls.withColumnRenamed("user_text", "transcript_masked"), count)
+    headers, transcripts = read_feeds(spark, source)
+    themes, assigned = discover_themes(latest_texts(transcripts), count)
+    assigned = Output(spark, output, "call-themes").save("call_themes", assigned)
+    spoken = assigned.join(headers.select("contact_id", "lang").distinct(), "contact_id").groupBy("theme_id", "lang")
+    main_language = first_row(spoken.count(), ["theme_id"], [F.desc("count"), "lang"]).drop("count")
+    return themes.join(main_language, "theme_id", "left")
 
 
 def group_topics_by_meaning(spark: SparkSession, source: str) -> DataFrame:
