@@ -3,8 +3,9 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import NOON, bag, write_source, write_table
+from tests.support import NOON, bag, report, write_source, write_table
 from topicloom.plans import streams
 from topicloom.session import session_settings
 from topicloom.settings import TOPIC
@@ -37,11 +38,13 @@ def test_a_late_reply_unites_two_episodes(spark, tmp_path):
     def throttled(*minutes: int) -> list[dict]:
         return [{"reply_id": n, "http_status": 429, "received_at": NOON + timedelta(minutes=n)} for n in minutes]
 
-    source, output = write_source(tmp_path / "in", topic_replies=throttled(0, 1, 11)), tmp_path / "out"
-    assert streams.stream_throttle_episodes(spark, source, str(output)).count() == 2
+    source, output = write_source(tmp_path / "in", topic_replies=throttled(0, 1, 11, 9000)), tmp_path / "out"
+    assert streams.stream_throttle_episodes(spark, source, str(output)).count() == 3
     write_table(output / "inbox" / "topic_replies" / "late.parquet", "topic_replies", throttled(6, 1))
     united = streams.stream_throttle_episodes(spark, source, str(output))
-    assert bag(united) == bag([("topic", NOON, NOON + timedelta(minutes=11), 4)])
+    next_week = NOON + timedelta(minutes=9000)
+    assert bag(united) == bag([("topic", NOON, NOON + timedelta(minutes=11), 4), ("topic", next_week, next_week, 1)])
+    assert spark.read.parquet(str(max(output.glob("table/*")))).agg(F.max("ended_at")).first()[0] < next_week
 
 
 def test_rows_that_can_find_no_partner_leave_the_state(spark, tmp_path):
@@ -71,9 +74,23 @@ def test_bounded_lateness_changes_nothing_for_replies_that_come_in_order(spark,
     assert result("1 hour") == result(None)
 
 
-def test_a_large_history_keeps_its_state_in_rocksdb(spark, awkward_source, tmp_path, monkeypatch):
-    on_heap = bag(streams.stream_daily_call_counts(spark, awkward_source))
-    monkeypatch.setattr(replay, "MAX_ROWS_ON_HEAP", 1)
-    assert bag(streams.stream_daily_call_counts(spark, awkward_source, str(tmp_path))) == on_heap
+def test_a_stream_started_on_six_rows_has_all_its_state_partitions_on_disk(spark, tmp_path):
+    source = write_source(tmp_path / "in", call_headers=[{}] * 6)
+    assert streams.stream_daily_call_counts(spark, source, str(tmp_path)).first().calls == 6
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 8
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_hot_call_is_spread_over_partitions_and_late_rows_are_reported(spark, tmp_path):
+    def loads(count: int, **others) -> list[dict]:
+        return [{"contact_id": 1, "loaded_at": NOON + timedelta(hours=n), **others} for n in range(count)]
+
+    source = write_source(tmp_path / "in", call_headers=loads(30), call_transcripts=loads(30, transcript_masked="hi"))
+    pairs = streams.stream_select_calls(spark, source, str(tmp_path))
+    per_partition = bag(pairs.select(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)))
+    assert per_partition.total() == 900 and max(per_partition.values()) <= 450
+    assert report(tmp_path, "stream") == {"rows": 60, "dropped_as_late": 0}
+
+    write_table(tmp_path / "inbox/call_transcripts/late.parquet", "call_transcripts", loads(2, transcript_masked="oh"))
+    assert streams.stream_select_calls(spark, source, str(tmp_path)).count() == 900
+    assert report(tmp_path, "stream") == {"rows": 2, "dropped_as_late": 2}

@@ -27,10 +27,17 @@ def stream_daily_call_counts(
 
 
 def stream_select_calls(
-    spark: SparkSession, source: str, output: str | None = None, selection: Selection = Selection()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    selection: Selection = Selection(),
+    max_lateness: str = jobs.FEED_LATENESS,
 ) -> DataFrame:
-    """The model's queue: each call is appended as soon as its header and transcript have both arrived."""
-    job = partial(jobs.select_calls, selection=selection)
+    """The model's queue: each call is appended as soon as its header and transcript have both arrived.
+
+    Rows that land more than ``max_lateness`` behind the latest load are dropped, and counted in the report.
+    """
+    job = partial(jobs.select_calls, selection=selection, max_lateness=max_lateness)
     return catch_up(source, list(FEEDS), Output(spark, output, "queue"), job)
 
 
@@ -42,24 +49,30 @@ def stream_call_answers(spark: SparkSession, source: str, output: str | None = N
 def stream_vocabulary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The counted vocabulary, kept current as answers are saved."""
     job = partial(jobs.vocabulary, categories=read_table(spark, source, "topic_categories"))
-    return catch_up(source, ["call_topics"], Output(spark, output, "live-vocabulary"), job)
+    return catch_up(source, ["call_topics"], Output(spark, output, "live-vocabulary"), job, unread=["short_summary"])
 
 
 def stream_unknown_topics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One alert for each topic that the current taxonomy has never seen, raised by its third call."""
     known = materialize(known_topics(current_run(read_table(spark, source, "consolidated_topics"))))
-    return catch_up(source, ["call_topics"], Output(spark, output, "alerts"), partial(jobs.unknown_topics, known=known))
+    job = partial(jobs.unknown_topics, known=known)
+    return catch_up(source, ["call_topics"], Output(spark, output, "alerts"), job, unread=["short_summary"])
 
 
-def stream_reply_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_reply_health(
+    spark: SparkSession, source: str, output: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """The model service's answer and throttling rates over a sliding hour."""
-    return catch_up(source, [TOPIC.log], Output(spark, output, "reply-health"), jobs.reply_health)
+    job = partial(jobs.reply_health, max_lateness=max_lateness)
+    return catch_up(source, [TOPIC.log], Output(spark, output, "reply-health"), job)
 
 
-def stream_throttle_episodes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_throttle_episodes(
+    spark: SparkSession, source: str, output: str | None = None, max_lateness: str | None = None
+) -> DataFrame:
     """Bursts of rate limiting in every phase, which show when too many requests run in parallel."""
 
     def job(*logs: DataFrame, folder: str) -> jobs.StreamJob:
-        return jobs.throttle_episodes(dict(zip(PHASES, logs)), folder)
+        return jobs.throttle_episodes(dict(zip(PHASES, logs)), folder, max_lateness=max_lateness)
 
-    return catch_up(source, [phase.log for phase in PHASES], Output(spark, output, "throttling"), job)
+    return catch_up(source, [phase.log for phase in PHASES], Output(spark, output, "throttling"), job, unread=["body"])

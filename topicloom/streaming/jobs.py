@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from topicloom.functions.arrays import distinct_values
 from topicloom.functions.dates import utc_instant, weekday_name
 from topicloom.functions.labels import first_label
+from topicloom.operators.joins import splittable_join
 from topicloom.operators.ranking import first_row, top_rows
 from topicloom.operators.replies import across_phases, decode, decode_allowed
 from topicloom.operators.selection import SELECTED_COLUMNS, eligible_headers, eligible_transcripts
@@ -23,6 +24,9 @@ from topicloom.settings import MIN_MENTIONS, QUARTER, TOPIC, Period, Phase, Sele
 from topicloom.sources.stored import Merge, StoredTable, latest_by
 from topicloom.sources.workspace import materialize
 
+FEED_LATENESS = "1 hour"
+CALL_SALTS = 8
+
 
 class StreamJob(NamedTuple):
     """A job that only lacks its trigger and start, and a function that reads its output table as it is now."""
@@ -68,12 +72,14 @@ def select_calls(
     folder: str,
     selection: Selection = Selection(),
     max_wait: timedelta = timedelta(days=7),
-    max_lateness: str = "1 hour",
+    max_lateness: str = FEED_LATENESS,
+    salts: int = CALL_SALTS,
 ) -> StreamJob:
     """Append each pair of a header and transcript loaded within ``max_wait`` of each other, once both are in.
 
     The feeds must arrive in load order, give or take ``max_lateness``. A row leaves the state as soon as the
-    watermark shows that it can no longer find a partner.
+    watermark shows that it can no longer find a partner. The transcripts of one call are spread over ``salts`` keys,
+    each with a copy of its narrow header, so a late header counts that many times among the dropped rows.
     """
 
     def timed(feed: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -86,9 +92,12 @@ def select_calls(
 
     left = timed(eligible_headers(headers, selection), "header", "data_date", "lang")
     right = timed(eligible_transcripts(transcripts, selection), "transcript", "transcript_masked")
+    left = left.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    right = right.withColumn("own_salt", F.pmod(F.hash("transcript_loaded", "transcript_masked"), F.lit(salts)))
+    same_key = (F.col("contact_id") == F.col("call")) & (F.col("salt") == F.col("own_salt"))
     # The wall clock decides. The looser bound on event time, whose days follow the session's zone, frees the state.
     in_time = near("loaded", max_wait) & near("time", max_wait + timedelta(hours=2))
-    pairs = left.join(right.withColumnRenamed("contact_id", "call"), (F.col("contact_id") == F.col("call")) & in_time)
+    pairs = left.join(right.withColumnRenamed("contact_id", "call"), same_key & in_time)
     pairs = pairs.select(*SELECTED_COLUMNS, F.greatest("header_loaded", "transcript_loaded").alias("ready_at"))
     path = f"{folder}/table"
     writer = _writer(pairs, folder, "append").format("parquet").option("path", path)
@@ -192,29 +201,36 @@ def throttle_episodes(
     """Per phase, the bursts of status 429: replies that follow each other within ``max_gap``.
 
     A session window would send all replies of a phase to one task. They are counted in slots as long as the gap
-    instead, within which no episode can end. Only those slots, a few hundred a day whatever the traffic, are
-    chained into episodes, anew after each batch, so that a late reply can extend or unite them.
+    instead, within which no episode can end. A batch's slots, a few hundred a day whatever the traffic, are chained
+    with the stored episodes of the same days, so that a late reply can extend or unite them. Only those are written.
     """
+    key, gap = ["phase", "started_at"], F.lit(max_gap)
+    span = [fold(name).alias(name) for name, fold in {"started_at": F.min, "ended_at": F.max, "replies": F.sum}.items()]
 
     def throttled(log: DataFrame, _: Phase) -> DataFrame:
         return log.where(F.col("http_status") == 429).select("reply_id", "received_at")
 
-    slots = (
-        _each_reply_once(across_phases(logs, throttled), ["phase", "reply_id"], max_lateness)
-        .groupBy("phase", F.window("received_at", f"{max_gap.total_seconds()} seconds"))
-        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count("*").alias("replies"))
-    )
-
-    def episodes(counted: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("phase").orderBy("first")
-        return (
-            counted.withColumn("after_gap", F.col("first") > F.lag("last").over(in_time) + F.lit(max_gap))
-            .withColumn("episode", F.count_if("after_gap").over(in_time))
-            .groupBy("phase", "episode")
-            .agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("replies").alias("replies"))
-            .drop("episode")
-        )
-
-    table = _table(episodes(slots), folder)
-    writer = _writer(slots, folder, "complete").foreachBatch(lambda rows, batch: table.replace(episodes(rows), batch))
-    return StreamJob(writer, table.read)
+    def each_day(spans: DataFrame) -> DataFrame:
+        first, last = (F.col("started_at") - gap).cast("date"), (F.col("ended_at") + gap).cast("date")
+        return spans.withColumn("day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+
+    def chained(spans: DataFrame) -> DataFrame:
+        in_time = Window.partitionBy("phase").orderBy("started_at")
+        reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        opened = spans.withColumn("after_gap", F.col("started_at") > reached + gap)
+        numbered = opened.withColumn("episode", F.count_if("after_gap").over(in_time))
+        return numbered.groupBy("phase", "episode").agg(*span).drop("episode")
+
+    def extend(arrived: DataFrame, batch: int) -> None:
+        slot = F.window("started_at", f"{max_gap.total_seconds()} seconds")
+        slots = materialize(arrived.groupBy("phase", slot).agg(*span).drop("window"))
+        nearby = splittable_join(each_day(table.read(before=batch)), each_day(slots), ["phase", "day"], "semi")
+        touched = nearby.drop("day").distinct()
+        # An episode that is absorbed by an earlier one stays behind with no replies, which deletes it.
+        changes = chained(slots.union(touched)).union(touched.withColumn("replies", F.lit(0)))
+        table.upsert(first_row(changes, key, [F.desc("replies")]), batch)
+
+    replies = _each_reply_once(across_phases(logs, throttled), ["phase", "reply_id"], max_lateness)
+    moments = replies.selectExpr("phase", "received_at AS started_at", "received_at AS ended_at", "1L AS replies")
+    table = _table(moments, folder, lambda rows: latest_by(*key)(rows).where(F.col("replies") > 0))
+    return StreamJob(_writer(moments, folder, "append").foreachBatch(extend), table.read)

@@ -5,15 +5,14 @@ job is started for each delivery and stops once it has caught up, as it would un
 and is evicted just as it will be in service.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.functions.dates import utc_instant
-from topicloom.session import session_settings, shuffle_partitions
+from topicloom.session import session_settings
 from topicloom.sources.folders import Folder
 from topicloom.sources.output import Output
 from topicloom.sources.tables import COLUMNS, read_table, schema_of
@@ -21,15 +20,14 @@ from topicloom.streaming.jobs import StreamJob
 
 ARRIVAL_TIMES = ("loaded_at", "saved_at", "received_at")
 
-# A state partition is worth its files from the first size on, and leaves the heap for RocksDB beyond the second.
-MIN_ROWS_PER_PARTITION = 50_000
-MAX_ROWS_ON_HEAP = 1_000_000
-
-_ROCKSDB = {
+# State lives on disk, in as many partitions as the session gives a shuffle when the job first starts.
+_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job emits rows on a watermark alone, so eviction can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -39,31 +37,39 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def catch_up(
-    source: str, tables: list[str], output: Output, make_job: Callable[..., StreamJob], deliveries: int = 3
+    source: str,
+    tables: list[str],
+    output: Output,
+    make_job: Callable[..., StreamJob],
+    deliveries: int = 3,
+    unread: Sequence[str] = (),
 ) -> DataFrame:
     """Bring a job up to date and return its output table. ``make_job`` gets one stream per table and its ``folder``.
 
-    A new ``output`` is fed the ``tables`` of ``source`` in order of arrival. A later call on the same output never
-    reads them again: it finishes an interrupted history and takes in the files added to ``inbox/<table>`` since.
+    A new ``output`` is fed the ``tables`` of ``source`` in order of arrival, less the columns ``unread``. A later
+    call on the same output never reads them again: it finishes an interrupted history and takes in the files added
+    to ``inbox/<table>`` since. The report ``stream`` counts the rows taken in, and those dropped as too late.
     """
     spark = output.spark
     folder = Folder(spark, output.folder)
-    # No job emits rows on a watermark alone, so eviction can wait for the next batch that has data.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if not folder.has("inbox"):
-        settings |= _state_layout(spark, _cut_history(source, tables, output, deliveries))
+        _cut_history({table: read_table(spark, source, table).drop(*unread) for table in tables}, output, deliveries)
     for table in tables:
         folder.make(f"inbox/{table}")
 
     job = make_job(*(read_inbox(spark, output.path(f"inbox/{table}"), table) for table in tables), folder=output.folder)
     waiting = {table: Folder(spark, output.path(f"waiting/{table}")).partitions("delivery") for table in tables}
+    batches = []
     for delivery in sorted(set().union(*waiting.values()), key=int) or [None]:
         for table in tables:
             if delivery in waiting[table]:
                 folder.move(f"waiting/{table}/delivery={delivery}", f"inbox/{table}/history-{delivery}")
-        with session_settings(spark, settings):
+        with session_settings(spark, _SETTINGS):
             query = job.writer.trigger(availableNow=True).start()
         query.awaitTermination()
+        batches += query.recentProgress
+    too_late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    output.report("stream", rows=sum(batch.numInputRows for batch in batches), dropped_as_late=too_late)
     return job.read()
 
 
@@ -71,12 +77,11 @@ def _arrival(table: str) -> Column:
     return F.unix_micros(utc_instant(next(time for time in ARRIVAL_TIMES if time in COLUMNS[table])))
 
 
-def _cut_history(source: str, tables: list[str], output: Output, deliveries: int) -> int:
-    """Write the tables to ``waiting/`` as deliveries of about equal size, and return their number of rows."""
-    history = {table: read_table(output.spark, source, table) for table in tables}
+def _cut_history(history: dict[str, DataFrame], output: Output, deliveries: int) -> None:
+    """Write the tables to ``waiting/`` as deliveries of about equal size."""
     times = reduce(DataFrame.union, (rows.select(_arrival(table).alias("time")) for table, rows in history.items()))
     shares = [step / deliveries for step in range(1, deliveries + 1)]
-    row_count, ends = times.agg(F.count("*"), F.percentile_approx("time", shares)).first()
+    ends = times.agg(F.percentile_approx("time", shares)).first()[0]
     if ends and len(set(ends)) < deliveries:
         # One moment holds more than a delivery's share, and rows that arrived together are not parted.
         ends = times.distinct().agg(F.percentile_approx("time", shares)).first()[0]
@@ -84,14 +89,3 @@ def _cut_history(source: str, tables: list[str], output: Output, deliveries: int
         delivery = sum(((_arrival(table) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         cut = rows.withColumn("delivery", delivery).write.mode("overwrite").option("partitionOverwriteMode", "static")
         cut.partitionBy("delivery").parquet(output.path(f"waiting/{table}"))
-    return row_count
-
-
-def _state_layout(spark: SparkSession, rows: int) -> dict[str, str]:
-    """How many state partitions a job with this much history gets, and where they live. Its checkpoint keeps both.
-
-    Every partition commits files in every batch, and adaptive execution cannot merge them as it does in batch jobs.
-    """
-    partitions = max(1, min(shuffle_partitions(spark), ceil(rows / MIN_ROWS_PER_PARTITION)))
-    store = _ROCKSDB if rows / partitions > MAX_ROWS_ON_HEAP else {}
-    return {"spark.sql.shuffle.partitions": str(partitions), **store}
