@@ -28,11 +28,12 @@ def test_each_run_is_one_sheet_and_one_json_array_in_topic_order(spark, awkward_
         text = tags.read_text(encoding="utf-8")
         assert json.loads(text) == [{"tag": topic, "description": description} for topic, description in listed]
         assert text.count("\n") == len(listed) + 2 and "\\u" not in text
-        if listed:
-            (sheet,) = tmp_path.glob(f"sheets/run_id={run_id}/part-*")
-            with sheet.open(encoding="utf-8", newline="") as lines:
-                rows = [(row["topic"], row["description"]) for row in csv.DictReader(lines)]
-            assert rows == [(topic or "", description or "") for topic, description in listed]
+        (sheet,) = tmp_path.glob(f"sheets/run_id={run_id}/part-*.csv")
+        with sheet.open(encoding="utf-8", newline="") as lines:
+            reader = csv.DictReader(lines)
+            rows = [(row["topic"], row["description"]) for row in reader]
+        assert reader.fieldnames == [name for name in final[0].asDict() if name != "run_id"]
+        assert rows == [(topic or "", description or "") for topic, description in listed]
 
 
 def test_an_export_replaces_the_one_before(spark, awkward_source, small_source, tmp_path):

@@ -7,7 +7,9 @@ from datetime import timedelta
 from tests.awkward import fixed_tables
 from tests.support import bag, write_source
 from topicloom.operators.requests import Prompt
-from topicloom.plans.live import mine_taxonomy_live_model
+from topicloom.plans.live import live_taxonomy_job, mine_taxonomy_live_model
+from topicloom.plans.mining import run_to_final_list
+from topicloom.plans.taxonomy import tag_calls
 from topicloom.settings import TOPIC, RetryDelays
 from topicloom.sources.live_model import ModelService
 
@@ -83,3 +85,35 @@ def test_the_whole_job_keeps_every_mention_despite_a_careless_model(spark, tmp_p
         ("CLAIM | POST | D", "By the model.", 1, 2),
         ("Loan | Rate | e", "Calls that mention e", 1, 2),
     ]
+
+
+def test_synonyms_in_many_pieces_of_a_list_become_one_topic(spark, tmp_path):
+    def script(instruction, text, seed):
+        assert len(text) < 21_000
+        if instruction.startswith("topic"):
+            return 200, {"topics_generated": [f"Claim | Form | lost form variant {n}" for n in range(3000)]}
+        if instruction.startswith("group"):
+            return 200, {"index_consolidated": [[int(index) for index in re.findall(r"\[(\d+)\]", text)]]}
+        return 200, {"topic_consolidated": text.splitlines()[0]}
+
+    rows = [{"transcript_masked": "call"}] * 2
+    source = write_source(tmp_path / "in", call_headers=rows, call_transcripts=rows, **fixed_tables())
+    job = live_taxonomy_job(spark, source, scripted(script), str(tmp_path / "out"), list_characters=20_000)
+    assert bag(run_to_final_list(job, resume=False).select("members", "mentions")) == bag([(3000, 6000)])
+    asked = bag(spark.read.parquet(str(tmp_path / "out" / "topics_grouped")).select("pass_no"))
+    assert asked[(1,)] > 5 and asked[(2,)] == 1
+
+
+def test_groups_that_get_one_name_keep_all_their_mentions(spark, tmp_path):
+    answer = {"topics_generated": ["Claim | Form | a", "Loan | Rate | b"], "topic_consolidated": "All | the | same"}
+    rows = [{"transcript_masked": "call"}] * 2
+    source = write_source(tmp_path / "in", call_headers=rows, call_transcripts=rows, **fixed_tables())
+    final = mine_taxonomy_live_model(spark, source, scripted(lambda *_: (200, answer)), str(tmp_path / "out"))
+    assert bag(final.select("members", "mentions")) == bag([(2, 4)])
+    assert bag(tag_calls(spark, str(tmp_path / "out"))) == bag([(n, "All | the | same", 2) for n in (1, 2)])
+
+
+def test_requests_that_an_outage_exhausted_are_asked_again(spark, tmp_path):
+    for reply, status in (((500, None), "failed"), ((200, {}), "200")):
+        answers = scripted(lambda *_, reply=reply: reply).ask(subjects(spark, ["call"]), PROMPT, str(tmp_path))
+        assert answers.first().status_code == status

@@ -1,5 +1,6 @@
 """The whole job from the command line: its outputs, its refusals, and starting it again."""
 
+import json
 import shutil
 from dataclasses import replace
 
@@ -7,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, file_states, report, write_source
+from tests.awkward import fixed_tables
+from tests.support import bag, file_states, reply_body, report, write_source, write_table
 from topicloom import cli
-from topicloom.plans import calls
+from topicloom.plans import calls, taxonomy
 from topicloom.plans.catalog import all_plans
 from topicloom.plans.mining import STAGES, taxonomy_job
 from topicloom.plans.phases import CONSOLIDATED, FINALIZED, GENERATED, VOCABULARY
@@ -92,6 +94,49 @@ def test_resuming_redoes_exactly_what_new_parameters_affect(spark, small_source,
     assert redone(MiningSettings(min_mentions=3)) == [VOCABULARY, CONSOLIDATED, FINALIZED]
 
 
+def test_a_run_without_answers_stops_and_leaves_the_good_list(spark, small_source, output, tmp_path, capsys):
+    write_table(tmp_path / "outage" / "topic_replies.parquet", "topic_replies", [{"http_status": 500, "body": "{}"}])
+    before = file_states(output)
+    assert mine(f"{tmp_path}/outage;{small_source}", output) == 2
+    assert "topic requests have no answer" in capsys.readouterr().err
+    assert file_states(output) == before and list(output.glob("tags/run_id=1/part-*"))
+    assert taxonomy_job(spark, small_source, str(output), SETTINGS).run(resume=True) == []
+
+
+def test_calls_are_tagged_from_the_output_of_a_run(spark, unbroken):
+    listed = {row.topic for row in spark.read.parquet(str(unbroken / FINALIZED)).collect()}
+    tagged = taxonomy.tag_calls(spark, str(unbroken), rule=SETTINGS.list_rule)
+    assert {row.tag for row in tagged.collect()} == listed | {None}
+
+
+def test_each_phase_runs_on_what_the_one_before_saved(spark, tmp_path):
+    # Made-up calls, and the replies that a runner would log for the requests of each phase.
+    lost, mislaid = "Claim | Form | lost", "Claim | Form | mislaid"
+    raised = [[lost], [lost, mislaid], [mislaid], []]
+    rows = [{"transcript_masked": "CUSTOMER: hi", "body": reply_body({"topics_generated": one})} for one in raised]
+    feeds = dict.fromkeys(("call_headers", "call_transcripts", "topic_replies"), rows)
+    source, work = write_source(tmp_path / "in", **feeds, **fixed_tables()), tmp_path / "work"
+
+    def run(*plans: str) -> None:
+        for plan in plans:
+            assert cli.main(["run", plan, "--source", f"{work};{source}", "--output", str(work)]) == 0
+
+    def answer(requests: str, log: str, content: dict) -> None:
+        lines = [line for file in work.glob(f"{requests}/part-*") for line in file.read_text().splitlines()]
+        replies = [json.loads(line)["request"] | {"body": reply_body(content)} for line in lines]
+        write_table(tmp_path / "in" / f"{log}.parquet", log, replies)
+
+    run("generate_topics_job", "build_vocabulary_job", "group_requests")
+    answer("group_requests", "group_replies", {"index_consolidated": [[1, 2]]})
+    run("unnamed_group_requests")
+    answer("unnamed_group_requests", "name_replies", {"topic_consolidated": "Claim | Form | Lost"})
+    run("consolidate_topics_job", "finalize_topics_job", "tag_calls")
+
+    assert bag(spark.read.parquet(str(work / FINALIZED)).select("topic", "mentions")) == {("Claim | Form | Lost", 4): 1}
+    tagged = [(n, "Claim | Form | Lost" if topics else None, len(topics)) for n, topics in enumerate(raised, 1)]
+    assert bag(spark.read.parquet(str(work / "tagged_calls"))) == bag(tagged)
+
+
 def test_a_stage_runs_alone_from_the_table_before_it(output, tmp_path):
     assert mine(tmp_path / "no-inputs", output, "--only", FINALIZED, "--list-size", "3") == 0
     assert report(output, FINALIZED)["rows"] <= 3

@@ -30,7 +30,8 @@ def test_long_texts_are_not_read_unless_needed(spark, small_source, plan, unread
 
 def test_body_and_message_are_each_parsed_in_one_place_and_reduced_before_the_shuffle(spark, small_source):
     plan = physical_plan(winners(read_table(spark, small_source, TOPIC.log), TOPIC))
-    assert plan.count("from_json(") == plan.count("parseJson(") == 2
+    assert plan.count("parseJson(") == 2 and "from_json(" not in plan
+    assert plan.count("Arguments: hashpartitioning") == 1 and "RoundRobin" not in plan
     assert "row_number(), 1, Partial" in plan
 
 

@@ -6,7 +6,7 @@ import pkgutil
 import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.errors import AnalysisException
 
@@ -18,7 +18,10 @@ from topicloom.sources import ingest
 from topicloom.sources.exports import REQUEST_FILES
 from topicloom.sources.live_model import ModelService
 from topicloom.sources.output import Output, logger
-from topicloom.sources.stages import UnfinishedStage
+from topicloom.sources.stages import StageRefused, UnfinishedStage
+from topicloom.sources.tables import SOURCE_SEPARATOR
+
+MAX_FAILURE_RATE = 0.5
 
 _DAYS = {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
 
@@ -34,9 +37,11 @@ _OPTIONS = {
     "run_id": {"type": int, "default": MiningSettings.run_id, "help": "label of the run's tables and exports"},
     "files": {"type": int, "default": REQUEST_FILES, "help": "request files to write"},
     "days": {**_DAYS, "default": None, "help": "the days to backfill"},
+    "max_lateness": {"default": None, "help": "how late a stream's rows may be, such as '2 days'"},
 }
 
 _SELECTION_OPTIONS = ("period", "language", "sample", "seed")
+_PLAIN_OPTIONS = ("language", "seed", "min_mentions", "files", "max_lateness")
 _RULE_OPTIONS = ("list_size", "max_threshold")
 _MINING_OPTIONS = (*_SELECTION_OPTIONS, "min_mentions", *_RULE_OPTIONS, "run_id")
 
@@ -55,7 +60,7 @@ def _plan_arguments(plan: Plan, args: Namespace) -> dict:
         "rule": (settings.list_rule, _RULE_OPTIONS),
         "period": (settings.selection.period, ["period"]),
         "days": (args.days and Period(*args.days), ["days"]),
-        **{name: (getattr(args, name), [name]) for name in ("language", "seed", "min_mentions", "files")},
+        **{name: (getattr(args, name), [name]) for name in _PLAIN_OPTIONS},
     }
     accepted = {name: offers[name] for name in inspect.signature(plan).parameters if name in offers}
     given = {name for name, option in _OPTIONS.items() if getattr(args, name) != option["default"]}
@@ -66,7 +71,7 @@ def _plan_arguments(plan: Plan, args: Namespace) -> dict:
 
 def mine(args: Namespace) -> None:
     """Run the whole job, from raw calls to the exported final list."""
-    settings = _mining_settings(args)
+    settings = replace(_mining_settings(args), max_failure_rate=args.max_failure_rate)
     if args.model:
         model = ModelService(pkgutil.resolve_name(args.model), args.max_parallel)
         job = live.live_taxonomy_job(build_session(), args.source, model, args.output, settings)
@@ -120,7 +125,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(_flag(option), **_OPTIONS[option])
         return added
 
-    source_help = "folder of the input tables, or catalog:<database>"
+    source_help = f"folder of input tables, a job's output or catalog:<database>; join several by '{SOURCE_SEPARATOR}'"
     whole_job = command("mine", mine, _MINING_OPTIONS)
     whole_job.add_argument("--source", required=True, help=source_help)
     whole_job.add_argument("--output", required=True, help="folder for the tables, exports and reports")
@@ -128,6 +133,9 @@ def _parser() -> ArgumentParser:
     whole_job.add_argument("--only", nargs="+", choices=mining.STAGES, help="run just these stages")
     whole_job.add_argument("--model", metavar="MODULE:FUNCTION", help="connects to a live model for all three phases")
     whole_job.add_argument("--max-parallel", type=int, default=ModelService.max_parallel, help="requests in flight")
+    whole_job.add_argument(
+        "--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="share of unanswered requests that stops a run"
+    )
 
     single = command("run", run, list(_OPTIONS))
     single.add_argument("plan", choices=all_plans(), metavar="PLAN", help="a name that 'list' shows")
@@ -145,13 +153,13 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status: 2 if its options or inputs were refused."""
+    """Run one command and return its exit status: 2 if its options, inputs or the model's answers were refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         args.action(args)
-    except (ValueError, UnfinishedStage, AnalysisException) as refusal:
+    except (ValueError, StageRefused, UnfinishedStage, AnalysisException) as refusal:
         print(f"topicloom: {refusal}", file=sys.stderr)
         return 2
     return 0

@@ -12,10 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.labels import first_label
-from topicloom.functions.strict_json import as_integer, as_list, as_string, as_text, is_json, with_object
+from topicloom.functions.strict_json import (
+    as_integer,
+    as_list,
+    as_string,
+    as_text,
+    is_json,
+    respell_long_numbers,
+    with_object,
+)
 from topicloom.operators.joins import splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.settings import GROUP, NAME, TOPIC, Phase
+from topicloom.sources.workspace import materialize
 
 # The Markdown fences that models put around JSON, in the order of their removal.
 FENCES = ("```json", "```")
@@ -74,7 +83,7 @@ def decode(log: DataFrame, phase: Phase, envelope: str = ENVELOPE) -> DataFrame:
 
     parsed = with_object(log, "envelope", body, envelope)
     parsed = parsed.withColumn("content", as_string(F.get("envelope.choices", 0)["message"]["content"]))
-    parsed = with_object(parsed, "answer", content, declared)
+    parsed = with_object(parsed, "answer", respell_long_numbers(content), declared)
     answered, unparsed = answer.isNotNull(), F.when(F.isnull("envelope"), body).otherwise(content)
     outcomes = {
         "no_reply": F.isnull("body"),
@@ -146,26 +155,20 @@ def deciding_replies(log: DataFrame, phase: Phase) -> DataFrame:
     )
 
 
-def merge_answers(saved: DataFrame, log: DataFrame) -> DataFrame:
-    """Merge the winners of a topic log into saved call topics, and label each row with its ``merge_action``.
+def changed_answers(saved: DataFrame, log: DataFrame) -> DataFrame:
+    """All rows of the calls that the winners of a topic log change or add, each with its ``merge_action``.
 
     A winner replaces a saved row only if it is newer or the row is no success; failures replace nothing.
     """
-    won = winners(log, TOPIC).select(
-        "contact_id",
-        F.struct(
-            F.col("http_status").cast("string").alias("status_code"),
-            "short_summary",
-            "topics",
-            F.col("received_at").alias("saved_at"),
-        ).alias("new"),
-    )
-    new = F.col("new")
-    replaces = new.isNotNull() & ((new["saved_at"] > F.col("saved_at")) | ~F.col("status_code").eqNullSafe("200"))
+    status, saved_at = F.col("http_status").cast("string").alias("status_code"), F.col("received_at").alias("saved_at")
+    answer = F.struct(status, "short_summary", "topics", saved_at).alias("new")
+    won, new = materialize(winners(log, TOPIC).select("contact_id", answer)), F.col("new")
+    replaces = (new["saved_at"] > F.col("saved_at")) | ~F.col("status_code").eqNullSafe("200")
     taken = {name: F.when(replaces, new[name]).otherwise(F.col(name)) for name in won.select("new.*").columns}
-    known = splittable_join(saved, won, ["contact_id"], "left").withColumns(
-        {**taken, "merge_action": F.when(replaces, "updated").otherwise("kept")}
-    )
-    unknown = won.join(saved.select("contact_id").distinct(), "contact_id", "anti")
+
+    known = splittable_join(saved, won, ["contact_id"])
+    updated = splittable_join(known, known.where(replaces).select("contact_id").distinct(), ["contact_id"], "semi")
+    updated = updated.withColumns({**taken, "merge_action": F.when(replaces, "updated").otherwise("kept")})
+    unknown = splittable_join(won, saved.select("contact_id").distinct(), ["contact_id"], "anti")
     inserted = unknown.select("contact_id", "new.*", F.lit("inserted").alias("merge_action"))
-    return known.drop("new").unionByName(inserted, allowMissingColumns=True)
+    return updated.drop("new").unionByName(inserted, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import calendar_date, weekday_name
 from topicloom.functions.labels import first_label
 from topicloom.functions.numbers import total
-from topicloom.operators.joins import broadcast_if_few, join_with_copies
+from topicloom.operators.joins import join_with_copies, splittable_join
 from topicloom.operators.replies import attach_answers
 from topicloom.operators.sampling import sample_pairs
 from topicloom.settings import SAMPLE_SIZE, TOPIC, Period, Selection
@@ -45,12 +45,14 @@ def select_calls(headers: DataFrame, transcripts: DataFrame, selection: Selectio
 
 
 def answered_calls(headers: DataFrame, transcripts: DataFrame, log: DataFrame, selection: Selection) -> DataFrame:
-    """The selected calls with their answers from a topic log. For a sample, only its own replies are decoded."""
+    """The selected calls with their answers from a topic log. Replies to other calls are not decoded."""
     calls = select_calls(headers, transcripts, selection)
-    if selection.sample_size is not None:
-        calls = materialize(calls)
-        log = log.join(broadcast_if_few(calls.select("contact_id"), selection.sample_size), "contact_id", "semi")
-    return attach_answers(calls, log, TOPIC)
+    if selection.sample_size is None:
+        wanted = eligible_headers(headers, selection)
+    else:
+        wanted = calls = materialize(calls)
+    own = splittable_join(log, wanted.select("contact_id").distinct(), ["contact_id"], "semi")
+    return attach_answers(calls, own, TOPIC)
 
 
 def candidate_calls(headers: DataFrame, transcripts: DataFrame, selection: Selection) -> DataFrame:

@@ -1,20 +1,21 @@
 """The whole run with a live model answering all three phases."""
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import joined_lines
-from topicloom.operators.groups import repair
+from topicloom.operators.joins import splittable_join, with_group_totals
+from topicloom.operators.long_lists import group_in_passes, naming_lists
 from topicloom.operators.naming import name_by_rule
 from topicloom.operators.requests import Prompt
 from topicloom.operators.selection import select_calls
-from topicloom.operators.vocabulary import topic_lists, with_chunk_no
 from topicloom.plans import mining, phases
 from topicloom.settings import GROUP, NAME, TOPIC, MiningSettings, Phase
 from topicloom.sources.live_model import ModelService
 from topicloom.sources.output import Output
+from topicloom.sources.saved import MEMBERS
 from topicloom.sources.stages import Stage, StagedJob
 from topicloom.sources.tables import FEEDS
 from topicloom.sources.workspace import materialize
@@ -22,6 +23,18 @@ from topicloom.sources.workspace import materialize
 LIST_CHARACTERS = 60_000
 
 
+def _unite_namesakes(groups: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Make one group of those that got the same name. The final list would keep the mentions of only one of them."""
+    totals = (F.sum(name).alias(name) for name in ("members", "mentions"))
+    united = with_group_totals(groups, ["topic"], united=F.struct(F.min("group_id").alias("group_id"), *totals))
+    first = united.where(F.col("group_id") == F.col("united.group_id"))
+    moved = splittable_join(members, united.select("group_id", "united"), ["group_id"])
+    return (
+        first.withColumns({"members": F.col("united.members"), "mentions": F.col("united.mentions")}).drop("united"),
+        moved.withColumn("group_id", F.col("united.group_id")).drop("united"),
+    )
+
+
 def live_taxonomy_job(
     spark: SparkSession,
     source: str,
@@ -36,32 +49,33 @@ def live_taxonomy_job(
     def ask(subjects: DataFrame, text: str, templates: DataFrame, phase: Phase) -> DataFrame:
         prompt, log_path = Prompt.of(templates, phase), folder.path(phase.log)
         answered = model.ask(subjects.withColumnRenamed(text, "user_text"), prompt, log_path)
-        return answered.withColumnRenamed("user_text", text)
+        return phases.mostly_answered(answered.withColumnRenamed("user_text", text), phase, settings.max_failure_rate)
 
     def generate(headers: DataFrame, transcripts: DataFrame, templates: DataFrame) -> DataFrame:
         calls = select_calls(headers, transcripts, settings.selection)
         return phases.save_generated(folder, ask(calls, "transcript_masked", templates, TOPIC))
 
-    def group(vocabulary: DataFrame, templates: DataFrame) -> DataFrame:
-        entries = materialize(with_chunk_no(vocabulary, list_characters))
-        lists = topic_lists(entries, ["run_id", "lang", "chunk_no"])
-        answers = phases.save_answered(folder, phases.GROUPED, ask(lists, "topics_list", templates, GROUP))
-        # A group stays within the piece that the model saw, so its own list fits the model's context too.
-        repaired = repair(answers, entries, scope=["level1", "chunk_no"])
-        return folder.save(mining.MEMBERS, repaired.select(*vocabulary.columns, F.col("group_index").alias("group_id")))
+    def name(members: DataFrame, templates: DataFrame) -> DataFrame:
+        groups = name_by_rule(members, mining.GROUP_KEY, *mining.group_totals())
+        by_rule = {"topic": "rule_topic", "description": "rule_description"}
+        listed = groups.withColumnsRenamed(by_rule).join(naming_lists(members, list_characters), "group_id")
+        named = ask(listed, "topics_list", templates, NAME)
+        named = named.withColumns({column: F.coalesce(column, fallback) for column, fallback in by_rule.items()})
+        return materialize(named.drop("topics_list", *by_rule.values()))
 
     def consolidate(vocabulary: DataFrame, templates: DataFrame) -> DataFrame:
-        groups = name_by_rule(
-            group(vocabulary, templates),
-            mining.GROUP_KEY,
-            *mining.group_totals(),
-            F.sort_array(F.collect_list("topic_index")).alias("index_group"),
-            joined_lines(F.col("topic"), "topic_index").alias("topics_list"),
-        )
-        by_rule = {"topic": "rule_topic", "description": "rule_description"}
-        named = ask(groups.withColumnsRenamed(by_rule), "topics_list", templates, NAME)
-        named = named.withColumns({name: F.coalesce(name, fallback) for name, fallback in by_rule.items()})
-        return phases.save_answered(folder, phases.CONSOLIDATED, named.drop(*by_rule.values()))
+        passes = []
+
+        def group(lists: DataFrame) -> DataFrame:
+            answers = ask(lists, "topics_list", templates, GROUP)
+            passes.append(materialize(answers.withColumn("pass_no", F.lit(len(passes) + 1))))
+            return passes[-1]
+
+        members = group_in_passes(vocabulary, group, list_characters)
+        groups, members = _unite_namesakes(name(members, templates), members)
+        phases.save_answered(folder, phases.GROUPED, reduce(DataFrame.union, passes))
+        folder.save(MEMBERS, members)
+        return phases.save_answered(folder, phases.CONSOLIDATED, groups)
 
     live = {"answered_by": "live model"}
     stages = [
@@ -83,7 +97,8 @@ def mine_taxonomy_live_model(
 ) -> DataFrame:
     """Mine the final topic list with ``model`` giving each call its topics, grouping them and naming the groups.
 
-    No failed request stops the job or loses mentions. Lists are sent in pieces that fit the model's context, its
-    groups are repaired to hold every topic once, and a group that it will not name is named by rule.
+    No grouping or naming request loses mentions. Lists are sent in pieces that fit the model's context, and the
+    pieces' groups are then grouped in turn. Groups are repaired to hold every topic once, one that the model will
+    not name is named by rule, and those that get the same name become one.
     """
     return mining.run_to_final_list(live_taxonomy_job(spark, source, model, output, settings), resume)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from topicloom.functions.dates import wall_clock
 from topicloom.operators import feeds, history
 from topicloom.operators.final_list import latest_run_id
-from topicloom.operators.replies import merge_answers
+from topicloom.operators.joins import splittable_join, with_group_totals
+from topicloom.operators.replies import changed_answers
 from topicloom.operators.selection import SELECTED_COLUMNS, SELECTED_SCHEMA, select_calls
 from topicloom.operators.vocabulary import TALLY_SCHEMA, extend_tally
 from topicloom.settings import TOPIC, ListRule, Period, Selection
@@ -21,7 +22,7 @@ from topicloom.sources.folders import Folder
 from topicloom.sources.output import Output
 from topicloom.sources.stored import StoredTable
 from topicloom.sources.tables import read_feeds, read_table, read_tables, schema_of
-from topicloom.sources.workspace import new_folder
+from topicloom.sources.workspace import materialize, new_folder
 
 FIRST_LOAD_ENDS = datetime(2025, 12, 1)
 
@@ -44,18 +45,28 @@ def upsert_calls(spark: SparkSession, source: str, output: str | None = None) ->
     table = calls_table(spark, Output(spark, output, "upsert-calls").path("calls"))
     for loaded in Folder(spark, by_month).partitions("month"):
         table.upsert(feeds.current_calls(spark.read.schema(changes.schema).parquet(f"{by_month}/month={loaded}")))
-    table.compact()
     return table.read()
 
 
 def call_topics_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of saved answers, each row with what the latest merge did to it."""
-    return StoredTable(spark, path, f"{schema_of('call_topics')}, merge_action string")
+    """The table of saved answers. A batch replaces all rows of the calls that it holds."""
 
+    def latest_rows(rows: DataFrame) -> DataFrame:
+        return with_group_totals(rows, ["contact_id"], latest=F.max("_batch")).where("_batch = latest")
 
-def merge_replies(table: StoredTable, log: DataFrame) -> None:
-    """Merge a topic log into the saved answers. Merging it again changes no answer."""
-    table.replace(merge_answers(table.read().drop("merge_action"), log))
+    return StoredTable(spark, path, schema_of("call_topics"), latest_rows)
+
+
+def merge_replies(table: StoredTable, log: DataFrame) -> DataFrame:
+    """Merge a topic log into the saved answers, and return all of these, each with its ``merge_action``.
+
+    Only the calls that change are written. Merging the same log again changes no answer.
+    """
+    saved = table.read()
+    changed = materialize(changed_answers(saved, log))
+    table.upsert(changed.drop("merge_action"))
+    untouched = splittable_join(saved, changed.select("contact_id").distinct(), ["contact_id"], "anti")
+    return untouched.withColumn("merge_action", F.lit("kept")).unionByName(changed)
 
 
 def upsert_call_topics(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -67,8 +78,7 @@ def upsert_call_topics(spark: SparkSession, source: str, output: str | None = No
     table = call_topics_table(spark, Output(spark, output, "upsert-topics").path("call_topics"))
     if not table.exists():
         table.replace(saved)
-    merge_replies(table, log)
-    return table.read()
+    return merge_replies(table, log)
 
 
 def backfill_period(

@@ -14,11 +14,11 @@ from topicloom.operators.vocabulary import build_vocabulary
 from topicloom.plans import phases
 from topicloom.settings import TOPIC, MiningSettings
 from topicloom.sources.output import Output
+from topicloom.sources.saved import MEMBERS
 from topicloom.sources.stages import Stage, StagedJob
 from topicloom.sources.tables import FEEDS
 
 STAGES = (phases.GENERATED, phases.VOCABULARY, phases.CONSOLIDATED, phases.FINALIZED)
-MEMBERS = "group_members"
 GROUP_KEY = ["group_id", "run_id", "lang"]
 
 
@@ -31,7 +31,8 @@ def logged_topics_stage(output: Output, settings: MiningSettings) -> Stage:
     """The selected calls with the answers found in the topic log."""
 
     def run(headers: DataFrame, transcripts: DataFrame, log: DataFrame) -> DataFrame:
-        return phases.save_generated(output, answered_calls(headers, transcripts, log, settings.selection))
+        answered = answered_calls(headers, transcripts, log, settings.selection)
+        return phases.save_generated(output, phases.mostly_answered(answered, TOPIC, settings.max_failure_rate))
 
     return Stage(phases.GENERATED, (*FEEDS, TOPIC.log), asdict(settings.selection), run)
 

@@ -13,16 +13,13 @@ from topicloom.operators.replies import attach_answers, winners
 from topicloom.operators.retries import unanswered
 from topicloom.operators.selection import answered_calls
 from topicloom.operators.vocabulary import build_vocabulary, topic_lists
-from topicloom.settings import GROUP, MIN_MENTIONS, NAME, TOPIC, ListRule, Selection
+from topicloom.settings import GROUP, MIN_MENTIONS, NAME, TOPIC, ListRule, Phase, Selection
 from topicloom.sources.exports import write_sheets, write_tag_arrays, write_topic_lists
 from topicloom.sources.output import Output
+from topicloom.sources.saved import CONSOLIDATED, FINALIZED, GENERATED, GROUPED, VOCABULARY
+from topicloom.sources.stages import StageRefused
 from topicloom.sources.tables import FEEDS, read_table, read_tables
-
-GENERATED = "topics_generated"
-VOCABULARY = "vocabulary"
-GROUPED = "topics_grouped"
-CONSOLIDATED = "topics_consolidated"
-FINALIZED = "topics_finalized"
+from topicloom.sources.workspace import materialize
 
 
 def _status_counts() -> list[Column]:
@@ -38,6 +35,17 @@ def _with_ratio(rows: int, succeeded: int, **others) -> dict:
     return {"rows": rows, "succeeded": succeeded, "success_ratio": succeeded / rows if rows else None, **others}
 
 
+def mostly_answered(answered: DataFrame, phase: Phase, max_failure_rate: float | None) -> DataFrame:
+    """Pass on rows that carry a ``status_code``, or raise :class:`StageRefused` if too many have no answer."""
+    if max_failure_rate is None:
+        return answered
+    answered = materialize(answered)
+    rows, _, failed = answered.agg(*_status_counts()).first()
+    if failed > max_failure_rate * rows:
+        raise StageRefused(f"{failed} of {rows} {phase.name} requests have no answer; earlier results are kept")
+    return answered
+
+
 def save_answered(output: Output, name: str, answered: DataFrame) -> DataFrame:
     """Save rows that carry a ``status_code``, and report the successes out of all."""
     saved = output.save(name, answered)
@@ -70,7 +78,7 @@ def save_final_lists(output: Output, groups: DataFrame, rule: ListRule, *keep: s
     """
     per_run = output.save("thresholds", thresholds(groups, rule))
     saved = output.save(FINALIZED, final_list(groups, per_run, *keep))
-    write_sheets(saved, output.path("sheets"))
+    write_sheets(saved, per_run, output.path("sheets"))
     write_tag_arrays(saved, per_run, output.path("tags"))
     summary = per_run.agg(
         F.count("*").alias("runs"),
@@ -94,7 +102,8 @@ def build_vocabulary_job(
     spark: SparkSession, source: str, output: str | None = None, min_mentions: int = MIN_MENTIONS
 ) -> DataFrame:
     """Phase 2, before the model: count, filter and number the saved topics, and write a list per first level."""
-    calls, categories = read_tables(spark, source, "call_topics", "topic_categories")
+    calls = read_table(spark, source, "call_topics", "lang", "topics")
+    categories = read_table(spark, source, "topic_categories")
     folder = Output(spark, output, "vocabulary")
     saved = save_vocabulary(folder, build_vocabulary(calls, categories, min_mentions))
     write_topic_lists(saved, folder.path("topic_lists"))
@@ -119,7 +128,8 @@ def finalize_topics_job(
     spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()
 ) -> DataFrame:
     """Phase 4: shorten each run's named groups to its final list, then save and export it."""
-    return save_final_lists(Output(spark, output, "finalize"), read_table(spark, source, "consolidated_topics"), rule)
+    groups = read_table(spark, source, "consolidated_topics", "run_id", "lang", "topic", "description", "mentions")
+    return save_final_lists(Output(spark, output, "finalize"), groups, rule)
 
 
 def replies_to_final_list_job(

@@ -12,8 +12,8 @@ from topicloom.sources.output import Output
 from topicloom.sources.tables import read_table
 
 
-def _groups(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "consolidated_topics")
+def _groups(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    return read_table(spark, source, "consolidated_topics", *columns)
 
 
 def topics_deduped(spark: SparkSession, source: str) -> DataFrame:
@@ -50,8 +50,9 @@ def export_tag_json(
 
 def tag_calls(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
     """Tag every call with the topics of the current list, and save the result as ``tagged_calls``."""
-    covered = tagging.covered_topics(final_list.current_run(_groups(spark, source)), rule)
-    tagged = tagging.tag_calls(read_table(spark, source, "call_topics"), covered)
+    groups = _groups(spark, source, "run_id", "topic", "mentions", "topics_list")
+    covered = tagging.covered_topics(final_list.current_run(groups), rule)
+    tagged = tagging.tag_calls(read_table(spark, source, "call_topics", "contact_id", "topics"), covered)
     return Output(spark, output, "tag-calls").save("tagged_calls", tagged)
 
 

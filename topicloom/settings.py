@@ -57,12 +57,17 @@ class ListRule:
 
 @dataclass(frozen=True)
 class MiningSettings:
-    """Everything that shapes a whole run. ``run_id`` labels its saved tables and exports."""
+    """Everything that shapes a whole run. ``run_id`` labels its saved tables and exports.
+
+    If more than ``max_failure_rate`` of a phase's requests have no answer, the run stops before it replaces anything
+    with their results. Without a limit they are carried along as error rows.
+    """
 
     selection: Selection = Selection()
     min_mentions: int = MIN_MENTIONS
     list_rule: ListRule = ListRule()
     run_id: int = 1
+    max_failure_rate: float | None = None
 
 
 @dataclass(frozen=True)

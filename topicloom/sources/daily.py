@@ -22,10 +22,12 @@ def replace_days(rows: DataFrame, path: str, days: Period) -> None:
 
     A saved day for which ``rows`` has nothing is overwritten with an empty file.
     """
-    fresh = rows.where(days.holds())
+    spark, fresh = rows.sparkSession, rows.where(days.holds())
+    saved = (day for day in Folder(spark, path).partitions("data_date") if day.isdigit())
+    folders = [Folder(spark, f"{path}/data_date={day}") for day in saved if days.first_day <= int(day) <= days.last_day]
+    before = [folder.names() for folder in folders]
     _write(fresh, path, "dynamic")
-    written = {row.data_date for row in fresh.select("data_date").distinct().collect()}
-    saved = {int(day) for day in Folder(rows.sparkSession, path).partitions("data_date") if day.isdigit()}
-    for day in saved - written:
-        if days.first_day <= day <= days.last_day:
-            fresh.drop("data_date").limit(0).write.mode("overwrite").parquet(f"{path}/data_date={day}")
+    # Every write names its files anew, so a day with the same files as before was not written.
+    for folder, files in zip(folders, before):
+        if folder.names() == files:
+            fresh.drop("data_date").limit(0).write.mode("overwrite").parquet(folder.path)

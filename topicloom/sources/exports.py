@@ -34,9 +34,13 @@ def _file_per_run(rows: DataFrame) -> DataFrameWriter:
     return writer.partitionBy("run_id")
 
 
-def write_sheets(final: DataFrame, path: str) -> None:
-    """Replace ``path`` with one CSV file per run: a header row, then the list in topic order."""
-    _file_per_run(_by_run(final).sortWithinPartitions("run_id", "topic")).options(**CSV_DIALECT).csv(path)
+def write_sheets(final: DataFrame, runs: DataFrame, path: str) -> None:
+    """Replace ``path`` with one CSV file for each of ``runs``: a header row, then its list, if any, in topic order."""
+    columns = final.drop("run_id").columns
+    headers = runs.select("run_id", F.lit(0).alias("part"), *(F.lit(name).alias(name) for name in columns))
+    lines = headers.union(final.select("run_id", F.lit(1), *(F.col(name).cast("string") for name in columns)))
+    in_order = _by_run(lines).sortWithinPartitions("run_id", "part", "topic").drop("part")
+    _file_per_run(in_order).options(**CSV_DIALECT).option("header", "false").csv(path)
 
 
 def write_tag_arrays(final: DataFrame, runs: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ saved before the next begins, a lost executor or a restart repeats at most one i
 
 import random
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import digest
-from topicloom.operators.replies import attach_answers
+from topicloom.operators.replies import attach_answers, winners
 from topicloom.operators.requests import Prompt
 from topicloom.operators.retries import plan_retries
 from topicloom.settings import FIRST_SEED, RetryDelays
@@ -59,39 +60,39 @@ class ModelService:
         """Add ``status_code`` and the phase's answer columns to rows that have a ``user_text`` and a ``lang``.
 
         A request is known by its content. Equal requests are sent once, and those that the log at ``log_path``
-        has already settled, in this run or an earlier one, are not sent again.
+        has an answer to are not sent again. All others get a new series of attempts, however earlier ones ended.
         """
-        spark = subjects.sparkSession
+        spark, series = subjects.sparkSession, uuid.uuid4().hex
         phase = prompt.phase.keyed_by("request_id")
         subjects = materialize(subjects.withColumn("request_id", digest(prompt.body())))
         requests = subjects.select("request_id", "lang", "user_text").distinct()
         Folder(spark, log_path).make("")
 
         def log() -> DataFrame:
-            return spark.read.schema(LOG_SCHEMA).parquet(log_path).withColumn("reply_id", F.col("received_at"))
-
-        def retries(sent: DataFrame) -> DataFrame:
-            planned = plan_retries(log().join(sent, "request_id", "semi"), phase, self.delays)
-            return sent.select(requests.columns).join(planned.select("request_id", *_FIRST_ATTEMPT), "request_id")
+            replies = spark.read.schema(f"{LOG_SCHEMA}, series string").parquet(log_path)
+            return replies.withColumn("reply_id", F.col("received_at"))
 
         due = requests.withColumns({name: F.lit(value) for name, value in _FIRST_ATTEMPT.items()})
         if not log().isEmpty():
-            due = due.join(log(), "request_id", "anti").unionByName(retries(requests))
+            due = due.join(winners(log(), phase), "request_id", "anti")
         for _ in range(phase.max_attempts):
             due = materialize(due)
             instalments = ceil(due.count() / self.requests_per_instalment)
             if not instalments:
                 break
             wave = due.withColumn("body", prompt.body(F.col("next_seed"))).drop("lang", "user_text")
-            self._send_wave(wave, instalments, log_path)
-            due = retries(due)
+            self._send_wave(wave, instalments, log_path, series)
+            replies = log().where(F.col("series") == series).join(due, "request_id", "semi")
+            planned = plan_retries(replies, phase, self.delays).select("request_id", *_FIRST_ATTEMPT)
+            due = due.select(requests.columns).join(planned, "request_id")
         return attach_answers(subjects, log(), phase).drop("request_id")
 
-    def _send_wave(self, wave: DataFrame, instalments: int, log_path: str) -> None:
+    def _send_wave(self, wave: DataFrame, instalments: int, log_path: str, series: str) -> None:
         send_all = partial(_send_all, self.connect, self.delays.jitter, time.time())
         for instalment in _cut(wave, instalments):
             in_turn = instalment.repartition(self.max_parallel, "request_id").sortWithinPartitions("delay_seconds")
-            in_turn.mapInArrow(send_all, LOG_SCHEMA).write.mode("append").parquet(log_path)
+            replies = in_turn.mapInArrow(send_all, LOG_SCHEMA).withColumn("series", F.lit(series))
+            replies.write.mode("append").parquet(log_path)
 
 
 def _cut(wave: DataFrame, instalments: int) -> list[DataFrame]:

@@ -16,6 +16,10 @@ class UnfinishedStage(RuntimeError):
     """A saved table is needed, but the stage that writes it has not run to its end."""
 
 
+class StageRefused(RuntimeError):
+    """A stage found its result unfit, and stopped before it replaced its table."""
+
+
 @dataclass(frozen=True)
 class Stage:
     """One saved table of a job.
@@ -68,8 +72,13 @@ class StagedJob:
                 logger.info("%s: reused", stage.name)
                 continue
             earlier = [written[name] if name in written else self.table(name) for name in before]
+            standing = self._record(stage.name) or {"complete": False}
             self._write_record(stage.name, complete=False)
-            written[stage.name] = stage.run(*earlier, *inputs[stage.name])
+            try:
+                written[stage.name] = stage.run(*earlier, *inputs[stage.name])
+            except StageRefused:
+                self._write_record(stage.name, **standing)
+                raise
             self._write_record(stage.name, complete=True, write_id=uuid.uuid4().hex, basis=basis)
         return list(written)
 

@@ -1,10 +1,15 @@
 """The input tables, their declared columns, and reads that refuse anything else."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom.settings import NAME, PHASES, TOPIC, Phase
+from topicloom.settings import PHASES, Phase
+from topicloom.sources.folders import Folder
+from topicloom.sources.saved import saved_as
 
 CATALOG_PREFIX = "catalog:"
+SOURCE_SEPARATOR = ";"
 FEEDS = ("call_headers", "call_transcripts")
 
 # A table loaded from delivered files keeps its unusable rows in a partition of their own.
@@ -12,8 +17,6 @@ SHELF = "shelf"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
-_COSTLY_TO_PARSE = (TOPIC.log, NAME.log)
-
 _REPLY = {"attempt": "int", "http_status": "int", "body": "string", "received_at": "timestamp_ntz"}
 
 COLUMNS = {
@@ -81,37 +84,45 @@ def schema_of(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in COLUMNS[name].items())
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns and accepted rows of input ``name``. Raises :class:`SchemaError` naming every fault."""
+def conform(table: DataFrame, name: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The accepted rows of input ``name``, with the ``columns`` named or else all that it declares.
+
+    Raises :class:`SchemaError` naming every fault in these.
+    """
     found = {column.lower(): kind for column, kind in table.dtypes}
+    wanted = {column: COLUMNS[name][column] for column in columns or COLUMNS[name]}
     faults = [
         f"{column} is {found.get(column, 'missing')}, expected {kind}"
-        for column, kind in COLUMNS[name].items()
+        for column, kind in wanted.items()
         if found.get(column) != kind
     ]
     if faults:
         raise SchemaError(f"{name}: " + "; ".join(faults))
     usable = table.where(table[SHELF] == ACCEPTED) if SHELF in found else table
-    return usable.select(*COLUMNS[name])
+    return usable.select(*wanted)
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read and check one input table.
+def read_table(spark: SparkSession, source: str, name: str, *columns: str) -> DataFrame:
+    """Read and check one input table, or only the ``columns`` of it that a job uses.
 
-    ``source`` is a folder that holds ``<name>.parquet`` (a file or a dataset), or ``catalog:<database>`` for
-    tables and views of the session's catalog. A bare ``catalog:`` means the current database and temporary views.
+    ``source`` is a folder that holds ``<name>.parquet`` (a file or a dataset), the output folder of an earlier job,
+    or ``catalog:<database>`` for tables and views of the session's catalog. A bare ``catalog:`` means the current
+    database and temporary views. Of several sources joined by ``;``, the first that has the table is read.
     """
-    if source.startswith(CATALOG_PREFIX):
-        database = source.removeprefix(CATALOG_PREFIX)
-        return conform(spark.read.table(f"{database}.{name}" if database else name), name)
-    table = conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
-    return _on_every_core(table) if name in _COSTLY_TO_PARSE else table
-
-
-def _on_every_core(table: DataFrame) -> DataFrame:
-    """Deal out a table whose few splits would leave most cores idle. Any larger one is read as it lies."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+    *preferred, last = source.split(SOURCE_SEPARATOR)
+    for place in preferred:
+        if (table := _look_up(spark, place, name, required=False)) is not None:
+            return conform(table, name, columns)
+    return conform(_look_up(spark, last, name, required=True), name, columns)
+
+
+def _look_up(spark: SparkSession, place: str, name: str, required: bool) -> DataFrame | None:
+    if place.startswith(CATALOG_PREFIX):
+        qualified = ".".join(filter(None, (place.removeprefix(CATALOG_PREFIX), name)))
+        return spark.read.table(qualified) if required or spark.catalog.tableExists(qualified) else None
+    is_there = Folder(spark, place).has(f"{name}.parquet")
+    saved = None if is_there else saved_as(spark, place, name)
+    return spark.read.parquet(f"{place}/{name}.parquet") if saved is None and (is_there or required) else saved
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
