@@ -23,10 +23,11 @@ from topicloom.llm.parcels import bucket_count, parcel_schema, piled
 from topicloom.llm.repeats import (
     SPANS,
     STRETCH,
-    confirm,
+    Cores,
     cut_stretches,
     dispatch,
     match_anchors,
+    recheck,
     repeated_units,
     spans_of,
 )
@@ -155,5 +156,5 @@ def remove_repeated_words(
         return [join_words(words, ~removed), pa.array(np.diff(words.offsets)), pa.array(n_removed), spans]
 
     shared = checkpoint(match_anchors(bundles.scan(announce, parcel_schema(STRETCH))))
-    confirmed = confirm(bundles, shared, _named_words, width)
+    confirmed = shared.union(recheck(bundles, shared, _named_words, Cores(width, width)))
     return bundles.rewrite(confirmed, remove, f"text string, n_words long, n_removed long, removed_spans {SPANS}")

@@ -6,7 +6,7 @@ other stretch of its anchor:
 
 * if there is none, none of its windows is repeated;
 * if the two are equal, both are repeated ``WHOLE``;
-* if they differ, both are ``PARTLY`` alike, and their windows are compared one by one.
+* if they differ, both are ``PARTLY`` alike, and are checked again under longer anchors.
 
 The comparisons of an anchor form a tree, so where its stretches are not all equal, each distinct one has an
 occurrence marked ``PARTLY``. No repeat is missed, in whatever order stretches meet. A task can therefore settle the
@@ -14,6 +14,7 @@ stretches that it holds and send on one per anchor, which keeps a passage that i
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,14 @@ def stretch_fields(anchor_type: str) -> np.dtype:
 STRETCH = stretch_fields("u8")
 
 
+class Cores(NamedTuple):
+    """Each window of ``width`` units has a core of ``length``. If that is less, ``pick`` finds it by content."""
+
+    width: int
+    length: int
+    pick: Callable[[np.ndarray, int, int], np.ndarray] | None = None
+
+
 def cut_stretches(number: int, units: Ragged, anchors: np.ndarray, width: int, fields: np.dtype) -> np.ndarray:
     """The stretches of bundle ``number``, given a value per window start that changes with the anchor.
 
@@ -109,23 +118,30 @@ def match_anchors(parcels: DataFrame) -> DataFrame:
     return parcels.groupBy("bucket").applyInArrow(meet, MATCHES)
 
 
-def confirm(bundles: Bundles, matches: DataFrame, units_of: Callable[[Bundle], Ragged], width: int) -> DataFrame:
-    """Add to checkpointed ``matches`` the repeated windows of the stretches that are only partly alike.
+def recheck(bundles: Bundles, matches: DataFrame, units_of: Callable[[Bundle], Ragged], cores: Cores) -> DataFrame:
+    """The ``MATCHES`` among the windows that checkpointed ``matches`` leave in doubt, with their cores as anchors.
 
-    One half of a window's 128-bit fingerprint picks its bucket and the other is compared there. Buckets have a
-    bounded size, so a window is mistaken for another less than once in 10**13, however large the corpus.
+    Where the core is the whole window, no doubt is left. One half of a core's 128-bit fingerprint picks its bucket
+    and the other is compared there. Buckets have a bounded size, so a window is mistaken for another less than once
+    in 10**13, however large the corpus.
     """
-    buckets = bucket_count(matches.sparkSession, matches.agg(F.sum("doubtful_windows")).first()[0] or 0)
+    slack = cores.width - cores.length
+    doubtful_windows = matches.agg(F.sum("doubtful_windows")).first()[0] or 0
+    buckets = bucket_count(matches.sparkSession, 2 * doubtful_windows // (slack + 2))
 
-    def windows(bundle: Bundle, parcels: pa.Table) -> pa.Table:
+    def announce(bundle: Bundle, parcels: pa.Table) -> pa.Table:
         found, units = unpack(parcels, MATCH), units_of(bundle).values
-        doubtful = found[found["verdict"] & PARTLY > 0]
-        starts = np.flatnonzero(covered(doubtful["start"], doubtful["start"] + doubtful["windows"], len(units)))
-        prints = fingerprints(units, starts, starts + width)
-        single = records_of(STRETCH, len(starts), anchor=prints[:, 0], bundle=bundle.number, start=starts, windows=1)
-        return dispatch(single, prints[:, 1], buckets)
-
-    return matches.union(match_anchors(bundles.revisit(matches, windows, parcel_schema(STRETCH))))
+        found = found[found["verdict"] & PARTLY > 0]
+        doubtful = covered(found["start"], found["start"] + found["windows"], len(units))
+        picks = cores.pick(units, cores.width, cores.length) if slack else np.arange(len(units), dtype=np.uint32)
+        starts, ends = runs(doubtful, np.flatnonzero(changes(picks) & doubtful[: len(picks)]))
+        anchors = fingerprints(units, picks[starts], picks[starts] + cores.length)
+        prints = fingerprints(units, starts, ends + cores.width - 1)[:, 0] if slack else 0
+        place = {"bundle": bundle.number, "start": starts, "windows": ends - starts}
+        stretches = records_of(STRETCH, len(starts), anchor=anchors[:, 0], print=prints, **place)
+        return dispatch(stretches, anchors[:, 1], buckets)
+
+    return match_anchors(bundles.revisit(matches, announce, parcel_schema(STRETCH)))
 
 
 def repeated_units(parcels: pa.Table, width: int, size: int) -> np.ndarray:

@@ -29,12 +29,13 @@ from topicloom.llm.parcels import bucket_count, pack, parcel_schema, piled, unpa
 from topicloom.llm.repeats import (
     MATCH,
     SPANS,
+    Cores,
     collapse,
     compare,
-    confirm,
     cut_stretches,
     dispatch,
     judged,
+    recheck,
     repeated_units,
     spans_of,
     stretch_fields,
@@ -55,11 +56,11 @@ def _text_bytes(bundle: Bundle) -> Ragged:
     return bytes_of(bundle.texts)
 
 
-def picked_suffixes(data: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` bytes, the first start of least hash among those that leave ``DEPTH`` bytes inside them."""
+def picked_suffixes(data: np.ndarray, width: int, depth: int = DEPTH) -> np.ndarray:
+    """For every ``width`` bytes, the first start of least hash among those that leave ``depth`` bytes inside them."""
     if len(data) < width:
         return np.zeros(0, np.uint32)
-    depth = min(DEPTH, width)
+    depth = min(depth, width)
     least = eight_bytes(data)[: len(data) - depth + 1] << 8 * max(8 - depth, 0)
     least *= GOLDEN
     least &= np.uint64(0xFFFFFFFF00000000)
@@ -197,7 +198,7 @@ class SuffixIndex:
         """All documents added so far, as :func:`remove_repeated_bytes` returns them."""
         if self.bundles is None:
             raise ValueError("the index holds no documents")
-        width = self.width
+        bundles, width = self.bundles, self.width
 
         def remove(bundle: Bundle, parcels: pa.Table) -> list[pa.Array]:
             data, offsets = _text_bytes(bundle)
@@ -209,8 +210,11 @@ class SuffixIndex:
             return [kept, pa.array(sizes), pa.array(n_removed), spans]
 
         kind = "string" if whole_characters else "binary"
-        confirmed = confirm(self.bundles, self.matches, _text_bytes, width)
-        return self.bundles.rewrite(confirmed, remove, f"text {kind}, n_bytes long, n_removed long, removed_spans {SPANS}")
+        # Long cores first close in on where each match ends, so that few windows are left to compare one by one.
+        long_cores = Cores(width, width - width // 8, picked_suffixes)
+        closer = checkpoint(recheck(bundles, self.matches, _text_bytes, long_cores))
+        confirmed = self.matches.union(closer).union(recheck(bundles, closer, _text_bytes, Cores(width, width)))
+        return bundles.rewrite(confirmed, remove, f"text {kind}, n_bytes long, n_removed long, removed_spans {SPANS}")
 
 
 def remove_repeated_bytes(
