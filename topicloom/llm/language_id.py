@@ -118,8 +118,8 @@ def _code_switched(offsets: np.ndarray, chance: np.random.Generator) -> np.ndarr
 
 def _one_pass(model: LanguageModel, shard: pa.Table, seed: int) -> LanguageModel:
     """Raise the conditional log-likelihood of a shard's words by AdaGrad."""
-    model, count = replace(model, weights=model.weights.copy(), transitions=model.transitions.copy()), len(model.weights)
-    words = _words(shard["text"])
+    model = replace(model, weights=model.weights.copy(), transitions=model.transitions.copy())
+    words, count = _words(shard["text"]), len(model.languages)
     labels = pc.index_in(shard["lang"], pa.array(model.languages)).to_numpy()[owners(words.offsets)]
     order = _code_switched(words.offsets, np.random.default_rng(seed))
     parameters = model.weights, model.transitions
@@ -138,17 +138,18 @@ def _one_pass(model: LanguageModel, shard: pa.Table, seed: int) -> LanguageModel
 
 
 def _mixed_pass(model: LanguageModel, sample: DataFrame, seed: int) -> LanguageModel:
-    shared = sample.sparkSession.sparkContext.broadcast(model)
+    """One pass over every shard, side by side, and the mean of their parameters."""
 
     def fit(shard: pa.Table) -> pa.Table:
-        fitted = _one_pass(shared.value, shard.sort_by([("lang", "ascending"), ("place", "ascending")]), seed)
+        fitted = _one_pass(model, shard.sort_by([("lang", "ascending"), ("place", "ascending")]), seed)
         return pa.table({"weights": [fitted.weights.tobytes()], "transitions": [fitted.transitions.tobytes()]})
 
+    def mean(parts: tuple[bytes, ...]) -> np.ndarray:
+        return np.mean([np.frombuffer(part, np.float32) for part in sorted(parts)], 0).reshape(len(model.languages), -1)
+
     shards = sample.withColumn("shard", F.col("place") % _SHARDS).groupBy("shard")
-    fits = shards.applyInArrow(fit, "weights binary, transitions binary").collect()
-    weights, transitions = (np.mean([np.frombuffer(part, np.float32) for part in sorted(parts)], 0) for parts in zip(*fits))
-    count = len(model.languages)
-    return replace(model, weights=weights.reshape(count, -1), transitions=transitions.reshape(count, -1))
+    weights, transitions = zip(*shards.applyInArrow(fit, "weights binary, transitions binary").collect())
+    return replace(model, weights=mean(weights), transitions=mean(transitions))
 
 
 def fit_language_model(
@@ -198,11 +199,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0 and no
     segments. Repeated rows get equal results and an empty table stays empty. New columns replace any of the same names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_RESULT)
     def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in sliced(batches, _SLICE_BYTES):
-            yield _label(shared.value, texts)
+            yield _label(model, texts)
 
     return extend_by_struct(docs, text, label)
