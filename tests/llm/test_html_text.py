@@ -15,6 +15,7 @@ from topicloom.llm.plans import html_extraction, read_corpus_table
 from topicloom.llm.wrappers import Term, from_lists
 
 PAGES = "url string, html string, expected string"
+SOUP = "<p> </p> <div> </div> <li> <td> <a> <nav> <h1> <article> <header> <svg> < ' x".split()
 LAYOUTS = {
     "marked.example": (
         "<header><h1>Site</h1>{side}</header><div id=cookie-bar>Accept?</div><main><article><header><h1>{title}</h1>"
@@ -81,7 +82,7 @@ def test_blocks_of_awkward_markup(source, blocks):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a> <nav> <h1> <article> <header> <svg> < ' x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_gives_only_text_of_the_page(parts):
     source = "".join(parts)
     assert set(main_text(source, Term("")).splitlines()) <= {block.text for block in Page(source).blocks}

@@ -20,7 +20,8 @@ from topicloom.llm.suffix_index import cut_repeated_passages, remove_repeated_by
 from topicloom.llm.url_filter import filter_urls
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = "c0 carried found bucket number id version content place rank block kept N_Words ids shard host score".split()
+CLASHING = "c0 carried bucket number id version content place rank block kept N_Words ids shard host score".split()
+CLASHING += "found tokens part salt canonical possible wrapper row node label".split()
 WIDE = ", ".join(
     [
         "`a.b` map<string, int>, seen timestamp, doc_id long, text string, lang string, url string, html string",

@@ -8,7 +8,8 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
-from operator import itemgetter
+from math import ceil
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,7 @@ MAX_BROADCAST_BYTES = 32_000_000
 _SALTS = 32
 _ROWS_AT_ONCE = 256
 _PARTIAL = "host string, part long, wrapper string"
+_MARKED = ("article", "main")
 _RUNNING_TEXT = frozenset({TEXT, GROUP, "p", "pre", "blockquote", "ul", "ol", "dl"}) | HEADINGS
 _DOMINANT, _ARTICLE_SHARE = 0.6, 0.25
 
@@ -36,22 +38,30 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - 2**63
 
 
+def _inner(term: Term) -> list[Term]:
+    return [child for child in term.children if not child.furniture]
+
+
 def _content(term: Term) -> list[Term]:
     """A term and all terms in it that are not inside furniture."""
     terms = [term]
     for outer in terms:
-        terms += [child for child in outer.children if not child.furniture]
+        terms += _inner(outer)
     return terms
 
 
 def _read(html: str | None) -> tuple[Page, Term]:
-    """A page and its expression. What holds ``<main>``, or the headline and most of the prose, is not furniture."""
+    """A page and its expression.
+
+    Whatever its label, an element is no furniture if it holds ``<main>``, or a headline along with an ``<article>``
+    or most of the prose.
+    """
     page = Page(html or "")
     expression, prose = expression_of(page), sum(block.prose for block in page.blocks)
     for term in expression.walk():
         if term.furniture and (tags := {inner.tag for inner in term.walk()}) & {"main", "h1"}:
             own = sum(page.blocks[number].prose for inner in term.walk() for number in inner.blocks)
-            term.furniture = "main" not in tags and 2 * own <= prose
+            term.furniture = tags.isdisjoint(_MARKED) and 2 * own <= prose
     return page, expression
 
 
@@ -115,52 +125,57 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return _align(_align(shapes, _SALTS), 1).drop("part")
 
 
-def _main_region(root: Term, weights: dict[int, float]) -> list[Term]:
-    """The terms that make up the article: the one that the page marks, or else the one with most of the weight."""
+def _weigh(root: Term, page: Page, wrapper: Term) -> None:
+    """Give each term of a page the ``prose`` that it usually holds on this host. Template text counts for none."""
     content = _content(root)
+    for slot in content:
+        slot.prose = sum(page.blocks[number].prose for number in slot.blocks)
+    for slot, known in matched_slots(wrapper, root):
+        slot.prose, slot.witnesses = 0 if known.is_fixed else ceil(known.prose / known.pages), known.witnesses
     for term in reversed(content):
-        if term.symbol != TEXT:
-            weights[id(term)] = sum(weights.get(id(child), 0) for child in term.children)
+        term.prose += sum(child.prose for child in term.children)
+
+
+def _headlines(term: Term) -> list[Term]:
+    return [inner for inner in _content(term) if inner.tag == "h1" and inner.prose]
 
-    def weight(term: Term) -> float:
-        return weights.get(id(term), 0)
 
-    article = max((term for term in content if term.tag == "article"), key=weight, default=None)
-    if article and (weight(article) >= _ARTICLE_SHARE * weight(root) or any(t.tag == "h1" for t in article.walk())):
-        return [article]
+def _main_region(root: Term) -> list[Term]:
+    """The article that the page marks. Otherwise the innermost container with most of the prose, and its headline."""
+    content = _content(root)
+    articles = [term for term in content if term.tag == "article"]
+    likely = [*filter(_headlines, articles)] or [term for term in articles if term.prose >= _ARTICLE_SHARE * root.prose]
+    if likely:
+        return [max(likely, key=attrgetter("prose"))]
+
     region, headlines = next((term for term in content if term.tag == "main"), root), []
-    while children := [child for child in region.children if not child.furniture]:
-        heaviest = max(children, key=weight)
-        beside_prose = any(child.tag in ("p", GROUP) and weight(child) for child in children)
-        if heaviest.tag in _RUNNING_TEXT or beside_prose or weight(heaviest) <= _DOMINANT * weight(region):
+    while not region.repeated and (children := _inner(region)):
+        heaviest = max(children, key=attrgetter("prose"))
+        beside_prose = any(child.tag in ("p", GROUP) and child.prose for child in children)
+        if heaviest.tag in _RUNNING_TEXT or beside_prose or heaviest.prose <= _DOMINANT * region.prose:
             break
-        headlines += [term for child in children if child is not heaviest for term in _content(child) if term.tag == "h1"]
+        headlines = [term for child in children if child is not heaviest for term in _headlines(child)] or headlines
         region = heaviest
-        if region.repeated:
-            break
-    return [*filter(weight, headlines), region]
+    return [region] if _headlines(region) else [*headlines, region]
+
+
+def _article_blocks(term: Term, page: Page, is_marked: bool) -> Iterator[int]:
+    """The blocks of a region, less template text. Unless the page marks the region, lines of links are left out too."""
+    is_heading = term.tag in HEADINGS
+    for child in _inner(term):
+        if child.symbol != TEXT:
+            if is_marked or child.tag != "header" or _headlines(child):
+                yield from _article_blocks(child, page, is_marked)
+        elif is_heading or not child.is_fixed:
+            takes_links = is_marked or is_heading or term.tag == "p"
+            yield from (number for number in child.blocks if takes_links or not page.blocks[number].is_links)
 
 
 def main_text(html: str | None, wrapper: Term) -> str:
     """The article of one page, given the wrapper of its host."""
     page, root = _read(html)
-    known = {id(slot): filled for slot, filled in matched_slots(wrapper, root)}
-    fixed = {place for place, filled in known.items() if filled.is_fixed}
-    weights = {}
-    for slot in (term for term in _content(root) if term.symbol == TEXT and id(term) not in fixed):
-        filled = known.get(id(slot))
-        weights[id(slot)] = filled.prose / filled.pages if filled else sum(page.blocks[n].prose for n in slot.blocks)
-
-    numbers = set()
-    for region in _main_region(root, weights):
-        marked, terms = region.tag in ("article", "main"), [region]
-        for term in terms:
-            inner = [child for child in term.children if not child.furniture]
-            terms += [child for child in inner if marked or child.tag != "header" or weights[id(child)]]
-            is_heading = term.tag in HEADINGS
-            for slot in (child for child in inner if is_heading or id(child) not in fixed):
-                any_links = marked or is_heading or term.tag == "p"
-                numbers.update(n for n in slot.blocks if any_links or 2 * page.blocks[n].prose >= len(page.blocks[n].text))
+    _weigh(root, page, wrapper)
+    numbers = (n for region in _main_region(root) for n in _article_blocks(region, page, region.tag in _MARKED))
     return "\n".join(page.blocks[number].text for number in sorted(numbers))
 
 

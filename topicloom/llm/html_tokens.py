@@ -53,6 +53,10 @@ class Block:
     text: str
     prose: int
 
+    @property
+    def is_links(self) -> bool:
+        return 2 * self.prose < len(self.text)
+
 
 @dataclass(slots=True)
 class Element:

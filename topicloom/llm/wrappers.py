@@ -162,8 +162,7 @@ def _term(node: Element | int, blocks: list[Block]) -> Term:
     if symbol in _PLAIN_CONTAINERS and children:
         # Containers without a label are told apart by how they begin.
         first = node.children[0]
-        is_links = isinstance(first, int) and 2 * blocks[first].prose < len(blocks[first].text)
-        symbol += ">" + ("links" if is_links else children[0].symbol)
+        symbol += ">" + ("links" if isinstance(first, int) and blocks[first].is_links else children[0].symbol)
     return Term(symbol, _folded(children), node.furniture)
 
 
