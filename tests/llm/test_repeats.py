@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import DOCS, WORD, odd_rows, ordered, patchwork, prose, removed_units, spans
 from topicloom.llm.arrays import mix
 from topicloom.llm.parcels import records_of, unpack
+from topicloom.llm.plans import read_corpus_table
 from topicloom.llm.recompression import recompress, remove_repeated_words, window_anchors
 from topicloom.llm.repeats import STRETCH, dispatch, stretch_fields
 from topicloom.llm.suffix_index import SuffixIndex, picked_suffixes, remove_repeated_bytes
@@ -58,10 +59,32 @@ def test_a_repeat_one_short_of_the_window_stays_and_none_crosses_documents(spark
 def test_anchors_do_not_depend_on_what_surrounds_a_window(before, after, window):
     alone, inside = (np.array(units, np.uint8) for units in (window, before + window + after))
     names = [mix(units.astype(np.uint64) + 1) for units in (alone, inside)]
-    assert window_anchors(names[0], 40)[0] == window_anchors(names[1], 40)[len(before)]
+    assert window_anchors(names[0], 40)[0][0] == window_anchors(names[1], 40)[0][len(before)]
     assert picked_suffixes(alone, 40)[0] == picked_suffixes(inside, 40)[len(before)] - len(before)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=30), st.integers(1, 60))
+def test_equal_windows_never_pick_the_same_occurrence(period, width):
+    units = np.array(period * (100 // len(period) + 2), np.uint8)
+    for picks in (window_anchors(mix(units.astype(np.uint64) + 1), width)[1], picked_suffixes(units, width)):
+        assert (picks[len(period) :] != picks[: -len(period)]).all()
+
+
+def test_a_text_that_only_repeats_itself_is_found(spark):
+    periods = [(1, 35), (1, 36), (1, 500), (2, 19), (3, 40), (7, 6), (30, 3)]
+    rows = [(n, " ".join([prose(n, words)] * times)) for n, (words, times) in enumerate(periods)]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    assert plain(remove_repeated_words(docs)) == expected_words(rows, 35)
+    assert plain(remove_repeated_bytes(docs)) == expected_bytes(rows, 200)
+
+
+def test_the_sample_documents_match_brute_force(spark, sample_source):
+    docs = read_corpus_table(spark, sample_source, "documents").select("doc_id", "text")
+    assert plain(remove_repeated_words(docs)) == expected_words(docs.collect(), 35)
+    assert plain(remove_repeated_bytes(docs)) == expected_bytes(docs.collect(), 200)
+
+
 def test_runs_are_named_by_their_symbol_and_length():
     symbols = recompress(mix(np.array([1, 7, 7, 7, 2, 7, 7, 3, 7, 7, 7, 4], np.uint64)), 1)
     assert symbols.length[:3].tolist() == [3, 2, 3]

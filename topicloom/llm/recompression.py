@@ -36,7 +36,6 @@ from topicloom.llm.texts import Ragged, join_words, split_words, word_names
 WINDOW_WORDS = 35
 LEVELS = 4
 
-_NAME_BITS = 58
 _BYTES_PER_WORD = 6
 
 
@@ -93,12 +92,17 @@ def recompress(names: np.ndarray, levels: int) -> Symbols:
     return Symbols(*map(np.concatenate, zip(*made)))
 
 
-def window_anchors(names: np.ndarray, width: int, levels: int = LEVELS) -> np.ndarray:
-    """For every ``width`` consecutive words, the longest symbol that they determine, or else their own hash."""
+def window_anchors(names: np.ndarray, width: int, levels: int = LEVELS) -> tuple[np.ndarray, np.ndarray]:
+    """For every ``width`` consecutive words, the longest symbol that they determine: its name, and which occurrence.
+
+    A window that determines no symbol is its own anchor.
+    """
     if len(names) < width:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     symbols = recompress(names, levels)
-    ranks = np.minimum(symbols.length, 63).astype(np.uint64) << _NAME_BITS | symbols.name >> 64 - _NAME_BITS
+    # Six bits of length, 26 of the name and 32 of the occurrence, so that ties fall alike in equal windows.
+    ranks = np.minimum(symbols.length, 63).astype(np.uint64) << 58 | symbols.name >> 38 << 32
+    ranks |= np.arange(len(ranks), dtype=np.uint64)
     lowest, highest = np.maximum(symbols.end - width, 0), np.minimum(symbols.first, len(names) - width)
     reach = highest - lowest + 1
 
@@ -110,9 +114,9 @@ def window_anchors(names: np.ndarray, width: int, levels: int = LEVELS) -> np.nd
         bidders = np.flatnonzero(reach >> power == 1)
         np.maximum.at(best, lowest[bidders], ranks[bidders])
         np.maximum.at(best, highest[bidders] - block + 1, ranks[bidders])
-    bare = np.flatnonzero(best == 0)
-    best[bare] = fingerprints(names, bare, bare + width)[:, 0]
-    return best
+    picks, bare = best.astype(np.uint32), np.flatnonzero(best == 0)
+    picks[bare] = len(ranks) + np.arange(len(bare))
+    return np.append(symbols.name, fingerprints(names, bare, bare + width)[:, 0])[picks], picks
 
 
 def _named_words(bundle: Bundle) -> Ragged:
@@ -140,8 +144,8 @@ def remove_repeated_words(
 
     def stretches(bundle: Bundle) -> np.ndarray:
         words = _named_words(bundle)
-        anchors = window_anchors(words.values, width, levels)
-        found = cut_stretches(bundle.number, words, anchors, width, STRETCH)
+        anchors, picks = window_anchors(words.values, width, levels)
+        found = cut_stretches(bundle.number, words, picks, width, STRETCH)
         found["anchor"] = anchors[found["start"]]
         return found
 

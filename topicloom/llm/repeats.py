@@ -1,8 +1,8 @@
 """From shared anchors to the exact set of repeated windows. Both kinds of substring removal end here.
 
 Each window of a text has an *anchor* that depends on the window's content alone, so equal windows have equal
-anchors. Consecutive windows with one anchor form a *stretch*. Every stretch is compared, by fingerprint, with one
-other stretch of its anchor:
+anchors, at equal offsets. Consecutive windows that pick one occurrence of an anchor form a *stretch*, which thus holds
+no window twice. Every stretch is compared, by fingerprint, with one other stretch of its anchor:
 
 * if there is none, none of its windows is repeated;
 * if the two are equal, both are repeated ``WHOLE``;
@@ -49,14 +49,14 @@ class Cores(NamedTuple):
     pick: Callable[[np.ndarray, int, int], np.ndarray] | None = None
 
 
-def cut_stretches(number: int, units: Ragged, anchors: np.ndarray, width: int, fields: np.dtype) -> np.ndarray:
-    """The stretches of bundle ``number``, given a value per window start that changes with the anchor.
+def cut_stretches(number: int, units: Ragged, picks: np.ndarray, width: int, fields: np.dtype) -> np.ndarray:
+    """The stretches of bundle ``number``, given the occurrence of an anchor that each window ``picks``.
 
     The caller fills in the field ``anchor``.
     """
     firsts, lasts = units.offsets[:-1], units.offsets[1:] - width + 1
     starts_a_window = covered(firsts, np.maximum(firsts, lasts), len(units.values))
-    starts, ends = runs(starts_a_window, np.concatenate([np.flatnonzero(changes(anchors)), firsts]))
+    starts, ends = runs(starts_a_window, np.concatenate([np.flatnonzero(changes(picks)), firsts]))
     prints = fingerprints(units.values, starts, ends + width - 1)[:, 0]
     return records_of(fields, len(starts), print=prints, bundle=number, start=starts, windows=ends - starts)
 
