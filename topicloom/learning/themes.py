@@ -6,12 +6,14 @@ each term is weighed by how strongly its use by the two sides correlates, and th
 
 import numpy as np
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import terms
 from topicloom.learning.clusters import FEATURES, describe, hashed_terms, k_means
 from topicloom.operators.dialogue import AGENT, CUSTOMER, speech
+from topicloom.operators.joins import splittable_join
+from topicloom.operators.ranking import first_row
 from topicloom.session import shuffle_partitions
 from topicloom.settings import SAMPLE_SEED
 from topicloom.sources.workspace import materialize
@@ -30,29 +32,40 @@ def _both_sides(texts: DataFrame) -> DataFrame:
     sides = {"customer": CUSTOMER, "agent": AGENT}
     heard = (terms(F.when(is_dialogue, speech(marker)).otherwise(text)).alias(side) for side, marker in sides.items())
     laid_out = texts.repartition(shuffle_partitions(texts.sparkSession), "contact_id")
-    return materialize(laid_out.sortWithinPartitions("contact_id").select("contact_id", *heard))
+    return materialize(laid_out.sortWithinPartitions("contact_id").select("contact_id", "lang", *heard))
 
 
-def term_importance(sides: DataFrame, calls: int) -> DataFrame:
-    """Every ``term`` with its ``importance`` from 0 to 1, and the share of calls in which it is ``said``."""
+def term_importance(sides: DataFrame) -> DataFrame:
+    """Every ``term`` with its ``importance``, and the number of calls in which it is ``said``.
+
+    Correlation and rarity are taken within each ``lang``, or the mere language of a call would pass for its subject.
+    """
     uses = {"customer": F.col("customer"), "agent": F.col("agent"), "both": F.array_intersect("customer", "agent")}
     by_side = F.create_map(*(part for side, used in uses.items() for part in (F.lit(side), used)))
-    shares = (
-        sides.select(F.explode(by_side).alias("side", "terms"))
-        .select("side", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(*((F.count_if(F.col("side") == side) / max(calls, 1)).alias(side) for side in uses))
+    counted = (
+        sides.select("lang", F.explode(by_side).alias("side", "terms"))
+        .select("lang", "side", F.explode("terms").alias("term"))
+        .groupBy("lang", "term")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in uses))
     )
     customer, agent, both = map(F.col, uses)
-    echo = F.try_divide(both - customer * agent, F.sqrt(customer * (1 - customer) * agent * (1 - agent)))
-    importance = F.pow(F.greatest(echo, F.lit(0.0)), 2) * both / (both + HALF_TRUST_CALLS / max(calls, 1))
-    return materialize(shares.select("term", importance.alias("importance"), (customer + agent - both).alias("said")))
+
+    def covariance(together: Column, one: Column, other: Column) -> Column:
+        return F.sum(together - one / F.col("count") * other)
+
+    spread = F.sqrt(covariance(customer, customer, customer) * covariance(agent, agent, agent))
+    echo = F.greatest(F.try_divide(covariance(both, customer, agent), spread), F.lit(0.0))
+    said = customer + agent - both
+    trust, idf = F.sum(both) / (F.sum(both) + HALF_TRUST_CALLS), F.sum(said * F.ln(F.col("count") / said)) / F.sum(said)
+    importance = F.round(echo * echo * trust * idf, 9).alias("importance")
+    in_language = splittable_join(counted, sides.groupBy("lang").count(), ["lang"])
+    return materialize(in_language.groupBy("term").agg(importance, F.sum(said).alias("said")))
 
 
 def _feature_weights(importance: DataFrame) -> np.ndarray:
-    """Importance times IDF for each hashed feature: the mean of its terms, by how often each is said."""
+    """The importance of each hashed feature: the mean of its terms, by how often each is said."""
     hashed = hashed_terms(importance.withColumn("terms", F.array("term")))
-    mean = F.round(F.sum(F.col("importance") * -F.ln("said") * F.col("said")) / F.sum("said"), 9)
+    mean = F.round(F.sum(F.col("importance") * F.col("said")) / F.sum("said"), 9)
     weights = np.zeros(FEATURES)
     for feature, weight in hashed.groupBy(F.unwrap_udt("present")["indices"][0]).agg(mean).collect():
         weights[feature] = weight
@@ -60,15 +73,15 @@ def _feature_weights(importance: DataFrame) -> np.ndarray:
 
 
 def discover_themes(texts: DataFrame, themes: int, seed: int = SAMPLE_SEED) -> tuple[DataFrame, DataFrame]:
-    """Each theme as ``(theme_id, calls, leading_words)``, and every call's ``theme_id``."""
+    """Each theme as ``(theme_id, calls, leading_words, lang)``, and every call's ``theme_id``."""
     sides = _both_sides(texts)
-    calls = sides.count()
-    importance = term_importance(sides, calls)
-    spoken = sides.select("contact_id", F.array_union("customer", "agent").alias("terms"), F.lit(1).alias("calls"))
-    if calls:
+    importance = term_importance(sides)
+    spoken = sides.selectExpr("contact_id", "lang", "array_union(customer, agent) AS terms", "1 AS calls")
+    if not sides.isEmpty():
         weigh = ElementwiseProduct(scalingVec=_feature_weights(importance), inputCol="present", outputCol="weighted")
         themed = k_means(weigh.transform(hashed_terms(spoken)), themes, seed)
     else:
         themed = spoken.withColumn("cluster_id", F.lit(0))
-    described = describe(themed, importance).withColumnRenamed("cluster_id", "theme_id")
-    return described, themed.select("contact_id", F.col("cluster_id").alias("theme_id"))
+    main_language = first_row(themed.groupBy("cluster_id", "lang").count(), ["cluster_id"], [F.desc("count"), "lang"])
+    described = describe(themed, importance).join(main_language.drop("count"), "cluster_id")
+    return described.withColumnRenamed("cluster_id", "theme_id"), themed.selectExpr("contact_id", "cluster_id theme_id")

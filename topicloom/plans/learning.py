@@ -89,11 +89,10 @@ def discover_call_themes(spark: SparkSession, source: str, output: str | None =
     with a text has one theme, which is saved as ``call_themes``.
     """
     headers, transcripts = read_feeds(spark, source)
-    themes, assigned = discover_themes(latest_texts(transcripts), count)
-    assigned = Output(spark, output, "call-themes").save("call_themes", assigned)
-    spoken = assigned.join(headers.select("contact_id", "lang").distinct(), "contact_id").groupBy("theme_id", "lang")
-    main_language = first_row(spoken.count(), ["theme_id"], [F.desc("count"), "lang"]).drop("count")
-    return themes.join(main_language, "theme_id", "left")
+    languages = first_row(headers, ["contact_id"], [F.desc("loaded_at"), F.desc("lang")]).select("contact_id", "lang")
+    themes, assigned = discover_themes(latest_texts(transcripts).join(languages, "contact_id", "left"), count)
+    Output(spark, output, "call-themes").save("call_themes", assigned)
+    return themes
 
 
 def group_topics_by_meaning(spark: SparkSession, source: str) -> DataFrame:
