@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import DOCS, odd_rows, ordered, prose
-from topicloom.llm.bpe import Encoder, Piece, concatenate, decode_ids, encode_texts, halves
+from topicloom.llm.bpe import Codec, Piece, concatenate, decode_ids, encode_texts, halves
 
 # Made-up fragments that change their meaning when a cut or a neighbour touches them.
 FRAGMENTS = ["a", "ab", "the", " ", "\n", "'", "'re", "s", "!", "7", "Σ", "İ", "é", "̣", "ᄀ", "ᅡ"]
@@ -23,8 +23,8 @@ def tokenizer_file(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def encoder(tokenizer_file) -> Encoder:
-    return Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+def encoder(tokenizer_file) -> Codec:
+    return Codec(Path(tokenizer_file).read_text(encoding="utf-8"))
 
 
 @settings(max_examples=150, deadline=None, database=None)
@@ -50,8 +50,9 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, tokenizer_file):
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, text, ids, library.decode(ids, skip_special_tokens=False)))
-    encoded = encode_texts(spark.createDataFrame(rows, DOCS), tokenizer_file, leaf_characters=1000)
-    assert ordered(decode_ids(encoded, tokenizer_file).collect()) == ordered(expected)
+    encoded = encode_texts(spark.createDataFrame(rows, DOCS), tokenizer_file, leaf_characters=1000, decode=True)
+    twice = decode_ids(encoded.withColumnRenamed("decoded", "at_once"), tokenizer_file)
+    assert ordered(twice.collect()) == ordered((*row, row[-1]) for row in expected)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer_file):

@@ -96,7 +96,7 @@ def concatenate(pieces: Sequence[Piece], encode: Callable[[str], np.ndarray], ma
     return join(left, right, encode, margin)
 
 
-class Encoder:
+class Codec:
     """One task's tokenizer. Where white space only separates words, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
@@ -104,6 +104,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._tokens, self._ids = pa.array(list(vocabulary)), pa.array(list(vocabulary.values()), pa.int32())
         apart = np.concatenate([self.encode(word) for word in "abc"])
         self._by_word = np.array_equal(self.encode(" a b\t\n\x0b\x0c\r c "), apart)
         # A special token that a cut has torn apart must not pass for agreement.
@@ -123,6 +125,16 @@ class Encoder:
         ids = bytes_of(pa.array(self._packed_ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices))
         return list_array(ids.values.view(np.int32), ids.offsets[words.offsets.to_numpy()] // 4)
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        places = pc.index_in(lists.flatten(), self._ids)
+        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        offsets, places = offsets_of(places.is_valid().to_numpy(zero_copy_only=False))[bounds], places.drop_null()
+        if self._tokenizer.decoder is None:
+            return pc.binary_join(list_array(self._tokens.take(places), offsets), " ")
+        known = list_array(self._ids.take(places), offsets).to_pylist()
+        return pa.array([self._tokenizer.decode(ids, skip_special_tokens=False) for ids in known], pa.string())
+
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
@@ -144,18 +156,35 @@ def _definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
 
-def _leaf_ids(text: Column, definition: Broadcast) -> Column:
-    @F.arrow_udf("array<int>")
-    def leaf_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in sliced(batches):
-            encoder = encoder or Encoder(definition.value)
-            yield encoder.encode_all(texts)
+def _leaves(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
+    return map(codec.encode_all, sliced([texts]))
+
 
-    return leaf_ids(text)
+def _roots(codec: Codec, trees: pa.Array) -> Iterator[pa.Array]:
+    for leaves in trees:
+        pieces = [Piece(leaf["piece"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
+        ids = concatenate(pieces, codec.encode, codec.margin).ids
+        yield list_array(ids, np.array([0, len(ids)]))
+
+
+def _tokens(
+    column: str, encode: Callable[[Codec, pa.Array], Iterator[pa.Array]], definition: Broadcast, decode: bool
+) -> Column:
+    """The ``ids`` that ``encode`` makes of ``column``, and if asked their ``decoded`` text, from one Python worker."""
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = None
+        for batch in batches:
+            codec = codec or Codec(definition.value)
+            for ids in encode(codec, batch):
+                decoded = codec.decode_all(ids) if decode else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
+    return tokens(column).alias("tokens")
 
-def _encode_as_trees(long_texts: DataFrame, definition: Broadcast, leaf_characters: int) -> DataFrame:
+
+def _encode_as_trees(long_texts: DataFrame, definition: Broadcast, leaf_characters: int, decode: bool) -> DataFrame:
     """Spread the pieces of long texts over all tasks, then bring each text's pieces together and mend the cuts."""
 
     @F.arrow_udf("array<string>")
@@ -163,38 +192,34 @@ def _encode_as_trees(long_texts: DataFrame, definition: Broadcast, leaf_characte
         for texts in sliced(batches):
             yield pa.array([halves(text, leaf_characters) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    @F.arrow_udf("array<int>")
-    def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for leaves in (text.values for batch in batches for text in batch):
-            encoder = encoder or Encoder(definition.value)
-            pieces = [Piece(leaf["piece"].as_py(), leaf["ids"].values.to_numpy()) for leaf in leaves]
-            ids = concatenate(pieces, encoder.encode, encoder.margin).ids
-            yield list_array(ids, np.array([0, len(ids)]))
-
     numbered = checkpoint(long_texts.select(CARRIED, halved("text").alias("pieces"), F.monotonically_increasing_id()))
     leaves = (
         numbered.toDF(CARRIED, "pieces", "number")
         .select("number", CARRIED, F.posexplode("pieces").alias("place", "piece"))
         .withColumn(CARRIED, F.when(F.col("place") == 0, F.col(CARRIED)))
         .repartition(shuffle_partitions(long_texts.sparkSession), "number", "place")
-        .withColumn("ids", _leaf_ids(F.col("piece"), definition))
+        .withColumn("ids", _tokens("piece", _leaves, definition, decode=False)["ids"])
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "piece", "ids"))).alias("leaves")
     trees = leaves.groupBy("number").agg(F.first(CARRIED, ignorenulls=True).alias(CARRIED), in_order)
-    return trees.select(CARRIED, concatenated("leaves").alias("ids"))
+    return trees.select(CARRIED, _tokens("leaves", _roots, definition, decode))
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, text: str = "text", leaf_characters: int = LEAF_CHARACTERS
+    docs: DataFrame,
+    tokenizer_file: str,
+    text: str = "text",
+    leaf_characters: int = LEAF_CHARACTERS,
+    decode: bool = False,
 ) -> DataFrame:
     """Add ``ids`` to every row: the whole text's tokens under the BPE tokenizer in the JSON file ``tokenizer_file``.
 
     Special tokens are recognised in the text, but none is added, and nothing is truncated or padded. Texts of up to
-    ``leaf_characters`` are a tree of one leaf and are not shuffled; the setting affects only the cost.
+    ``leaf_characters`` are a tree of one leaf and are not shuffled; the setting affects only the cost. With
+    ``decode``, the same pass adds what :func:`decode_ids` would.
 
-    A null or empty text has no ids. Repeated rows stay repeated, an empty table stays empty, and ``ids`` replaces any
-    column of that name. Other columns are only carried along.
+    A null or empty text has no ids. Repeated rows stay repeated, an empty table stays empty, and new columns replace
+    any of the same names. Other columns are only carried along.
     """
     if leaf_characters < 1:
         raise ValueError("leaf_characters must be positive")
@@ -202,8 +227,9 @@ def encode_texts(
 
     def compute(given: DataFrame) -> DataFrame:
         filled, is_long = given.fillna("", "text"), F.length("text") > leaf_characters
-        short = filled.where(~is_long).select(CARRIED, _leaf_ids(F.col("text"), definition).alias("ids"))
-        return short.union(_encode_as_trees(filled.where(is_long), definition, leaf_characters))
+        short = filled.where(~is_long).select(CARRIED, _tokens("text", _leaves, definition, decode))
+        encoded = short.union(_encode_as_trees(filled.where(is_long), definition, leaf_characters, decode))
+        return encoded.select(CARRIED, "tokens.*" if decode else "tokens.ids")
 
     return extend(docs, compute, text=text)
 
@@ -217,27 +243,10 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFr
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode = None
+        codec = None
         for batch in batches:
-            decode = decode or _decoder(definition.value)
+            codec = codec or Codec(definition.value)
             for part in slice_bounds(pc.list_value_length(batch), _TOKENS_AT_ONCE):
-                yield decode(batch[part])
+                yield codec.decode_all(batch[part])
 
     return rows.withColumn("decoded", decoded(ids))
-
-
-def _decoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    tokenizer = Tokenizer.from_str(definition)
-    vocabulary = tokenizer.get_vocab()
-    tokens, known = pa.array(vocabulary.keys(), pa.string()), pa.array(vocabulary.values(), pa.int32())
-
-    def decode(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.flatten(), known)
-        bounds = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        offsets, places = offsets_of(places.is_valid().to_numpy(zero_copy_only=False))[bounds], places.drop_null()
-        if tokenizer.decoder is None:
-            return pc.binary_join(list_array(tokens.take(places), offsets), " ")
-        usable = list_array(known.take(places), offsets).to_pylist()
-        return pa.array([tokenizer.decode(ids, skip_special_tokens=False) for ids in usable], pa.string())
-
-    return decode

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm.bpe import decode_ids, encode_texts
+from topicloom.llm.bpe import encode_texts
 from topicloom.llm.decontamination import find_contamination
 from topicloom.llm.html_text import extract_main_text
 from topicloom.llm.language_id import fit_language_model, identify_languages
@@ -87,7 +87,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFra
     The tokenizer defaults to ``TOKENIZER`` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return decode_ids(encode_texts(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file).select(
+    return encode_texts(docs.select("doc_id", "text"), tokenizer_file, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
