@@ -3,6 +3,7 @@
 from collections import defaultdict
 from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
@@ -10,7 +11,7 @@ from topicloom.operators.sampling import sample_strata
 from topicloom.operators.selection import select_calls
 from topicloom.plans import calls, requests
 from topicloom.session import session_settings
-from topicloom.settings import QUARTER, Selection
+from topicloom.settings import MAX_SAMPLE_SIZE, QUARTER, Selection
 from topicloom.sources.tables import read_feeds, read_table
 
 
@@ -18,6 +19,12 @@ def test_a_sample_larger_than_the_selection_is_the_selection(spark, awkward_sour
     assert bag(calls.sample_calls(spark, awkward_source)) == bag(calls.selected_calls(spark, awkward_source))
 
 
+@pytest.mark.parametrize("size", [0, MAX_SAMPLE_SIZE + 1])
+def test_a_sample_size_out_of_bounds_is_refused(size):
+    with pytest.raises(ValueError, match="a sample has"):
+        Selection(sample_size=size)
+
+
 def test_nothing_is_drawn_from_nothing(spark, empty_source):
     assert calls.sample_calls(spark, empty_source).isEmpty()
     assert calls.sample_calls_stratified(spark, empty_source).isEmpty()

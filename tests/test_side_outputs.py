@@ -5,6 +5,8 @@ from collections import Counter
 
 from tests.support import bag, report
 from topicloom.plans import phases, requests
+from topicloom.session import session_settings
+from topicloom.sources.output import TABLE_FORMAT
 from topicloom.sources.tables import read_table
 
 
@@ -44,3 +46,10 @@ def test_the_saved_retry_plan_names_each_request(spark, sample_source, tmp_path)
     calls = dict(read_table(spark, sample_source, "topic_replies").select("reply_id", "contact_id").collect())
     planned = spark.read.parquet(str(tmp_path / "retry_plan")).where("phase = 'topic'").collect()
     assert planned and all(json.loads(row.request) == {"contact_id": calls[row.reply_id]} for row in planned)
+
+
+def test_tables_are_saved_and_read_again_in_the_chosen_format(spark, awkward_source, tmp_path):
+    with session_settings(spark, {TABLE_FORMAT: "orc"}):
+        saved = phases.generate_topics_job(spark, awkward_source, str(tmp_path))
+        assert bag(read_table(spark, str(tmp_path), "call_topics").select("topics")) == bag(saved.select("topics"))
+    assert {file.suffix for file in tmp_path.glob(f"{phases.GENERATED}/part-*")} == {".orc"}

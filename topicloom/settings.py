@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SAMPLE_SIZE = 10_000
+# A sample's positions are drawn in one process, before Spark looks them up.
+MAX_SAMPLE_SIZE = 5_000_000
 SAMPLE_SEED = 1234
 MIN_MENTIONS = 2
 
@@ -39,8 +41,8 @@ class Selection:
     seed: int = SAMPLE_SEED
 
     def __post_init__(self):
-        if self.sample_size is not None and self.sample_size < 1:
-            raise ValueError(f"a sample needs at least one call, not {self.sample_size}")
+        if self.sample_size is not None and not 1 <= self.sample_size <= MAX_SAMPLE_SIZE:
+            raise ValueError(f"a sample has 1 to {MAX_SAMPLE_SIZE} calls, not {self.sample_size}")
 
 
 @dataclass(frozen=True)

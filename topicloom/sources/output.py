@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.sources.folders import MARK_SUCCESS, Folder
 from topicloom.sources.workspace import new_folder
 
+# The session setting that names the file format of saved tables: any of Spark's that keeps nested types.
+TABLE_FORMAT = "spark.topicloom.tableFormat"
+
 logger = logging.getLogger("topicloom")
 
 
@@ -17,15 +20,20 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
         self.spark = spark
         self.folder = folder or new_folder(spark, job)
+        self._format = spark.conf.get(TABLE_FORMAT, "parquet")
 
     def path(self, name: str) -> str:
         """The path of a table or export."""
         return f"{self.folder}/{name}"
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the Parquet table ``name``, schema included, and return it as saved."""
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Replace the table ``name``, schema included, and return it as saved."""
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).save(self.path(name), self._format)
+        return self.spark.read.load(self.path(name), self._format, rows.schema)
+
+    def read(self, name: str) -> DataFrame:
+        """A table that was saved here earlier."""
+        return self.spark.read.load(self.path(name), self._format)
 
     def report(self, name: str, /, **figures) -> None:
         """Log a step's figures and keep them as ``reports/<name>.json``."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.text import joined_lines
 from topicloom.settings import MiningSettings
 from topicloom.sources.folders import Folder
+from topicloom.sources.output import Output
 
 GENERATED = "topics_generated"
 VOCABULARY = "vocabulary"
@@ -29,7 +30,8 @@ def saved_as(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     saved = _SAVED_AS.get(name)
     if saved is None or not Folder(spark, folder).is_complete(saved):
         return None
-    table = spark.read.parquet(f"{folder}/{saved}")
+    output = Output(spark, folder, saved)
+    table = output.read(saved)
     if saved == GENERATED:
         written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         return _with_default(table, "saved_at", F.convert_timezone(None, F.lit("UTC"), written))
@@ -37,7 +39,7 @@ def saved_as(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return _with_default(table, "run_id", F.lit(MiningSettings.run_id).cast("bigint"))
     if "topics_list" in table.columns:
         return _with_default(table, "group_id", F.xxhash64("run_id", "lang", F.to_json("index_group")))
-    lists = spark.read.parquet(f"{folder}/{MEMBERS}").groupBy("group_id").agg(
+    lists = output.read(MEMBERS).groupBy("group_id").agg(
         F.sort_array(F.collect_list("topic_index")).alias("index_group"),
         joined_lines(F.col("topic"), "topic_index").alias("topics_list"),
     )

@@ -85,7 +85,7 @@ class StagedJob:
     def table(self, name: str) -> DataFrame:
         """The saved table of a complete stage. Raises :class:`UnfinishedStage` for any other."""
         self._finished(name)
-        return self.output.spark.read.parquet(self.output.path(name))
+        return self.output.read(name)
 
     def _write_record(self, name: str, **record) -> None:
         self._records.write_text(f"{name}.json", json.dumps(record, indent=2))
