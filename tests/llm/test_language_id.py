@@ -62,6 +62,12 @@ def test_texts_without_letters_are_undetermined_and_long_ones_count_in_full(spar
     assert [(row.score, row.segments) for row in found[:3]] == [(0, [])] * 3
 
 
+def test_a_partition_larger_than_one_working_slice_is_labelled_throughout(spark, model):
+    texts = spark.createDataFrame([(n, speech(lang, n, 900), lang) for n, lang in enumerate(SYLLABLES)], LABELLED)
+    many = texts.coalesce(1).selectExpr("*", "explode(sequence(1, 300))")
+    assert identify_languages(many, model).where("lang_pred = lang AND score > 0.99").count() == 900
+
+
 def test_the_fit_does_not_depend_on_partitioning(training, model):
     again = fit_language_model(training.repartition(3), documents_per_language=30)
     assert again.languages == ["aa", "bb", "cc"] and np.array_equal(again.weights, model.weights)

@@ -174,7 +174,9 @@ def fit_language_model(
 
 def _label(model: LanguageModel, texts: pa.Array) -> pa.Array:
     judgeable = pc.and_(pc.match_substring_regex(texts, _LETTER), bool(model.languages))
-    words, names = _words(pc.if_else(judgeable, texts, None)), pa.array([UNDETERMINED, *model.languages])
+    # Blanked by position, as Arrow's if_else garbles a slice of strings.
+    words = _words(texts.take(pc.if_else(judgeable, np.arange(len(texts)), None)))
+    names = pa.array([UNDETERMINED, *model.languages])
     believed = model.posteriors(words) if len(words.starts) else np.zeros((0, 1))
     text, sizes = owners(words.offsets), np.diff(words.offsets)
     shares = np.stack([np.zeros(len(texts)), *(np.bincount(text, column, len(texts)) for column in believed.T)])
