@@ -120,3 +120,20 @@ def test_characters_that_a_cut_tears_go_whole(spark):
     shared = prose(4, 50)
     docs = spark.createDataFrame([(1, f"aé{shared}😀b"), (2, f"c©{shared}😁d")], DOCS)
     assert sorted(row.text for row in remove_repeated_bytes(docs, whole_characters=True).collect()) == ["ab", "cd"]
+
+
+def test_a_kept_index_is_loaded_and_grows_on_without_touching_earlier_folders(spark, tmp_path):
+    rows = patchwork(8, 30, 90) + odd_rows()
+    parts = [spark.createDataFrame(part, DOCS).coalesce(2) for part in (rows[:15], [], rows[15:])]
+    first, empty, third = (str(tmp_path / name) for name in ("first", "empty", "third"))
+    SuffixIndex(shards=3).add(parts[0], folder=first).add(parts[1], folder=empty)
+    before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+
+    SuffixIndex.load(spark, first, empty).add(parts[2], folder=third)
+    index = SuffixIndex.load(spark, first, empty, third)
+    assert sorted(index.levels) == [0, 1] and plain(index.without_repeats()) == expected_bytes(rows, 200)
+    assert {path: path.stat().st_mtime_ns for path in before} == before
+    with pytest.raises(ValueError, match="not the next addition"):
+        SuffixIndex.load(spark, first, third)
+    with pytest.raises(ValueError, match="no finished addition"):
+        SuffixIndex.load(spark, first, str(tmp_path))

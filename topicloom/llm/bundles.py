@@ -4,6 +4,7 @@ A finding is addressed to a bundle and a position in it, never to a document id
 or repeated, and no source or group of copies can make one task's share larger than another's.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -11,15 +12,17 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from topicloom.llm.frames import by_position, checkpoint, position_of, surviving
 from topicloom.llm.texts import SLICE_BYTES, slice_bounds
+from topicloom.sources.folders import Folder
 
 _ROW_BITS = 36
+_FACTS = "_bundles.json"
 
 
 class Bundle(NamedTuple):
@@ -74,10 +77,27 @@ class Bundles:
         n_bytes, end = stored.agg(F.sum("n_bytes"), F.max(F.col("number") + F.col("n_rows"))).first()
         return cls(stored.select("number", "content"), docs.schema, text_at, n_bytes or 0, end or first_number)
 
-    def followed_by(self, later: Self) -> Self:
-        """Both corpora as one. ``later`` must have been numbered from ``next_number`` on."""
+    def save(self, path: str) -> None:
+        """Write the bundles to a new folder."""
+        self.stored.write.parquet(path)
+        facts = {"text_at": self.text_at, "n_bytes": self.n_bytes, "next_number": self.next_number}
+        described = json.dumps({"schema": self.schema.jsonValue(), **facts})
+        Folder(self.stored.sparkSession, path).write_text(_FACTS, described)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The bundles that :meth:`save` wrote."""
+        facts = json.loads(Folder(spark, path).read_text(_FACTS))
+        schema = StructType.fromJson(facts.pop("schema"))
+        return cls(spark.read.parquet(path), schema, **facts)
+
+    def require_columns_of(self, later: Self) -> None:
+        """Raise ``ValueError`` unless both corpora have the same columns."""
         if later.schema.simpleString() != self.schema.simpleString():
             raise ValueError(f"expected the columns {self.schema.simpleString()}, got {later.schema.simpleString()}")
+
+    def followed_by(self, later: Self) -> Self:
+        """Both corpora as one. ``later`` must have the same columns, and be numbered from ``next_number`` on."""
         return replace(later, stored=self.stored.union(later.stored), n_bytes=self.n_bytes + later.n_bytes)
 
     def scan(self, visit: Callable[[Iterator[Bundle]], Iterator[pa.Table]], schema: StructType | str) -> DataFrame:

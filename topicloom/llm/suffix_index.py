@@ -10,6 +10,7 @@ kept, in the order of their first ``DEPTH`` bytes. Equal windows pick equal suff
 sharded by a hash of those bytes; a task holds one shard of each level.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -19,10 +20,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm.arrays import GOLDEN, fingerprints, offsets_of
+from topicloom.llm.arrays import GOLDEN, fingerprints, mix, offsets_of
 from topicloom.llm.bundles import Bundle, Bundles
 from topicloom.llm.frames import by_position, checkpoint, position_of
 from topicloom.llm.parcels import bucket_count, pack, parcel_schema, piled, unpack
@@ -42,11 +43,14 @@ from topicloom.llm.repeats import (
     to_bundles,
 )
 from topicloom.llm.texts import Ragged, binary_array, bytes_of, eight_bytes
+from topicloom.sources.folders import Folder
 
 WINDOW_BYTES = 200
 DEPTH = 32
 BATCHES = 8
 
+_ADDITION = "addition.json"
+
 
 def _suffix_fields(width: int) -> np.dtype:
     return stretch_fields(f"S{min(DEPTH, width)}")
@@ -109,8 +113,8 @@ def insert_batch(levels: dict[int, np.ndarray], suffixes: np.ndarray) -> np.ndar
     return np.concatenate(matches)
 
 
-def _batched_suffixes(bundles: Bundles, width: int, shards: int, batches: int) -> DataFrame:
-    """Parcels of suffixes for each shard. The corpus's partitions are dealt over the batches in turn."""
+def _sharded_suffixes(bundles: Bundles, width: int, shards: int) -> DataFrame:
+    """Parcels of suffixes for each shard. They are in no level yet, so their ``height`` is null."""
 
     def announce(held: Iterator[Bundle]) -> Iterator[pa.Table]:
         for pile in piled(_suffixes(bundle, width) for bundle in held):
@@ -118,21 +122,22 @@ def _batched_suffixes(bundles: Bundles, width: int, shards: int, batches: int) -
             yield dispatch(pile, fingerprints(pile["anchor"], each, each + 1)[:, 0], shards)
 
     parcels = bundles.scan(announce, parcel_schema(_suffix_fields(width)))
-    return parcels.withColumns({"batch": F.spark_partition_id() % batches, "height": F.lit(None).cast("int")})
+    return parcels.withColumn("height", F.lit(None).cast("int"))
 
 
 def _insert_in_shards(parcels: DataFrame, width: int, stored: list[int], batches: int, saved: list[int]) -> DataFrame:
-    """Insert the batches shard by shard. Returns the levels ``saved``, and the matches under a null ``height``."""
+    """Deal the new bundles over ``batches`` by hash, and insert these shard by shard.
+
+    Returns the levels ``saved``, and the matches under a null ``height``.
+    """
     fields = _suffix_fields(width)
 
     def insert(shard: pa.Table) -> pa.Table:
         levels = {height: unpack(shard.filter(pc.field("height") == height), fields) for height in stored}
-        matches = []
-        for batch in range(batches):
-            arrived = unpack(shard.filter(pc.field("batch") == batch), fields)
-            is_open = arrived["verdict"] == 0
-            matches += [arrived.compress(~is_open), insert_batch(levels, arrived.compress(is_open))]
-        results = [shard.drop_columns("batch").slice(0, 0), to_bundles(np.concatenate(matches))]
+        arrived = unpack(shard.filter(pc.field("height").is_null()), fields)
+        is_open, batch_of = arrived["verdict"] == 0, mix(arrived["bundle"].astype(np.uint64)) % np.uint64(batches)
+        matches = [insert_batch(levels, arrived.compress(is_open & (batch_of == batch))) for batch in range(batches)]
+        results = [shard.slice(0, 0), to_bundles(np.concatenate([arrived.compress(~is_open), *matches]))]
         for height in saved:
             level = pack(levels[height], np.full(len(levels[height]), shard["bucket"][0].as_py()))
             results.append(level.append_column("height", pa.array([height] * len(level), pa.int32())))
@@ -150,9 +155,17 @@ def _whole_characters(removed: np.ndarray, data: np.ndarray) -> np.ndarray:
     return removed
 
 
+def _read_addition(spark: SparkSession, folder: str) -> dict:
+    """The record of an addition, which is written last."""
+    files = Folder(spark, folder)
+    if not files.has(_ADDITION):
+        raise ValueError(f"{folder} holds no finished addition")
+    return json.loads(files.read_text(_ADDITION))
+
+
 @dataclass(frozen=True)
 class SuffixIndex:
-    """Documents, their suffix arrays by level, and the matches found so far. Every part is checkpointed.
+    """Documents, their suffix arrays by level, and the matches found so far. Every part lies in shared storage.
 
     ``shards`` is fixed by the first addition, from its size unless given: give it if much more is to follow.
     """
@@ -165,33 +178,77 @@ class SuffixIndex:
     bundles: Bundles | None = None
     matches: DataFrame | None = None
 
-    def add(self, docs: DataFrame, batches: int = 1, last: bool = False) -> Self:
+    def add(self, docs: DataFrame, batches: int = 1, last: bool = False, folder: str | None = None) -> Self:
         """The index after taking in ``docs`` as so many ``batches``. Levels that no carry reaches are not rewritten.
 
-        With ``last``, the levels are not saved, and nothing more can be added.
+        With ``last``, the levels are not saved, and nothing more can be added. Given a new ``folder``, the addition's
+        documents, matches and rewritten levels are kept there, for :meth:`load` in a later job.
         """
         if self.levels is None:
             raise ValueError("the index has had its last addition")
         if self.width < 1 or batches < 1:
             raise ValueError("width and batches must be positive")
-        new = Bundles.of(docs, self.text, self.bundles.next_number if self.bundles else 0)
-        bundles = self.bundles.followed_by(new) if self.bundles else new
-        shards = self.shards or bucket_count(docs.sparkSession, 2 * new.n_bytes // max(self.width - DEPTH + 2, 2))
+        spark = docs.sparkSession
+        new = Bundles.of(docs, self.text, self._next_number())
+        if self.bundles:
+            self.bundles.require_columns_of(new)
+        shards = self.shards or bucket_count(spark, 2 * new.n_bytes // max(self.width - DEPTH + 2, 2))
+
+        parcels = reduce(DataFrame.unionByName, self.levels.values(), _sharded_suffixes(new, self.width, shards))
+        saved = [] if last else self._rewritten(batches)
+        inserted = _insert_in_shards(parcels, self.width, list(self.levels), batches, saved)
+        sharded = replace(self, shards=shards)
+        if folder is None:
+            return sharded._grown(new, checkpoint(inserted), batches, last)
+        new.save(f"{folder}/bundles")
+        inserted.write.parquet(f"{folder}/suffixes")
+        addition = {"settings": sharded._settings(), "after": self._extent(), "batches": batches, "last": last}
+        Folder(spark, folder).write_text(_ADDITION, json.dumps(addition))
+        return sharded._followed_by(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, first: str, *later: str) -> Self:
+        """The index whose additions were kept in these folders, oldest first. Nothing is indexed again.
+
+        Raises ``ValueError`` if a folder is unfinished, or is not the next addition.
+        """
+        index = cls(**_read_addition(spark, first)["settings"])
+        for folder in (first, *later):
+            index = index._followed_by(spark, folder)
+        return index
+
+    def _settings(self) -> dict:
+        return {"width": self.width, "text": self.text, "shards": self.shards}
+
+    def _next_number(self) -> int:
+        return self.bundles.next_number if self.bundles else 0
+
+    def _extent(self) -> dict:
+        return {"batches": self.batches, "next_number": self._next_number()}
 
+    def _rewritten(self, batches: int) -> list[int]:
+        """The heights of the levels that so many more batches form. The highest is where the carries end."""
         total = self.batches + batches
-        reached = (total ^ self.batches).bit_length()
-        saved = [] if last else [height for height in range(reached) if total >> height & 1]
-        arriving = _batched_suffixes(new, self.width, shards, batches)
-        stored = (level.withColumn("batch", F.lit(None)) for level in self.levels.values())
-        parcels = reduce(DataFrame.unionByName, stored, arriving)
-        result = checkpoint(_insert_in_shards(parcels, self.width, list(self.levels), batches, saved))
-
-        levels = {height: level for height, level in self.levels.items() if height >= reached}
-        levels |= {height: result.where(F.col("height") == height).drop("doubtful_windows") for height in saved}
-        found = result.where(F.col("height").isNull()).select("bucket", *MATCH.names, "doubtful_windows")
-        matches = found if self.matches is None else self.matches.union(found)
+        return [height for height in range((total ^ self.batches).bit_length()) if total >> height & 1]
+
+    def _followed_by(self, spark: SparkSession, folder: str) -> Self:
+        addition = _read_addition(spark, folder)
+        if (addition["settings"], addition["after"]) != (self._settings(), self._extent()):
+            raise ValueError(f"{folder} is not the next addition to this index")
+        new, inserted = Bundles.load(spark, f"{folder}/bundles"), spark.read.parquet(f"{folder}/suffixes")
+        return self._grown(new, inserted, addition["batches"], addition["last"])
+
+    def _grown(self, new: Bundles, inserted: DataFrame, batches: int, last: bool) -> Self:
+        rewritten = self._rewritten(batches)
+        levels = {height: level for height, level in self.levels.items() if height > rewritten[-1]}
+        levels |= {height: inserted.where(F.col("height") == height).drop("doubtful_windows") for height in rewritten}
+        found = inserted.where(F.col("height").isNull()).select("bucket", *MATCH.names, "doubtful_windows")
         return replace(
-            self, shards=shards, batches=total, levels=None if last else levels, bundles=bundles, matches=matches
+            self,
+            batches=self.batches + batches,
+            levels=None if last else levels,
+            bundles=self.bundles.followed_by(new) if self.bundles else new,
+            matches=found if self.matches is None else self.matches.union(found),
         )
 
     def without_repeats(self, whole_characters: bool = False) -> DataFrame:
