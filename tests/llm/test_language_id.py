@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import DOCS
 from topicloom.llm.crf import forward_backward
-from topicloom.llm.language_id import fit_language_model, identify_languages
+from topicloom.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from topicloom.llm.plans import language_id, read_corpus_table
 
 # Syllables of three made-up languages. All of them have the word "so".
@@ -73,6 +73,14 @@ def test_the_fit_does_not_depend_on_partitioning(training, model):
     assert again.languages == ["aa", "bb", "cc"] and np.array_equal(again.weights, model.weights)
 
 
+@pytest.mark.parametrize("learned", [True, False])
+def test_a_saved_model_labels_as_the_fitted_one(spark, tmp_path, training, model, learned):
+    fitted, path = model if learned else fit_language_model(training.limit(0)), str(tmp_path / "model")
+    fitted.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    assert identify_languages(training, loaded).collect() == identify_languages(training, fitted).collect()
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some words", None)], LABELLED)
     assert identify_languages(docs, fit_language_model(docs)).first().lang_pred == "und"

@@ -8,11 +8,12 @@ and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010)
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, runs
@@ -46,6 +47,28 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as a Parquet table of one row."""
+        columns = {
+            "languages": pa.array(self.languages, pa.string()),
+            "lexicon": self.lexicon.view(np.int64),
+            "listings": self.listings.view(np.int64),
+            "weights": self.weights.ravel(),
+            "transitions": self.transitions.ravel(),
+        }
+        row = pa.table({name: list_array(values, np.array([0, len(values)])) for name, values in columns.items()})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` wrote."""
+        row = spark.read.parquet(path).toArrow()
+        languages = row["languages"][0].as_py()
+        lexicon, listings, weights, transitions = (column[0].values.to_numpy() for column in row.columns[1:])
+        count = len(languages)
+        parameters = weights.reshape(count, 1 << _FEATURE_BITS), transitions.reshape(count, count)
+        return cls(languages, lexicon.view(np.uint64), listings.view(np.uint64), *parameters)
+
     def features(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The features of the ``chosen`` words, and for each feature its word's place among these."""
         sizes = words.ends[chosen] - words.starts[chosen]
