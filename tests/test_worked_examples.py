@@ -126,3 +126,126 @@ def test_tags_are_kept_replaced_or_retired(result):
         ("Moves", 3, "Heir", 2, "replaced"): 1,
         ("Goes", 1, None, 0, "retired"): 1,
     }
+
+
+def test_a_day_is_rated_against_the_median_of_its_weekday(result):
+    wednesdays = [date(2025, 10, 1) + timedelta(weeks=week) for week in range(14)]
+    volumes = dict(zip(wednesdays, [0, 1, 2, 8, 9] + [4] * 9))
+    rows = [{"data_date": int(f"{day:%Y%m%d}"), "transcript_masked": ""} for day in volumes for _ in range(volumes[day])]
+    found = {day: rest for day, *rest in result(calls.daily_volume_alerts, call_headers=rows, call_transcripts=rows)}
+    rated = [[0, 4, "missing"], [1, 4, "low"], [2, 4, "ok"], [8, 4, "ok"], [9, 4, "high"]]
+    assert [found[day] for day in wednesdays[:5]] == rated
+    assert len(found) == 92 and found[date(2025, 10, 2)] == [0, 0, "missing"]
+
+
+def test_repeats_multiply_through_the_funnel(result):
+    headers = [{"contact_id": 1}, {"contact_id": 1}, {"contact_id": 1, "lang": "english"}, {"data_date": 20260101}, {}]
+    transcripts = [{"contact_id": 1, "transcript_masked": text} for text in ("", "hi", None)] + [{"contact_id": 4}]
+    found = result(calls.selection_funnel, call_headers=headers, call_transcripts=transcripts)
+    assert found == bag([(4, 4, 9, 6, 4, 4, 100.0)])
+
+
+def test_turns_start_at_every_marker_in_capitals(result):
+    rows = [{"transcript_masked": text} for text in ("hold CUSTOMER: a\nagent: b\r\nAGENT:\tCUSTOMER:c ", "none", None)]
+    turns = [(1, "CUSTOMER", "a\nagent: b"), (2, "AGENT", ""), (3, "CUSTOMER", "c")]
+    assert result(calls.split_transcript_turns, call_transcripts=rows) == bag([(1, NOON, *turn) for turn in turns])
+
+
+def test_turns_are_assembled_by_number_role_and_text(result):
+    turns = [(2, "user", "b"), (2, "user", "b"), (2, "user", "a"), (2, "assistant", ""), (10, "user", "z")]
+    turns += [(1, "system", "x"), (None, "user", "x"), (3, "user", None)]
+    rows = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, role, text in turns]
+    transcript = "AGENT: \nCUSTOMER: a\nCUSTOMER: b\nCUSTOMER: z"
+    assert result(calls.assemble_transcripts, conversations=rows) == bag([(1, transcript, 4, 3)])
+
+
+def test_a_topic_needs_three_distinct_cue_words_in_the_latest_text(result):
+    cues = {POST: "late,post,Letter,form", FORM: "form,letter,lost", RATE: "late,LATE,post,my form,cafe"}
+    lexicon = [{"topic": topic, "term": term} for topic, terms in cues.items() for term in terms.split(",")]
+    texts = [
+        {"contact_id": 1, "transcript_masked": "AGENT: late post? CUSTOMER: my\tform,  LOST AGENT: letter café"},
+        {"contact_id": 1, "transcript_masked": "CUSTOMER: older", "loaded_at": NOON - timedelta(hours=1)},
+        {"contact_id": 2, "transcript_masked": "form form form"},
+        {"contact_id": 3},
+    ]
+    found = result(calls.assign_topics, call_transcripts=texts, topic_lexicon=lexicon)
+    assert found == bag([(1, "my form, LOST", [POST, FORM]), (2, None, [])])
+
+
+def test_a_rejected_topic_gets_the_first_reason_that_applies(result):
+    topics = [None, "Pets | a", "Claim | a", "Claim | a |", "Claim | a |", FORM, FORM]
+    found = result(vocabulary.vocabulary_rejects, call_topics=[{"topics": topics}, {"lang": None, "topics": [FORM]}])
+    reasons = {None: "null_topic", "Pets | a": "unknown_level1", "Claim | a": "too_shallow"}
+    assert found == bag([(None, FORM, 1, "rare"), *(("English", topic, 1, why) for topic, why in reasons.items())])
+
+
+def test_mentions_add_up_the_tree_and_calls_do_not(result):
+    rows = [{"topics": [FORM, "Claim|Form|lost", POST, "Claim | Form"]}, {"topics": [FORM], "lang": "French"}]
+    assert result(vocabulary.topic_hierarchy_rollup, call_topics=rows) == {
+        (0, None, None, None, 4, 2, None): 1,
+        (1, "Claim", None, None, 4, 2, 1.0): 1,
+        (2, "Claim", "Form", None, 3, 2, 0.75): 1,
+        (2, "Claim", "Post", None, 1, 1, 0.25): 1,
+        (3, "Claim", "Form", "lost", 3, 2, 1.0): 1,
+        (3, "Claim", "Post", "late", 1, 1, 1.0): 1,
+    }
+
+
+def test_leading_topics_count_calls_and_show_the_newest_three(result):
+    rows = [{"topics": [POST, FORM] + [FORM] * 9}, {"topics": [POST]}, {"topics": [POST]}]
+    rows += [{"topics": [POST], "saved_at": NOON + timedelta(days=1)}]
+    found = result(vocabulary.top_topics_by_category, call_topics=rows)
+    assert found == bag([("English", "Claim", 1, POST, 4, [4, 1, 2]), ("English", "Claim", 2, FORM, 1, [1])])
+
+
+def test_answers_are_audited_rule_by_rule(result):
+    # The contact details are made up.
+    rows = [
+        {"short_summary": "w " * 297 + "12-34-56 @ x", "topics": [FORM]},
+        {"short_summary": " \t", "topics": [None]},
+        {"short_summary": "w " * 300 + "555-0100", "topics": ["Claim | Loan | "]},
+        {"short_summary": "a@b", "topics": ["claim | a | b"]},
+        {"status_code": None},
+    ]
+    broken = {
+        2: "no_summary no_topics",
+        3: "long_summary personal_details not_three_levels category_reused",
+        4: "personal_details unknown_level1",
+    }
+    found = result(replies.answer_rule_audit, call_topics=rows)
+    assert found == bag([(call, rule) for call, rules in broken.items() for rule in rules.split()])
+
+
+def test_names_are_audited_rule_by_rule(result):
+    rows = [
+        {"topic": FORM, "topics_list": f"{RATE}\n{POST}", "description": "w " * 30},
+        {"description": "\n"},
+        {"topic": "Pets | a | b | c", "topics_list": FORM, "description": "w " * 31},
+    ]
+    broken = {2: "no_topic no_description", 3: "not_three_levels unknown_level1 moved_level1 long_description"}
+    found = result(replies.name_rule_audit, consolidated_topics=rows)
+    assert found == bag([(group, rule, 1, 2) for group, rules in broken.items() for rule in rules.split()])
+
+
+def test_the_curve_marks_the_least_threshold_that_leaves_300_topics(result):
+    rows = [{"topic": str(n), "mentions": 3} for n in range(299)] + [{"mentions": 2}, {"topic": "0", "mentions": 1}]
+    found = sorted(result(taxonomy.threshold_curve, consolidated_topics=[*rows, {"topic": FORM, "mentions": 101}]))
+    assert found[:3] == [(1, 1, 301, 1000, 1.0, False), (1, 2, 301, 1000, 1.0, False), (1, 3, 300, 998, 0.998, True)]
+    assert found[3:] == [(1, threshold, 1, 101, 0.101, False) for threshold in range(4, 101)]
+
+
+def test_overlapping_groups_merge_but_an_invented_index_links_nothing(result):
+    entries = [{"topic": f"Claim | a | {n}", "mentions": n} for n in range(1, 6)]
+    answers = {2: [[1, 5]], 1: [[3, 2], [2, 1, 9], [9, 4, "5"]]}
+    log = [{"level1": "Claim", "attempt": n, "body": reply_body({"index_consolidated": answers[n]})} for n in answers]
+    found = result(groups.repair_groups, run_vocabulary=entries, group_replies=log)
+    assert found == bag([(1, 1, 1, 3, 6), (1, 2, 1, 3, 6), (1, 3, 1, 3, 6), (1, 4, 4, 1, 4), (1, 5, 5, 1, 5)])
+
+
+def test_wordings_map_to_the_nearest_tag_of_the_latest_run(result):
+    card, paper = "Claim | Form | lost card", "Claim | Form | lost paper"
+    saved = [{"topic": FORM}, {"run_id": 2, "topic": paper}, {"run_id": 2, "topic": card}]
+    nearest = {FORM: (card, 0.625), "Claim | Post | Paper, LOST": (paper, 0.75), "Loan | Form | lost card": (None, None)}
+    raised = [{"topics": [*nearest, "Claim | Form"]}]
+    found = result(taxonomy.map_topics_to_final_list, consolidated_topics=saved, call_topics=raised)
+    assert found == bag([(topic, *match) for topic, match in nearest.items()])
