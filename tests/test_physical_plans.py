@@ -5,14 +5,21 @@ import pytest
 from tests.support import physical_plan
 from topicloom.operators.replies import winners
 from topicloom.plans import calls, groups, replies, taxonomy, vocabulary
+from topicloom.session import session_settings
 from topicloom.settings import TOPIC
 from topicloom.sources.tables import read_table
 
 
-def test_period_and_language_reach_both_scans(spark, small_source):
-    plan = physical_plan(calls.selected_calls(spark, small_source))
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_each_feed_is_scanned_once_with_the_period_and_language_pushed_down(spark, small_source, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        selected = calls.selected_calls(spark, small_source)
+        selected.collect()
+        plan = physical_plan(selected)
+    as_run = plan.partition("== Initial Plan ==")[0]
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
-    assert len(pushed) == 2 and all("GreaterThanOrEqual(data_date,20251001)" in line for line in pushed)
+    assert as_run.count("Scan parquet") == 2
+    assert all("GreaterThanOrEqual(data_date,20251001)" in line for line in pushed)
     assert any("EqualTo(lang,English)" in line for line in pushed)
 
 

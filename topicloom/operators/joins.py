@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.session import shuffle_partitions
-from topicloom.sources.workspace import materialize
 
 ROWS_PER_SLICE = 1_000
 MAX_SALTED_KEYS = 10_000
@@ -50,25 +49,21 @@ def join_with_copies(
     """Inner join with a ``narrow`` side in which a row may be repeated any number of times.
 
     Copies compress to almost nothing, so adaptive execution does not see them, and one task would have to write a
-    wide row for each. Rows with more than ``rows_per_slice`` copies are therefore joined once, and multiplied
-    afterwards in slices that are spread over all tasks.
+    wide row for each. Each distinct row is therefore joined once and multiplied afterwards. Those with more than
+    ``rows_per_slice`` copies are multiplied in slices that are spread over all tasks. Both branches share one pass
+    over ``narrow``, and adaptive execution drops the second where it has no rows.
     """
     counted = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("_copies"))
-    repeated = materialize(counted.where(F.col("_copies") > rows_per_slice))
-    repeated_rows = repeated.count()
-    if not repeated_rows:
-        return splittable_join(wide, narrow, keys)
-
-    repeated = broadcast_if_few(repeated, repeated_rows)
-    usual = splittable_join(wide, splittable_join(narrow, repeated, narrow.columns, "anti"), keys)
-    first = F.col("_first")
-    multiplied = (
-        splittable_join(wide, repeated, keys)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(rows_per_slice))))
+    copies, first = F.col("_copies"), F.col("_first")
+    usual = splittable_join(wide, counted.where(copies <= rows_per_slice), keys)
+    sliced = (
+        splittable_join(wide, counted.where(copies > rows_per_slice), keys)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(rows_per_slice))))
         .repartition(shuffle_partitions(wide.sparkSession))
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + rows_per_slice - 1, "_copies"))))
+        .withColumn("_copies", F.least(copies - first, F.lit(rows_per_slice)))
+        .drop("_first")
     )
-    return usual.union(multiplied.select(usual.columns))
+    return usual.union(sliced).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copies", "_copy")
 
 
 def salted_join(
