@@ -130,8 +130,8 @@ def test_tags_are_kept_replaced_or_retired(result):
 
 def test_a_day_is_rated_against_the_median_of_its_weekday(result):
     wednesdays = [date(2025, 10, 1) + timedelta(weeks=week) for week in range(14)]
-    volumes = dict(zip(wednesdays, [0, 1, 2, 8, 9] + [4] * 9))
-    rows = [{"data_date": int(f"{day:%Y%m%d}"), "transcript_masked": ""} for day in volumes for _ in range(volumes[day])]
+    volumes = zip(wednesdays, [0, 1, 2, 8, 9] + [4] * 9)
+    rows = [{"data_date": int(f"{day:%Y%m%d}"), "transcript_masked": ""} for day, n in volumes for _ in range(n)]
     found = {day: rest for day, *rest in result(calls.daily_volume_alerts, call_headers=rows, call_transcripts=rows)}
     rated = [[0, 4, "missing"], [1, 4, "low"], [2, 4, "ok"], [8, 4, "ok"], [9, 4, "high"]]
     assert [found[day] for day in wednesdays[:5]] == rated
@@ -146,7 +146,8 @@ def test_repeats_multiply_through_the_funnel(result):
 
 
 def test_turns_start_at_every_marker_in_capitals(result):
-    rows = [{"transcript_masked": text} for text in ("hold CUSTOMER: a\nagent: b\r\nAGENT:\tCUSTOMER:c ", "none", None)]
+    texts = ["hold CUSTOMER: a\nagent: b\r\nAGENT:\tCUSTOMER:c ", "unmarked", None]
+    rows = [{"transcript_masked": text} for text in texts]
     turns = [(1, "CUSTOMER", "a\nagent: b"), (2, "AGENT", ""), (3, "CUSTOMER", "c")]
     assert result(calls.split_transcript_turns, call_transcripts=rows) == bag([(1, NOON, *turn) for turn in turns])
 
@@ -245,7 +246,7 @@ def test_overlapping_groups_merge_but_an_invented_index_links_nothing(result):
 def test_wordings_map_to_the_nearest_tag_of_the_latest_run(result):
     card, paper = "Claim | Form | lost card", "Claim | Form | lost paper"
     saved = [{"topic": FORM}, {"run_id": 2, "topic": paper}, {"run_id": 2, "topic": card}]
-    nearest = {FORM: (card, 0.625), "Claim | Post | Paper, LOST": (paper, 0.75), "Loan | Form | lost card": (None, None)}
+    nearest = {FORM: (card, 0.625), "Claim | Post | Paper, LOST": (paper, 0.75), "Loan|Form|lost card": (None, None)}
     raised = [{"topics": [*nearest, "Claim | Form"]}]
     found = result(taxonomy.map_topics_to_final_list, consolidated_topics=saved, call_topics=raised)
     assert found == bag([(topic, *match) for topic, match in nearest.items()])
