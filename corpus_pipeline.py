@@ -3,16 +3,23 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns of ``docs``. Each accepts an empty table, and nulls in
 any column; the operators' docstrings give the details.
+
+As a script, ``spark-submit corpus_pipeline.py SOURCE OUTPUT`` keeps every stage's table in ``OUTPUT``. Started again
+after a stop, it goes on with the first unfinished stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.llm.chain import run_stages
 from topicloom.llm.decontamination import drop_contaminated
 from topicloom.llm.near_duplicates import drop_near_duplicates
 from topicloom.llm.plans import read_corpus_table, token_digests
 from topicloom.llm.quality import drop_low_quality
 from topicloom.llm.suffix_index import cut_repeated_passages
+from topicloom.session import build_session
 from topicloom.sources.workspace import new_folder
 
 
@@ -52,8 +59,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    *_, encoded = run_stages(spark, sf_dir, STAGES, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(encoded)
+
+
+def main() -> None:
+    """Run or resume the stages, and print each one's rows and path."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    given = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    for name, path in run_stages(spark, given.source, STAGES, given.output).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
