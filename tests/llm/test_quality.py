@@ -52,3 +52,9 @@ def test_any_table_of_rules_compiles_to_a_plan_without_shuffle_or_python(spark):
     assert not re.search("Exchange|Python|Arrow|Generate", plan)
     with pytest.raises(ValueError, match="n_typos"):
         assess_quality(docs, [Rule("typos", "n_typos", most=1)])
+
+
+def test_triples_that_only_share_their_hash_are_no_repeats(spark):
+    # Among so many different triples, some thirty pairs agree in 32 bits of their hash.
+    text = " ".join(map(str, [*range(500_000), 7, 8, 9]))
+    assert assess_quality(spark.createDataFrame([(1, text)], DOCS)).first().n_repeat_words == 6

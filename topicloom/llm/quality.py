@@ -75,22 +75,33 @@ def _occurrences(text: Column, characters: str) -> Column:
     return F.octet_length(text) - F.octet_length(rest)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in three consecutive words that occur twice. Sorting puts such triples side by side."""
-    count = F.size(words) - 2
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``values`` that share their ``key`` with another. Sorting them must put equal keys side by side."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, n: key(own).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
+
+    return _let(F.sort_array(values), beside_a_twin)
 
-    def triple(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
 
-    def covered(triples: Column) -> Column:
-        twins = F.filter(F.sequence(F.lit(1), count - 1), lambda n: triples[n]["words"] == triples[n - 1]["words"])
-        places = F.transform(
-            twins, lambda n: F.array(*(triples[twin]["at"] + step for twin in (n - 1, n) for step in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in three consecutive words that occur twice.
+
+    Triples are first sorted as numbers: 32 bits of their hash, then their place. Only the few whose hash recurs are
+    spelt out and compared.
+    """
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), triple))
-    return F.when(count > 1, _let(ordered, covered)).otherwise(0)
+    def triple(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(places, lambda at: F.shiftleft(F.xxhash64(*triple(at)), 32).bitwiseOR(at))
+    recurring = _twins(numbers, lambda number: F.shiftright(number, 32))
+    suspects = F.transform(recurring, lambda number: number.bitwiseAND(2**32 - 1).cast("int"))
+    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *triple(at)).alias("words"), at.alias("at")))
+    starts = _twins(spelt, lambda suspect: suspect["words"])["at"]
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    return F.when(F.size(words) > 3, F.size(covered)).otherwise(0)
 
 
 def _signals(text: Column, stop_words: Sequence[str]) -> Column:
