@@ -15,8 +15,10 @@ from tests.awkward import fixed_tables
 from tests.support import bag, report, write_source
 from topicloom.learning.classifier import is_held_out, learn_labels
 from topicloom.learning.labels import category_labels, topic_labels
+from topicloom.learning.meaning import meaning_links, topic_profiles
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import current_run
+from topicloom.operators.vocabulary import kept_topics
 from topicloom.plans import learning
 from topicloom.sources.output import Output
 from topicloom.sources.tables import read_table, read_tables
@@ -177,6 +179,14 @@ def test_a_wording_used_in_two_languages_unites_the_wordings_of_both(spark, tmp_
     assert len(grouped) == 16 and all(row.group_size == 4 and row.group_topic[-1] == row.topic[-1] for row in grouped)
 
 
+def test_a_topic_that_fits_none_of_its_first_anchors_is_held_against_all(spark, sample_source):
+    texts, calls, categories = read_tables(spark, sample_source, "call_transcripts", "call_topics", "topic_categories")
+    profiles = topic_profiles(latest_texts(texts), calls, kept_topics(calls, categories).select("topic"))
+    none, one, every = (meaning_links(profiles, count).select("lang", "topic", "anchor") for count in (0, 1, 10**6))
+    assert len(bag(every)) > 50 and bag(none) == bag(every)
+    assert bag(one.drop("anchor")) == bag(every.drop("anchor"))
+
+
 def test_meaning_groups_agree_with_saved_groups_on_first_levels_that_tuning_never_saw(spark, sample_source):
     grouped = learning.group_topics_by_meaning(spark, sample_source).collect()
     group_of = {row.topic: row.group_topic for row in grouped if crc32(row.topic.split("|")[0].strip(" ").encode()) % 2}

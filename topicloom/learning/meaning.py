@@ -8,23 +8,30 @@ The languages' terms have nothing in common. They are tied by the topics that th
 one language, as when it answers a Spanish call in English. A subject without such a wording stays apart by language.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import terms
 from topicloom.functions.topics import leading_topic, level
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import splittable_join, with_group_totals
+from topicloom.operators.joins import salted_join, splittable_join, with_group_totals
 from topicloom.operators.ranking import first_row, top_rows
 from topicloom.operators.vocabulary import each_mention, kept_topics
 from topicloom.sources.workspace import materialize
 
 MIN_FIT = 0.8
-# A term speaks for the best established topics that it marks. That keeps the search linear in the vocabulary.
-ANCHORS_PER_TERM = 20
+# A topic is first held against so many of the best established topics that each of its terms marks. That is linear in
+# the vocabulary. Only a topic that fits none of them is held against all the others.
+FIRST_ANCHORS = 20
 # The doubt in a fit that rests on one call. It shrinks by the same factor with every further call.
 DOUBT = 0.25
 
+_TERM = ["lang", "level1", "term"]
+_ANCHOR = ["lang", "anchor"]
+_ANCHOR_IS_COMMONER = "(all_calls, topic) < (anchor_calls, anchor)"
+# Bounds on a fit leave room for its rounding.
+_NEAR_FIT = MIN_FIT - 1e-6
+
 
 def _term_counts(calls: DataFrame, key: list[str]) -> DataFrame:
     """Per ``key`` and term, the ``calls`` with the term and ``all_calls`` of the key."""
@@ -51,33 +58,79 @@ def topic_profiles(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> Dat
     return materialize(profiles.drop("calls", "usual"))
 
 
-def _best_fits(profiles: DataFrame) -> DataFrame:
-    """Per language and topic, the commoner ``anchor`` of its first level whose profile its calls bear out best."""
-    key = ["lang", "level1", "term"]
+def _anchor_terms(profiles: DataFrame) -> DataFrame:
+    """Every topic as an ``anchor``: the terms that weigh in its profile, each with its ``part`` of the whole."""
     weighed = with_group_totals(profiles.where(F.col("weight") > 0), ["lang", "topic"], whole=F.sum("weight"))
-    part = F.col("weight") / F.col("whole")
-    anchors = top_rows(weighed, key, [F.round(part * F.col("all_calls"), 9).desc(), "topic"], ANCHORS_PER_TERM)
-    anchors = anchors.select(*key, "topic", "all_calls", "excess", part)
-    met = splittable_join(profiles, anchors.toDF(*key, "anchor", "anchor_calls", "anchor_excess", "part"), key)
+    anchors = weighed.select(*_TERM, "topic", "all_calls", "excess", F.col("weight") / F.col("whole"))
+    return materialize(anchors.toDF(*_TERM, "anchor", "anchor_calls", "anchor_excess", "part"))
+
+
+def _borne_out() -> Column:
+    return F.col("part") * F.least(F.col("excess") / F.col("anchor_excess"), F.lit(1.0))
+
+
+def _own_trust() -> Column:
+    return 1 - F.pow(F.lit(DOUBT), "all_calls")
 
-    borne_out = F.sum(F.col("part") * F.least(F.col("excess") / F.col("anchor_excess"), F.lit(1.0)))
-    trust = (1 - F.pow(F.lit(DOUBT), "all_calls")) * (1 - DOUBT / F.col("anchor_calls"))
+
+def _trust() -> Column:
+    return _own_trust() * (1 - DOUBT / F.col("anchor_calls"))
+
+
+def _best_fits(met: DataFrame) -> DataFrame:
+    """Per language and topic, the commoner ``anchor`` whose profile its calls bear out best in the terms ``met``."""
     fits = (
-        met.where("(all_calls, topic) < (anchor_calls, anchor)")
+        met.where(_ANCHOR_IS_COMMONER)
         .groupBy("lang", "level1", "topic", "all_calls", "anchor", "anchor_calls")
-        .agg(F.round(borne_out * trust, 9).alias("fit"))
+        .agg(F.round(F.sum(_borne_out()) * _trust(), 9).alias("fit"))
         .where(F.col("fit") >= MIN_FIT)
     )
     return first_row(fits, ["lang", "topic"], [F.desc("fit"), "anchor"])
 
 
+def _telling_terms(anchors: DataFrame) -> DataFrame:
+    """Each anchor's heaviest terms, of which a fit needs one: all its lighter terms together weigh too little.
+
+    Weights are added up by powers of two, so the window holds few rows however many terms an anchor has.
+    """
+    scaled = anchors.withColumn("scale", F.floor(F.log2("part")))
+    up_to_here = F.sum("mass").over(Window.partitionBy(*_ANCHOR).orderBy("scale"))
+    scales = scaled.groupBy(*_ANCHOR, "scale").agg(F.sum("part").alias("mass")).withColumn("mass", up_to_here)
+    return splittable_join(scaled, scales.where(F.col("mass") >= _NEAR_FIT), [*_ANCHOR, "scale"], "semi")
+
+
+def _possible_fits(strays: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each ``(lang, topic, anchor)`` with a telling term in common, unless that term alone already rules out a fit."""
+    term = F.struct(*_TERM).alias("key")
+    telling = materialize(_telling_terms(anchors).select(term, "anchor", "anchor_calls", "anchor_excess", "part"))
+    met = salted_join(strays.select(term, "topic", "all_calls", "excess"), telling, ["key"]).where(_ANCHOR_IS_COMMONER)
+    at_best = (1 - F.col("part") + _borne_out()) * _trust()
+    return met.where(at_best >= _NEAR_FIT).select("key.lang", "topic", "anchor").distinct()
+
+
+def meaning_links(profiles: DataFrame, first_anchors: int = FIRST_ANCHORS) -> DataFrame:
+    """Per language, every topic that fits any commoner one of its first level, with one such ``anchor``.
+
+    That is the best fit among the ``first_anchors`` of its terms, and failing that the best of all.
+    """
+    anchors = _anchor_terms(profiles)
+    standing = F.round(F.col("part") * F.col("anchor_calls"), 9).desc()
+    established = top_rows(anchors, _TERM, [standing, "anchor"], first_anchors)
+    linked = materialize(_best_fits(splittable_join(profiles, established, _TERM)))
+
+    able = profiles.where(_own_trust() >= _NEAR_FIT)
+    strays = materialize(splittable_join(able, linked.select("lang", "topic"), ["lang", "topic"], "anti"))
+    asked = splittable_join(_possible_fits(strays, anchors), anchors, _ANCHOR)
+    return linked.union(_best_fits(splittable_join(asked, strays, [*_TERM, "topic"])))
+
+
 def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame) -> DataFrame:
     """Every vocabulary topic with its group's most mentioned topic, size and mentions.
 
-    In each of its languages a topic is linked to the one that it fits best. One that fits none stands alone.
+    In each of its languages a topic is linked to a commoner one that it fits. Only one that fits none has no link.
     """
     topics = materialize(kept_topics(calls, categories).select("level1", "topic", "mentions"))
-    edges = _best_fits(topic_profiles(texts, calls, topics)).selectExpr("level1", "topic AS src", "anchor AS dst")
+    edges = meaning_links(topic_profiles(texts, calls, topics)).selectExpr("level1", "topic AS src", "anchor AS dst")
     return with_group_totals(
         with_component(topics, "topic", edges, ["level1"]),
         ["level1", "component"],
