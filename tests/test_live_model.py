@@ -1,33 +1,20 @@
 """Asking a live model. The models here are scripts, and their replies and faults are made up for the tests."""
 
-import json
 import re
 from datetime import timedelta
 
 from tests.awkward import fixed_tables
-from tests.support import bag, write_source
+from tests.support import bag, report, scripted, write_source
 from topicloom.operators.requests import Prompt
-from topicloom.plans.live import live_taxonomy_job, mine_taxonomy_live_model
+from topicloom.plans.live import live_taxonomy_job, mine_taxonomy_live_model, recover_from_outage_job
 from topicloom.plans.mining import run_to_final_list
+from topicloom.plans.phases import generate_topics_job
 from topicloom.plans.taxonomy import tag_calls
 from topicloom.settings import TOPIC, RetryDelays
-from topicloom.sources.live_model import ModelService
 
 PROMPT = Prompt(TOPIC, "Answer in //LANGUAGE//.", "tiny")
 
 
-def scripted(script, **limits) -> ModelService:
-    """A service whose ``script`` gets the instruction, the text and the seed, and gives a status and an answer."""
-
-    def send(body: str) -> tuple[int, str]:
-        request = json.loads(body)
-        status, answer = script(*(message["content"] for message in request["messages"]), request["seed"])
-        content = json.dumps(answer) if isinstance(answer, dict) else answer
-        return status, json.dumps({"choices": [{"message": {"content": content}}]})
-
-    return ModelService(lambda: send, **{"delays": RetryDelays(first_back_off=0, wait=0), **limits})
-
-
 def subjects(spark, texts: list[str]):
     return spark.createDataFrame([("English", text) for text in texts], "lang string, user_text string")
 
@@ -117,3 +104,32 @@ def test_requests_that_an_outage_exhausted_are_asked_again(spark, tmp_path):
     for reply, status in (((500, None), "failed"), ((200, {}), "200")):
         answers = scripted(lambda *_, reply=reply: reply).ask(subjects(spark, ["call"]), PROMPT, str(tmp_path))
         assert answers.first().status_code == status
+
+
+def test_a_fresh_run_pays_only_for_the_calls_that_the_log_leaves_open(spark, tmp_path):
+    rows = [{"transcript_masked": text} for text in ("early", "late", "never", "late")]
+    headers = [*rows, {"contact_id": 2}]
+    source = write_source(tmp_path / "in", call_headers=headers, call_transcripts=rows, **fixed_tables())
+    output, sent = str(tmp_path / "out"), tmp_path / "sent"
+
+    def answering(*texts: str):
+        def script(instruction, text, seed):
+            with sent.open("a") as bill:
+                bill.write(f"{text}\n")
+            return (200, {"short_summary": text, "topics_generated": [text, None]}) if text in texts else (500, None)
+
+        return scripted(script)
+
+    recover_from_outage_job(spark, source, answering("early"), output)
+    recovered = recover_from_outage_job(spark.newSession(), source, answering("early", "late"), output)
+    assert sorted(recovered.collect()) == [
+        (1, 1, 0, 1, "early", ["early", None]),
+        (2, 3, 1, 2, "late", ["late", None]),
+        (3, 3, 3, None, None, None),
+        (4, 3, 1, 2, "late", ["late", None]),
+    ]
+    assert bag(sent.read_text().split()) == {"early": 1, "late": 8, "never": 6}
+    assert [report(output, f"run_{n}") for n in (1, 2)] == [{"asked": 4, "answered": 1}, {"asked": 3, "answered": 2}]
+    assert bag(spark.read.parquet(f"{output}/call_replies").select("run")) == {(1,): 10, (2,): 5}
+    generated = generate_topics_job(spark, f"{output};{source}")
+    assert bag(generated.select("status_code")) == {("200",): 4, ("failed",): 1}

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def whole_quotient(dividend: Column, divisor: int) -> Column:
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """The quotient without its remainder."""
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -1,58 +1,121 @@
-"""Grouping and naming where a list is longer than the model can read at once."""
+"""Grouping and naming where a list is longer than the model can read at once.
+
+Only the model can tell that two topics mean the same, so any two groups of a list must meet in some request before
+they count as different. A list is cut into blocks of half a request, and each pair of blocks within a span of
+neighbours is one request. The first pass has spans of two blocks and sends every entry once. Each later pass sends
+only one leader per group, in spans four times as wide, until one span holds all leaders of the list.
+
+Synonyms that sort together thus cost requests in proportion to their number. What remains grows with the square of
+a list's distinct meanings, counted in requests' worth, which no method that loses no synonym can avoid.
+"""
 
 from collections.abc import Callable
-from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import joined_lines, word_set
-from topicloom.functions.topics import level
-from topicloom.operators.groups import repair
+from topicloom.functions.numbers import whole_quotient
+from topicloom.functions.text import joined_lines
+from topicloom.functions.topics import numbered_line
+from topicloom.operators.components import with_component
 from topicloom.operators.joins import splittable_join, with_group_totals
-from topicloom.operators.numbering import number_rows
-from topicloom.operators.ranking import top_rows
-from topicloom.operators.vocabulary import topic_lists, with_chunk_no
+from topicloom.operators.numbering import offset_in_order
+from topicloom.operators.ranking import first_row, top_rows
+from topicloom.session import shuffle_partitions
+from topicloom.settings import GROUP
 from topicloom.sources.workspace import materialize
 
+LIST_CHARACTERS = 60_000
 MAX_NAMING_LINES = 1_000
 
+_FIRST_SPAN = 2
+_SPAN_GROWTH = 4
+
 Grouper = Callable[[DataFrame], DataFrame]
 
 
-def _one_pass(entries: DataFrame, ask: Grouper, list_characters: int) -> DataFrame:
-    """Group each piece of each list: every ``group_id`` with the one that it is ``merged_into``, and its piece."""
-    chunked = materialize(with_chunk_no(entries, list_characters))
-    repaired = repair(ask(topic_lists(chunked, ["run_id", "lang", "chunk_no"])), chunked, ["level1", "chunk_no"])
-    merged = with_group_totals(materialize(repaired), ["group_index"], merged_into=F.min("group_id"))
-    return materialize(merged.select("level1", "chunk_no", "group_id", "merged_into"))
+def _blocks(entries: DataFrame, list_characters: int) -> DataFrame:
+    """Cut each list, in topic order, into numbered blocks of ``lines``. A list that fits one request is one block.
+
+    Otherwise any two blocks fit a request together, but for the list's first ``giants`` blocks: single lines that
+    take more than half of one. Other long lines stand alone too, so that they do not narrow every block.
+    """
+    room, size = list_characters + 1, F.col("size")
+    is_giant, is_short = size > room // 2, size <= room // 8
+    sized = entries.select(*GROUP.key, "topic_index", "topic", (F.length(numbered_line()) + 1).alias("size"))
+    measured = with_group_totals(
+        sized,
+        GROUP.key,
+        fits=F.sum(size) <= room,
+        giants=F.count_if(is_giant),
+        # A line belongs to the block in which it starts, so room is left for the longest that can hang over.
+        width=room // 2 + 1 - F.max(F.when(is_short, size).otherwise(1)),
+    ).withColumn("kind", F.when(is_giant, 0).when(~is_short, 1).otherwise(2))
+    weight = F.when(is_short, size).otherwise(F.col("width"))
+    placed = offset_in_order(measured, "offset", weight, ["kind", "topic", "topic_index"], GROUP.key)
+    cut = {"block": whole_quotient(F.col("offset"), F.col("width")), "giants": F.col("giants")}
+    return (
+        placed.withColumns({name: F.when(F.col("fits"), 0).otherwise(value) for name, value in cut.items()})
+        .groupBy(*GROUP.key, *cut)
+        .agg(F.collect_list(F.struct("topic_index", numbered_line().alias("line"))).alias("lines"))
+    )
+
+
+def _text(lines: Column) -> Column:
+    return F.array_join(F.sort_array(lines)["line"], "\n")
+
+
+def _requests(blocks: DataFrame, span: int, list_characters: int) -> DataFrame:
+    """Lists in which any two lines of a span meet. A giant meets the lines of a block singly, if not all fit."""
+    block, other, lines = F.col("block"), F.col("other"), F.col("lines")
+    first = block - block % span
+    last = F.least(first + span - 1, "last_block")
+    has_no_peer = F.greatest(first, "giants") == last
+    meetings = (
+        with_group_totals(blocks, GROUP.key, last_block=F.max(block))
+        .repartition(shuffle_partitions(blocks.sparkSession), *GROUP.key, block)
+        .withColumn("other", F.explode(F.sequence(first, last)))
+        .where((other != block) | (has_no_peer & (block == last)))
+        .groupBy(*GROUP.key, F.least(block, other), F.greatest(block, other))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct(block, lines)))["lines"]).alias("lines"))
+    )
+    fits = (F.size(lines) <= 2) | (F.length(_text(lines)) <= list_characters)
+    singly = F.transform(F.slice(lines, 2, F.size(lines)), lambda line: F.array(lines[0], line))
+    sent = meetings.select(*GROUP.key, F.explode(F.when(fits, F.array(lines)).otherwise(singly)).alias("lines"))
+    indexes = F.sort_array(lines["topic_index"])
+    return sent.select(*GROUP.key, indexes.alias("indexes"), _text(lines).alias("topics_list"))
 
 
-def _leaders(members: DataFrame, by_words: bool) -> DataFrame:
-    """One entry per group, its most mentioned topic, numbered by its whole text or by its third level's words."""
-    leader = F.min_by("topic", F.struct(-F.col("mentions"), "topic_index")).alias("topic")
-    leaders = members.groupBy("run_id", "lang", "level1", "group_id").agg(leader, F.sum("mentions").alias("mentions"))
-    keyed = leaders.withColumn("order", F.array_join(word_set(level(3)), " ") if by_words else F.col("topic"))
-    return number_rows(keyed, "topic_index", ["level1", "order", "group_id"]).drop("order")
+def _links(answers: DataFrame) -> DataFrame:
+    """Edges that hold each of the model's groups together. An index that the request did not list is ignored."""
+    listed = F.transform("index_groups", lambda group: F.array_intersect("indexes", group))
+    groups = answers.select(*GROUP.key, F.explode(listed).alias("members")).withColumn("src", F.array_min("members"))
+    return groups.select(*GROUP.key, "src", F.explode("members").alias("dst"))
 
 
 def group_in_passes(vocabulary: DataFrame, ask: Grouper, list_characters: int) -> DataFrame:
-    """Add ``group_id``, the lowest index of its group, to every entry of one run's vocabulary.
+    """Add the lowest index, the size and the mentions of its group to every entry, which must have its ``level1``.
 
-    ``ask`` adds ``index_groups`` to rows with a ``topics_list`` of about ``list_characters`` at most. Where a first
-    level needs several pieces, the leaders of its groups are grouped again, by turns in two orders so that other
-    neighbours meet. That goes on until they fit one piece, or a further pass unites none of them.
+    ``ask`` adds ``index_groups`` to rows with a ``topics_list``. That is longer than ``list_characters`` only if it
+    has two entries or one. Groups that share an entry are united, and an entry that no answer cites stands alone.
     """
-    members = entries = vocabulary.withColumn("group_id", F.col("topic_index"))
-    for passes in count(1):
-        merges = _one_pass(entries, ask, list_characters)
-        moved = splittable_join(members, merges.select("group_id", "merged_into"), ["group_id"], "left")
-        members = materialize(moved.withColumn("group_id", F.coalesce("merged_into", "group_id")).drop("merged_into"))
-        is_open = (F.max("chunk_no") > 0) & (F.bool_or(F.col("group_id") != F.col("merged_into")) | F.lit(passes == 1))
-        unfinished = materialize(merges.groupBy("level1").agg(is_open.alias("is_open")).where("is_open"))
+    if list_characters < 1:
+        raise ValueError(f"a request needs room for some text, not {list_characters} characters")
+    members, leaders, span = vocabulary.withColumn("component", F.col("topic_index")), vocabulary, _FIRST_SPAN
+    group = [*GROUP.key, "component"]
+    while True:
+        blocks = materialize(_blocks(leaders, list_characters))
+        found = _links(ask(_requests(blocks, span, list_characters)))
+        known = members.select(*group, "topic_index")
+        members = with_component(vocabulary, "topic_index", found.union(known), GROUP.key)
+        unfinished = blocks.where(F.col("block") == span).select(*GROUP.key)
         if unfinished.isEmpty():
-            return members
-        entries = _leaders(splittable_join(members, unfinished, ["level1"], "semi"), by_words=passes % 2 == 1)
+            break
+        waiting = splittable_join(members, unfinished, GROUP.key, "semi")
+        leaders, span = first_row(waiting, group, [F.desc("mentions"), "topic_index"]), span * _SPAN_GROWTH
+    return with_group_totals(
+        members, group, group_index=F.min("topic_index"), group_size=F.count("*"), group_mentions=F.sum("mentions")
+    ).drop("component")
 
 
 def naming_lists(members: DataFrame, list_characters: int) -> DataFrame:

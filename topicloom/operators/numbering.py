@@ -9,9 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.numbers import whole_quotient
 from topicloom.operators.joins import splittable_join
 from topicloom.sources.workspace import materialize
 
+_ROWS_PER_BLOCK = 100_000
+
 
 def _sum_before(value: Column | str, within: Sequence[str], order: Sequence[Column | str]) -> Column:
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,3 +61,12 @@ def running_offset(
     )
     inside = blocked.withColumn("_inside", _sum_before("_weight", keys, order))
     return splittable_join(inside, starts, keys).select(*rows.columns, (F.col("_start") + F.col("_inside")).alias(name))
+
+
+def offset_in_order(
+    rows: DataFrame, name: str, weight: Column, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`running_offset` for an ``order`` that has no natural blocks."""
+    numbered = number_rows(rows, "_place", [*within, *order])
+    block = whole_quotient(F.col("_place"), _ROWS_PER_BLOCK)
+    return running_offset(numbered, name, weight, block, ["_place"], within).drop("_place")

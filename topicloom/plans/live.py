@@ -1,4 +1,4 @@
-"""The whole run with a live model answering all three phases."""
+"""Jobs that ask a live model: the whole run, the grouping of long lists, and the recovery from an outage."""
 
 from dataclasses import asdict
 from functools import reduce
@@ -6,21 +6,46 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.functions.topics import level
 from topicloom.operators.joins import splittable_join, with_group_totals
-from topicloom.operators.long_lists import group_in_passes, naming_lists
+from topicloom.operators.long_lists import LIST_CHARACTERS, group_in_passes, naming_lists
 from topicloom.operators.naming import name_by_rule
-from topicloom.operators.requests import Prompt
+from topicloom.operators.requests import Prompt, build_requests, call_subjects
+from topicloom.operators.retries import attempts_by_run
 from topicloom.operators.selection import select_calls
 from topicloom.plans import mining, phases
-from topicloom.settings import GROUP, NAME, TOPIC, MiningSettings, Phase
-from topicloom.sources.live_model import ModelService
+from topicloom.settings import GROUP, NAME, TOPIC, MiningSettings, Phase, Selection
+from topicloom.sources.live_model import ModelService, request_id
 from topicloom.sources.output import Output
-from topicloom.sources.saved import MEMBERS
+from topicloom.sources.reply_log import Model, ReplyLog
+from topicloom.sources.saved import CALL_REPLIES, MEMBERS
 from topicloom.sources.stages import Stage, StagedJob
-from topicloom.sources.tables import FEEDS
+from topicloom.sources.tables import FEEDS, read_tables
 from topicloom.sources.workspace import materialize
 
-LIST_CHARACTERS = 60_000
+_GROUP_TOTALS = ("group_index", "group_size", "group_mentions")
+
+
+def _ask_for_groups(
+    vocabulary: DataFrame,
+    model: ModelService,
+    prompt: Prompt,
+    folder: Output,
+    list_characters: int,
+    max_failure_rate: float | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The entries with the totals of their groups, and the requests of all passes with their answers."""
+    passes = []
+
+    def ask(lists: DataFrame) -> DataFrame:
+        subjects = lists.withColumnRenamed("topics_list", "user_text").withColumn("lang", F.lit(None).cast("string"))
+        answers = model.ask(subjects, prompt, folder.path(GROUP.log)).drop("lang")
+        passes.append(materialize(answers.withColumn("pass_no", F.lit(len(passes) + 1))))
+        return phases.mostly_answered(passes[-1], GROUP, max_failure_rate)
+
+    members = group_in_passes(vocabulary, ask, list_characters)
+    asked = reduce(DataFrame.union, passes).withColumn("request_id", request_id(prompt))
+    return members, build_requests(asked, prompt, *asked.drop("user_text").columns)
 
 
 def _unite_namesakes(groups: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,16 +89,11 @@ def live_taxonomy_job(
         return materialize(named.drop("topics_list", *by_rule.values()))
 
     def consolidate(vocabulary: DataFrame, templates: DataFrame) -> DataFrame:
-        passes = []
-
-        def group(lists: DataFrame) -> DataFrame:
-            answers = ask(lists, "topics_list", templates, GROUP)
-            passes.append(materialize(answers.withColumn("pass_no", F.lit(len(passes) + 1))))
-            return passes[-1]
-
-        members = group_in_passes(vocabulary, group, list_characters)
+        prompt, limit = Prompt.of(templates, GROUP), settings.max_failure_rate
+        grouped, asked = _ask_for_groups(vocabulary, model, prompt, folder, list_characters, limit)
+        members = materialize(grouped.withColumn("group_id", F.col("group_index")).drop(*_GROUP_TOTALS))
         groups, members = _unite_namesakes(name(members, templates), members)
-        phases.save_answered(folder, phases.GROUPED, reduce(DataFrame.union, passes))
+        phases.save_answered(folder, phases.GROUPED, asked)
         folder.save(MEMBERS, members)
         return phases.save_answered(folder, phases.CONSOLIDATED, groups)
 
@@ -102,3 +122,52 @@ def mine_taxonomy_live_model(
     not name is named by rule, and those that get the same name become one.
     """
     return mining.run_to_final_list(live_taxonomy_job(spark, source, model, output, settings), resume)
+
+
+def group_long_lists_job(
+    spark: SparkSession,
+    source: str,
+    model: ModelService,
+    output: str | None = None,
+    list_characters: int = LIST_CHARACTERS,
+    max_failure_rate: float | None = None,
+) -> DataFrame:
+    """Have ``model`` group every first level of every run, in requests of at most ``list_characters``.
+
+    Synonyms find each other wherever a list is cut. Returns each entry with the lowest index, the size and the
+    mentions of its group. ``topics_grouped`` keeps every request with its answer, and with the ``request_id`` that
+    its raw replies have in ``group_replies``. A second start on the same output asks only what is unanswered.
+    """
+    vocabulary, templates = read_tables(spark, source, "run_vocabulary", "prompt_templates")
+    entries, prompt = vocabulary.withColumn("level1", level(1)), Prompt.of(templates, GROUP)
+    folder = Output(spark, output, "group-long-lists")
+    members, asked = _ask_for_groups(entries, model, prompt, folder, list_characters, max_failure_rate)
+    figures = phases.save_answered(folder, phases.GROUPED, asked).agg(
+        F.count("*").alias("requests"),
+        F.max(F.length("user_text")).alias("longest_user_text"),
+        F.max("pass_no").alias("passes"),
+    )
+    folder.report("group_requests", **figures.first().asDict())
+    return folder.save("grouped_entries", members).select("run_id", "topic_index", *_GROUP_TOTALS)
+
+
+def recover_from_outage_job(
+    spark: SparkSession, source: str, model: Model, output: str, selection: Selection = Selection()
+) -> DataFrame:
+    """Ask ``model``, in a fresh run, for the topics of every selected call that the log in ``output`` leaves open.
+
+    The first start on a folder asks for all calls. Any later one pays only for those still unanswered, and gives
+    them all attempts again. Returns each call with its attempts before this run (``first_attempts``) and in it
+    (``second_attempts``), the run that it was ``answered_in``, and the answer. The log, ``call_replies``, serves
+    later jobs as their ``topic_replies``.
+    """
+    headers, transcripts, templates = read_tables(spark, source, *FEEDS, "prompt_templates")
+    prompt, folder = Prompt.of(templates, TOPIC), Output(spark, output, "recover")
+    calls = materialize(call_subjects(headers, transcripts, selection))
+    log = ReplyLog(folder.path(CALL_REPLIES), calls, prompt)
+    run = log.ask_unanswered(model)
+    saved = folder.save("call_attempts", attempts_by_run(calls, log.read(), TOPIC, run))
+    was_asked, was_answered = F.col("second_attempts") > 0, F.col("answered_in") == run
+    asked, answered = saved.agg(F.count_if(was_asked), F.count_if(was_answered)).first()
+    folder.report(f"run_{run}", asked=asked, answered=answered)
+    return saved

@@ -7,7 +7,6 @@ saved before the next begins, a lost executor or a restart repeats at most one i
 
 import random
 import time
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,31 +14,26 @@ from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.text import digest
-from topicloom.operators.replies import attach_answers, winners
+from topicloom.operators.replies import attach_answers
 from topicloom.operators.requests import Prompt
-from topicloom.operators.retries import plan_retries
-from topicloom.settings import FIRST_SEED, RetryDelays
+from topicloom.settings import RetryDelays
 from topicloom.sources.folders import Folder
+from topicloom.sources.reply_log import REPLY_SCHEMA, ReplyLog
 from topicloom.sources.workspace import materialize, new_folder
 
 Send = Callable[[str], tuple[int, str]]
 
-LOG_SCHEMA = "request_id binary, attempt int, http_status int, body string, received_at timestamp_ntz"
+_TO_SEND = ["delay_seconds", "body"]
+_ARROW_REPLY = pa.schema({"http_status": pa.int32(), "body": pa.string(), "received_at": pa.timestamp("us")})
 
-_FIRST_ATTEMPT = {"next_attempt": 1, "next_seed": FIRST_SEED, "delay_seconds": 0}
-_ARROW_LOG_SCHEMA = pa.schema(
-    {
-        "request_id": pa.binary(),
-        "attempt": pa.int32(),
-        "http_status": pa.int32(),
-        "body": pa.string(),
-        "received_at": pa.timestamp("us"),
-    }
-)
+
+def request_id(prompt: Prompt) -> Column:
+    """What a request is known by in the log of :meth:`ModelService.ask`: a fingerprint of its content."""
+    return digest(prompt.body())
 
 
 @dataclass(frozen=True)
@@ -62,37 +56,20 @@ class ModelService:
         A request is known by its content. Equal requests are sent once, and those that the log at ``log_path``
         has an answer to are not sent again. All others get a new series of attempts, however earlier ones ended.
         """
-        spark, series = subjects.sparkSession, uuid.uuid4().hex
         phase = prompt.phase.keyed_by("request_id")
-        subjects = materialize(subjects.withColumn("request_id", digest(prompt.body())))
+        subjects = materialize(subjects.withColumn("request_id", request_id(prompt)))
         requests = subjects.select("request_id", "lang", "user_text").distinct()
-        Folder(spark, log_path).make("")
-
-        def log() -> DataFrame:
-            replies = spark.read.schema(f"{LOG_SCHEMA}, series string").parquet(log_path)
-            return replies.withColumn("reply_id", F.col("received_at"))
-
-        due = requests.withColumns({name: F.lit(value) for name, value in _FIRST_ATTEMPT.items()})
-        if not log().isEmpty():
-            due = due.join(winners(log(), phase), "request_id", "anti")
-        for _ in range(phase.max_attempts):
-            due = materialize(due)
-            instalments = ceil(due.count() / self.requests_per_instalment)
-            if not instalments:
-                break
-            wave = due.withColumn("body", prompt.body(F.col("next_seed"))).drop("lang", "user_text")
-            self._send_wave(wave, instalments, log_path, series)
-            replies = log().where(F.col("series") == series).join(due, "request_id", "semi")
-            planned = plan_retries(replies, phase, self.delays).select("request_id", *_FIRST_ATTEMPT)
-            due = due.select(requests.columns).join(planned, "request_id")
-        return attach_answers(subjects, log(), phase).drop("request_id")
-
-    def _send_wave(self, wave: DataFrame, instalments: int, log_path: str, series: str) -> None:
+        log = ReplyLog(log_path, requests, prompt._replace(phase=phase))
+        log.ask_unanswered(self)
+        return attach_answers(subjects, log.read(), phase).drop("request_id")
+
+    def reply_to(self, wave: DataFrame) -> Iterator[DataFrame]:
+        """Send a wave of requests from ``max_parallel`` tasks, and give the replies instalment by instalment."""
+        schema = f"{wave.drop(*_TO_SEND).schema.toNullable().toDDL()}, {REPLY_SCHEMA}"
         send_all = partial(_send_all, self.connect, self.delays.jitter, time.time())
-        for instalment in _cut(wave, instalments):
-            in_turn = instalment.repartition(self.max_parallel, "request_id").sortWithinPartitions("delay_seconds")
-            replies = in_turn.mapInArrow(send_all, LOG_SCHEMA).withColumn("series", F.lit(series))
-            replies.write.mode("append").parquet(log_path)
+        for instalment in _cut(wave, ceil(wave.count() / self.requests_per_instalment)):
+            spread = instalment.repartition(self.max_parallel, *wave.drop(*_TO_SEND).columns)
+            yield spread.sortWithinPartitions("delay_seconds").mapInArrow(send_all, schema)
 
 
 def _cut(wave: DataFrame, instalments: int) -> list[DataFrame]:
@@ -100,7 +77,7 @@ def _cut(wave: DataFrame, instalments: int) -> list[DataFrame]:
     if instalments == 1:
         return [wave]
     spark, path = wave.sparkSession, new_folder(wave.sparkSession, "wave")
-    parts = wave.withColumn("part", F.pmod(F.xxhash64("request_id"), instalments))
+    parts = wave.withColumn("part", F.pmod(F.xxhash64(*wave.drop(*_TO_SEND).columns), instalments))
     parts.repartition("part").write.partitionBy("part").parquet(path)
     reader = spark.read.schema(wave.schema)
     return [reader.parquet(f"{path}/part={part}") for part in Folder(spark, path).partitions("part")]
@@ -113,7 +90,7 @@ def _send_all(
     send = None
     for batch in batches:
         replies = []
-        for request in batch.to_pylist():
+        for request in batch.select(_TO_SEND).to_pylist():
             not_before = planned_at + request["delay_seconds"] * (1 + random.uniform(0, jitter))
             time.sleep(max(0.0, not_before - time.time()))
             send = send or connect()
@@ -123,6 +100,6 @@ def _send_all(
                 status, body = None, None
             if status == 401:
                 send = None
-            reply = (request["request_id"], request["next_attempt"], status, body, datetime.now(UTC))
-            replies.append(dict(zip(_ARROW_LOG_SCHEMA.names, reply)))
-        yield pa.RecordBatch.from_pylist(replies, _ARROW_LOG_SCHEMA)
+            replies.append({"http_status": status, "body": body, "received_at": datetime.now(UTC)})
+        keys, received = batch.drop_columns(_TO_SEND), pa.RecordBatch.from_pylist(replies, _ARROW_REPLY)
+        yield pa.RecordBatch.from_arrays(keys.columns + received.columns, keys.schema.names + _ARROW_REPLY.names)

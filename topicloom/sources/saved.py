@@ -8,6 +8,7 @@ from topicloom.settings import MiningSettings
 from topicloom.sources.folders import Folder
 from topicloom.sources.output import Output
 
+CALL_REPLIES = "call_replies"
 GENERATED = "topics_generated"
 VOCABULARY = "vocabulary"
 GROUPED = "topics_grouped"
@@ -15,7 +16,12 @@ MEMBERS = "group_members"
 CONSOLIDATED = "topics_consolidated"
 FINALIZED = "topics_finalized"
 
-_SAVED_AS = {"call_topics": GENERATED, "run_vocabulary": VOCABULARY, "consolidated_topics": CONSOLIDATED}
+_SAVED_AS = {
+    "topic_replies": CALL_REPLIES,
+    "call_topics": GENERATED,
+    "run_vocabulary": VOCABULARY,
+    "consolidated_topics": CONSOLIDATED,
+}
 
 
 def _with_default(rows: DataFrame, column: str, value: Column) -> DataFrame:
@@ -32,6 +38,8 @@ def saved_as(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return None
     output = Output(spark, folder, saved)
     table = output.read(saved)
+    if saved == CALL_REPLIES:
+        return table
     if saved == GENERATED:
         written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         return _with_default(table, "saved_at", F.convert_timezone(None, F.lit("UTC"), written))
