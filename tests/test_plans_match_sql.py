@@ -18,6 +18,8 @@ from topicloom.plans import (
     mining_sql,
     phases,
     phases_sql,
+    publishing,
+    publishing_sql,
     replies,
     replies_sql,
     requests,
@@ -94,6 +96,7 @@ STATED_IN_SQL = {
     phases.finalize_topics_job: phases_sql.FINALIZED_TOPICS,
     phases.replies_to_final_list_job: phases_sql.FINISHED_RUNS,
     mining.mine_taxonomy_job: mining_sql.MINED_TAXONOMY,
+    publishing.publish_final_list_job: publishing_sql.RUN_VERDICTS,
     maintenance.upsert_calls: maintenance_sql.CURRENT_CALLS,
     maintenance.upsert_call_topics: maintenance_sql.MERGED_CALL_TOPICS,
     maintenance.backfill_period: maintenance_sql.BACKFILLED_CALLS,
