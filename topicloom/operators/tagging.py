@@ -33,6 +33,12 @@ def tag_calls(calls: DataFrame, covered: DataFrame) -> DataFrame:
     return tagged.unionByName(untagged, allowMissingColumns=True)
 
 
+def with_tag_mentions(tagged: DataFrame, groups: DataFrame, rule: ListRule) -> DataFrame:
+    """Add ``tag_mentions``: the mentions of each row's tag on the list of the run ``groups``; null without a tag."""
+    listed = listed_names(groups, rule).select(F.col("topic").alias("tag"), F.col("mentions").alias("tag_mentions"))
+    return splittable_join(tagged, listed, ["tag"], "left")
+
+
 def tag_successors(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """What becomes of each tag from one run's :func:`covered_topics` to the next one's.
 

@@ -99,13 +99,22 @@ def generate_topics_job(
 
 
 def build_vocabulary_job(
-    spark: SparkSession, source: str, output: str | None = None, min_mentions: int = MIN_MENTIONS
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    min_mentions: int = MIN_MENTIONS,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Phase 2, before the model: count, filter and number the saved topics, and write a list per first level."""
+    """Phase 2, before the model: count, filter and number the saved topics, and write a list per first level.
+
+    A ``run_id`` is saved with the entries. Without one, later phases take them as those of the default run.
+    """
     calls = read_table(spark, source, "call_topics", "lang", "topics")
-    categories = read_table(spark, source, "topic_categories")
+    vocabulary = build_vocabulary(calls, read_table(spark, source, "topic_categories"), min_mentions)
+    if run_id is not None:
+        vocabulary = vocabulary.select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
     folder = Output(spark, output, "vocabulary")
-    saved = save_vocabulary(folder, build_vocabulary(calls, categories, min_mentions))
+    saved = save_vocabulary(folder, vocabulary)
     write_topic_lists(saved, folder.path("topic_lists"))
     return saved
 

@@ -48,11 +48,22 @@ def export_tag_json(
     return read_tag_arrays(spark, path)
 
 
-def tag_calls(spark: SparkSession, source: str, output: str | None = None, rule: ListRule = ListRule()) -> DataFrame:
-    """Tag every call with the topics of the current list, and save the result as ``tagged_calls``."""
-    groups = _groups(spark, source, "run_id", "topic", "mentions", "topics_list")
-    covered = tagging.covered_topics(final_list.current_run(groups), rule)
-    tagged = tagging.tag_calls(read_table(spark, source, "call_topics", "contact_id", "topics"), covered)
+def tag_calls(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rule: ListRule = ListRule(),
+    with_mentions: bool = False,
+) -> DataFrame:
+    """Tag every call with the topics of the current list, and save the result as ``tagged_calls``.
+
+    ``with_mentions`` adds ``tag_mentions``, the tag's mentions on that list.
+    """
+    groups = final_list.current_run(_groups(spark, source, "run_id", "topic", "mentions", "topics_list"))
+    calls = read_table(spark, source, "call_topics", "contact_id", "topics")
+    tagged = tagging.tag_calls(calls, tagging.covered_topics(groups, rule))
+    if with_mentions:
+        tagged = tagging.with_tag_mentions(tagged, groups, rule)
     return Output(spark, output, "tag-calls").save("tagged_calls", tagged)
 
 

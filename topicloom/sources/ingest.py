@@ -49,6 +49,11 @@ def load_transcripts(spark: SparkSession, files: str, path: str, line_end: str =
     return accepted.drop("raw_record"), quarantine
 
 
+def start_log(spark: SparkSession, path: str) -> None:
+    """Make ``path`` readable as a reply table before anything is loaded into it."""
+    Folder(spark, path).make(f"{SHELF}={ACCEPTED}")
+
+
 def load_replies(spark: SparkSession, files: str, path: str, phase: Phase) -> tuple[DataFrame, DataFrame]:
     """Add the replies in the JSON-lines logs below ``files`` to ``path``. Returns the reply table and the quarantine.
 

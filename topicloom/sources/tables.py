@@ -120,7 +120,11 @@ def _look_up(spark: SparkSession, place: str, name: str, required: bool) -> Data
     if place.startswith(CATALOG_PREFIX):
         qualified = ".".join(filter(None, (place.removeprefix(CATALOG_PREFIX), name)))
         return spark.read.table(qualified) if required or spark.catalog.tableExists(qualified) else None
-    is_there = Folder(spark, place).has(f"{name}.parquet")
+    folder, accepted = Folder(spark, place), f"{name}.parquet/{SHELF}={ACCEPTED}"
+    if folder.has(accepted):
+        # A load that accepted nothing leaves no file to take the schema from.
+        return spark.read.schema(schema_of(name)).parquet(f"{place}/{accepted}")
+    is_there = folder.has(f"{name}.parquet")
     saved = None if is_there else saved_as(spark, place, name)
     return spark.read.parquet(f"{place}/{name}.parquet") if saved is None and (is_there or required) else saved
 
