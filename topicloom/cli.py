@@ -7,10 +7,12 @@ import sys
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, replace
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 
-from topicloom.plans import live, mining
+from topicloom.operators.long_lists import LIST_CHARACTERS
+from topicloom.plans import exchange, live, mining, publishing
 from topicloom.plans.catalog import Plan, all_plans
 from topicloom.session import build_session
 from topicloom.settings import MIN_MENTIONS, PHASES, QUARTER, ListRule, MiningSettings, Period, Selection
@@ -41,14 +43,25 @@ _OPTIONS = {
 }
 
 _SELECTION_OPTIONS = ("period", "language", "sample", "seed")
-_PLAIN_OPTIONS = ("language", "seed", "min_mentions", "files", "max_lateness")
+_PLAIN_OPTIONS = ("language", "seed", "min_mentions", "run_id", "files", "max_lateness")
 _RULE_OPTIONS = ("list_size", "max_threshold")
 _MINING_OPTIONS = (*_SELECTION_OPTIONS, "min_mentions", *_RULE_OPTIONS, "run_id")
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(Period(*args.period), args.language, args.sample, args.seed)
+
+
+def _list_rule(args: Namespace) -> ListRule:
+    return ListRule(args.list_size, args.max_threshold)
+
+
 def _mining_settings(args: Namespace) -> MiningSettings:
-    selection = Selection(Period(*args.period), args.language, args.sample, args.seed)
-    return MiningSettings(selection, args.min_mentions, ListRule(args.list_size, args.max_threshold), args.run_id)
+    return MiningSettings(_selection(args), args.min_mentions, _list_rule(args), args.run_id)
+
+
+def _model(args: Namespace) -> ModelService:
+    return ModelService(pkgutil.resolve_name(args.model), args.max_parallel)
 
 
 def _plan_arguments(plan: Plan, args: Namespace) -> dict:
@@ -72,14 +85,37 @@ def _plan_arguments(plan: Plan, args: Namespace) -> dict:
 def mine(args: Namespace) -> None:
     """Run the whole job, from raw calls to the exported final list."""
     settings = replace(_mining_settings(args), max_failure_rate=args.max_failure_rate)
+    spark = build_session()
     if args.model:
-        model = ModelService(pkgutil.resolve_name(args.model), args.max_parallel)
-        job = live.live_taxonomy_job(build_session(), args.source, model, args.output, settings)
+        job = live.live_taxonomy_job(spark, args.source, _model(args), args.output, settings, args.list_characters)
     else:
-        job = mining.taxonomy_job(build_session(), args.source, args.output, settings)
+        job = mining.taxonomy_job(spark, args.source, args.output, settings)
     job.run(only=args.only, resume=args.resume)
 
 
+def tag(args: Namespace) -> None:
+    """Go from raw calls to tagged calls, with a runner that answers request files by reply files."""
+    runner, settings = pkgutil.resolve_name(args.runner), _mining_settings(args)
+    exchange.calls_to_tags_job(build_session(), args.source, runner, args.output, settings, args.format)
+
+
+def recover(args: Namespace) -> None:
+    """Ask a live model for the topics of every call that has no answer in the output's log yet."""
+    live.recover_from_outage_job(build_session(), args.source, _model(args), args.output, _selection(args))
+
+
+def group(args: Namespace) -> None:
+    """Have a live model group the vocabulary's lists, however long they are."""
+    limits = (args.list_characters, args.max_failure_rate)
+    live.group_long_lists_job(build_session(), args.source, _model(args), args.output, *limits)
+
+
+def publish(args: Namespace) -> None:
+    """Publish the latest run that the model answered well enough. Fails if any run is refused."""
+    verdicts = publishing.publish(build_session(), args.source, args.output, args.max_failure_rate, _list_rule(args))
+    publishing.require_all_published(verdicts)
+
+
 def run(args: Namespace) -> None:
     """Run one job or report. Without --output, its first rows are shown."""
     plan = all_plans()[args.plan]
@@ -126,16 +162,33 @@ def _parser() -> ArgumentParser:
         return added
 
     source_help = f"folder of input tables, a job's output or catalog:<database>; join several by '{SOURCE_SEPARATOR}'"
-    whole_job = command("mine", mine, _MINING_OPTIONS)
-    whole_job.add_argument("--source", required=True, help=source_help)
-    whole_job.add_argument("--output", required=True, help="folder for the tables, exports and reports")
+    failure_help = "share of unanswered requests above which a run is refused"
+
+    def job(name: str, action: Callable[[Namespace], None], options: Sequence[str] = ()) -> ArgumentParser:
+        added = command(name, action, options)
+        added.add_argument("--source", required=True, help=source_help)
+        added.add_argument("--output", required=True, help="folder for the tables, exports and reports")
+        return added
+
+    whole_job = job("mine", mine, _MINING_OPTIONS)
     whole_job.add_argument("--resume", action="store_true", help="keep the saved stages that are still good")
     whole_job.add_argument("--only", nargs="+", choices=mining.STAGES, help="run just these stages")
-    whole_job.add_argument("--model", metavar="MODULE:FUNCTION", help="connects to a live model for all three phases")
-    whole_job.add_argument("--max-parallel", type=int, default=ModelService.max_parallel, help="requests in flight")
-    whole_job.add_argument(
-        "--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help="share of unanswered requests that stops a run"
-    )
+
+    recovery, grouping = job("recover", recover, _SELECTION_OPTIONS), job("group", group)
+    for asking in (whole_job, recovery, grouping):
+        is_needed = asking is not whole_job
+        asking.add_argument("--model", required=is_needed, metavar="MODULE:FUNCTION", help="connects to a live model")
+        asking.add_argument("--max-parallel", type=int, default=ModelService.max_parallel, help="requests in flight")
+    for asking in (whole_job, grouping):
+        asking.add_argument("--list-characters", type=int, default=LIST_CHARACTERS, help="longest list in a request")
+        asking.add_argument("--max-failure-rate", type=float, default=MAX_FAILURE_RATE, help=failure_help)
+
+    tagging = job("tag", tag, _MINING_OPTIONS)
+    tagging.add_argument("--runner", required=True, metavar="MODULE:FUNCTION", help="answers a folder of requests")
+    tagging.add_argument("--format", help="file format of the saved tables, such as parquet or orc")
+
+    publisher = job("publish", publish, _RULE_OPTIONS)
+    publisher.add_argument("--max-failure-rate", type=Fraction, default=Fraction(0), help=failure_help)
 
     single = command("run", run, list(_OPTIONS))
     single.add_argument("plan", choices=all_plans(), metavar="PLAN", help="a name that 'list' shows")
