@@ -37,9 +37,9 @@ def saved_as(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     if saved is None or not Folder(spark, folder).is_complete(saved):
         return None
     output = Output(spark, folder, saved)
-    table = output.read(saved)
     if saved == CALL_REPLIES:
-        return table
+        return spark.read.parquet(output.path(saved))
+    table = output.read(saved)
     if saved == GENERATED:
         written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         return _with_default(table, "saved_at", F.convert_timezone(None, F.lit("UTC"), written))
