@@ -5,8 +5,8 @@ from pathlib import Path
 
 from tests.awkward import fixed_tables
 from tests.support import NOON, bag, reply_body, report, write_source
-from topicloom.plans.exchange import calls_to_tags_job
-from topicloom.settings import GROUP, MiningSettings, Phase
+from topicloom import cli
+from topicloom.settings import GROUP, Phase
 
 LOST, MISLAID, TAG = "Claim | Form | lost", "Claim | Form | mislaid", "Claim | Form | Lost"
 
@@ -20,15 +20,18 @@ def runner(phase: Phase, request_files: str, reply_files: str) -> None:
     Path(reply_files, "log.jsonl").write_text(f"{line}\n{line[:40]}")
 
 
-def test_calls_are_tagged_under_the_chosen_run_and_format(spark, tmp_path):
+def test_calls_are_tagged_under_the_chosen_run_and_format(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
     bodies = [*(reply_body({"topics_generated": topics}) for topics in ([LOST], [LOST, MISLAID], [MISLAID], [])), None]
     rows = [{"transcript_masked": "CUSTOMER: hi", "body": body} for body in bodies]
     foreign = {"run_id": 7, "index_group": [1, 2], "body": reply_body({"topic_consolidated": "Another vocabulary's"})}
     tables = {"call_headers": [*rows, {"contact_id": 1}], "call_transcripts": rows, "topic_replies": rows}
     source, output = write_source(tmp_path / "in", name_replies=[foreign], **tables, **fixed_tables()), tmp_path / "out"
 
-    tagged = calls_to_tags_job(spark, source, runner, str(output), MiningSettings(run_id=7), "orc")
+    options = ["--runner", f"{__name__}:runner", "--run-id", "7", "--format", "orc"]
+    assert cli.main(["tag", "--source", source, "--output", str(output), *options]) == 0
 
+    tagged = spark.read.orc(str(output / "tagged_calls"))
     assert bag(tagged) == bag([(1, TAG, 1, 5), (2, TAG, 2, 5), (3, TAG, 1, 5), (4, None, 0, None), (5, None, 0, None)])
     for name in ("topics_generated", "vocabulary", "topics_consolidated", "topics_finalized", "tagged_calls"):
         assert list((output / name).glob("*.orc"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from tests.awkward import fixed_tables
 from tests.support import bag, report, scripted, write_source
+from topicloom import cli
 from topicloom.operators.requests import Prompt
 from topicloom.plans.live import live_taxonomy_job, mine_taxonomy_live_model, recover_from_outage_job
 from topicloom.plans.mining import run_to_final_list
@@ -133,3 +134,16 @@ def test_a_fresh_run_pays_only_for_the_calls_that_the_log_leaves_open(spark, tmp
     assert bag(spark.read.parquet(f"{output}/call_replies").select("run")) == {(1,): 10, (2,): 5}
     generated = generate_topics_job(spark, f"{output};{source}")
     assert bag(generated.select("status_code")) == {("200",): 4, ("failed",): 1}
+
+
+def test_the_commands_recover_and_group_reach_the_model_that_they_name(spark, tmp_path, monkeypatch):
+    answer = {"topics_generated": ["Claim | Form | a"], "index_consolidated": [[1, 2]]}
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli.pkgutil, "resolve_name", {"client:connect": scripted(lambda *_: (200, answer)).connect}.get)
+    rows = [{"transcript_masked": "call", "topic": f"Claim | Form | {wording}"} for wording in "ab"]
+    tables = dict.fromkeys(("call_headers", "call_transcripts", "run_vocabulary"), rows)
+    source, output = write_source(tmp_path / "in", **tables, **fixed_tables()), str(tmp_path / "out")
+    for command in ("recover", "group"):
+        assert cli.main([command, "--source", source, "--output", output, "--model", "client:connect"]) == 0
+    assert report(output, "run_1") == {"asked": 2, "answered": 2}
+    assert bag(spark.read.parquet(f"{output}/grouped_entries").select("group_index", "group_size")) == {(1, 2): 2}
