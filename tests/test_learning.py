@@ -15,7 +15,7 @@ from tests.awkward import fixed_tables
 from tests.support import bag, report, write_source
 from topicloom.learning.classifier import is_held_out, learn_labels
 from topicloom.learning.labels import category_labels, topic_labels
-from topicloom.learning.meaning import meaning_links, topic_profiles
+from topicloom.learning.meaning import DOUBT, FIRST_ANCHORS, meaning_links, topic_profiles
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import current_run
 from topicloom.operators.vocabulary import kept_topics
@@ -179,12 +179,27 @@ def test_a_wording_used_in_two_languages_unites_the_wordings_of_both(spark, tmp_
     assert len(grouped) == 16 and all(row.group_size == 4 and row.group_topic[-1] == row.topic[-1] for row in grouped)
 
 
-def test_a_topic_that_fits_none_of_its_first_anchors_is_held_against_all(spark, sample_source):
+def test_links_do_not_depend_on_the_number_of_first_anchors(spark, sample_source):
     texts, calls, categories = read_tables(spark, sample_source, "call_transcripts", "call_topics", "topic_categories")
     profiles = topic_profiles(latest_texts(texts), calls, kept_topics(calls, categories).select("topic"))
     none, one, every = (meaning_links(profiles, count).select("lang", "topic", "anchor") for count in (0, 1, 10**6))
     assert len(bag(every)) > 50 and bag(none) == bag(every)
-    assert bag(one.drop("anchor")) == bag(every.drop("anchor"))
+    assert bag(one) == bag(every)
+
+
+def test_the_best_anchor_is_found_behind_many_commoner_ones_that_fit_less(spark):
+    topics = {f"common{n}": (100 + n, {"form": 0.9, f"aside{n}": 0.1}) for n in range(FIRST_ANCHORS + 5)}
+    topics |= {"best": (20, {"form": 0.6, "lost": 0.4}), "rare": (5, {"form": 0.5, "lost": 0.5})}
+    profiles = spark.createDataFrame(
+        [
+            ("English", "Claim", topic, calls, term, 0.5, weight)
+            for topic, (calls, weights) in topics.items()
+            for term, weight in weights.items()
+        ],
+        "lang string, level1 string, topic string, all_calls long, term string, excess double, weight double",
+    )
+    (link,) = meaning_links(profiles).where("topic = 'rare'").collect()
+    assert link.anchor == "best" and link.fit == pytest.approx((1 - DOUBT**5) * (1 - DOUBT / 20))
 
 
 def test_meaning_groups_agree_with_saved_groups_on_first_levels_that_tuning_never_saw(spark, sample_source):

@@ -21,7 +21,7 @@ from topicloom.sources.workspace import materialize
 
 MIN_FIT = 0.8
 # A topic is first held against so many of the best established topics that each of its terms marks. That is linear in
-# the vocabulary. Only a topic that fits none of them is held against all the others.
+# the vocabulary, and gives a fit that the search among all anchors has to reach.
 FIRST_ANCHORS = 20
 # The doubt in a fit that rests on one call. It shrinks by the same factor with every further call.
 DOUBT = 0.25
@@ -30,7 +30,8 @@ _TERM = ["lang", "level1", "term"]
 _ANCHOR = ["lang", "anchor"]
 _ANCHOR_IS_COMMONER = "(all_calls, topic) < (anchor_calls, anchor)"
 # Bounds on a fit leave room for its rounding.
-_NEAR_FIT = MIN_FIT - 1e-6
+_ROUNDING = 1e-6
+_NEAR_FIT = MIN_FIT - _ROUNDING
 
 
 def _term_counts(calls: DataFrame, key: list[str]) -> DataFrame:
@@ -99,35 +100,37 @@ def _telling_terms(anchors: DataFrame) -> DataFrame:
     return splittable_join(scaled, scales.where(F.col("mass") >= _NEAR_FIT), [*_ANCHOR, "scale"], "semi")
 
 
-def _possible_fits(strays: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Each ``(lang, topic, anchor)`` with a telling term in common, unless that term alone already rules out a fit."""
+def _possible_fits(profiles: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each ``(lang, topic, anchor)`` with a telling term in common, unless that term rules out the fit ``to_reach``."""
     term = F.struct(*_TERM).alias("key")
     telling = materialize(_telling_terms(anchors).select(term, "anchor", "anchor_calls", "anchor_excess", "part"))
-    met = salted_join(strays.select(term, "topic", "all_calls", "excess"), telling, ["key"]).where(_ANCHOR_IS_COMMONER)
+    met = salted_join(profiles.select(term, "topic", "all_calls", "excess", "to_reach"), telling, ["key"])
     at_best = (1 - F.col("part") + _borne_out()) * _trust()
-    return met.where(at_best >= _NEAR_FIT).select("key.lang", "topic", "anchor").distinct()
+    possible = met.where(_ANCHOR_IS_COMMONER).where(at_best >= F.col("to_reach") - _ROUNDING)
+    return possible.select("key.lang", "topic", "anchor").distinct()
 
 
 def meaning_links(profiles: DataFrame, first_anchors: int = FIRST_ANCHORS) -> DataFrame:
-    """Per language, every topic that fits any commoner one of its first level, with one such ``anchor``.
+    """Per language, every topic that fits any commoner one of its first level, with the ``anchor`` that it fits best.
 
-    That is the best fit among the ``first_anchors`` of its terms, and failing that the best of all.
+    ``first_anchors`` affects only the cost. No term lowers a fit, so one found on some of an anchor's terms is a lower
+    bound for the best, and only anchors that cannot reach it are passed over.
     """
     anchors = _anchor_terms(profiles)
+    able = profiles.where(_own_trust() >= _NEAR_FIT)
     standing = F.round(F.col("part") * F.col("anchor_calls"), 9).desc()
     established = top_rows(anchors, _TERM, [standing, "anchor"], first_anchors)
-    linked = materialize(_best_fits(splittable_join(profiles, established, _TERM)))
+    first = _best_fits(splittable_join(able, established, _TERM)).selectExpr("lang", "topic", "fit AS to_reach")
+    bounded = materialize(splittable_join(able, first, ["lang", "topic"], "left").fillna(MIN_FIT, ["to_reach"]))
 
-    able = profiles.where(_own_trust() >= _NEAR_FIT)
-    strays = materialize(splittable_join(able, linked.select("lang", "topic"), ["lang", "topic"], "anti"))
-    asked = splittable_join(_possible_fits(strays, anchors), anchors, _ANCHOR)
-    return linked.union(_best_fits(splittable_join(asked, strays, [*_TERM, "topic"])))
+    asked = splittable_join(_possible_fits(bounded, anchors), anchors, _ANCHOR)
+    return _best_fits(splittable_join(asked, able, [*_TERM, "topic"]))
 
 
 def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame) -> DataFrame:
     """Every vocabulary topic with its group's most mentioned topic, size and mentions.
 
-    In each of its languages a topic is linked to a commoner one that it fits. Only one that fits none has no link.
+    In each of its languages a topic is linked to the commoner one that it fits best, if it fits any.
     """
     topics = materialize(kept_topics(calls, categories).select("level1", "topic", "mentions"))
     edges = meaning_links(topic_profiles(texts, calls, topics)).selectExpr("level1", "topic AS src", "anchor AS dst")
