@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import fixed_tables
-from tests.support import bag, report, write_source
+from tests.support import bag, report, table, write_source
 from topicloom.learning.classifier import is_held_out, learn_labels
 from topicloom.learning.labels import category_labels, topic_labels
+from topicloom.learning.matcher import learn_lexicon
 from topicloom.learning.meaning import DOUBT, FIRST_ANCHORS, meaning_links, topic_profiles
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import current_run
+from topicloom.operators.saved_groups import SavedGrouping
 from topicloom.operators.vocabulary import kept_topics
 from topicloom.plans import learning
 from topicloom.sources.output import Output
@@ -98,6 +100,15 @@ def test_the_last_grouping_affects_no_prediction(spark, small_source, tmp_path):
     assert predicted and bag(learning.learn_topic_matcher(spark, str(tmp_path))) == predicted
 
 
+def test_a_synonym_is_learned_however_far_a_rewording_moves_it(spark):
+    groups = [
+        {"topics_list": f"Claim | Form | a{n} b{n} c{n} d{n} bill\nClaim | Form | invoice e{n} f{n} g{n} h{n}"}
+        for n in range(3)
+    ]
+    lexicon = dict(learn_lexicon(SavedGrouping(table(spark, "consolidated_topics", groups))).collect())
+    assert lexicon == {"|form": "|form", "bill": "invoice", "invoice": "invoice"}
+
+
 @pytest.mark.parametrize("suffix", ["", " Case {}."])
 def test_a_few_common_intents_are_told_apart(spark, tmp_path, suffix):
     intents = ["lost claim form", "loan rate", "new address", "missed premium", "fund switch", "tax statement"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topicloom.functions.numbers import total
 from topicloom.functions.text import words
 from topicloom.functions.topics import level
-from topicloom.operators.joins import broadcast_if_few, splittable_join
+from topicloom.operators.joins import broadcast_if_few, salted_join, splittable_join
 from topicloom.operators.ranking import first_row
 from topicloom.operators.saved_groups import LIST_KEY, SavedGrouping
 from topicloom.operators.set_similarity import JaccardJoin, longest_set, shared_words
@@ -22,8 +22,9 @@ from topicloom.sources.workspace import materialize
 MIN_OVERLAP = Fraction(1, 2)
 MIN_SCORE = 0.5
 MIN_EVIDENCE = 3
-# A token that a rewording drops may stand for any that it adds within this many places.
-SWAP_REACH = 3
+MIN_SWAPS = 2
+# Where more tokens than this change at once, each pairing of them counts for less.
+FULL_WEIGHT_TOKENS = 4
 # An entry that the model put in several groups is weaker evidence than one in a single group.
 STRADDLER_WEIGHT = 0.5
 PATTERN = ["agreeing", "differing", "differing_unknown"]
@@ -57,23 +58,38 @@ def _rewordings(grouping: SavedGrouping) -> DataFrame:
     )
 
 
-def _synonyms(rewordings: DataFrame, usage: DataFrame) -> DataFrame:
-    """Each ``token`` that mostly gives way to one commoner ``meaning``, and how often it was ``swapped`` for it."""
-    # The more tokens change at once, the less each pairing of them counts.
-    weight = F.least(F.lit(1), (SWAP_REACH + 1) / F.greatest(F.size("gone"), F.size("come"), F.lit(1)))
+def _swaps(rewordings: DataFrame) -> DataFrame:
+    """How often each ``token`` was ``swapped`` for each ``meaning``, where that is at least ``MIN_SWAPS``.
+
+    A token that a rewording drops may stand for any that it adds. Equal changes are paired once, and the pairings of
+    a long one are spread over all tasks.
+    """
+    weight = F.least(F.lit(1), FULL_WEIGHT_TOKENS / F.greatest(F.size("gone"), F.size("come"), F.lit(1)))
+    changes = materialize(
+        rewordings.where((F.size("gone") > 0) & (F.size("come") > 0))
+        .groupBy(F.sort_array("gone").alias("gone"), F.sort_array("come").alias("come"))
+        .agg(F.sum(weight.cast("decimal(7,6)")).alias("weight"))
+        .withColumn("change", F.monotonically_increasing_id())
+    )
 
-    def with_nearby(token: Column, at: Column) -> Column:
-        nearby = F.slice("come", F.greatest(at - SWAP_REACH, F.lit(0)) + 1, 2 * SWAP_REACH + 1)
-        return F.struct(token.alias("token"), nearby.alias("nearby"))
+    def changed(side: str, name: str) -> DataFrame:
+        # No pairing weighs more than all the changes of one of its tokens together.
+        tokens = changes.select("change", "weight", F.explode(side).alias(name))
+        enough = tokens.groupBy(name).agg(F.sum("weight").alias("at_most")).where(F.col("at_most") >= MIN_SWAPS)
+        return materialize(splittable_join(tokens, enough, [name], "semi"))
 
-    swaps = (
-        rewordings.select(weight.cast("decimal(7,6)").alias("weight"), F.inline(F.transform("gone", with_nearby)))
-        .select("weight", "token", F.explode("nearby").alias("meaning"))
+    return (
+        salted_join(changed("gone", "token"), changed("come", "meaning").drop("weight"), ["change"])
         .where(F.col("token").startswith(_LEVEL2) == F.col("meaning").startswith(_LEVEL2))
         .groupBy("token", "meaning")
         .agg(F.sum("weight").alias("swapped"))
-        .where(F.col("swapped") >= 2)
+        .where(F.col("swapped") >= MIN_SWAPS)
     )
+
+
+def _synonyms(rewordings: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each ``token`` that mostly gives way to one commoner ``meaning``, and how often it was ``swapped`` for it."""
+    swaps = _swaps(rewordings)
     meanings = usage.select(F.col("token").alias("meaning"), F.col("seen").alias("meaning_seen"))
     rated = splittable_join(splittable_join(swaps, usage, ["token"]), meanings, ["meaning"])
     likely = rated.where("swapped * 2 > dropped AND (seen, token) < (meaning_seen, meaning)")
