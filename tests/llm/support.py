@@ -72,7 +72,7 @@ def spans(removed: list[bool]) -> list[tuple[int, int]]:
 
 
 def similar_classes(texts: set[str], threshold: float = 0.8) -> dict[str, frozenset[str]]:
-    """The class of each text, from the TF-IDF weighted Jaccard similarity of all pairs."""
+    """The class of each text, from the TF-IDF weighted Jaccard similarity of all pairs, with edits' weight bounded."""
     shingles = {}
     for text in texts:
         words = tuple(WORD.findall(text.lower()))
@@ -84,7 +84,11 @@ def similar_classes(texts: set[str], threshold: float = 0.8) -> dict[str, frozen
     for one, other in combinations(texts, 2):
         ours, theirs = shingles[one], shingles[other]
         common = sum(idf[shingle] * min(ours[shingle], theirs[shingle]) for shingle in ours.keys() & theirs.keys())
-        if common and common / (total[one] + total[other] - common) >= threshold:
+        if not common:
+            continue
+        edits = (ours - theirs).total() + (theirs - ours).total()
+        differing = min(total[one] + total[other] - 2 * common, edits * common / (ours & theirs).total())
+        if round(common / (common + differing), 9) >= threshold:
             united = classes[one] | classes[other]
             classes |= dict.fromkeys(united, united)
     return classes

@@ -50,4 +50,28 @@ def test_samples_agree_as_often_as_the_weights_overlap():
 def test_shared_boilerplate_weighs_little_and_one_of_each_class_stays(spark):
     rows = [(n, f"{prose(0, 200)} {prose(n, 16)}") for n in range(1, 60)]
     copies = [(100 + n, rows[0][1].upper()) for n in range(300)]
-    assert ordered(drop_near_duplicates(spark.createDataFrame(copies + rows, DOCS)).collect()) == ordered(rows)
+    assert ordered(drop_near_duplicates(spark.createDataFrame(copies + rows, DOCS)).collect()) == ordered(rows[:1])
+
+
+@pytest.mark.parametrize("copies", [2, 1500])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    # Made-up copies with four words of their own each, which leaves a Jaccard similarity of 0.81 or more.
+    chance, original = random.Random(7), prose(0, 200)
+    rows = [(0, original)]
+    for n in range(1, copies + 1):
+        words = original.split()
+        for place in chance.sample(range(len(words)), 4):
+            words[place] = f"edit{n}"
+        rows.append((n, " ".join(words)))
+    others = [(-n, f"{original} {prose(n, 60)}") for n in range(1, 4)]
+
+    found = near_duplicate_classes(spark.createDataFrame(rows + others, DOCS)).select("doc_id", "class_id")
+    assert dict(found.collect()) == {doc_id: min(doc_id, 0) for doc_id, _ in rows + others}
+
+
+def test_an_article_is_found_under_another_common_footer(spark):
+    # Made-up pages. The first and the last have a Jaccard similarity of only 0.71 without the IDF.
+    footers = [prose(500, 30), prose(501, 30)]
+    rows = [(n, f"{prose(n, 150)} {footers[n % 2]}") for n in range(100)]
+    moved = (100, f"{prose(0, 150)} {footers[1]}")
+    assert ordered(drop_near_duplicates(spark.createDataFrame([*rows, moved], DOCS)).collect()) == ordered(rows)

@@ -31,7 +31,10 @@ _COLUMNS_AT_ONCE = 1_024
 
 
 def _similarities(seats: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The weighted Jaccard similarity of each ``left`` row with each other ``right`` row."""
+    """The weighted Jaccard similarity of each ``left`` row with each other ``right`` row.
+
+    The elements that only one of the two holds weigh, on average, at most as much as those that both hold.
+    """
     elements = bytes_of(seats["elements"])
     rows, weights = owners(elements.offsets // 8), bytes_of(seats["weights"]).values.view(np.float32)
     _, columns, holders = np.unique(elements.values.view(np.uint64), return_inverse=True, return_counts=True)
@@ -39,13 +42,16 @@ def _similarities(seats: pa.Table, left: np.ndarray, right: np.ndarray) -> np.nd
     common = common[np.argsort(columns[common], kind="stable")]
     block, column = np.divmod((np.cumsum(holders > 1) - 1)[columns[common]], _COLUMNS_AT_ONCE)
 
-    overlap = np.zeros((len(left), len(right)))
+    overlap, matches = np.zeros((2, len(left), len(right)))
     for cells in np.split(np.arange(len(common)), np.flatnonzero(np.diff(block)) + 1):
         dense = np.zeros((len(seats), _COLUMNS_AT_ONCE))
         dense[rows[common[cells]], column[cells]] = weights[common[cells]]
-        overlap += dense[left] @ np.sign(dense[right]).T
-    totals = seats["total"].to_numpy()
-    return overlap / (totals[left, None] + totals[right] - overlap)
+        ours, theirs = dense[left], np.sign(dense[right]).T
+        overlap += ours @ theirs
+        matches += np.sign(ours) @ theirs
+    totals, lengths = seats["total"].to_numpy(), seats["length"].to_numpy()
+    with_idf = overlap / (totals[left, None] + totals[right] - overlap)
+    return np.maximum(with_idf, matches / (lengths[left, None] + lengths[right] - matches))
 
 
 def _spanning_links(labels: np.ndarray, ends: np.ndarray) -> pa.Table:
@@ -70,7 +76,7 @@ def _verified_links(seats: DataFrame, profiles: DataFrame, threshold: float) ->
         return _spanning_links(contest["label"].to_numpy(), np.stack([left[of_left], right[of_right]]))
 
     seated = seats.toDF("contest", "node", "label", "is_left", "is_right")
-    loaded = splittable_join(seated, profiles.select("node", "total", "elements", "weights"), ["node"])
+    loaded = splittable_join(seated, profiles.select("node", "total", "length", "elements", "weights"), ["node"])
     return checkpoint(loaded.groupBy("contest").applyInArrow(verify, "src long, dst long"))
 
 
@@ -169,7 +175,8 @@ def near_duplicate_classes(
 
     A class holds the documents that are connected by equal texts or by a similarity of at least the threshold.
     ``class_id`` is its least id, and ``kept`` marks one row with that id. Copies of a text count once towards the
-    IDF, so that being copied does not make a text look like boilerplate. ``tile_texts`` affects only the cost.
+    IDF, and edits never weigh more per shingle than what two texts share, so that being copied, exactly or nearly,
+    does not make a text look like boilerplate. ``tile_texts`` affects only the cost.
 
     A null text equals an empty one, and a text without words matches only equal texts. A text of fewer words than
     a shingle is one shingle; a long one counts in full. Null ids come last, and of repeated rows or ids the first

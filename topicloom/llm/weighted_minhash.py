@@ -4,6 +4,11 @@ A shingle that a text holds ``tf`` times, and that ``df`` of the corpus's ``n``
 ``tf * (1 + ln((1 + n) / (1 + df)))``. Two texts draw the same sample with a probability equal to their weighted
 Jaccard similarity: the sum of the smaller weights over the sum of the larger (Ioffe, "Improved Consistent Sampling,
 Weighted Minhash and L1 Sketching", 2010).
+
+Near copies lower the IDF of the very shingles that they share, while their edits stay rare. Unchecked, that would
+make them less alike the more of them there are. The shingles in which two texts differ therefore weigh, on average,
+at most as much as those that they share. Where this bound applies the IDF cancels out, so each text is sampled under
+both weights: with the IDF, and by ``tf`` alone.
 """
 
 from dataclasses import dataclass
@@ -34,7 +39,8 @@ _BYTES_PER_WORD = 6
 class Resemblance:
     """When two texts are near duplicates, and how their signatures are banded.
 
-    A pair of similarity ``s`` shares a band with probability ``1 - (1 - s**rows) ** bands``: 0.9996 at the defaults.
+    Each of a text's two signatures has ``bands`` bands. A pair of similarity ``s`` shares one with a probability of at
+    least ``1 - (1 - s**rows) ** bands``: 0.9996 at the defaults.
     """
 
     threshold: float = 0.8
@@ -130,12 +136,13 @@ def _profile(shingles: Ragged, idf: np.ndarray, is_shared: np.ndarray, rule: Res
     heads = np.flatnonzero(changes(values) | changes(text))
     tf = np.diff(heads, append=len(values))
     distinct = Ragged(values[heads], np.searchsorted(heads, shingles.offsets))
-    samples = consistent_samples(distinct, tf * idf[heads], rule.bands * rule.rows, rule.seed)
+    with_idf = consistent_samples(distinct, tf * idf[heads], rule.bands * rule.rows, rule.seed)
+    samples = np.hstack([with_idf, consistent_samples(distinct, tf, rule.bands * rule.rows, rule.seed + 1)])
     bands = samples.reshape(-1, rule.rows).sum(axis=1, dtype=np.uint64).view(np.int64)
     elements = values + ranges(np.zeros_like(tf), tf).astype(np.uint64) * GOLDEN
     offsets = offsets_of(is_shared)[shingles.offsets]
     return {
-        "bands": list_array(bands, np.arange(len(samples) + 1) * rule.bands),
+        "bands": list_array(bands, np.arange(len(samples) + 1) * 2 * rule.bands),
         "elements": binary_array(elements[is_shared], offsets),
         "weights": binary_array(idf[is_shared], offsets),
     }
@@ -145,8 +152,9 @@ def weighted_profiles(bundles: Bundles, copies: DataFrame, n_texts: int, rule: R
     """One checkpointed row for every distinct text that can have a near duplicate.
 
     ``copies`` names the rows to pass over, as ``(bucket, copy)``. A row has the text's number ``node``, its ``total``
-    weight, the ``share`` of it that other texts hold too, its ``bands``, and its shared ``elements`` and their
-    ``weights``. No text is more similar to another than its ``share``, so those below the threshold need no signature.
+    weight, its ``length`` in shingles, the greater ``share`` of the two that other texts hold too, its ``bands``, and
+    its shared ``elements`` and their ``weights``. No text is more similar to another than its ``share``, so those below
+    the threshold need no signature.
     """
     buckets = bucket_count(copies.sparkSession, bundles.n_bytes // _BYTES_PER_WORD)
     frequencies = _shared_shingles(bundles, copies, n_texts, rule.shingle_words, buckets)
@@ -158,14 +166,16 @@ def weighted_profiles(bundles: Bundles, copies: DataFrame, n_texts: int, rule: R
         places = places.fill_null(len(known)).to_numpy()
         idf, is_shared = np.append(known["idf"], _idf(1, n_texts))[places], places < len(known)
 
-        text = owners(shingles.offsets)
+        text, length = owners(shingles.offsets), np.diff(shingles.offsets)
         total = np.bincount(text, idf, len(nodes)).astype(np.float64)
         share = np.bincount(text, idf * is_shared, len(nodes)) / np.maximum(total, 1)
+        share = np.maximum(share, np.bincount(text, is_shared, len(nodes)) / np.maximum(length, 1))
         able = share >= rule.threshold - TOLERANCE
         theirs = able[text]
-        chosen = Ragged(shingles.values[theirs], offsets_of(np.diff(shingles.offsets)[able]))
+        chosen = Ragged(shingles.values[theirs], offsets_of(length[able]))
         profile = _profile(chosen, idf[theirs], is_shared[theirs], rule)
-        return pa.table({"node": nodes[able], "total": total[able], "share": share[able], **profile})
+        sizes = {"total": total[able], "length": length[able], "share": share[able]}
+        return pa.table({"node": nodes[able], **sizes, **profile})
 
-    schema = "node long, total double, share double, bands array<long>, elements binary, weights binary"
+    schema = "node long, total double, length long, share double, bands array<long>, elements binary, weights binary"
     return checkpoint(bundles.revisit(frequencies.unionByName(copies, allowMissingColumns=True), weigh, schema))
