@@ -3,9 +3,13 @@
 The calls that these tests build are made up.
 """
 
+import os
 from collections import Counter, defaultdict
-from itertools import combinations
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from itertools import combinations, permutations
 from random import Random
+from urllib.parse import urlsplit
 from zlib import crc32
 
 import pytest
@@ -16,7 +20,7 @@ from tests.support import bag, report, table, write_source
 from topicloom.learning.classifier import is_held_out, learn_labels
 from topicloom.learning.labels import category_labels, topic_labels
 from topicloom.learning.matcher import learn_lexicon
-from topicloom.learning.meaning import DOUBT, FIRST_ANCHORS, meaning_links, topic_profiles
+from topicloom.learning.meaning import DOUBT, FIRST_ANCHORS, MIN_FIT, meaning_links, topic_profiles
 from topicloom.operators.dialogue import latest_texts
 from topicloom.operators.final_list import current_run
 from topicloom.operators.saved_groups import SavedGrouping
@@ -24,6 +28,9 @@ from topicloom.operators.vocabulary import kept_topics
 from topicloom.plans import learning
 from topicloom.sources.output import Output
 from topicloom.sources.tables import read_table, read_tables
+from topicloom.sources.workspace import shared_folder
+
+PROFILES = "lang string, level1 string, topic string, all_calls long, term string, excess double, weight double"
 
 
 def labels_by_call(labels) -> dict[int, set[str]]:
@@ -213,6 +220,57 @@ def test_the_best_anchor_is_found_behind_many_commoner_ones_that_fit_less(spark)
     assert link.anchor == "best" and link.fit == pytest.approx((1 - DOUBT**5) * (1 - DOUBT / 20))
 
 
+def with_bytes_written(spark, job) -> tuple[list, int]:
+    """The result of ``job``, and the size of all shuffle, spill and shared files that appeared while it ran."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [urlsplit(shared_folder(spark)).path, *blocks.localDirsString()]
+
+    def files() -> set[str]:
+        return {f"{parent}/{name}" for folder in folders for parent, _, names in os.walk(folder) for name in names}
+
+    before, sizes, finished = files(), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while not finished:
+            finished = wait([running], timeout=0.5).done
+            for path in files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[path] = os.path.getsize(path)
+    return running.result(), sum(sizes.values())
+
+
+def test_pairs_of_alike_topics_take_no_disk(spark):
+    rows = [("English", "Claim", f"t{n}", 5 + n % 2, f"term{k}", 0.5, 1.0 + k) for n in range(600) for k in range(20)]
+    profiles = spark.createDataFrame(rows, PROFILES)
+    links, written = with_bytes_written(spark, lambda: meaning_links(profiles).collect())
+    assert len(links) == 599 and written < 2_000_000
+
+
+@pytest.mark.parametrize("tile_terms", [200, 10**6])
+def test_links_are_those_of_all_pairs_in_tiles_of_any_size(spark, tile_terms):
+    random, profiles, fits = Random(9), {}, defaultdict(list)
+    for n in range(160):
+        key = (random.choice(["English", "English", None]), f"List{n % 2}", f"t{n}", random.choice([1, 2, 3, 9, 30]))
+        said = random.sample(range(12), random.randint(10, 12))
+        profiles[key] = {f"term{k}": (random.uniform(0.3, 0.6), max(random.uniform(-1, 1), 0.0) ** 3) for k in said}
+    profiles["French", "List0", "alone", 5] = {"term0": (0.5, 0.0)}
+    for one, other in permutations(profiles, 2):
+        (lang, _, topic, calls), (*_, anchor, anchor_calls) = one, other
+        whole = sum(weight for _, weight in profiles[other].values())
+        if whole and one[:2] == other[:2] and (calls, topic) < (anchor_calls, anchor):
+            ours, theirs = profiles[one], profiles[other]
+            shared = ((ours[term][0], *theirs[term]) for term in ours.keys() & theirs)
+            borne_out = sum(weight * min(own / excess, 1) for own, excess, weight in shared) / whole
+            fits[lang, topic].append((-borne_out * (1 - DOUBT**calls) * (1 - DOUBT / anchor_calls), anchor))
+    best = {key: min(found) for key, found in fits.items()}
+    expected = {key: (anchor, pytest.approx(-fit)) for key, (fit, anchor) in best.items() if -fit >= MIN_FIT}
+
+    rows = [(*key, term, *figures) for key, terms in profiles.items() for term, figures in terms.items()]
+    links = meaning_links(spark.createDataFrame(rows, PROFILES), 2, tile_terms).collect()
+    assert len(links) == len(expected) > 80
+    assert {(link.lang, link.topic): (link.anchor, link.fit) for link in links} == expected
+
+
 def test_meaning_groups_agree_with_saved_groups_on_first_levels_that_tuning_never_saw(spark, sample_source):
     grouped = learning.group_topics_by_meaning(spark, sample_source).collect()
     group_of = {row.topic: row.group_topic for row in grouped if crc32(row.topic.split("|")[0].strip(" ").encode()) % 2}

@@ -8,37 +8,53 @@ The languages' terms have nothing in common. They are tied by the topics that th
 one language, as when it answers a Spanish call in English. A subject without such a wording stays apart by language.
 """
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.functions.arrays import each_and_total
 from topicloom.functions.text import terms
 from topicloom.functions.topics import leading_topic, level
+from topicloom.learning.profile_arrays import ROUNDING, best_fits, tally_terms
 from topicloom.operators.components import with_component
-from topicloom.operators.joins import salted_join, splittable_join, with_group_totals
-from topicloom.operators.ranking import first_row, top_rows
+from topicloom.operators.joins import broadcast_if_few, splittable_join, with_group_totals
+from topicloom.operators.ranking import first_row
 from topicloom.operators.vocabulary import each_mention, kept_topics
-from topicloom.sources.workspace import materialize
+from topicloom.sources.workspace import materialize, materialize_compactly
 
 MIN_FIT = 0.8
-# A topic is first held against so many of the best established topics that each of its terms marks. That is linear in
-# the vocabulary, and gives a fit that the search among all anchors has to reach.
+# Within a tile, a topic is first held against so many of the best established anchors that each of its terms marks.
+# That gives a fit which the search among all the others has to reach.
 FIRST_ANCHORS = 20
 # The doubt in a fit that rests on one call. It shrinks by the same factor with every further call.
 DOUBT = 0.25
+# The profiles of a language and first level are compared in tiles of about so many terms.
+TILE_TERMS = 500_000
+
+_LIST = ["lang", "level1"]
+_TALLY = "lang string, topic string, calls long, terms string, counts array<int>"
+_LINK = "lang string, level1 string, topic string, all_calls long, anchor string, anchor_calls long, fit double"
+
 
-_TERM = ["lang", "level1", "term"]
-_ANCHOR = ["lang", "anchor"]
-_ANCHOR_IS_COMMONER = "(all_calls, topic) < (anchor_calls, anchor)"
-# Bounds on a fit leave room for its rounding.
-_ROUNDING = 1e-6
-_NEAR_FIT = MIN_FIT - _ROUNDING
+def _tallies(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
+    """Partial counts of the terms per language and topic. A null topic stands for the language's labelled calls.
+
+    Terms are counted where the texts lie, into one row per topic: a row for each term would outweigh the texts.
+    """
+    mentioned = splittable_join(each_mention(calls, "contact_id", "lang"), topics, ["topic"], "semi")
+    labels = mentioned.groupBy("contact_id", "lang").agg(each_and_total(F.collect_set("topic")).alias("topics"))
+    spoken = texts.select("contact_id", F.concat_ws(" ", terms("transcript_masked")).alias("terms"))
+    labelled = spoken.join(materialize_compactly(labels), "contact_id").select("lang", "topics", "terms")
+    return materialize_compactly(labelled.mapInArrow(tally_terms, _TALLY))
 
 
-def _term_counts(calls: DataFrame, key: list[str]) -> DataFrame:
-    """Per ``key`` and term, the ``calls`` with the term and ``all_calls`` of the key."""
-    with_term = calls.select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").count()
-    in_all = calls.groupBy(*key).agg(F.count("*").alias("all_calls"))
-    return splittable_join(with_term.withColumnRenamed("count", "calls"), in_all, key)
+def _term_counts(tallies: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key`` and term, the ``calls`` with the term."""
+    each = F.inline(F.arrays_zip(F.split("terms", " "), "counts")).alias("term", "calls")
+    counted = tallies.select(*key, each).where(F.col("term") != "")
+    return counted.groupBy(*key, "term").agg(F.sum("calls").alias("calls"))
 
 
 def topic_profiles(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> DataFrame:
@@ -46,85 +62,78 @@ def topic_profiles(texts: DataFrame, calls: DataFrame, topics: DataFrame) -> Dat
 
     The term's ``weight`` in the profile leaves out one of its calls, so that what a single call says weighs nothing.
     """
-    mentioned = each_mention(calls, "contact_id", "lang").distinct()
-    labels = materialize(splittable_join(mentioned, topics, ["topic"], "semi"))
-    spoken = materialize(texts.select("contact_id", terms("transcript_masked").alias("terms")))
-    share = F.col("calls") / F.col("all_calls")
-    usual = _term_counts(spoken.join(labels.select("contact_id", "lang").distinct(), "contact_id"), ["lang"])
-    inside = _term_counts(splittable_join(labels, spoken, ["contact_id"]), ["lang", "topic"])
-    raised = splittable_join(inside, usual.select("lang", "term", share.alias("usual")), ["lang", "term"])
+    tallies, share = _tallies(texts, calls, topics), F.col("calls") / F.col("all_calls")
+    overall = tallies.where(F.col("topic").isNull())
+    in_all = overall.groupBy("lang").agg(F.sum("calls").alias("all_calls"))
+    usual = splittable_join(_term_counts(overall, ["lang"]), in_all, ["lang"])
+    usual = materialize(usual.select("lang", "term", share.alias("usual")))
+
+    by_topic = tallies.where(F.col("topic").isNotNull())
+    by_topic = by_topic.withColumn("all_calls", F.sum("calls").over(Window.partitionBy("lang", "topic")))
+    inside = _term_counts(by_topic, ["lang", "topic", "all_calls"])
+    raised = splittable_join(inside, broadcast_if_few(usual, usual.count()), ["lang", "term"])
     assured = F.greatest(share - 1 / F.col("all_calls") - F.col("usual"), F.lit(0.0))
     figures = {"excess": share - F.col("usual"), "weight": F.pow(assured, 3) * F.ln(share / F.col("usual"))}
-    profiles = raised.where(share > F.col("usual")).withColumns({"level1": level(1), **figures})
-    return materialize(profiles.drop("calls", "usual"))
-
-
-def _anchor_terms(profiles: DataFrame) -> DataFrame:
-    """Every topic as an ``anchor``: the terms that weigh in its profile, each with its ``part`` of the whole."""
-    weighed = with_group_totals(profiles.where(F.col("weight") > 0), ["lang", "topic"], whole=F.sum("weight"))
-    anchors = weighed.select(*_TERM, "topic", "all_calls", "excess", F.col("weight") / F.col("whole"))
-    return materialize(anchors.toDF(*_TERM, "anchor", "anchor_calls", "anchor_excess", "part"))
-
-
-def _borne_out() -> Column:
-    return F.col("part") * F.least(F.col("excess") / F.col("anchor_excess"), F.lit(1.0))
+    return raised.where(share > F.col("usual")).withColumns({"level1": level(1), **figures}).drop("calls", "usual")
 
 
 def _own_trust() -> Column:
     return 1 - F.pow(F.lit(DOUBT), "all_calls")
 
 
-def _trust() -> Column:
-    return _own_trust() * (1 - DOUBT / F.col("anchor_calls"))
+def _vectors(profiles: DataFrame) -> DataFrame:
+    """One row per profile: its ``terms``, heaviest first, their ``excess``, and those ``weights`` that are not zero."""
+    key = [*_LIST, "topic", "all_calls"]
+    entries = F.sort_array(F.collect_list(F.struct("weight", "term", "excess")), asc=False)
+    # The leading hash gives the aggregation's sort a cheap first comparison.
+    grouped = profiles.groupBy(F.xxhash64("lang", "topic"), *key)
+    gathered = grouped.agg(entries.alias("entries"), F.count_if(F.col("weight") > 0).alias("weighty"))
+    vectors = gathered.select(
+        *key,
+        F.size("entries").alias("n_terms"),
+        F.array_join("entries.term", " ").alias("terms"),
+        "entries.excess",
+        F.slice("entries.weight", 1, "weighty").alias("weights"),
+    )
+    return materialize_compactly(vectors)
 
 
-def _best_fits(met: DataFrame) -> DataFrame:
-    """Per language and topic, the commoner ``anchor`` whose profile its calls bear out best in the terms ``met``."""
-    fits = (
-        met.where(_ANCHOR_IS_COMMONER)
-        .groupBy("lang", "level1", "topic", "all_calls", "anchor", "anchor_calls")
-        .agg(F.round(F.sum(_borne_out()) * _trust(), 9).alias("fit"))
-        .where(F.col("fit") >= MIN_FIT)
-    )
-    return first_row(fits, ["lang", "topic"], [F.desc("fit"), "anchor"])
+def _as_anchors(vectors: DataFrame) -> DataFrame:
+    """Every topic as an anchor, with only the terms that weigh in its profile."""
+    weighty = F.size("weights")
+    shortened = {"terms": F.expr("substring_index(terms, ' ', size(weights))"), "excess": F.slice("excess", 1, weighty)}
+    return vectors.where(weighty > 0).withColumns({**shortened, "trust": 1 - DOUBT / F.col("all_calls")})
 
 
-def _telling_terms(anchors: DataFrame) -> DataFrame:
-    """Each anchor's heaviest terms, of which a fit needs one: all its lighter terms together weigh too little.
+def meaning_links(profiles: DataFrame, first_anchors: int = FIRST_ANCHORS, tile_terms: int = TILE_TERMS) -> DataFrame:
+    """Per language, every topic that fits any commoner one of its first level, with the ``anchor`` that it fits best.
 
-    Weights are added up by powers of two, so the window holds few rows however many terms an anchor has.
-    """
-    scaled = anchors.withColumn("scale", F.floor(F.log2("part")))
-    up_to_here = F.sum("mass").over(Window.partitionBy(*_ANCHOR).orderBy("scale"))
-    scales = scaled.groupBy(*_ANCHOR, "scale").agg(F.sum("part").alias("mass")).withColumn("mass", up_to_here)
-    return splittable_join(scaled, scales.where(F.col("mass") >= _NEAR_FIT), [*_ANCHOR, "scale"], "semi")
+    Every tile of topics meets every tile of anchors of its first level, one in each pass. Pairs of topics exist only
+    inside a task, and a pass frees its shuffle, so the disk needed is linear in the profiles however many are alike.
 
+    ``first_anchors`` and ``tile_terms`` affect only the cost. No term lowers a fit, so one found on some of an anchor's
+    terms is a lower bound for the best, and only anchors that cannot reach it are passed over.
+    """
 
-def _possible_fits(profiles: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Each ``(lang, topic, anchor)`` with a telling term in common, unless that term rules out the fit ``to_reach``."""
-    term = F.struct(*_TERM).alias("key")
-    telling = materialize(_telling_terms(anchors).select(term, "anchor", "anchor_calls", "anchor_excess", "part"))
-    met = salted_join(profiles.select(term, "topic", "all_calls", "excess", "to_reach"), telling, ["key"])
-    at_best = (1 - F.col("part") + _borne_out()) * _trust()
-    possible = met.where(_ANCHOR_IS_COMMONER).where(at_best >= F.col("to_reach") - _ROUNDING)
-    return possible.select("key.lang", "topic", "anchor").distinct()
+    def compare(topics: pa.Table, anchors: pa.Table) -> pa.Table:
+        return best_fits(topics, anchors, MIN_FIT, first_anchors)
 
+    vectors = _vectors(profiles.where(_own_trust() >= MIN_FIT - ROUNDING))
+    lists = materialize(vectors.groupBy(*_LIST).agg(F.ceil(F.sum("n_terms") / tile_terms).alias("tiles")))
+    n_lists, passes = lists.agg(F.count("*"), F.max("tiles")).first()
+    tiled = splittable_join(vectors, broadcast_if_few(lists, n_lists), _LIST)
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("topic"), "tiles"))
+    topics = tiled.drop("weights").withColumn("trust", _own_trust())
 
-def meaning_links(profiles: DataFrame, first_anchors: int = FIRST_ANCHORS) -> DataFrame:
-    """Per language, every topic that fits any commoner one of its first level, with the ``anchor`` that it fits best.
+    def one_pass(shift: int) -> DataFrame:
+        anchors = _as_anchors(tiled).withColumn("tile", (F.col("tile") + shift) % F.col("tiles"))
+        # Fresh column ids: both sides derive from the same rows.
+        sides = (side.where(F.col("tiles") > shift).toDF(*side.columns) for side in (topics, anchors))
+        ours, theirs = (side.groupBy(*_LIST, "tile") for side in sides)
+        return materialize_compactly(ours.cogroup(theirs).applyInArrow(compare, _LINK))
 
-    ``first_anchors`` affects only the cost. No term lowers a fit, so one found on some of an anchor's terms is a lower
-    bound for the best, and only anchors that cannot reach it are passed over.
-    """
-    anchors = _anchor_terms(profiles)
-    able = profiles.where(_own_trust() >= _NEAR_FIT)
-    standing = F.round(F.col("part") * F.col("anchor_calls"), 9).desc()
-    established = top_rows(anchors, _TERM, [standing, "anchor"], first_anchors)
-    first = _best_fits(splittable_join(able, established, _TERM)).selectExpr("lang", "topic", "fit AS to_reach")
-    bounded = materialize(splittable_join(able, first, ["lang", "topic"], "left").fillna(MIN_FIT, ["to_reach"]))
-
-    asked = splittable_join(_possible_fits(bounded, anchors), anchors, _ANCHOR)
-    return _best_fits(splittable_join(asked, able, [*_TERM, "topic"]))
+    fits = reduce(DataFrame.union, map(one_pass, range(passes or 1)))
+    return first_row(fits, ["lang", "topic"], [F.desc("fit"), "anchor"])
 
 
 def group_by_meaning(texts: DataFrame, calls: DataFrame, categories: DataFrame) -> DataFrame:
