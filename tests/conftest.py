@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.awkward import awkward_tables, fixed_tables
-from tests.support import write_source
+from tests.support import physical_plan, write_source
 from topicloom.session import build_session
 
 # Thousands of tiny queries repay neither the optimising compiler nor a concurrent collector.
@@ -32,6 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of the intermediate results that a test materializes, which the final plan does not show."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def small_source() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

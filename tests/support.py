@@ -1,6 +1,7 @@
 """Comparing results, and building small input tables."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
@@ -137,6 +138,12 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(*plans: str) -> list[set[str]]:
+    """For each shuffle of the given :func:`physical_plan` texts, the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _spark_type(duckdb_type: str) -> str:
     if duckdb_type.endswith("[]"):
         return f"array<{_spark_type(duckdb_type[:-2])}>"

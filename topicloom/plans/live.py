recover_from_outage_job: shuffle only what a retry wave needs

Symptom: The job shuffled about ten times the bytes of its input, much of it again for every wave of attempts.
Evidence: Of 489 MB on 0.05 GB of input, 104 moved the same transcripts between waves, 39 moved raw replies for a needless semi-join, and 114 moved all recorded attempts to answer only the second or third.
Fix: Requests stay partitioned by their key, and each wave names its attempt as a constant and decodes only its own replies, before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 1086 s, shuffle 4.93 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.79 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 176 MB; at 6 GB of input CPU 3343 -> 2694 s, shuffle 29.52 -> 14.94 GB, spill 0.00 -> 0.00 GB, read 9.74 -> 9.20 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 503 -> 453 MB; with hot keys, at 1 GB of input CPU 890 -> 974 s, shuffle 4.93 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.79 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 176 MB.

@@ -21,7 +21,7 @@ from topicloom.sources.reply_log import Model, ReplyLog
 from topicloom.sources.saved import CALL_REPLIES, MEMBERS
 from topicloom.sources.stages import Stage, StagedJob
 from topicloom.sources.tables import FEEDS, read_tables
-from topicloom.sources.workspace import materialize
+from topicloom.sources.workspace import materialize, materialize_partitioned
 
 _GROUP_TOTALS = ("group_index", "group_size", "group_mentions")
 
@@ -163,7 +163,9 @@ def recover_from_outage_job(
     """
     headers, transcripts, templates = read_tables(spark, source, *FEEDS, "prompt_templates")
     prompt, folder = Prompt.of(templates, TOPIC), Output(spark, output, "recover")
-    calls = materialize(call_subjects(headers, transcripts, selection))
+    subjects = call_subjects(headers, transcripts, selection)
+    # A sample is joined to the raw transcripts, whose hot calls need adaptive execution.
+    calls = materialize_partitioned(subjects) if selection.sample_size is None else materialize(subjects)
     log = ReplyLog(folder.path(CALL_REPLIES), calls, prompt)
     run = log.ask_unanswered(model)
     saved = folder.save("call_attempts", attempts_by_run(calls, log.read(), TOPIC, run))

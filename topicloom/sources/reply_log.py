@@ -11,11 +11,11 @@ from topicloom.operators.requests import Prompt
 from topicloom.operators.retries import plan_retries
 from topicloom.settings import FIRST_SEED, RetryDelays
 from topicloom.sources.folders import MARK_SUCCESS, Folder
-from topicloom.sources.workspace import materialize
+from topicloom.sources.workspace import materialize_partitioned
 
 REPLY_SCHEMA = "http_status int, body string, received_at timestamp_ntz"
 
-_FIRST_ATTEMPT = {"next_attempt": 1, "next_seed": FIRST_SEED, "delay_seconds": 0}
+_FIRST_ATTEMPT = {"seed": FIRST_SEED, "delay_seconds": 0}
 
 
 class Model(Protocol):
@@ -62,19 +62,29 @@ class ReplyLog:
         due = self._requests.withColumns({name: F.lit(value) for name, value in _FIRST_ATTEMPT.items()})
         if logged:
             due = due.join(winners(self.read(), phase), key, "anti")
-        for _ in range(phase.max_attempts):
-            due = materialize(due)
+        for attempt in range(1, phase.max_attempts + 1):
+            due = materialize_partitioned(due)
             if due.isEmpty():
                 break
-            self._send(due, model, run)
-            replies = self.read().where(F.col("run") == run).join(due, key, "semi")
-            planned = plan_retries(replies, phase, model.delays).select(*key, *_FIRST_ATTEMPT)
-            due = due.select(self._requests.columns).join(planned, key)
+            self._send(due, model, run, attempt)
+            due = self._still_due(due, model.delays, run, attempt)
         return run
 
-    def _send(self, due: DataFrame, model: Model, run: int) -> None:
-        key, body = self._prompt.phase.key, self._prompt.body(F.col("next_seed"))
-        wave = due.select(*key, F.col("next_attempt").alias("attempt"), "delay_seconds", body.alias("body"))
+    def _send(self, due: DataFrame, model: Model, run: int, attempt: int) -> None:
+        key, body = self._prompt.phase.key, self._prompt.body(F.col("seed"))
+        wave = due.select(*key, F.lit(attempt).alias("attempt"), "delay_seconds", body.alias("body"))
         stamps = {"run": F.lit(run), "reply_id": F.xxhash64(*key, F.lit(run), "attempt")}
         for replies in model.reply_to(wave):
             replies.withColumns(stamps).write.mode("append").options(**MARK_SUCCESS).parquet(self._path)
+
+    def _still_due(self, sent: DataFrame, delays: RetryDelays, run: int, attempt: int) -> DataFrame:
+        """The requests of a wave that go out again. Their texts stay in place, and only the verdicts are shuffled.
+
+        Earlier waves need not be decoded again: all that they left is the seed, which each reseed raises further.
+        """
+        phase = self._prompt.phase
+        replies = self.read().where((F.col("run") == run) & (F.col("attempt") == attempt))
+        reseeds = (F.col("next_seed") - FIRST_SEED).alias("reseeds")
+        planned = plan_retries(replies, phase, delays).select(*phase.key, reseeds, "delay_seconds")
+        failed = sent.drop("delay_seconds").join(planned, list(phase.key))
+        return failed.withColumn("seed", F.col("seed") + F.col("reseeds")).drop("reseeds")

@@ -38,6 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but a later join on the key of their last shuffle does not move the rows again.
+
+    The checkpoint of an adaptive plan forgets its partitioning, so this one step is planned statically. It is for
+    joins of one row per key, which have no skew for adaptive execution to split.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows)
+
+
 def materialize_compactly(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for bulky rows: keep them as Parquet, and free the shuffles that made them."""
     spark = rows.sparkSession
