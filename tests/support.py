@@ -131,10 +131,10 @@ def partition_of(edges: Iterable[tuple]) -> set[frozenset]:
     return set(groups.values())
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 

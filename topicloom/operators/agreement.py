grouping_agreement: gather each short list once and count it in place

Symptom: The report shuffled more than thirty times the bytes of its input.
Evidence: Of 324 MB written on 9 MB of input, 230 were 4.3 million word subsets, and most of the rest moved all entries again to find the few that are in overlapping groups.
Fix: A list of up to 10,000 lines is shuffled once, and its entries, overlaps, cohorts and subsets are worked out where it lands; longer lists are still spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 560 -> 717 s, shuffle 3.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 839 -> 75 MB; at 6 GB of input CPU 2674 -> 1728 s, shuffle 22.38 -> 2.23 GB, spill 8.78 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 6 s, peak JVM execution memory of a task 2617 -> 269 MB; with hot keys, at 1 GB of input CPU 692 -> 755 s, shuffle 4.14 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.20 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 738 -> 305 MB.

@@ -22,22 +22,25 @@ def rule_agreement(groups: DataFrame) -> DataFrame:
     they are the model's too. Those between two kinds that meet are the pairs of both together, less those of each.
     """
     saved = SavedGrouping(groups, level(3).isNotNull(), **wording())
-    entries, across = saved.entries, saved.kinds_that_meet()
-    rule = overlap_rule(entries, ["run_id", "lang", "scope", "sign"])
+    across = saved.kinds_that_meet()
+    rule = overlap_rule(saved.entries, ["run_id", "lang", "scope", "sign"])
 
     def scopes(rows: DataFrame, added: Column, other: Column, other_sign: int) -> DataFrame:
         both = F.stack(F.lit(2), added, F.lit(1), other, F.lit(other_sign)).alias("scope", "sign")
         return rows.select(*LIST_KEY, "topic", "level2", "words", both)
 
+    def at_home(entries: DataFrame) -> DataFrame:
+        return scopes(entries, F.col("cohort").cast("string"), F.lit(_WHOLE_LIST), 1)
+
     def tally(rows: DataFrame, **figures: Column) -> DataFrame:
         return rows.select("run_id", *(figures.get(name, F.lit(0)).cast("bigint").alias(name) for name in _FIGURES))
 
     meeting = F.concat_ws(" ", "kind_a", "kind_b").alias("meeting")
     sides = across.select(*LIST_KEY, meeting, F.explode(F.array("kind_a", "kind_b")).alias("kind"))
-    visitors = splittable_join(sides, entries, [*LIST_KEY, "kind"])
-    at_home = scopes(entries, F.col("cohort").cast("string"), F.lit(_WHOLE_LIST), 1)
+    visitors = splittable_join(sides, saved.mingling, [*LIST_KEY, "kind"])
     visiting = scopes(visitors, F.col("meeting"), F.concat_ws(" ", "meeting", "kind"), -1)
-    counted = rule.count_pairs(at_home.union(visiting))
+    # Gathered lists are counted apart, because a union would lose the partitioning that keeps their subsets in place.
+    counted = rule.count_pairs(at_home(saved.gathered)).union(rule.count_pairs(at_home(saved.spread).union(visiting)))
     pairs, is_whole = F.col("pairs"), F.col("scope") == _WHOLE_LIST
     return (
         tally(counted, rule_pairs=F.when(is_whole, pairs), shared_pairs=F.when(~is_whole, pairs * F.col("sign")))

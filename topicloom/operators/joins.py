@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.session import shuffle_partitions
+from topicloom.sources.workspace import materialize
 
 ROWS_PER_SLICE = 1_000
 MAX_SALTED_KEYS = 10_000
@@ -43,6 +44,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return splittable_join(rows, per_group, keys)
 
 
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that one task can take whole, and those of the groups of more than ``max_rows``.
+
+    Only the ``MAX_SALTED_KEYS`` largest groups can count as large, which bounds the broadcast; any other is too
+    small a share of the rows to matter. No group is cut in two. ``rows`` is read once now, and once for each part.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_key_hash").count().where(F.col("count") > max_rows)
+    large = F.broadcast(materialize(sizes.orderBy(F.desc("count"), "_key_hash").limit(MAX_SALTED_KEYS)))
+    return tuple(hashed.join(large, "_key_hash", how).drop("_key_hash") for how in ("anti", "semi"))
+
+
 def join_with_copies(
     wide: DataFrame, narrow: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

@@ -1,16 +1,23 @@
 """Saved groups, whose members are the lines of ``topics_list``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.functions.numbers import pairs_among
 from topicloom.functions.text import lines
 from topicloom.functions.topics import level
-from topicloom.operators.joins import salted_join, splittable_join
-from topicloom.sources.workspace import materialize
+from topicloom.operators.joins import salted_join, split_by_group_size, splittable_join
+from topicloom.session import shuffle_partitions
+from topicloom.sources.workspace import materialize, materialize_partitioned
 
 LIST_KEY = ["run_id", "lang", "level1"]
 _GROUP_KEY = [*LIST_KEY, "group_id"]
+_ENTRY_KEY = ["run_id", "lang", "topic"]
+
+# A list of up to so many lines is gathered in one task.
+MAX_GATHERED_LINES = 10_000
+# Gathered entries multiply into the subsets of their words where they lie, so they get smaller partitions than usual.
+_TASKS_PER_PARTITION = 3
 
 
 def member_topics(groups: DataFrame, *keep: Column | str) -> DataFrame:
@@ -25,34 +32,38 @@ class SavedGrouping:
     All entries of a cohort are together, so a group of a million topics is one number, however often the model
     repeated it and whatever smaller groups it contains. Only guests bring entries of different cohorts together.
     Entries with the same groups are of one ``kind``, and two kinds that meet are one number too.
+
+    The ``entries`` are kept in two parts. Those of short lists are ``gathered``: partitioned by list, so that any
+    aggregate within a list needs no shuffle. Those of long lists are ``spread`` over all tasks. ``mingling`` has
+    every entry that may meet another cohort; it leaves out the gathered ones whose group overlaps no other.
     """
 
     def __init__(self, groups: DataFrame, counts: Column | None = None, **derived: Column):
         """``counts`` says which lines are entries; by default all are. ``derived`` are further columns for them."""
         sized = groups.withColumn("length", F.octet_length("topics_list"))
-        listed = member_topics(sized, "run_id", "lang", "group_id", "length")
-        self._listed = listed if counts is None else listed.where(counts)
-        self.entries = materialize(
-            self._listed.groupBy("run_id", "lang", "topic")
-            .agg(
-                (F.count("*") > 1).alias("straddles"),
-                F.max(F.struct("length", "group_id"))["group_id"].alias("cohort"),
-                F.max("length").alias("cohort_bytes"),
-                F.sum(F.xxhash64("group_id").cast("decimal(20,0)")).alias("kind"),
-            )
-            .withColumns({"level1": level(1), **derived})
-        )
+        listed = member_topics(sized, "run_id", "lang", "group_id", "length").withColumn("level1", level(1))
+        listed = listed if counts is None else listed.where(counts)
+        short, long = split_by_group_size(listed, LIST_KEY, MAX_GATHERED_LINES)
+        overlaps = F.bool_or("mingles").alias("mingles"), F.collect_list("group_id").alias("group_ids")
+        gathered = materialize_partitioned(_entries(_gather(short), [*LIST_KEY, "topic"], derived, *overlaps))
+        self.spread = materialize(_entries(long, _ENTRY_KEY, derived))
+        self.gathered = gathered.select(self.spread.columns)
+        self.entries = self.gathered.union(self.spread)
+        self.mingling = gathered.where("mingles").select(self.spread.columns).union(self.spread)
+        straddling = gathered.where("straddles").select(*_ENTRY_KEY, F.explode("group_ids").alias("group_id"))
+        self._may_straddle = straddling.union(long.select(straddling.columns))
 
     def pairs_within_cohorts(self) -> DataFrame:
         """Per cohort, the number of ``pairs`` among its entries."""
-        return self.entries.groupBy(*LIST_KEY, "cohort").count().withColumn("pairs", pairs_among("count"))
+        gathered, spread = (part.groupBy(*LIST_KEY, "cohort").count() for part in (self.gathered, self.spread))
+        return gathered.union(spread).withColumn("pairs", pairs_among("count"))
 
     def kinds_that_meet(self) -> DataFrame:
         """Each ``kind_a`` and greater ``kind_b`` of different cohorts that share a group, with their ``pairs``."""
-        kinds = self.entries.groupBy(*LIST_KEY, "cohort", "kind", "straddles")
+        kinds = self.mingling.groupBy(*LIST_KEY, "cohort", "kind", "straddles")
         kinds = kinds.agg(F.min("topic").alias("topic"), F.count("*").alias("size"))
-        straddling = splittable_join(self._listed, kinds.where("straddles"), ["run_id", "lang", "topic"])
-        guests = materialize(straddling.where("group_id != cohort").drop("length"))
+        straddling = splittable_join(self._may_straddle, kinds.where("straddles"), _ENTRY_KEY)
+        guests = materialize(straddling.where("group_id != cohort"))
         members = guests.unionByName(kinds.withColumn("group_id", F.col("cohort")))
         met = _cohorts_that_meet(guests)
         for side in "ab":
@@ -63,6 +74,29 @@ class SavedGrouping:
         return materialize(met.select(*LIST_KEY, *ordered, F.expr("a.size * b.size").alias("pairs")).distinct())
 
 
+def _gather(listed: DataFrame) -> DataFrame:
+    """Partition the lines of short lists by list. A line ``mingles`` if its group shares a topic with another."""
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(listed.sparkSession)
+    return (
+        listed.repartition(tasks, *LIST_KEY)
+        .withColumn("listings", F.count("*").over(Window.partitionBy(*LIST_KEY, "topic")))
+        .withColumn("mingles", F.max("listings").over(Window.partitionBy(*_GROUP_KEY)) > 1)
+    )
+
+
+def _entries(listed: DataFrame, key: list[str], derived: dict[str, Column], *aggregates: Column) -> DataFrame:
+    """One row per entry. The columns of ``key`` are not derived again, as that would hide their partitioning."""
+    entries = listed.groupBy(*key).agg(
+        (F.count("*") > 1).alias("straddles"),
+        F.max(F.struct("length", "group_id"))["group_id"].alias("cohort"),
+        F.max("length").alias("cohort_bytes"),
+        F.sum(F.xxhash64("group_id").cast("decimal(20,0)")).alias("kind"),
+        *aggregates,
+    )
+    added = {"level1": level(1), **derived}
+    return entries.withColumns({name: value for name, value in added.items() if name not in key})
+
+
 def _cohorts_that_meet(guests: DataFrame) -> DataFrame:
     """Per group, each cohort of its guests with the group's own cohort and with those of the other guests."""
     visiting = guests.select(*_GROUP_KEY, "cohort").distinct()
