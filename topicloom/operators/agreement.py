@@ -93,7 +93,7 @@ def consensus(groups: DataFrame, min_runs: int = 2) -> DataFrame:
         F.sum(F.bit_count("bits")).alias("runs"), *(F.bit_xor(name).alias(name) for name in hashes)
     )
     recurring = materialize(with_group_totals(topics.where(F.col("runs") >= min_runs), [*hashes], twin=F.min("topic")))
-    compared = recurring.where("topic = twin").select("topic", F.col("runs").alias("support"))
+    compared = recurring.where("topic = twin").select("topic")
     members = materialize(splittable_join(listed, compared, ["topic"]).distinct())
     agreed = _agreed_pairs(members, pages.drop(*hashes), min_runs)
     labelled = with_component(topics.drop(*hashes), "topic", agreed.union(recurring.select("topic", "twin")))

topic_cooccurrence: pair short calls in one shuffle of topic numbers

Symptom: The report shuffled about thirty times the bytes of its input.
Evidence: Of 265 MB on 9 MB of input, 180 went into the salted self-join and the look-up meant for huge topic lists, which every call took, with the topics' full texts in each row.
Fix: Topics travel as numbers until their pairs are counted, and a call of up to 100 topics is paired in one shuffle; longer lists still count in full, by the salted join and the look-up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 366 s, shuffle 3.39 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 227 -> 88 MB; at 6 GB of input CPU 2030 -> 1007 s, shuffle 19.93 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 605 -> 538 MB; with hot keys, at 1 GB of input CPU 548 -> 353 s, shuffle 3.39 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 227 -> 88 MB.

@@ -2,56 +2,83 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicloom.operators.joins import salted_join, splittable_join, with_group_totals
 from topicloom.operators.ranking import top_values
 from topicloom.operators.vocabulary import each_mention
+from topicloom.session import shuffle_partitions
 from topicloom.sources.workspace import materialize
 
+# A basket of up to so many topics is short: it has fewer than 5,000 pairs, which one task forms in full.
+MAX_SHORT_BASKET = 100
+
 
 def meetings(members: DataFrame, basket: Sequence[str], min_baskets: int) -> DataFrame:
     """Every basket that two topics share, for each pair that can be in ``min_baskets`` baskets together.
 
-    ``members`` is materialized and holds each ``topic`` of a basket once, with its ``support``. The result has a
-    row per pair and basket: ``topic_a``, ``topic_b``, ``support_a``, ``support_b`` and the ``basket`` columns.
+    ``members`` is materialized and holds each ``topic`` of a basket once. The result has a row per pair and
+    basket: ``topic_a``, the greater ``topic_b`` and the ``basket`` columns.
 
-    Each topic sets aside its own ``min_baskets - 1`` largest baskets. The smallest basket of a pair that counts is
-    then set aside by neither, so pairs are formed only in the rest, and looked up in those that were set aside.
+    Each topic sets aside the ``min_baskets - 1`` largest of its long baskets. The smallest basket of a pair that counts
+    is then set aside by neither, so pairs are formed only in the rest, and looked up in those that were set aside.
     Long lists that overlap by fewer than ``min_baskets`` thus cost their length, not the square of it.
     """
     sized = with_group_totals(members, basket, size=F.count("*"))
-    placed = materialize(sized.select("topic", "support", F.struct("size", *basket).alias("basket")))
-    largest = top_values(placed, ["topic"], [F.desc("basket")], min_baskets - 1, "basket", "aside")
+    placed = materialize(sized.select("topic", F.struct("size", *basket).alias("basket")))
+    is_long = F.col("basket.size") > MAX_SHORT_BASKET
+    in_long = placed.where(is_long)
+    largest = top_values(in_long, ["topic"], [F.desc("basket")], min_baskets - 1, "basket", "aside")
     rest = splittable_join(placed, largest, ["topic"], "left").withColumn("aside", F.coalesce("aside", F.array()))
     rest = materialize(rest.where(~F.array_contains("aside", F.col("basket"))))
 
-    def side(name: str) -> DataFrame:
-        return rest.withColumnsRenamed({column: f"{column}_{name}" for column in ("topic", "support", "aside")})
-
-    pair = ["topic_a", "topic_b", "support_a", "support_b"]
-    met = salted_join(side("a"), side("b"), ["basket"]).where(F.col("topic_a") < F.col("topic_b"))
+    pair = ["topic_a", "topic_b"]
+    long_pairs = salted_join(*(_as_side(rest.where(is_long), side) for side in "ab"), ["basket"])
+    met = _pairs_in_place(rest.where(~is_long)).unionByName(long_pairs.where("topic_a < topic_b"))
+    aside = F.array_union("aside_a", "aside_b")
     in_doubt = F.when(F.array_contains("aside_a", F.col("basket")), F.col("topic_b")).otherwise(F.col("topic_a"))
-    asked = met.drop("basket").distinct().withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
-    found = splittable_join(asked.select(*pair, "basket", in_doubt.alias("topic")), placed, ["topic", "basket"], "semi")
+    asked = met.where(F.size(aside) > 0).drop("basket").distinct().withColumn("basket", F.explode(aside))
+    asked = asked.select(*pair, "basket", in_doubt.alias("topic"))
+    found = splittable_join(asked, in_long, ["topic", "basket"], "semi")
     return met.select(*pair, "basket").union(found.drop("topic")).select(*pair, *(f"basket.{name}" for name in basket))
 
 
+def _as_side(members: DataFrame, side: str) -> DataFrame:
+    return members.withColumnsRenamed({column: f"{column}_{side}" for column in ("topic", "aside")})
+
+
+def _pairs_in_place(members: DataFrame) -> DataFrame:
+    """Each topic with the lower ones of its short basket, in one shuffle. As rows multiply, it is not coalesced."""
+    lower = Window.partitionBy("basket").orderBy("topic_b").rowsBetween(Window.unboundedPreceding, -1)
+    partner = F.struct(F.col("topic_b").alias("topic_a"), F.col("aside_b").alias("aside_a"))
+    gathered = _as_side(members, "b").repartition(shuffle_partitions(members.sparkSession), "basket")
+    with_partners = gathered.withColumn("partners", F.collect_list(partner).over(lower))
+    return with_partners.select(*gathered.columns, F.inline("partners"))
+
+
 def raised_together(calls: DataFrame, min_calls: int = 3) -> DataFrame:
-    """The pairs of topics that at least ``min_calls`` calls share, with their lift over chance."""
+    """The pairs of topics that at least ``min_calls`` calls share, with their lift over chance.
+
+    Topics are paired by number, and only the pairs that count get their texts back.
+    """
     mentioned = materialize(each_mention(calls, "contact_id").where(F.isnotnull("topic")).distinct())
     all_calls = mentioned.agg(F.count_distinct("contact_id")).scalar()
-    frequent = mentioned.groupBy("topic").agg(F.count("*").alias("support")).where(F.col("support") >= min_calls)
+    frequent = mentioned.groupBy("topic").agg(F.count("*").alias("calls")).where(F.col("calls") >= min_calls)
+    numbered = materialize(frequent.withColumn("number", F.monotonically_increasing_id()))
+    members = splittable_join(mentioned, numbered, ["topic"]).select("contact_id", F.col("number").alias("topic"))
+    topics = numbered.select("number", F.struct("topic", "calls"))
+
+    pairs = meetings(materialize(members), ["contact_id"], min_calls).groupBy("topic_a", "topic_b")
+    pairs = pairs.agg(F.count("*").alias("calls_both")).where(F.col("calls_both") >= min_calls)
+    for side in "ab":
+        pairs = splittable_join(pairs, topics.toDF(f"topic_{side}", side), [f"topic_{side}"])
+    lower, greater = F.least("a", "b"), F.greatest("a", "b")
     both, in_a, in_b = (F.col(name).cast("double") for name in ("calls_both", "calls_a", "calls_b"))
-    return (
-        meetings(materialize(splittable_join(mentioned, frequent, ["topic"])), ["contact_id"], min_calls)
-        .groupBy("topic_a", "topic_b")
-        .agg(
-            F.count("*").alias("calls_both"),
-            F.max("support_a").alias("calls_a"),
-            F.max("support_b").alias("calls_b"),
-        )
-        .where(F.col("calls_both") >= min_calls)
-        .withColumn("lift", both * all_calls / (in_a * in_b))
-    )
+    return pairs.select(
+        lower["topic"].alias("topic_a"),
+        greater["topic"].alias("topic_b"),
+        "calls_both",
+        lower["calls"].alias("calls_a"),
+        greater["calls"].alias("calls_b"),
+    ).withColumn("lift", both * all_calls / (in_a * in_b))
